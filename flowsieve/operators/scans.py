@@ -1,0 +1,28 @@
+"""Hosts that probe many ports. They send few bytes, so the heavy-hitter rule misses them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flowsieve.functions.flows import window_start
+from flowsieve.functions.numbers import finite_or_null
+from flowsieve.functions.times import date_of
+from flowsieve.settings import DEFAULT_RULES, TrafficRules
+
+
+def port_scanners(
+    flows: DataFrame, rules: TrafficRules = DEFAULT_RULES, per_day: int = 20
+) -> DataFrame:
+    """Each day's hosts and windows with the most distinct ports, then destinations, ranked."""
+    widest_first = Window.partitionBy("flow_date").orderBy(
+        F.desc("distinct_ports"), F.desc("distinct_destinations"), "source_ip", "window_start"
+    )
+    probes = flows.groupBy("source_ip", window_start(rules).alias("window_start")).agg(
+        F.count_distinct(finite_or_null("destination_port")).alias("distinct_ports"),
+        F.count_distinct("destination_ip").alias("distinct_destinations"),
+        F.count("*").alias("flow_count"),
+    )
+    return (
+        probes.withColumn("flow_date", date_of("window_start"))
+        .select("flow_date", F.row_number().over(widest_first).alias("day_rank"), *probes.columns)
+        .where(F.col("day_rank") <= per_day)
+    )
