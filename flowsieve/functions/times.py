@@ -43,7 +43,7 @@ def epoch_hour(time: Column | str, step_hours: int = 1) -> Column:
 def clock_time(row_id: Column | str, clock: LoadClock) -> Column:
     """The time that the load clock gives to a row id; ids start at 1."""
     elapsed = (as_column(row_id) - 1) * clock.step_seconds
-    return F.timestamp_add("SECOND", elapsed, time_literal(clock.start))
+    return F.timestamp_add("SECOND", elapsed, time_literal(clock.first_time))
 
 
 def day_and_overall(time: Column | str) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.errors import MissingInputError
 from flowsieve.functions.times import clock_time
 from flowsieve.operators import csv_lines
 from flowsieve.operators.profiling import label_shares, profile_table
@@ -33,13 +32,8 @@ def ingest(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLOCK)
     lines = read_lines(warehouse.spark, source)
     warehouse.mark_outdated([INGESTED_TRAFFIC, LOADED_FILES, *_DERIVED_TABLES])
     allotment = csv_lines.allot_row_ids(csv_lines.describe_chunks(lines))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(
-            INGESTED_TRAFFIC, csv_lines.numbered_flows(lines, allotment, clock)
-        ),
-        lambda: warehouse.replace(LOADED_FILES, _file_record(allotment, 1, clock)),
-    )
+    warehouse.replace(LOADED_FILES, _file_record(allotment, 1, clock))
+    warehouse.replace(INGESTED_TRAFFIC, csv_lines.numbered_flows(lines, allotment, clock))
     return _report(warehouse)
 
 
@@ -47,14 +41,15 @@ def ingest_new(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLO
     """Append the files of `source` that are not on record yet, continuing the ids and the clock.
 
     A file counts as loaded once it is on record, which happens last. Rows that a stopped run left
-    beyond the recorded ids are taken out first, so no file is ever loaded twice.
+    beyond the recorded ids are taken out first, so no file is ever loaded twice. Until a full load
+    has finished, this is a full load.
     """
-    if not warehouse.has(LOADED_FILES):
-        if warehouse.has(INGESTED_TRAFFIC):
-            raise MissingInputError("the loaded flows have no record of files; run 'ingest' first")
+    warehouse.recover(INGESTED_TRAFFIC)
+    if not warehouse.is_ready(INGESTED_TRAFFIC):
         return ingest(warehouse, source, clock)
 
-    record = warehouse.current(LOADED_FILES)
+    warehouse.recover(LOADED_FILES)
+    record = warehouse.read(LOADED_FILES)
     ((loaded_files, last_run, last_row_id),) = record.selectExpr(
         "count(1)", "coalesce(max(run_no), 0)", "coalesce(max(last_row_id), 0)"
     ).collect()
@@ -88,7 +83,6 @@ def _file_record(allotment: DataFrame, run_no: int, clock: LoadClock) -> DataFra
 
 
 def _discard_unrecorded(warehouse: Warehouse, last_row_id: int, clock: LoadClock) -> None:
-    warehouse.recover(INGESTED_TRAFFIC)
     tail = warehouse.read_between(INGESTED_TRAFFIC, clock_time(F.lit(last_row_id + 1), clock))
     strays = checkpoint(tail.where(F.col("row_id") > last_row_id))
     if strays.rows:

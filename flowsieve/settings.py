@@ -1,51 +1,62 @@
 """The tunable rules of loading, feature building and detection, with their defaults."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
+
+from flowsieve.errors import ConfigurationError
+
+
+def _setting(default: Any, meaning: str) -> Any:
+    return field(default=default, metadata={"help": meaning})
 
 
 @dataclass(frozen=True)
 class LoadClock:
-    """The time given to loaded CSV rows, which carry none: one tick for each row."""
+    """The time given to loaded CSV rows, which carry none."""
 
-    start: str = "2024-01-01 00:00:00"
-    step_seconds: int = 1
+    first_time: str = _setting("2024-01-01 00:00:00", "time of the first row")
+    step_seconds: int = _setting(1, "time from one row to the next")
+
+    def __post_init__(self) -> None:
+        if self.step_seconds < 1:
+            raise ConfigurationError("step_seconds must be at least 1")
 
 
 @dataclass(frozen=True)
 class TrafficRules:
     """Which flows are valid, how they are grouped into cells, and when a cell is heavy."""
 
-    protocol_bound: float = 3.0
-    bin_decimals: int = 1
-    window_minutes: int = 5
-    sigma: float = 2.0
+    protocol_bound: float = _setting(3.0, "a protocol further than this from 0 is an outlier")
+    bin_decimals: int = _setting(1, "decimals of the source that make up its bin")
+    window_minutes: int = _setting(5, "length of a time window")
+    sigma: float = _setting(2.0, "standard deviations above the mean that make a cell heavy")
 
     def __post_init__(self) -> None:
         if self.window_minutes < 1:
-            raise ValueError("window_minutes must be at least 1")
+            raise ConfigurationError("window_minutes must be at least 1")
         if min(self.protocol_bound, self.bin_decimals, self.sigma) < 0:
-            raise ValueError("protocol_bound, bin_decimals and sigma must not be negative")
+            raise ConfigurationError("protocol_bound, bin_decimals and sigma must not be negative")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How an isolation forest is grown, and which share of its training rows it flags."""
 
-    features: tuple[str, ...] = ("packet_size", "duration")
-    trees: int = 100
-    max_samples: int = 50_000
-    contamination: float = 0.05
-    seed: int = 42
+    features: tuple[str, ...] = _setting(("packet_size", "duration"), "columns to learn from")
+    trees: int = _setting(100, "number of trees")
+    max_samples: int = _setting(50_000, "rows that each tree is grown on, at most")
+    contamination: float = _setting(0.05, "share of the training rows to judge anomalous")
+    seed: int = _setting(42, "source of all randomness")
 
     def __post_init__(self) -> None:
         if not self.features:
-            raise ValueError("a forest needs at least one feature")
+            raise ConfigurationError("a forest needs at least one feature")
         if self.trees < 1 or self.max_samples < 1:
-            raise ValueError("trees and max_samples must be at least 1")
+            raise ConfigurationError("trees and max_samples must be at least 1")
         if not 0 < self.contamination <= 0.5:
-            raise ValueError("contamination must be above 0 and at most 0.5")
+            raise ConfigurationError("contamination must be above 0 and at most 0.5")
         if self.seed < 0:
-            raise ValueError("seed must not be negative")
+            raise ConfigurationError("seed must not be negative")
 
 
 DEFAULT_CLOCK = LoadClock()

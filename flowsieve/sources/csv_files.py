@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,8 @@ EXPORT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+_GLOB_CHARACTER = r"[\[\]{}*?\\]"
+
 
 def is_line_table(source: str) -> bool:
     """Whether a source is a Parquet table of CSV lines rather than the CSV files themselves."""
@@ -46,16 +48,24 @@ def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None =
 
 def _other_files(spark: SparkSession, source: str, skip_files: DataFrame) -> list[str]:
     """List the source without opening a file. Spark plans every scan from such a list."""
-    listing = spark.read.format("binaryFile").load(source).select("path", "_metadata.file_name")
-    literal_path = F.regexp_replace("path", r"[\[\]{}*?\\]", r"\\$0")
-    others = listing.join(skip_files, "file_name", "left_anti").select(literal_path)
+    others = (
+        spark.read.load(source, format="binaryFile")
+        .select("path", _plain_name("_metadata.file_name").alias("file_name"))
+        .join(skip_files, "file_name", "left_anti")
+        .select(F.regexp_replace("path", _GLOB_CHARACTER, r"\\$0"))
+    )
     return [path for (path,) in others.collect()]
 
 
+def _plain_name(encoded: str) -> Column:
+    """Spark gives file names as they stand in a URI, where a plus sign is no space."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Rows of a batch or streaming text source with the file and the split they come from."""
     return text.selectExpr(
-        "_metadata.file_name",
+        "_metadata.file_name AS encoded_name",
         "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
@@ -69,7 +79,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     ahead of each split follow from a running sum over one row for each split. The scan is spooled
     because a second one might be cut into other splits.
     """
-    split = ["file_name", "split_start"]
+    split = ["encoded_name", "split_start"]
     tagged = spool(text.withColumn("position", F.monotonically_increasing_id())).frame
 
     same_name = Window.partitionBy("file_name")
@@ -82,7 +92,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     shifts = (
         tagged.groupBy(*split, "file_path")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select(*split, shift.alias("shift"))
+        .withColumn("file_name", _plain_name("encoded_name"))
+        .select(*split, "file_name", shift.alias("shift"))
     )
     return tagged.join(checkpoint(shifts).lookup, split).selectExpr(
         "file_name", "position + shift AS line_no", "line_text"

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowsieve import files, schemas
 from flowsieve.errors import MissingInputError
@@ -22,6 +23,11 @@ def require_source(spark: SparkSession, path: str) -> str:
     return path
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet files with a declared schema, so that no job is needed to infer one."""
+    return spark.read.schema(schema).parquet(require_source(spark, path))
+
+
 def input_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{table}.parquet"
@@ -29,5 +35,4 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
-    path = require_source(spark, input_path(data_dir, table))
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    return read_parquet(spark, input_path(data_dir, table), INPUT_SCHEMAS[table])

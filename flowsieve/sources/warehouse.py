@@ -22,6 +22,8 @@ from flowsieve.sources.tables import Table
 # lets a scan skip row groups, which Spark does not do for filters on times without a zone.
 PERIOD, HOUR = "period", "epoch_hour"
 
+DEFAULT_PERIOD_HOURS = 24
+
 
 class Warehouse:
     """The stored tables under one root folder.
@@ -30,7 +32,9 @@ class Warehouse:
     is first written; opening an existing warehouse uses the stored value.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period_hours: int = 24) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, period_hours: int = DEFAULT_PERIOD_HOURS
+    ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._layout_path = f"{self.root}/_layout.json"
@@ -39,7 +43,7 @@ class Warehouse:
         self.period_hours = json.loads(layout)["period_hours"] if layout else period_hours
 
     @classmethod
-    def temporary(cls, spark: SparkSession, period_hours: int = 24) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, period_hours: int = DEFAULT_PERIOD_HOURS) -> "Warehouse":
         """An empty warehouse on shared storage that lives as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"), period_hours)
 
@@ -51,6 +55,10 @@ class Warehouse:
         """Whether a write of the table has been completed."""
         return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
+    def is_ready(self, table: Table) -> bool:
+        """Whether the table is complete, not outdated and not in the middle of an update."""
+        return self.has(table) and not self._pending(table)
+
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The rows of a finished table, or of some of its partitions."""
         return self._scan(table, partitions).select(table.columns)
@@ -177,7 +185,7 @@ class Warehouse:
                 no_rows.write.parquet(f"{self.path(table)}/{folder}", mode="overwrite")
 
     def _scan(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-        if not self.has(table) or self._pending(table):
+        if not self.is_ready(table):
             raise MissingInputError(
                 f"table '{table.name}' in {self.root} is missing or unfinished; "
                 f"run '{table.built_by}' first"

@@ -33,6 +33,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the filters and columns of its scans spelled out."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_table(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows; doubles may differ by rounding only."""
     found, expected = _in_order(found), _in_order(expected)
