@@ -16,6 +16,9 @@ FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
 WITH_SQL = [name for name in QUERIES if has_statement(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_statement(name)]
 
+# Besides an unknown label, only a leaf's split and an AUC without both classes are null.
+MAY_BE_NULL = {"iforest_fit": {"feature", "threshold"}, "iforest_parameter_search": {"roc_auc"}}
+
 # Queries on small tables mostly wait for Spark to plan, so several are run at a time.
 QUERIES_AT_ONCE = 4
 
@@ -55,8 +58,8 @@ def test_query_equals_its_sql(request, outcomes, name, folder):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimate_is_complete_on_odd_input(outcomes, name, folder):
     rows = outcomes[name, folder].result().rows
-    may_be_null = {"is_anomaly", "roc_auc"}
-    assert {name for name in rows.schema.names if rows[name].null_count} <= may_be_null
+    with_nulls = {column for column in rows.schema.names if rows[column].null_count}
+    assert with_nulls <= MAY_BE_NULL.get(name, {"is_anomaly"})
     assert rows.num_rows > 0 or folder == "empty_dir"
 
 
