@@ -5,7 +5,7 @@ import dataclasses
 import json
 import logging
 from collections.abc import Callable, Sequence
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,7 +20,7 @@ from flowsieve.plans.run import STAGES, run_stages, summarise_run
 from flowsieve.plans.transform import transform
 from flowsieve.queries.catalog import QUERIES
 from flowsieve.runtime import build_session
-from flowsieve.settings import ForestSettings, LoadClock, TrafficRules
+from flowsieve.settings import ForestSettings, LoadClock, Settings, TrafficRules
 from flowsieve.sources import tables
 from flowsieve.sources.database import Database
 from flowsieve.sources.inputs import read_parquet
@@ -31,7 +31,6 @@ from flowsieve.streaming.runner import csv_stream, drain, feed_stream
 logger = logging.getLogger("flowsieve")
 
 Arguments = argparse.Namespace
-Settings = TypeVar("Settings", LoadClock, TrafficRules, ForestSettings)
 
 STREAM_JOBS = (
     "csv",
@@ -83,6 +82,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> Any:
     return load(_warehouse(spark, args), args.source, _settings(LoadClock, args))
 
 
+def _load(spark: SparkSession, args: Arguments) -> Any:
+    """Load Parquet flows, which have ids and times of their own, instead of CSV files."""
+    flows = read_parquet(spark, args.flows, schemas.FLOWS)
+    return ingest.ingest_typed(_warehouse(spark, args), flows)
+
+
 def _audit(spark: SparkSession, args: Arguments) -> Any:
     """Check CSV files without loading them, and set faulty lines aside."""
     return ingest.audit(_warehouse(spark, args), args.source)
@@ -114,7 +119,7 @@ def _export(spark: SparkSession, args: Arguments) -> Any:
 def _refresh(spark: SparkSession, args: Arguments) -> Any:
     """Apply new and corrected flows from the feed to the stored tables."""
     feed = read_parquet(spark, args.feed, schemas.DELIVERIES)
-    return refresh.refresh(_warehouse(spark, args), feed, _settings(TrafficRules, args))
+    return refresh.refresh(_warehouse(spark, args), feed)
 
 
 def _repair(spark: SparkSession, args: Arguments) -> Any:
@@ -234,6 +239,9 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--source", required=True, help=csv_source)
     added.add_argument("--new-files", action="store_true", help="append the files not loaded yet")
 
+    added = on_warehouse(_load)
+    added.add_argument("--flows", required=True, help="Parquet flows")
+
     added = on_warehouse(_audit, period_hours=clock_period)
     added.add_argument("--source", required=True, help=csv_source)
 
@@ -252,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--folder", required=True, help="gets a subfolder for each table")
     added.add_argument("--tables", **chosen_tables)
 
-    added = on_warehouse(_refresh, TrafficRules)
+    added = on_warehouse(_refresh)
     added.add_argument("--feed", required=True, help="Parquet deliveries")
 
     added = on_warehouse(_repair)

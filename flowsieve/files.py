@@ -1,4 +1,8 @@
-"""Small marker and metadata files on any file system that Spark can read."""
+"""Small metadata files and scratch folders on any file system that Spark can read."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -49,10 +53,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in `parent` that is removed again when the application ends."""
+    folder = _new_folder(spark, parent)
+    system, location = _locate(spark, folder)
     system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in `parent` that is removed again when the block ends."""
+    folder = _new_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/flowsieve-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return folder

@@ -12,6 +12,7 @@ from flowsieve.functions.numbers import as_column
 # Possessive quantifiers keep matching linear in the length of the text, however long it is.
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_SURELY_FINITE = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 # What a field may say, in any letter case, to mean that the value is missing.
 MISSING_MARKS = ("", "nan", "na", "n/a", "null")
@@ -22,6 +23,11 @@ def is_blank(line: Column | str) -> Column:
     return F.ltrim(line) == ""
 
 
+def is_tidy(line: Column | str) -> Column:
+    """True if a line holds only bare, finite numbers, so that its fields need no closer look."""
+    return as_column(line).rlike(rf"\A{_SURELY_FINITE}(?:,{_SURELY_FINITE})*+\z")
+
+
 def split_fields(line: Column | str) -> Column:
     """The raw fields of a line, cut at the commas that stand outside double quotes."""
     text = as_column(line)
@@ -34,9 +40,10 @@ def field_text(field: Column) -> Column:
     return F.trim(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
 
 
-def field_number(field: Column) -> Column:
+def field_number(field: Column, in_tidy_line: Column | bool = False) -> Column:
     """The ASCII decimal number in a raw field, else null. One that overflows is infinite."""
-    return F.regexp_extract(field, rf'\A("?+) *+({_DECIMAL}) *+\1\z', 2).try_cast("double")
+    digits = F.regexp_extract(field, rf'\A("?+) *+({_DECIMAL}) *+\1\z', 2)
+    return F.when(F.lit(in_tidy_line), field).when(digits != "", digits).cast("double")
 
 
 def is_missing_mark(field: Column) -> Column:

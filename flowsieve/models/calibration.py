@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import is_labelled, is_true_anomaly
 from flowsieve.operators.ordering import BLOCK, ordered_blocks
+from flowsieve.runtime import checkpoint
 
 RANGES_PER_MERGE = 64
 
@@ -37,7 +38,7 @@ def calibrate_scores(scored: DataFrame) -> DataFrame:
         .groupBy("anomaly_score")
         .agg(F.count("*").alias("flow_count"), F.count_if(is_true_anomaly()).alias("anomaly_count"))
     )
-    scores, blocks = ordered_blocks(counts, ["anomaly_score"])
+    scores, blocks = ordered_blocks(checkpoint(counts), ["anomaly_score"])
 
     # Each pool enters every block that it reaches into, at its own lowest score.
     steps = _pool_blocks(scores, blocks).selectExpr(

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from flowsieve.functions.flows import is_labelled
 from flowsieve.functions.metrics import label_counts
 from flowsieve.functions.numbers import finite_or_zero
-from flowsieve.runtime import spread
-
-VOLUME_FEATURES = ("bytes_sent", "bytes_received", "packets_sent", "packets_received", "duration")
+from flowsieve.runtime import spool, spread
+from flowsieve.schemas import VOLUME_MEASURES
 
 # Partial gradients are added in the order in which tasks end, which moves the last digits of the
 # weights. Those digits are cut off, so that two fits on the same rows give the same model.
@@ -30,10 +29,10 @@ class FlowClassifier:
 
     @classmethod
     def fit(
-        cls, flows: DataFrame, features: Sequence[str] = VOLUME_FEATURES, penalty: float = 1e-3
+        cls, flows: DataFrame, features: Sequence[str] = VOLUME_MEASURES, penalty: float = 1e-3
     ) -> "FlowClassifier":
         """Learn from all labelled `flows`. Unless both labels occur, it learns only their odds."""
-        labelled = flows.where(is_labelled())
+        labelled = spool(spread(flows.where(is_labelled()).select("is_anomaly", *features))).frame
         smoothed_odds = F.expr("ln((positives + 1) / (negatives + 1))")
         ((rarer_class, log_odds),) = (
             labelled.agg(*label_counts())
@@ -43,7 +42,7 @@ class FlowClassifier:
         if not rarer_class:
             return cls((), (), log_odds)
 
-        examples = spread(labelled.select("is_anomaly", *features)).select(
+        examples = labelled.select(
             F.col("is_anomaly").alias("label"),
             array_to_vector(F.array(*_terms(features))).alias("features"),
         )

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.models.classifier import VOLUME_FEATURES
 from flowsieve.operators.plotting import exact_sample
+from flowsieve.schemas import VOLUME_MEASURES
 
 STARTS = 8
 START_SAMPLE_ROWS = 20_000
@@ -26,7 +26,7 @@ TOLERANCE = 0.005
 def learn_centres(
     flows: DataFrame,
     clusters: int = 8,
-    features: Sequence[str] = VOLUME_FEATURES,
+    features: Sequence[str] = VOLUME_MEASURES,
     seed: int = 42,
 ) -> np.ndarray:
     """One row for each centre; there are fewer than `clusters` only for lack of distinct points."""
@@ -52,7 +52,7 @@ def learn_centres(
 
 
 def nearest_centre(
-    flows: DataFrame, centres: np.ndarray, features: Sequence[str] = VOLUME_FEATURES
+    flows: DataFrame, centres: np.ndarray, features: Sequence[str] = VOLUME_MEASURES
 ) -> DataFrame:
     """Add `cluster_no` and the Euclidean `centre_distance`; a tie goes to the lower number."""
 

@@ -45,11 +45,16 @@ class Detector:
         pass only the columns that are needed afterwards.
         """
         scored = spool(forest.score(rows).drop("mean_path")).frame
+        detector = cls.from_scores(forest, scored, contamination)
+        return detector, detector.judge(scored)
+
+    @classmethod
+    def from_scores(cls, forest: Forest, scored: DataFrame, contamination: float) -> "Detector":
+        """Like `calibrate`, for stored rows that `forest` has scored already."""
         offsets = exact_quantiles(scored, "raw_score", [contamination], forest.groups).selectExpr(
             *forest.groups, "value_count AS training_rows", "quantiles[0] AS score_offset"
         )
-        detector = cls(forest, checkpoint(offsets))
-        return detector, detector.judge(scored)
+        return cls(forest, checkpoint(offsets))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score `rows` and judge them."""

@@ -5,35 +5,41 @@ with the trees broadcast; only the feature columns cross into Python. Forests th
 too large to broadcast are instead shuffled to shards of their rows.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from flowsieve.functions.numbers import finite_or_zero, seeded_hash
-from flowsieve.models.tree import LEAF, Tree, TreeWalk, expected_depth, grow_tree
-from flowsieve.runtime import Saved, attach, checkpoint, spread, task_count
+from flowsieve.models.plane import PathPlane
+from flowsieve.models.tree import LEAF, Tree, TreeWalk, expected_depth, gather, grow_tree
+from flowsieve.runtime import attach, checkpoint, counted, spread, task_count
 from flowsieve.schemas import DOUBLE, schema
 from flowsieve.settings import DEFAULT_FOREST, ForestSettings
 
-# Trees are grown in this many tasks. Each gets a random pool of rows, several times the size of a
-# tree's sample, and draws the samples of its trees from that.
-POOLS = 8
-SAMPLES_PER_POOL = 4
+# A task grows this many trees. It gets a random pool of rows, several times the size of a tree's
+# sample, and draws the samples of its trees from that.
+TREES_PER_POOL = 25
+SAMPLES_PER_POOL = 3
 
-# About 100 MB. A forest with the default settings has some 400,000 nodes on two features.
+# About 100 MB. A forest with the default settings has some 500,000 nodes on two features.
 MAX_BROADCAST_NODES = 4_000_000
 
+# The lookup tables of a forest on two features take 150 bytes for each node, in every task.
+MAX_PLANE_NODES = 1_500_000
+
 # When trees are shuffled, a task scores at most about MAX_SHARD_ROWS rows of one group. Smaller
 # groups are still split over idle cores, down to MIN_SHARD_ROWS.
-MAX_SHARD_ROWS = 1_000_000
-MIN_SHARD_ROWS = 20_000
+MAX_SHARD_ROWS = 2_000_000
+MIN_SHARD_ROWS = 300_000
 
 TREE_COLUMNS = {
     "node_no": (pa.int64(), "bigint"),
@@ -42,18 +48,30 @@ TREE_COLUMNS = {
     "n_samples": (pa.int64(), "bigint"),
 }
 
-# Turns a forest and a batch of points into one row of numbers for each point.
-Measure = Callable[[list[TreeWalk], np.ndarray], np.ndarray]
+# Turns a batch with one row for each point into columns of numbers.
+BatchFunction = Callable[[np.ndarray], Sequence[np.ndarray]]
+
+
+class _Measure(NamedTuple):
+    """Columns to compute from a forest, and how a task sets that up from trees and their width."""
+
+    columns: tuple[str, ...]
+    prepare: Callable[[list[TreeWalk], int], BatchFunction]
+
+    @property
+    def result_type(self) -> StructType:
+        return schema(**dict.fromkeys(self.columns, DOUBLE))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Isolation trees, one row of `trees` each, with the nodes packed into arrays.
+    """Isolation trees, one row of `trees` each, with at most `node_count` nodes packed in arrays.
 
     A null, NaN or infinite feature counts as 0, both in growing and in scoring.
     """
 
     trees: DataFrame
+    node_count: int
     features: tuple[str, ...]
     groups: tuple[str, ...] = ()
 
@@ -71,11 +89,11 @@ class Forest:
         All randomness comes from the seed, the tree's id and the rows' unique `key`, so neither
         row order nor partitioning nor a retried task changes the result.
         """
-        groups = tuple(groups)
         tree_ids = range(first_tree_id, first_tree_id + settings.trees)
 
         def grow_pool(pool: pa.Table) -> pa.Table:
-            return _grow_pool(pool, tree_ids[pool["pool"][0].as_py() :: POOLS], settings, groups)
+            first = pool["pool"][0].as_py() * TREES_PER_POOL
+            return _grow_pool(pool, tree_ids[first : first + TREES_PER_POOL], settings, groups)
 
         columns = [
             *(f"{name} {kind}" for name, kind in rows.select(*groups).dtypes),
@@ -84,7 +102,15 @@ class Forest:
         ]
         pools = _one_task_each(_draw_pools(rows, settings, key, groups), groups, "pool")
         trees = pools.applyInArrow(grow_pool, ", ".join(columns))
-        return cls(checkpoint(trees).frame, settings.features, groups)
+        return cls.from_trees(trees, settings.features, groups)
+
+    @classmethod
+    def from_trees(
+        cls, trees: DataFrame, features: Sequence[str], groups: Sequence[str] = ()
+    ) -> "Forest":
+        """Compute rows of packed trees once, and note their size."""
+        watched, node_count = counted(trees, "sum(size(node_no))")
+        return cls(checkpoint(watched).frame, node_count(), tuple(features), tuple(groups))
 
     @classmethod
     def from_nodes(
@@ -112,7 +138,11 @@ class Forest:
             .where("nodes[0].node_no = 1")
             .selectExpr(*groups, "tree_id", *(f"nodes.{name} AS {name}" for name in TREE_COLUMNS))
         )
-        return cls(checkpoint(trees).frame, tuple(features), tuple(groups))
+        return cls.from_trees(trees, features, groups)
+
+    def where(self, condition: Column | str) -> "Forest":
+        """The forest of those trees that meet a condition on their `tree_id` or group."""
+        return replace(self, trees=self.trees.where(condition))
 
     def nodes(self) -> DataFrame:
         """One row for each node; a leaf has no feature and no threshold."""
@@ -127,42 +157,47 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `mean_path` and `raw_score`, which lies in [-1, 0) and is lower for anomalies."""
-        relative_path = "coalesce(try_divide(measured[0], measured[1]), 1D)"
-        return self._measure(rows, _path_lengths).selectExpr(
-            *rows.columns, "measured[0] AS mean_path", f"-pow(2D, -{relative_path}) AS raw_score"
+        if not _fits_plane(len(self.features), self.node_count) and self._broadcast:
+            rows = spread(rows)
+        relative_path = "coalesce(try_divide(measured.mean_path, measured.ordinary_path), 1D)"
+        return self._measure(rows, _Measure(("mean_path", "ordinary_path"), _paths)).selectExpr(
+            *rows.columns, "measured.mean_path", f"-pow(2D, -{relative_path}) AS raw_score"
         )
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add `<feature>_bits`: how much each feature's splits did to isolate the row."""
-        bits = (f"measured[{i}] AS {name}_bits" for i, name in enumerate(self.features))
-        return self._measure(rows, _isolation_bits).selectExpr(*rows.columns, *bits)
+        bits = _Measure(tuple(f"{name}_bits" for name in self.features), _isolation_bits)
+        return self._measure(rows, bits).select(*rows.columns, "measured.*")
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
-        """The trees on every executor, unless they are grouped or too many."""
-        if self.groups:
-            return None
-        ((nodes,),) = self.trees.selectExpr("coalesce(sum(size(node_no)), 0)").collect()
-        if nodes > MAX_BROADCAST_NODES:
+        """The trees on every executor, unless they are grouped or too many.
+
+        Beside them is a dictionary in which a worker keeps what it has prepared for later tasks.
+        """
+        if self.groups or self.node_count > MAX_BROADCAST_NODES:
             return None
-        return self.trees.sparkSession.sparkContext.broadcast(self.trees.toArrow())
+        return self.trees.sparkSession.sparkContext.broadcast((self.trees.toArrow(), {}))
 
-    def _measure(self, rows: DataFrame, measure: Measure) -> DataFrame:
-        """Add the array `measured`, which is null for a row that no tree applies to."""
-        shared = self._broadcast
+    def _measure(self, rows: DataFrame, measure: _Measure) -> DataFrame:
+        """Add the struct `measured`, which holds nulls for a row that no tree applies to."""
+        shared, width = self._broadcast, len(self.features)
         if shared is None:
             return self._measure_by_shard(rows, measure)
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf(measure.result_type)
         def measure_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            walks = _unpack(shared.value)
-            return (_apply(measure, walks, points) for points in batches)
+            for points in batches:
+                trees, prepared = shared.value
+                if measure.columns not in prepared:
+                    prepared[measure.columns] = _prepare(measure, trees, width)
+                yield prepared[measure.columns](points)
 
-        # Marked so that a filter on the result is not answered by walking the trees a second time.
+        # Marked so that a filter on the result is not answered by measuring a second time.
         measure_once = measure_batches.asNondeterministic()
-        return spread(rows).withColumn("measured", measure_once(_point(self.features)))
+        return rows.withColumn("measured", measure_once(_point(self.features)))
 
-    def _measure_by_shard(self, rows: DataFrame, measure: Measure) -> DataFrame:
+    def _measure_by_shard(self, rows: DataFrame, measure: _Measure) -> DataFrame:
         """Split each group's rows into shards, and send each shard a copy of the group's trees."""
         groups, tasks = self.groups, task_count(rows.sparkSession)
         shard_count = f"""int(greatest(
@@ -175,18 +210,18 @@ class Forest:
         copies = attach(self.trees, sizes, groups).withColumn(
             "shard", F.expr("explode(sequence(0, shards - 1))")
         )
-        kept = rows.columns
+        kept, width = rows.columns, len(self.features)
+        arrow_type = pa.struct(dict.fromkeys(measure.columns, pa.float64()))
 
         def measure_shard(shard: pa.Table, trees: pa.Table) -> pa.Table:
-            walks = _unpack(trees)
-            results = [_apply(measure, walks, points) for points in shard["point"].chunks]
-            measured = pa.chunked_array(results, pa.list_(pa.float64()))
+            results = map(_prepare(measure, trees, width), shard["point"].chunks)
+            measured = pa.chunked_array(list(results), arrow_type)
             return shard.select(kept).append_column("measured", measured)
 
         return (
-            _one_task_each(shards, groups, "shard")
+            _one_task_each(shards.drop("shards"), groups, "shard")
             .cogroup(_one_task_each(copies, groups, "shard"))
-            .applyInArrow(measure_shard, schema(rows.schema, measured=ArrayType(DOUBLE)))
+            .applyInArrow(measure_shard, schema(rows.schema, measured=measure.result_type))
         )
 
 
@@ -210,11 +245,11 @@ def _draw_pools(
 ) -> DataFrame:
     """The rows of each pool. A row's hash is a place on a circle, and a pool is an arc of it.
 
-    A pool is expected to hold SAMPLES_PER_POOL samples and 100 rows more, or else the whole group.
+    A pool is expected to hold SAMPLES_PER_POOL samples and 200 rows more, or else the whole group.
     The chance that it is short of a single sample is below 1e-40.
     """
-    pools = min(POOLS, settings.trees)
-    pool_rows = SAMPLES_PER_POOL * settings.max_samples + 100
+    pools = math.ceil(settings.trees / TREES_PER_POOL)
+    pool_rows = SAMPLES_PER_POOL * settings.max_samples + 200
     arcs = rows.groupBy(*groups).agg(F.expr(f"least(try_divide({pool_rows}, count(1)), 1) AS arc"))
     drawn = rows.select(
         *groups,
@@ -254,29 +289,46 @@ def _grow_pool(
     return pa.table({**group, "tree_id": pa.array(tree_ids, pa.int64()), **packed})
 
 
-def _unpack(trees: pa.Table) -> list[TreeWalk]:
-    """The trees in the order of their ids, so that every task adds them up in the same order."""
-    return [
+def _prepare(measure: _Measure, trees: pa.Table, width: int) -> Callable[[pa.Array], pa.Array]:
+    """The trees are taken in the order of their ids, so that every task adds them up alike."""
+    walks = [
         TreeWalk(Tree(*(trees[name][row].values.to_numpy() for name in TREE_COLUMNS)))
         for row in np.argsort(trees["tree_id"].to_numpy()).tolist()
     ]
 
+    def unknown(batch: np.ndarray) -> list[pa.Array]:
+        return [pa.nulls(len(batch), pa.float64())] * len(measure.columns)
+
+    compute = measure.prepare(walks, width) if walks else unknown
+
+    def measure_points(points: pa.StructArray) -> pa.StructArray:
+        batch = np.column_stack([column.to_numpy() for column in points.flatten()])
+        return pa.StructArray.from_arrays(list(compute(batch)), measure.columns)
+
+    return measure_points
 
-def _apply(measure: Measure, walks: list[TreeWalk], points: pa.StructArray) -> pa.Array:
-    if not walks:
-        return pa.nulls(len(points), pa.list_(pa.float64()))
-    values = measure(walks, np.column_stack([column.to_numpy() for column in points.flatten()]))
-    offsets = np.arange(len(points) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, values.ravel())
 
+def _fits_plane(width: int, node_count: int) -> bool:
+    return width == 2 and node_count <= MAX_PLANE_NODES
 
-def _path_lengths(walks: list[TreeWalk], batch: np.ndarray) -> np.ndarray:
+
+def _paths(walks: list[TreeWalk], width: int) -> BatchFunction:
     """Each point's mean path length, beside the length that an ordinary point would have."""
-    total = sum(walk.path_length.take(walk.last_nodes(batch)) for walk in walks)
+
+    def walk_all(batch: np.ndarray) -> np.ndarray:
+        return sum(gather(walk.path_length, walk.last_nodes(batch)) for walk in walks) / len(walks)
+
+    on_plane = _fits_plane(width, sum(len(walk.path_length) for walk in walks))
+    mean_paths = PathPlane(walks).mean_paths if on_plane else walk_all
     ordinary = expected_depth(max(walk.tree.n_samples[0] for walk in walks))
-    return np.column_stack([total / len(walks), np.full(len(batch), ordinary)])
+    return lambda batch: (mean_paths(batch), np.full(len(batch), ordinary))
+
+
+def _isolation_bits(walks: list[TreeWalk], width: int) -> BatchFunction:
+    tables = [walk.isolation_bits(width) for walk in walks]
 
+    def mean_bits(batch: np.ndarray) -> np.ndarray:
+        ends = (bits.take(walk.last_nodes(batch), axis=0) for walk, bits in zip(walks, tables))
+        return sum(ends).T / len(walks)
 
-def _isolation_bits(walks: list[TreeWalk], batch: np.ndarray) -> np.ndarray:
-    total = sum(walk.isolation_bits(batch.shape[1])[walk.last_nodes(batch)] for walk in walks)
-    return total / len(walks)
+    return mean_bits

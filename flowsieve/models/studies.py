@@ -13,7 +13,7 @@ from flowsieve.functions.times import date_of
 from flowsieve.models.detector import Detector
 from flowsieve.models.forest import Forest
 from flowsieve.operators.evaluation import rank_quality
-from flowsieve.runtime import attach, checkpoint, run_together
+from flowsieve.runtime import attach, checkpoint, run_together, spool
 from flowsieve.settings import DEFAULT_FOREST, ForestSettings
 
 SEARCHED_TREE_COUNTS = (25, 100)
@@ -23,15 +23,20 @@ SEARCHED_MAX_SAMPLES = (256, 4096, 50_000)
 def judge_by_previous_day(flows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Judge each day's flows by a detector that was fitted on the calendar day before.
 
-    All days are fitted in one job. Days that follow a day without flows get no verdicts.
+    All days are fitted in one job. One more scores each flow twice: by its own day's forest, for
+    the cut-off, and by that of the day before. Days after a day without flows get no verdicts.
     """
-    dated = flows.select("row_id", date_of("flow_time").alias("flow_date"), *settings.features)
-    judged = dated.withColumn("training_date", F.date_sub("flow_date", 1))
-    needed_days = checkpoint(judged.select("training_date").distinct())
     by_day = ["training_date"]
-    training = attach(dated.withColumnRenamed("flow_date", "training_date"), needed_days, by_day)
-    detector, _ = Detector.fit(training, settings, groups=by_day)
-    return detector.predict(judged)
+    dated = flows.select("row_id", date_of("flow_time").alias("flow_date"), *settings.features)
+    roles = dated.withColumn("training_date", F.expr("explode(array(flow_date, flow_date - 1))"))
+    day_pairs = roles.groupBy(by_day).agg(F.expr("min(flow_date) < max(flow_date) AS has_both"))
+    roles = attach(roles, checkpoint(day_pairs.where("has_both").drop("has_both")), by_day)
+
+    trains = F.expr("flow_date = training_date")
+    forest = Forest.grow(roles.where(trains), settings, groups=by_day)
+    scored = spool(forest.score(roles).drop("mean_path", *settings.features)).frame
+    detector = Detector.from_scores(forest, scored.where(trains), settings.contamination)
+    return detector.judge(scored.where(~trains))
 
 
 def with_main_feature(forest: Forest, rows: DataFrame) -> DataFrame:
@@ -56,14 +61,18 @@ def search_settings(
     the largest one. `is_best` marks the highest AUC, and among equals the cheapest forest.
     """
     spark = training.sparkSession
-    test = held_out.where(is_labelled()).select("is_anomaly", *settings.features)
+    known, test = run_together(
+        spark,
+        lambda: spool(training.select("row_id", *settings.features)),
+        lambda: spool(held_out.where(is_labelled()).select("is_anomaly", *settings.features)),
+    )
 
     def scores_with(max_samples: int) -> list[DataFrame]:
         largest = replace(settings, trees=max(tree_counts), max_samples=max_samples)
-        forest = Forest.grow(training, largest)
+        forest = Forest.grow(known.frame, largest)
         return [
-            replace(forest, trees=forest.trees.where(F.col("tree_id") < trees))
-            .score(test)
+            forest.where(F.col("tree_id") < trees)
+            .score(test.frame)
             .selectExpr(
                 f"{trees:d} AS tree_count",
                 f"{max_samples:d} AS max_samples",
@@ -73,9 +82,7 @@ def search_settings(
             for trees in tree_counts
         ]
 
-    training_rows, test_rows, *scores = run_together(
-        spark, training.count, test.count, *(partial(scores_with, size) for size in sample_sizes)
-    )
+    scores = run_together(spark, *(partial(scores_with, size) for size in sample_sizes))
     scored = reduce(DataFrame.union, (frame for frames in scores for frame in frames))
     setting = ["tree_count", "max_samples"]
     quality = rank_quality(scored.where("anomaly_score IS NOT NULL"), setting)
@@ -87,8 +94,8 @@ def search_settings(
         .join(quality, setting, "left")
         .select(
             *setting,
-            F.lit(training_rows).cast("long").alias("training_rows"),
-            F.lit(test_rows).cast("long").alias("test_rows"),
+            F.lit(known.rows).cast("long").alias("training_rows"),
+            F.lit(test.rows).cast("long").alias("test_rows"),
             "roc_auc",
             ((place == 1) & F.isnotnull("roc_auc")).alias("is_best"),
         )

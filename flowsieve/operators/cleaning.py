@@ -1,6 +1,6 @@
 """Removing flows with missing measures or an outlying protocol, and accounting for them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import has_missing_measure, is_protocol_outlier, is_valid
@@ -14,12 +14,16 @@ def valid_flows(flows: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFr
 
 def audit_cleaning(flows: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
     """One row that counts the flows caught by each rule; a flow can be caught by both."""
-    faults = flows.select(
-        has_missing_measure().alias("missing"), is_protocol_outlier(rules).alias("outlier")
-    )
-    return faults.selectExpr(
-        "count(1) AS rows_before",
-        "count_if(missing) AS rows_with_missing",
-        "count_if(outlier) AS protocol_outliers",
-        "count_if(missing OR outlier) AS rows_removed",
-    ).withColumn("rows_left", F.expr("rows_before - rows_removed"))
+    return flows.agg(*cleaning_counts(rules))
+
+
+def cleaning_counts(rules: TrafficRules = DEFAULT_RULES) -> list[Column]:
+    """The aggregates of `audit_cleaning`, which a job can also observe while it cleans."""
+    rows, kept = F.count("*"), F.count_if(is_valid(rules))
+    return [
+        rows.alias("rows_before"),
+        F.count_if(has_missing_measure()).alias("rows_with_missing"),
+        F.count_if(is_protocol_outlier(rules)).alias("protocol_outliers"),
+        (rows - kept).alias("rows_removed"),
+        kept.alias("rows_left"),
+    ]

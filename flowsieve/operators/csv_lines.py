@@ -3,8 +3,13 @@
 Every function takes rows of (file_name, line_no, line_text). A file's first line is its header and
 decides which field fills which column. Files differ hugely in size, so no step groups the lines of
 a whole file: the unit of work is a chunk of consecutive line numbers.
+
+Lines that bring a `chunk_no` of their own are numbered without gaps within each such chunk, and
+none of them is blank.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +19,13 @@ from flowsieve.functions.csv_fields import (
     field_text,
     is_blank,
     is_missing_mark,
+    is_tidy,
     split_fields,
 )
 from flowsieve.functions.numbers import finite_or_null, is_finite
 from flowsieve.functions.times import clock_time
 from flowsieve.operators.ordering import running_totals
-from flowsieve.runtime import Saved, checkpoint, spread
+from flowsieve.runtime import Saved, checkpoint, counted, spread, tasks_for
 from flowsieve.schemas import CSV_COLUMNS, MEASURES
 from flowsieve.settings import DEFAULT_CLOCK, LoadClock
 
@@ -27,16 +33,23 @@ CHUNK_LINES = 16_384
 CHUNK_KEY = ["file_name", "chunk_no"]
 
 
+class Allotment(NamedTuple):
+    """Chunks with the `last_row_id` of each; together they take `rows` ids after `after_row_id`."""
+
+    chunks: Saved
+    after_row_id: int
+    rows: int
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed row for each data line: its file, line number, ten measures and label."""
-    chunks = describe_chunks(lines)
-    body = _below_header(spread(lines), chunks.lookup).where(~is_blank("line_text"))
+    body = _data_lines(spread(lines), describe_chunks(lines))
     return _typed(body, "file_name", "line_no")
 
 
 def describe_chunks(lines: DataFrame) -> Saved:
     """One row for each chunk: its number of data lines and the layout of its file's header."""
-    header = F.min("first_line").over(Window.partitionBy("file_name"))
+    header = F.min_by("first_line", "chunk_no").over(Window.partitionBy("file_name"))
     holds_header = F.expr("first_line.line_no = header.line_no") & ~is_blank("header.line_text")
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in CSV_COLUMNS)
     return checkpoint(
@@ -44,12 +57,14 @@ def describe_chunks(lines: DataFrame) -> Saved:
         .groupBy(CHUNK_KEY)
         .agg(
             F.expr("min(struct(line_no, line_text)) AS first_line"),
+            F.expr("max(line_no) AS last_line_no"),
             F.count_if(~is_blank("line_text")).alias("filled_lines"),
         )
         .withColumn("header", header)
         .withColumn("names", F.transform(split_fields("header.line_text"), field_text))
         .select(
             *CHUNK_KEY,
+            "last_line_no",
             (F.col("filled_lines") - holds_header.cast("long")).alias("data_lines"),
             F.expr("header.line_no AS header_no"),
             F.expr("header.line_text AS header_text"),
@@ -59,39 +74,43 @@ def describe_chunks(lines: DataFrame) -> Saved:
     )
 
 
-def allot_row_ids(chunks: Saved, last_row_id: int = 0) -> DataFrame:
-    """Give each chunk the `first_row_id` of a run of ids that continues after `last_row_id`."""
-    totals = running_totals(chunks.frame, CHUNK_KEY, {"lines_through": "data_lines"})
-    first_row_id = F.expr("lines_through - data_lines + 1") + last_row_id
-    return totals.withColumn("first_row_id", first_row_id).drop("lines_through")
+def allot_row_ids(chunks: Saved, after_row_id: int = 0) -> Allotment:
+    """Give each chunk a run of ids, in the order of the files and of the chunks within them."""
+    totals = running_totals(chunks, CHUNK_KEY, {"last_row_id": "data_lines"})
+    continued = totals.withColumn("last_row_id", F.col("last_row_id") + after_row_id)
+    watched, rows = counted(continued, "sum(data_lines)")
+    return Allotment(checkpoint(watched), after_row_id, rows())
 
 
 def numbered_flows(
-    lines: DataFrame, allotment: DataFrame, clock: LoadClock = DEFAULT_CLOCK
+    lines: DataFrame, allotment: Allotment, clock: LoadClock = DEFAULT_CLOCK
 ) -> DataFrame:
     """The data lines as flows, with gapless ids in file and line order and the clock's times.
 
-    The join and the numbering are both by chunk, so the lines are shuffled once.
+    Each task ends up with few stretches of time. Lines that bring their chunks stay where they
+    were read; others are shuffled once, into ranges of ids, and counted off within each chunk.
     """
-    place_in_chunk = F.row_number().over(Window.partitionBy(CHUNK_KEY).orderBy("line_no"))
-    numbered = (
-        _below_header(lines, allotment)
-        .where(~is_blank("line_text"))
-        .withColumn("row_id", F.col("first_row_id") + place_in_chunk - 1)
-        .withColumn("flow_time", clock_time("row_id", clock))
-    )
-    return _typed(numbered, "row_id", "flow_time")
-
-
-def file_id_ranges(allotment: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
+    body = _data_lines(lines, allotment.chunks)
+    if "chunk_no" in lines.columns and allotment.chunks.is_small:
+        lines_after = F.expr("last_line_no - line_no")
+    else:
+        body = _in_id_ranges(body, allotment)
+        backwards = Window.partitionBy("task", "last_row_id").orderBy(F.desc("line_no"))
+        lines_after = F.row_number().over(backwards) - 1
+    numbered = body.withColumn("row_id", F.col("last_row_id") - lines_after)
+    timed = numbered.withColumn("flow_time", clock_time("row_id", clock))
+    return _typed(timed, "row_id", "flow_time")
+
+
+def file_id_ranges(allotment: Allotment, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
     """For each file its row count, its first and last id and its last time; null without rows."""
     return (
-        allotment.groupBy("file_name")
+        allotment.chunks.frame.groupBy("file_name")
         .agg(
             F.expr("sum(data_lines) AS row_count"),
-            F.expr("min(first_row_id) FILTER (WHERE data_lines > 0) AS first_row_id"),
+            F.expr("max(last_row_id) FILTER (WHERE data_lines > 0) AS last_row_id"),
         )
-        .withColumn("last_row_id", F.expr("first_row_id + row_count - 1"))
+        .withColumn("first_row_id", F.expr("last_row_id - row_count + 1"))
         .withColumn("last_flow_time", clock_time("last_row_id", clock))
     )
 
@@ -143,34 +162,43 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         F.when(F.expr("line_text = header_text"), "repeated_header")
         .when(F.expr("size(fields) < header_width"), "too_few_fields")
         .when(F.expr("size(fields) > header_width"), "too_many_fields")
-        .when(F.exists("fields", is_bad_number), "bad_number")
+        .when(~is_tidy("line_text") & F.exists("fields", is_bad_number), "bad_number")
     )
     # A filter on the reason would be pushed below the split and repeat it for every branch.
     reason_if_any = F.explode(F.array_compact(F.array(reason)))
     return (
-        _below_header(spread(lines), describe_chunks(lines).lookup)
-        .where(~is_blank("line_text"))
+        _data_lines(spread(lines), describe_chunks(lines))
         .withColumn("fields", split_fields("line_text"))
         .select("file_name", "line_no", reason_if_any.alias("reason"), "line_text")
     )
 
 
 def _with_chunk(lines: DataFrame) -> DataFrame:
+    if "chunk_no" in lines.columns:
+        return lines
     return lines.withColumn("chunk_no", F.expr(f"line_no DIV {CHUNK_LINES}"))
 
 
-def _below_header(lines: DataFrame, chunks: DataFrame) -> DataFrame:
-    return _with_chunk(lines).join(chunks, CHUNK_KEY).where("line_no > header_no")
+def _data_lines(lines: DataFrame, chunks: Saved) -> DataFrame:
+    described = _with_chunk(lines).join(chunks.lookup, CHUNK_KEY)
+    return described.where(F.expr("line_no != header_no") & ~is_blank("line_text"))
+
+
+def _in_id_ranges(body: DataFrame, allotment: Allotment) -> DataFrame:
+    """Deal whole chunks out to tasks, so that each task has an equal range of ids."""
+    tasks = tasks_for(body.sparkSession, allotment.rows, CHUNK_LINES)
+    task = f"int((last_row_id - {allotment.after_row_id}) DIV {allotment.rows // tasks + 1})"
+    return body.withColumn("task", F.expr(task)).repartitionById(tasks, "task")
 
 
 def _typed(body: DataFrame, *kept: str) -> DataFrame:
     """Bind the fields of data lines to columns. Whatever is absent or not a number is null."""
     numbers = [
-        field_number(F.expr(f"get(fields, places[{index}])")).alias(column)
+        field_number(F.expr(f"get(fields, places[{index}])"), F.col("tidy")).alias(column)
         for index, column in enumerate(CSV_COLUMNS.values())
     ]
     return (
-        body.withColumn("fields", split_fields("line_text"))
+        body.withColumns({"fields": split_fields("line_text"), "tidy": is_tidy("line_text")})
         .select(*kept, *numbers)
         .withColumns({name: finite_or_null(name) for name in MEASURES})
         .withColumn("is_anomaly", F.expr("CASE is_anomaly WHEN 0 THEN 0 WHEN 1 THEN 1 END"))

@@ -108,7 +108,7 @@ def rank_quality(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     steps = scored.where(is_labelled()).groupBy(*groups, "anomaly_score").agg(*label_counts())
     totals = {"positives_so_far": "positives", "flows_so_far": "flows"}
     return (
-        running_totals(steps, ["anomaly_score"], totals, groups)
+        running_totals(checkpoint(steps), ["anomaly_score"], totals, groups)
         .groupBy(*groups)
         .agg(
             F.expr("sum(positives) AS positives"),

@@ -160,14 +160,15 @@ def judge_against_baseline(
     own = epoch_hour("window_start", stretch_hours)
     last_served = epoch_hour(F.col("window_start") + seconds(lookback), stretch_hours)
     baseline = f"""OVER (
-        PARTITION BY source_ip_bin, stretch ORDER BY window_start
+        PARTITION BY task, source_ip_bin, stretch ORDER BY window_start
         RANGE BETWEEN INTERVAL {lookback:d} SECONDS PRECEDING AND INTERVAL 1 SECOND PRECEDING
     )"""
     threshold = F.when(F.col("baseline_cells") >= min_cells, threshold_at(sigma))
     return (
         cells.select(*CELL_KEY, "total_bytes_sent", own.alias("own_stretch"))
         .withColumn("stretch", F.explode(F.array_distinct(F.array("own_stretch", last_served))))
-        .repartition(task_count(cells.sparkSession), "source_ip_bin", "stretch")
+        .withColumn("task", F.hash("source_ip_bin", "stretch"))
+        .repartition(task_count(cells.sparkSession), "task")
         .selectExpr(
             "*",
             f"count(1) {baseline} AS baseline_cells",

@@ -1,12 +1,11 @@
 """Ranks and running totals that never send a large group to one task."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.runtime import broadcast_if_small, checkpoint, task_count
+from flowsieve.runtime import Saved, broadcast_if_small, checkpoint, tasks_for
 
 BLOCK = "block_no"
 
@@ -20,22 +19,21 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int, rank:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
-def ordered_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+def ordered_blocks(rows: Saved, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Cut rows that are unique in `order` into consecutive blocks of similar size.
 
     Returns the rows with a `block_no` and the number of blocks. The blocks are checkpointed,
     because Spark draws range borders from a sample and would draw others the next time.
     """
-    whole = checkpoint(rows.withColumn(BLOCK, F.lit(0)))
-    blocks = min(math.ceil(whole.rows / MIN_BLOCK_ROWS), task_count(rows.sparkSession))
-    if blocks <= 1:
-        return whole.frame, 1
-    ranges = whole.frame.repartitionByRange(blocks, *order)
+    blocks = tasks_for(rows.frame.sparkSession, rows.rows, MIN_BLOCK_ROWS)
+    if blocks == 1:
+        return rows.frame.withColumn(BLOCK, F.lit(0)), 1
+    ranges = rows.frame.repartitionByRange(blocks, *order)
     return checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id())).frame, blocks
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[str], totals: Mapping[str, str], groups: Sequence[str] = ()
+    rows: Saved, order: Sequence[str], totals: Mapping[str, str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Add running sums, each up to and including its own row.
 
@@ -61,5 +59,5 @@ def running_totals(
     return (
         summed.join(broadcast_if_small(carries, blocks), [*groups, BLOCK], "left")
         .withColumns({name: F.expr(f"{name} + coalesce(carry.{name}, 0)") for name in totals})
-        .select(*rows.columns, *totals)
+        .select(*rows.frame.columns, *totals)
     )

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import is_labelled
 from flowsieve.functions.numbers import finite_or_null, is_finite, percentage
 from flowsieve.functions.times import date_of
 from flowsieve.operators.quantiles import exact_quantiles
-from flowsieve.runtime import attach, checkpoint, spread
+from flowsieve.runtime import attach, checkpoint
 from flowsieve.schemas import MEASURES, USABLE_FEATURES
 from flowsieve.settings import DEFAULT_FOREST
 
@@ -33,28 +33,27 @@ def label_shares(flows: DataFrame) -> DataFrame:
 
 def profile_measures(flows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """For each measure its missing values, and the range, mean, spread and median of the rest."""
-
-    def summary(name: str) -> str:
-        return f"""struct(
-            '{name}' AS measure_name,
-            count_if({name} IS NULL) AS null_count,
-            count({name}) - count(finite_{name}) AS non_finite_count,
-            count(finite_{name}) AS finite_count,
-            min(finite_{name}) AS min_value,
-            max(finite_{name}) AS max_value,
-            avg(finite_{name}) AS mean_value,
-            stddev_pop(finite_{name}) AS stddev_value
-        )"""
-
-    columns = spread(flows.select(*measures))
-    summaries = _one_row_each(
-        columns.withColumns({f"finite_{name}": finite_or_null(name) for name in measures}),
-        [summary(name) for name in measures],
+    values = flows.unpivot([], list(measures), "measure_name", "value")
+    summaries = (
+        values.withColumn("finite", finite_or_null("value"))
+        .groupBy("measure_name")
+        .agg(
+            F.expr("count_if(value IS NULL) AS null_count"),
+            F.expr("count(value) - count(finite) AS non_finite_count"),
+            F.expr("count(finite) AS finite_count"),
+            F.expr("min(finite) AS min_value"),
+            F.expr("max(finite) AS max_value"),
+            F.expr("avg(finite) AS mean_value"),
+            F.expr("stddev_pop(finite) AS stddev_value"),
+        )
     )
-    values = columns.unpivot([], list(measures), "measure_name", "value").where(is_finite("value"))
-    medians = exact_quantiles(values, "value", [0.5], ["measure_name"])
-    return summaries.join(
-        medians.selectExpr("measure_name", "quantiles[0] AS median_value"), "measure_name", "left"
+    medians = exact_quantiles(values.where(is_finite("value")), "value", [0.5], ["measure_name"])
+    return (
+        _names(flows.sparkSession, measures, "measure_name")
+        .join(summaries, "measure_name", "left")
+        .join(medians, "measure_name", "left")
+        .selectExpr(*summaries.columns, "quantiles[0] AS median_value")
+        .fillna(0, ["null_count", "non_finite_count", "finite_count"])
     )
 
 
@@ -62,24 +61,24 @@ def correlate_with_label(
     processed: DataFrame, features: Sequence[str] = USABLE_FEATURES
 ) -> DataFrame:
     """For each feature its mean in either class and its Pearson correlation with the label."""
-
-    def summary(name: str) -> str:
-        return f"""struct(
-            '{name}' AS feature,
-            count({name}) AS row_count,
-            avg({name}) FILTER (WHERE is_anomaly = 0) AS mean_normal,
-            avg({name}) FILTER (WHERE is_anomaly = 1) AS mean_anomalous,
-            count({name}) FILTER (WHERE is_anomaly = 1) AS positives,
-            if(min({name}) < max({name}), stddev_pop({name}), NULL) AS deviation
-        )"""
-
-    labelled = processed.where(is_labelled()).select(
-        "is_anomaly", *(finite_or_null(F.col(name).cast("double")).alias(name) for name in features)
+    summaries = (
+        processed.where(is_labelled())
+        .withColumns({name: finite_or_null(F.col(name).cast("double")) for name in features})
+        .unpivot("is_anomaly", list(features), "feature", "value")
+        .groupBy("feature")
+        .agg(
+            F.expr("count(value) AS row_count"),
+            F.expr("avg(value) FILTER (WHERE is_anomaly = 0) AS mean_normal"),
+            F.expr("avg(value) FILTER (WHERE is_anomaly = 1) AS mean_anomalous"),
+            F.expr("count(value) FILTER (WHERE is_anomaly = 1) AS positives"),
+            F.expr("if(min(value) < max(value), stddev_pop(value), NULL) AS deviation"),
+        )
     )
+    every_feature = _names(processed.sparkSession, features, "feature")
     # With a 0/1 label the Pearson coefficient follows from the class means (point-biserial form).
-    return _one_row_each(labelled, [summary(name) for name in features]).selectExpr(
+    return every_feature.join(summaries, "feature", "left").selectExpr(
         "feature",
-        "row_count",
+        "coalesce(row_count, 0) AS row_count",
         "mean_normal",
         "mean_anomalous",
         """try_divide(
@@ -157,7 +156,6 @@ def daily_drift(
     )
 
 
-def _one_row_each(rows: DataFrame, summaries: Sequence[str]) -> DataFrame:
-    """Compute several structs of aggregates in one scan and return each as a row."""
-    together = rows.selectExpr(f"array({', '.join(summaries)}) AS summaries")
-    return together.select(F.inline("summaries"))
+def _names(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
+    """One row for each name, so that a report lists a column even if it has no values."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))

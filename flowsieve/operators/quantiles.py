@@ -51,7 +51,7 @@ def exact_quantiles(
             F.expr("count_if(value = point) AS rows_at"),
         )
     )
-    ranked = running_totals(tallies, ["point"], {"rows_through": "weight"}, groups)
+    ranked = running_totals(checkpoint(tallies), ["point"], {"rows_through": "weight"}, groups)
     pick = _interpolated if interpolate else _nearest_rank
     quantiles = F.array(*(pick(Fraction(share).limit_denominator(10**6)) for share in shares))
     return (

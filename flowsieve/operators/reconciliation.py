@@ -35,28 +35,23 @@ def hourly_counts(source: DataFrame, target: DataFrame) -> DataFrame:
 def plan_repairs(source: DataFrame, target: DataFrame) -> DataFrame:
     """For each `row_id` on which the tables differ, the action that makes the target right.
 
-    The target is first reduced to the least and the greatest row of each id, however many it has.
-    All of them equal the source's row exactly when those two do.
+    Rows are compared by a 64-bit fingerprint, so only that and the id are shuffled. However many
+    rows of an id the target has, all equal the source's when the least and the greatest do.
     """
-    content = F.struct(*(name for name in source.columns if name != "row_id"))
-    wanted = as_exported(source).select("row_id", content.alias("wanted"))
-    found = (
-        as_exported(target)
-        .groupBy("row_id")
-        .agg(
-            F.count("*").alias("target_rows"),
-            F.min(content).alias("least"),
-            F.max(content).alias("greatest"),
-        )
-    )
+    content = [F.col(name) for name in source.columns if name != "row_id"]
+    # The hash passes over nulls, so it has to be told where they are.
+    fingerprint = F.xxhash64(*content, *map(F.isnull, content))
+    wanted = as_exported(source).select("row_id", fingerprint.alias("wanted"))
+    found = as_exported(target).select("row_id", fingerprint.alias("found"))
     action = """CASE
-        WHEN target_rows IS NULL THEN 'insert'
-        WHEN wanted IS NULL THEN 'delete'
-        WHEN least != wanted OR greatest != wanted THEN 'update'
-        WHEN target_rows > 1 THEN 'deduplicate'
+        WHEN count(found) = 0 THEN 'insert'
+        WHEN max(wanted) IS NULL THEN 'delete'
+        WHEN min(found) != max(wanted) OR max(found) != max(wanted) THEN 'update'
+        WHEN count(found) > 1 THEN 'deduplicate'
     END AS repair_action"""
     return (
-        wanted.join(found, "row_id", "full")
-        .selectExpr("row_id", action, "coalesce(target_rows, 0) AS target_rows")
+        wanted.unionByName(found, allowMissingColumns=True)
+        .groupBy("row_id")
+        .agg(F.expr(action), F.count("found").alias("target_rows"))
         .where("repair_action IS NOT NULL")
     )

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.errors import ConfigurationError, VerificationError
 from flowsieve.functions.times import clock_time
 from flowsieve.operators import csv_lines
 from flowsieve.operators.profiling import label_shares, profile_table
 from flowsieve.plans.reporting import Report, as_records, file_report
 from flowsieve.runtime import broadcast_if_small, checkpoint, run_together
 from flowsieve.settings import DEFAULT_CLOCK, LoadClock
-from flowsieve.sources.csv_files import read_lines
+from flowsieve.sources.csv_files import lines_to_load, read_lines
 from flowsieve.sources.tables import (
+    DELIVERED_FLOWS,
     FILE_AUDIT,
     INGESTED_TRAFFIC,
     LOADED_FILES,
@@ -29,11 +31,20 @@ _DERIVED_TABLES = (*RESULT_TABLES, PLOT_SAMPLE)
 
 def ingest(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLOCK) -> Report:
     """Load every file of `source` in place of the earlier load. No row is cleaned away."""
-    lines = read_lines(warehouse.spark, source)
-    warehouse.mark_outdated([INGESTED_TRAFFIC, LOADED_FILES, *_DERIVED_TABLES])
-    allotment = csv_lines.allot_row_ids(csv_lines.describe_chunks(lines))
-    warehouse.replace(LOADED_FILES, _file_record(allotment, 1, clock))
-    warehouse.replace(INGESTED_TRAFFIC, csv_lines.numbered_flows(lines, allotment, clock))
+    with lines_to_load(warehouse.spark, source) as lines:
+        _start_afresh(warehouse)
+        warehouse.remember(clock)
+        allotment = csv_lines.allot_row_ids(csv_lines.describe_chunks(lines))
+        warehouse.replace(LOADED_FILES, _file_record(allotment, 1, clock), clustered=True)
+        flows = csv_lines.numbered_flows(lines, allotment, clock)
+        _verify(warehouse, warehouse.replace(INGESTED_TRAFFIC, flows, clustered=True), allotment)
+    return _report(warehouse)
+
+
+def ingest_typed(warehouse: Warehouse, flows: DataFrame) -> Report:
+    """Store flows that already have their ids and times, in place of the earlier load."""
+    _start_afresh(warehouse)
+    warehouse.replace(INGESTED_TRAFFIC, flows)
     return _report(warehouse)
 
 
@@ -42,7 +53,7 @@ def ingest_new(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLO
 
     A file counts as loaded once it is on record, which happens last. Rows that a stopped run left
     beyond the recorded ids are taken out first, so no file is ever loaded twice. Until a full load
-    has finished, this is a full load.
+    has finished, this is a full load, and only then is `clock` used.
     """
     warehouse.recover(INGESTED_TRAFFIC)
     if not warehouse.is_ready(INGESTED_TRAFFIC):
@@ -53,17 +64,19 @@ def ingest_new(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLO
     ((loaded_files, last_run, last_row_id),) = record.selectExpr(
         "count(1)", "coalesce(max(run_no), 0)", "coalesce(max(last_row_id), 0)"
     ).collect()
+    clock = warehouse.remembered(LoadClock)
     _discard_unrecorded(warehouse, last_row_id, clock)
 
     loaded = broadcast_if_small(record.select("file_name"), loaded_files)
-    lines = read_lines(warehouse.spark, source, skip_files=loaded)
-    chunks = csv_lines.describe_chunks(lines)
-    if chunks.rows:
-        warehouse.mark_outdated(_DERIVED_TABLES)
-        allotment = csv_lines.allot_row_ids(chunks, last_row_id)
-        warehouse.append(INGESTED_TRAFFIC, csv_lines.numbered_flows(lines, allotment, clock))
-        run_no = last_run + 1
-        warehouse.rewrite(LOADED_FILES, [run_no], _file_record(allotment, run_no, clock))
+    with lines_to_load(warehouse.spark, source, skip_files=loaded) as lines:
+        chunks = csv_lines.describe_chunks(lines)
+        if chunks.rows:
+            warehouse.mark_outdated(_DERIVED_TABLES)
+            allotment = csv_lines.allot_row_ids(chunks, last_row_id)
+            flows = csv_lines.numbered_flows(lines, allotment, clock)
+            _verify(warehouse, warehouse.append(INGESTED_TRAFFIC, flows, clustered=True), allotment)
+            run_no = last_run + 1
+            warehouse.rewrite(LOADED_FILES, [run_no], _file_record(allotment, run_no, clock))
     return _report(warehouse)
 
 
@@ -78,13 +91,31 @@ def audit(warehouse: Warehouse, source: str) -> Report:
     return file_report(warehouse, "audit", {"files": checked_files, "faulty_lines": faulty_lines})
 
 
-def _file_record(allotment: DataFrame, run_no: int, clock: LoadClock) -> DataFrame:
+def _start_afresh(warehouse: Warehouse) -> None:
+    """Hide what the earlier load led to, and forget the corrections that were applied to it."""
+    warehouse.mark_outdated([INGESTED_TRAFFIC, LOADED_FILES, *_DERIVED_TABLES])
+    warehouse.clear(DELIVERED_FLOWS)
+
+
+def _verify(warehouse: Warehouse, written: int, allotment: csv_lines.Allotment) -> None:
+    """Ids are allotted in an earlier scan, so a source that has changed since spoils the load."""
+    if written != allotment.rows:
+        warehouse.mark_outdated([INGESTED_TRAFFIC])
+        raise VerificationError(
+            f"the source changed during the load: {allotment.rows} rows became {written}"
+        )
+
+
+def _file_record(allotment: csv_lines.Allotment, run_no: int, clock: LoadClock) -> DataFrame:
     return csv_lines.file_id_ranges(allotment, clock).withColumn("run_no", F.lit(run_no))
 
 
 def _discard_unrecorded(warehouse: Warehouse, last_row_id: int, clock: LoadClock) -> None:
+    is_beyond = F.col("row_id") > last_row_id
+    if not warehouse.current(DELIVERED_FLOWS).where(is_beyond).isEmpty():
+        raise ConfigurationError(f"the feed has added flows with the ids after {last_row_id}")
     tail = warehouse.read_between(INGESTED_TRAFFIC, clock_time(F.lit(last_row_id + 1), clock))
-    strays = checkpoint(tail.where(F.col("row_id") > last_row_id))
+    strays = checkpoint(tail.where(is_beyond))
     if strays.rows:
         warehouse.apply_changes(INGESTED_TRAFFIC, strays, strays.frame.limit(0))
 

@@ -27,19 +27,25 @@ from flowsieve.sources.tables import (
     PLOT_SAMPLE,
     PROCESSED_TRAFFIC,
     RAW_TRAFFIC,
+    RESULT_TABLES,
     WINDOW_AGGREGATES,
     Table,
 )
 from flowsieve.sources.warehouse import Warehouse
 
 
-def refresh(warehouse: Warehouse, feed: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> Report:
+def refresh(warehouse: Warehouse, feed: DataFrame) -> Report:
     """Apply a feed to the ingested flows and, if they have been built, to the feature tables."""
+    warehouse.recover(INGESTED_TRAFFIC)
+    warehouse.require(INGESTED_TRAFFIC)
     changes = newer_versions(warehouse, feed)
     if changes.rows:
         warehouse.mark_outdated([ALERTS, PLOT_SAMPLE])
-        if warehouse.has(PROCESSED_TRAFFIC):
-            refresh_features(warehouse, changes, rules)
+        warehouse.recover(PROCESSED_TRAFFIC)
+        if warehouse.is_ready(PROCESSED_TRAFFIC):
+            refresh_features(warehouse, changes)
+        else:
+            warehouse.mark_outdated(RESULT_TABLES)
         merge_flows(warehouse, changes)
     return file_report(warehouse, "refresh", {"changed_flows": changes.rows})
 
@@ -87,8 +93,10 @@ def refresh_cells(
     `flows` is the table that the cells were built from, before the changes. A maximum cannot be
     corrected by subtraction, so touched cells are rebuilt from their flows; the rest are copied.
     """
+    warehouse.require_whole_windows(rules)
     columns, key = schemas.FLOWS.fieldNames(), list(CELL_KEY)
-    moved = _replaced(warehouse, flows, changes).select(columns).union(changes.frame.select(columns))
+    before = _replaced(warehouse, flows, changes)
+    moved = before.select(columns).union(changes.frame.select(columns))
     touched = checkpoint(with_cell(valid_flows(moved, rules), rules).select(key).distinct())
 
     partitions = warehouse.partitions_of(cells, touched.frame)
@@ -99,14 +107,13 @@ def refresh_cells(
     return touched
 
 
-def refresh_features(
-    warehouse: Warehouse, changes: Saved, rules: TrafficRules = DEFAULT_RULES
-) -> None:
-    """Update the four tables of the transform stage to what a full rebuild would give.
+def refresh_features(warehouse: Warehouse, changes: Saved) -> None:
+    """Update the four tables of the transform stage to what a rebuild by the same rules gives.
 
     The changes move the threshold, which can flip the flag of any cell. Flows are rewritten only
     in the periods that hold a touched or a flipped cell.
     """
+    rules = warehouse.remembered(TrafficRules)
     touched = refresh_cells(warehouse, changes, rules=rules)
     cells = warehouse.read(WINDOW_AGGREGATES)
     overall = threshold_report(cells, rules.sigma).first()

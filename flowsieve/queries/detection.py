@@ -7,7 +7,7 @@ from flowsieve.functions.flows import is_alert
 from flowsieve.functions.numbers import finite_or_zero
 from flowsieve.functions.times import time_literal
 from flowsieve.models import clusters, studies
-from flowsieve.models.classifier import VOLUME_FEATURES, FlowClassifier
+from flowsieve.models.classifier import FlowClassifier
 from flowsieve.models.detector import Detector
 from flowsieve.models.forest import Forest
 from flowsieve.operators.alerts import changed_verdicts
@@ -21,7 +21,7 @@ from flowsieve.queries.common import (
     read_valid_flows,
 )
 from flowsieve.runtime import scratch_path, spool, spread
-from flowsieve.schemas import CELL_KEY, USABLE_FEATURES
+from flowsieve.schemas import CELL_KEY, USABLE_FEATURES, VOLUME_MEASURES
 from flowsieve.settings import DEFAULT_FOREST, ForestSettings
 from flowsieve.sources.inputs import read_input
 from flowsieve.sources.tables import FOREST_NODES
@@ -141,7 +141,7 @@ def supervised_flow_classifier(
 
 def traffic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight typical kinds of flow, and give each flow its distance from the nearest."""
-    points = spool(spread(read_valid_flows(spark, data_dir).select("row_id", *VOLUME_FEATURES)))
+    points = spool(spread(read_valid_flows(spark, data_dir).select("row_id", *VOLUME_MEASURES)))
     assigned = clusters.nearest_centre(points.frame, clusters.learn_centres(points.frame))
     return assigned.select("row_id", "cluster_no", "centre_distance")
 

@@ -55,7 +55,7 @@ def refresh_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, _, _ = run_together(
         spark,
         lambda: refresh.newer_versions(warehouse, read_input(spark, data_dir, "flow_feed")),
-        lambda: warehouse.replace(tables.RAW_TRAFFIC, flows, in_time_order=True),
+        lambda: warehouse.replace(tables.RAW_TRAFFIC, flows, clustered=True),
         lambda: warehouse.replace(tables.WINDOW_AGGREGATES, aggregate_cells(flows)),
     )
     touched = refresh.refresh_cells(warehouse, changes).lookup.withColumn("touched", F.lit(True))

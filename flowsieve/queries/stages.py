@@ -1,17 +1,15 @@
 """The three stages, alone and together."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators.features import processed_flows
+from flowsieve.operators.features import flagged_cells_of, processed_flows
 from flowsieve.plans.detect import detect
 from flowsieve.plans.ingest import CLOCK_PERIOD_HOURS, ingest
 from flowsieve.plans.run import run_stages, summarise_run
-from flowsieve.plans.transform import transform
+from flowsieve.plans.transform import clean_and_aggregate, transform
 from flowsieve.queries.common import read_valid_flows
 from flowsieve.sources.inputs import input_path, read_input
-from flowsieve.sources.tables import INGESTED_TRAFFIC, PROCESSED_TRAFFIC, WINDOW_AGGREGATES, Table
+from flowsieve.sources.tables import INGESTED_TRAFFIC, PROCESSED_TRAFFIC
 from flowsieve.sources.warehouse import Warehouse
 
 
@@ -32,8 +30,9 @@ def build_processed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest on the feature table, store the alerts, and give every flow's verdict."""
     warehouse = Warehouse.temporary(spark)
-    features = processed_flows(read_valid_flows(spark, data_dir))
-    warehouse.replace(PROCESSED_TRAFFIC, features, in_time_order=True)
+    flows = read_valid_flows(spark, data_dir)
+    cells = flagged_cells_of(flows)
+    warehouse.replace(PROCESSED_TRAFFIC, processed_flows(flows, cells), clustered=cells.is_small)
     return detect(warehouse).scored
 
 
@@ -45,17 +44,11 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the transform stage halfway, restart there, give the feature table."""
-
-    def stop_after_aggregates(table: Table) -> None:
-        if table is WINDOW_AGGREGATES:
-            raise InterruptedError
-
-    warehouse = Warehouse.temporary(spark, CLOCK_PERIOD_HOURS)
-    run_stages(warehouse, input_path(data_dir, "flow_csv_lines"), last="ingest")
-    with suppress(InterruptedError):
-        transform(warehouse, on_stored=stop_after_aggregates)
+    """Stop a run halfway through the transform stage, restart there, and give the feature table."""
+    stopped = Warehouse.temporary(spark, CLOCK_PERIOD_HOURS)
+    run_stages(stopped, input_path(data_dir, "flow_csv_lines"), last="ingest")
+    clean_and_aggregate(stopped, stopped.read(INGESTED_TRAFFIC))
 
-    reopened = Warehouse(spark, warehouse.root)
+    reopened = Warehouse(spark, stopped.root)
     run_stages(reopened, first="transform", last="transform")
     return reopened.read(PROCESSED_TRAFFIC)

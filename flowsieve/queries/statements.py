@@ -18,5 +18,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The SQL for a query, with the statements that it builds on filled in."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return with_includes((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_includes(text: str) -> str:
+    """SQL with each `{{name}}` replaced by that statement."""
     return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", text)

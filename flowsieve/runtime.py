@@ -4,10 +4,13 @@ Whatever is computed once and read again is written to the shared folder that th
 `spark.checkpoint.dir`, so losing an executor costs no more than its running tasks.
 """
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flowsieve import files
 from flowsieve.errors import ConfigurationError
+from flowsieve.schemas import PARQUET_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,8 +28,13 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 # A Parquet row group of about this size is the smallest piece of input that a task can read.
 SPLIT_BYTES = 128 * 1024 * 1024
+MIN_SPREAD_BYTES = 1024 * 1024
+
+# No task is planned to sort or to hold more rows than this.
+MAX_TASK_ROWS = 2_000_000
 
 _application_folders: dict[str, str] = {}
+_spool_folder: ContextVar[str | None] = ContextVar("spool_folder", default=None)
 
 
 class Saved(NamedTuple):
@@ -34,6 +43,11 @@ class Saved(NamedTuple):
     frame: DataFrame
     rows: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the result is broadcast in a join, so that the other side stays in place."""
+        return self.rows <= MAX_BROADCAST_ROWS
+
     @property
     def lookup(self) -> DataFrame:
         """The result as the small side of a join."""
@@ -55,14 +69,18 @@ def build_session(name: str = "flowsieve", **settings: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks itself, rather than on separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.applicationId not in _application_folders:
         shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not shared and not context.master.startswith("local"):
+        if not shared and not is_single_process(spark):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
-        folder = f"{shared or 'file:' + tempfile.gettempdir()}/flowsieve-{uuid.uuid4().hex}"
-        files.make_temporary_folder(spark, folder)
+        folder = files.folder_until_exit(spark, shared or f"file:{tempfile.gettempdir()}")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(f"{folder}/checkpoints")
         _application_folders[context.applicationId] = folder
@@ -74,11 +92,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def counted(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """`frame`, and a function that gives its row count once an action has consumed it."""
+def counted(frame: DataFrame, count: str = "count(1)") -> tuple[DataFrame, Callable[[], int]]:
+    """`frame`, and a function that gives a count of its rows once an action has consumed them."""
     observation = Observation()
-    watched = frame.observe(observation, F.expr("count(1) AS rows"))
-    return watched, lambda: observation.get["rows"]
+    watched = frame.observe(observation, F.expr(f"{count} AS total"))
+    return watched, lambda: observation.get["total"] or 0
 
 
 def checkpoint(frame: DataFrame) -> Saved:
@@ -91,12 +109,23 @@ def checkpoint(frame: DataFrame) -> Saved:
 def spool(frame: DataFrame) -> Saved:
     """Compute `frame` once into Parquet. Suits large results, as later scans are pruned."""
     spark = frame.sparkSession
-    path = scratch_path(spark, "spool")
+    path = f"{_spool_folder.get() or _application_folder(spark)}/spool-{uuid.uuid4().hex[:12]}"
     watched, rows = counted(frame)
-    watched.write.parquet(path)
+    watched.write.options(**PARQUET_OPTIONS).parquet(path)
     return Saved(spark.read.schema(frame.schema).parquet(path), rows())
 
 
+@contextmanager
+def short_lived_spools(spark: SparkSession) -> Iterator[None]:
+    """Remove what is spooled inside the block at its end, so that an endless job does not grow."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _spool_folder.set(folder)
+        try:
+            yield
+        finally:
+            _spool_folder.reset(token)
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Broadcast a table of `rows` rows if that is few enough.
 
@@ -123,18 +152,28 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(frame: DataFrame, *key: str | Column) -> DataFrame:
-    """Deal an input with fewer splits than cores out to all cores, ahead of costly per-row work.
+def tasks_for(spark: SparkSession, rows: int, min_task_rows: int) -> int:
+    """How many tasks should share `rows` rows: all cores, unless that gives too few or too many."""
+    busy_cores = min(math.ceil(rows / min_task_rows), task_count(spark))
+    return max(busy_cores, math.ceil(rows / MAX_TASK_ROWS), 1)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal an input with too few splits out to more cores, ahead of costly per-row work.
 
-    Large inputs are returned as they are, without a shuffle.
+    Large inputs are returned as they are, without a shuffle, and so are tiny ones.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores, *key) if size < cores * SPLIT_BYTES else frame
+    tasks = min(cores, size // MIN_SPREAD_BYTES)
+    if tasks < 2 or size >= cores * SPLIT_BYTES or 2 * len(frame.inputFiles()) > tasks:
+        return frame
+    return frame.repartition(tasks, *(f"`{name}`" for name in frame.columns))
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
         return [future.result() for future in futures]

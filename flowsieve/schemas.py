@@ -30,6 +30,7 @@ CSV_COLUMNS = {
 }
 MEASURES = tuple(name for name in CSV_COLUMNS.values() if name != "is_anomaly")
 REQUIRED_MEASURES = tuple(name for name in MEASURES if not name.endswith("_port"))
+VOLUME_MEASURES = ("bytes_sent", "bytes_received", "packets_sent", "packets_received", "duration")
 
 # A cell is the traffic of one source bin in one time window.
 CELL_KEY = ("source_ip_bin", "window_start")
@@ -46,6 +47,18 @@ USABLE_FEATURES = (
     "is_heavy_hitter",
 )
 
+# These columns hardly ever repeat a value. Not trying dictionaries saves a third of a write.
+_UNREPEATED = (
+    "row_id",
+    "delivery_id",
+    *VOLUME_MEASURES,
+    "packet_size",
+    "raw_score",
+    "threshold",
+    "line_text",
+)
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _UNREPEATED}
+
 
 def schema(*parts: StructType, **columns: DataType) -> StructType:
     """The fields of `parts` followed by the named `columns`."""

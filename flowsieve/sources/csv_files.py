@@ -1,14 +1,20 @@
 """CSV files as a source of numbered lines, and as an export format."""
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve import schemas
+from flowsieve.errors import ConfigurationError
+from flowsieve.functions.csv_fields import is_blank
 from flowsieve.runtime import checkpoint, counted, spool, spread
-from flowsieve.sources.inputs import require_source
+from flowsieve.sources.inputs import read_parquet, require_source
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +27,9 @@ EXPORT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Unless this is set, the splits of a small source depend on the cores that are up at the moment.
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 _GLOB_CHARACTER = r"[\[\]{}*?\\]"
 
 
@@ -29,21 +38,55 @@ def is_line_table(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of a source as (file_name, line_no, line_text).
 
     `source` is a CSV file, a folder or glob of CSV files, or a `.parquet` table that holds such
-    lines already. Files whose `file_name` is in `skip_files` are left out.
+    lines already.
+    """
+    if is_line_table(source):
+        return read_parquet(spark, source, schemas.CSV_LINES)
+    return number_lines(with_origin(spark.read.text(require_source(spark, source))))
+
+
+@contextmanager
+def lines_to_load(
+    spark: SparkSession, source: str, skip_files: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """Like `read_lines`, for a load, which needs the order of the lines but not their numbers.
+
+    CSV files are then neither copied nor shuffled: each split is a chunk, whose lines are counted
+    as they are read. Every scan must see the same splits, so they are held fixed meanwhile. Files
+    whose `file_name` is in `skip_files` are not opened.
     """
-    require_source(spark, source)
     if is_line_table(source):
-        lines = spark.read.schema(schemas.CSV_LINES).parquet(source)
-        return lines if skip_files is None else lines.join(skip_files, "file_name", "left_anti")
+        lines = read_lines(spark, source)
+        yield lines if skip_files is None else lines.join(skip_files, "file_name", "left_anti")
+        return
 
+    require_source(spark, source)
     paths = [source] if skip_files is None else _other_files(spark, source, skip_files)
-    if not paths:
-        return spark.createDataFrame([], schemas.CSV_LINES)
-    return number_lines(with_origin(spark.read.text(paths)))
+    text = spark.read.text(paths)
+    _require_distinct_names(text.inputFiles())
+    is_fixed = spark.conf.get(_LEAST_SPLITS_SETTING, None)
+    spark.conf.set(_LEAST_SPLITS_SETTING, is_fixed or spark.sparkContext.defaultParallelism)
+    try:
+        yield with_origin(text.where(~is_blank("value"))).select(
+            _plain_name("encoded_name").alias("file_name"),
+            F.col("split_start").alias("chunk_no"),
+            F.monotonically_increasing_id().alias("line_no"),
+            "line_text",
+        )
+    finally:
+        if not is_fixed:
+            spark.conf.unset(_LEAST_SPLITS_SETTING)
+
+
+def _require_distinct_names(paths: list[str]) -> None:
+    """Files are put in order, and on record, by their names alone."""
+    for name, count in Counter(path.rpartition("/")[2] for path in paths).most_common(1):
+        if count > 1:
+            raise ConfigurationError(f"two source files are named {unquote(name)}")
 
 
 def _other_files(spark: SparkSession, source: str, skip_files: DataFrame) -> list[str]:
@@ -59,7 +102,8 @@ def _other_files(spark: SparkSession, source: str, skip_files: DataFrame) -> lis
 
 def _plain_name(encoded: str) -> Column:
     """Spark gives file names as they stand in a URI, where a plus sign is no space."""
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col(encoded).contains("%"), decoded).otherwise(F.col(encoded))
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from flowsieve.errors import ConfigurationError, PublishError
 from flowsieve.functions.numbers import finite_or_null
+from flowsieve.runtime import is_single_process
 
 # Session settings that name the database: `<prefix>url`, and any other option of Spark's JDBC
 # source, such as `<prefix>user`.
@@ -68,7 +69,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new, empty Derby database inside this JVM, for trying the jobs out without a server."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_process(spark):
             raise ConfigurationError(
                 f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url"
             )
@@ -106,10 +107,14 @@ class Database:
             result.next()
             return result.getLong(1)
 
+    def query(self, statement: str) -> DataFrame:
+        """The result of a query that the database answers itself. Suits summaries of few rows."""
+        return self._reader().option("query", statement).load()
+
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table, read over several connections in ranges of the numeric column `split_by`."""
         ends = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
-        ((low, high),) = self._reader().option("query", ends).load().collect()
+        ((low, high),) = self.query(ends).collect()
         return self._reader().load(
             dbtable=table,
             partitionColumn=split_by,

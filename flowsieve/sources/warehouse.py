@@ -6,16 +6,18 @@ partitions that they touch, and can be repeated after a stop at any point.
 
 import json
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve import files
-from flowsieve.errors import MissingInputError
+from flowsieve.errors import ConfigurationError, MissingInputError
 from flowsieve.functions.times import epoch_hour
 from flowsieve.runtime import Saved, counted, scratch_path
-from flowsieve.schemas import LONG, schema
+from flowsieve.schemas import LONG, PARQUET_OPTIONS, schema
+from flowsieve.settings import LoadClock, Settings, TrafficRules
 from flowsieve.sources.tables import Table
 
 # Stored beside a table's own columns, both as hours since 1970. PERIOD names the folders. HOUR
@@ -47,6 +49,23 @@ class Warehouse:
         """An empty warehouse on shared storage that lives as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"), period_hours)
 
+    def remember(self, settings: LoadClock | TrafficRules) -> None:
+        """Note the settings that tables are being built with, for the jobs that update them."""
+        text = json.dumps(asdict(settings))
+        files.write_text(self.spark, self._settings_path(type(settings)), text)
+
+    def remembered(self, kind: type[Settings]) -> Settings:
+        """The settings of this kind that were noted last, or the defaults."""
+        return kind(**json.loads(files.read_text(self.spark, self._settings_path(kind)) or "{}"))
+
+    def require_whole_windows(self, rules: TrafficRules) -> None:
+        """A cell can be rebuilt from a single partition only if no window straddles two."""
+        if self.period_hours * 60 % rules.window_minutes:
+            raise ConfigurationError(
+                f"windows of {rules.window_minutes} minutes do not fit evenly "
+                f"into partitions of {self.period_hours} hours"
+            )
+
     def path(self, table: Table) -> str:
         """The folder of a table."""
         return f"{self.root}/{table.name}"
@@ -59,6 +78,14 @@ class Warehouse:
         """Whether the table is complete, not outdated and not in the middle of an update."""
         return self.has(table) and not self._pending(table)
 
+    def require(self, table: Table) -> None:
+        """Raise a MissingInputError that names the job to run, unless the table is ready."""
+        if not self.is_ready(table):
+            raise MissingInputError(
+                f"table '{table.name}' in {self.root} is missing or unfinished; "
+                f"run '{table.built_by}' first"
+            )
+
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The rows of a finished table, or of some of its partitions."""
         return self._scan(table, partitions).select(table.columns)
@@ -103,22 +130,27 @@ class Warehouse:
             values = values.union(frame.select(value))
         return sorted(number for (number,) in values.distinct().collect())
 
-    def replace(self, table: Table, rows: DataFrame, in_time_order: bool = False) -> int:
+    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
         """Store `rows` in place of the table's earlier rows and schema, and count them.
 
-        Set `in_time_order` when each task holds few periods anyway; it saves a shuffle.
+        Set `clustered` when each task holds rows of few partitions anyway; it saves a shuffle.
         """
-        watched, written = counted(self._arrange(table, rows, in_time_order))
+        watched, written = counted(self._arrange(table, rows, clustered))
         self._write(table, watched, self.path(table), "overwrite")
         if self._pending(table):
             self._set_pending(table, None)
         return written()
 
-    def append(self, table: Table, rows: DataFrame) -> int:
+    def clear(self, table: Table) -> None:
+        """Leave no rows in a table, if it exists."""
+        if self.has(table):
+            self.replace(table, self._empty(table.schema))
+
+    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
         """Add `rows` to the table, creating it if needed, and count them."""
         if not self.has(table):
-            return self.replace(table, rows)
-        watched, written = counted(self._arrange(table, rows))
+            return self.replace(table, rows, clustered)
+        watched, written = counted(self._arrange(table, rows, clustered))
         self._write(table, watched, self.path(table), "append")
         return written()
 
@@ -171,7 +203,7 @@ class Warehouse:
     def mark_outdated(self, tables: Iterable[Table]) -> None:
         """Refuse to read these tables until they have been replaced."""
         for table in tables:
-            if self.has(table):
+            if self.has(table) and not self._pending(table).get("outdated"):
                 self._set_pending(table, {"outdated": True})
 
     def _blank_vacated(self, table: Table, partition: str) -> None:
@@ -185,11 +217,7 @@ class Warehouse:
                 no_rows.write.parquet(f"{self.path(table)}/{folder}", mode="overwrite")
 
     def _scan(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-        if not self.is_ready(table):
-            raise MissingInputError(
-                f"table '{table.name}' in {self.root} is missing or unfinished; "
-                f"run '{table.built_by}' first"
-            )
+        self.require(table)
         root, stored = self.path(table), self._stored_schema(table)
         reader = self.spark.read.schema(stored)
         if partitions is None:
@@ -198,13 +226,13 @@ class Warehouse:
         present = [path for path in wanted if files.exists(self.spark, path)]
         return reader.option("basePath", root).parquet(*present) if present else self._empty(stored)
 
-    def _arrange(self, table: Table, rows: DataFrame, in_time_order: bool = False) -> DataFrame:
+    def _arrange(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Add the layout columns and gather each folder's rows, splitting folders that are big."""
         rows = rows.select(table.columns)
         if table.time_column:
             time = table.time_column
             rows = rows.withColumns({HOUR: epoch_hour(time), PERIOD: self.period_of(time)})
-        if self._folders(table) and not in_time_order:
+        if self._folders(table) and not clustered:
             rows = rows.hint("rebalance", *self._folders(table))
         return self._sorted(table, rows)
 
@@ -221,6 +249,7 @@ class Warehouse:
             layout = json.dumps({"period_hours": self.period_hours})
             files.write_text(self.spark, self._layout_path, layout)
         options = {
+            **PARQUET_OPTIONS,
             "partitionOverwriteMode": overwrite,
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
@@ -229,6 +258,9 @@ class Warehouse:
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
         rows.write.options(**options).parquet(path, mode, self._folders(table))
 
+    def _settings_path(self, kind: type) -> str:
+        return f"{self.root}/_settings/{kind.__name__}.json"
+
     def _staging(self, table: Table) -> str:
         return f"{self.root}/_pending/{table.name}"
 

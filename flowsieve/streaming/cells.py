@@ -132,6 +132,7 @@ def attach_live_features(
     A delivery changes the rows of its whole cell, so the periods that are still receiving
     deliveries are derived again in each batch. Short periods keep that cheap.
     """
+    warehouse.require_whole_windows(rules)
 
     def derive(batch: DataFrame, _: int) -> None:
         deliveries = checkpoint(distinct_deliveries(batch))

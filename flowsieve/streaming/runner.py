@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from flowsieve import schemas
+from flowsieve.runtime import short_lived_spools
 from flowsieve.sources.csv_files import is_line_table, with_origin
 from flowsieve.sources.inputs import require_source
 from flowsieve.sources.warehouse import Warehouse
@@ -35,8 +36,13 @@ def batch_writer(
     stream: DataFrame, warehouse: Warehouse, job: str, handle: BatchHandler
 ) -> DataStreamWriter:
     """A writer that keeps its progress in the warehouse, beside the tables that `handle` fills."""
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_spools(warehouse.spark):
+            handle(batch, batch_no)
+
     progress = f"{warehouse.root}/_streams/{job}"
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(handle_and_tidy)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -140,7 +140,7 @@ class _Lineage:
             key=DELIVERY_KEY,
             first_tree_id=self.settings.trees + retired - self.renewed_trees,
         )
-        forest = replace(young, trees=checkpoint(kept.unionByName(young.trees)).frame)
+        forest = Forest.from_trees(kept.unionByName(young.trees), young.features)
         self._renewals.append(period)
         self._adopt(generation + 1, Detector.calibrate(forest, recent, self.settings.contamination)[0])
 

@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 
 from flowsieve.models import clusters
-from flowsieve.models.classifier import VOLUME_FEATURES, FlowClassifier
+from flowsieve.models.classifier import FlowClassifier
 from flowsieve.operators.plotting import exact_sample
 from flowsieve.queries import detection, evaluation, stages, traffic
 from flowsieve.queries.statements import statement
-from flowsieve.schemas import CELL_KEY, USABLE_FEATURES
+from flowsieve.schemas import CELL_KEY, USABLE_FEATURES, VOLUME_MEASURES
 from flowsieve.sources.inputs import read_input
 from tests.builders import column, flow, frame, write_tables
 from tests.comparison import run_sql
@@ -177,7 +177,7 @@ def test_a_classifier_that_saw_one_class_predicts_its_odds(spark):
 def test_clusters_are_tight_settled_and_repeatable(spark, small_dir, relabelled_dir):
     result = detection.traffic_clusters(spark, small_dir)
     assigned = with_truth(result, expected("clean_flows", small_dir), "row_id")
-    points = assigned[list(VOLUME_FEATURES)]
+    points = assigned[list(VOLUME_MEASURES)]
     cost = (assigned["centre_distance"] ** 2).sum()
     own_means = points.groupby(assigned["cluster_no"]).transform("mean")
 

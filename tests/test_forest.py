@@ -138,7 +138,7 @@ def test_a_forest_too_large_to_broadcast_scores_the_same(rows, forest, monkeypat
     expected = forest.score(rows).toArrow()
     monkeypatch.setattr(forest_module, "MAX_BROADCAST_NODES", 10)
     monkeypatch.setattr(forest_module, "MAX_SHARD_ROWS", 250)
-    shuffled = Forest(forest.trees, forest.features).score(rows)
+    shuffled = replace(forest).score(rows)
     assert "FlatMapCoGroupsInArrow" in plan_of(shuffled)
     assert_same_table(shuffled, expected)
 

@@ -6,19 +6,21 @@ import pytest
 
 from flowsieve.operators.ordering import BLOCK, ordered_blocks, running_totals
 from flowsieve.operators.quantiles import exact_quantiles
+from flowsieve.runtime import checkpoint
 
 SHARES = [0, 0.0001, 0.05, 0.0502, 0.5, 0.99, 1]
 
 
 def test_running_totals_carry_across_blocks_within_each_group(spark):
     rows = spark.range(200_000).selectExpr("if(id % 3 = 0, -1, id % 5) AS kind", "id", "id % 7 AS n")
-    found = running_totals(rows, ["id"], {"so_far": "n"}, ["kind"]).toPandas().sort_values("id")
+    summed = running_totals(checkpoint(rows), ["id"], {"so_far": "n"}, ["kind"])
+    found = summed.toPandas().sort_values("id")
     assert (found["so_far"] == found.groupby("kind")["n"].cumsum()).all()
     assert len(found) == 200_000
 
 
 def test_one_large_group_is_spread_over_blocks(spark):
-    blocked, blocks = ordered_blocks(spark.range(200_000), ["id"])
+    blocked, blocks = ordered_blocks(checkpoint(spark.range(200_000)), ["id"])
     sizes = [row["count"] for row in blocked.groupBy(BLOCK).count().collect()]
     assert len(sizes) == blocks > 1
     assert max(sizes) < 2 * 200_000 / blocks

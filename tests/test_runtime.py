@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from flowsieve import runtime
+from flowsieve import files, runtime
 from flowsieve.errors import ConfigurationError
 from flowsieve.settings import ForestSettings, LoadClock, TrafficRules
 from tests.comparison import plan_of
@@ -31,8 +31,18 @@ def test_a_table_is_broadcast_only_up_to_the_bound(spark, extra_rows, join):
     assert join in plan_of(spark.range(10**12).join(side, "id"))
 
 
-def test_only_small_inputs_are_spread(spark):
-    assert "Exchange" in plan_of(runtime.spread(spark.range(10, numPartitions=1)))
+def test_spools_of_a_block_are_gone_after_it_and_others_stay(spark):
+    kept = runtime.spool(spark.range(5))
+    with runtime.short_lived_spools(spark):
+        (passing,) = runtime.run_together(spark, lambda: runtime.spool(spark.range(5)))
+        assert passing.frame.count() == 5
+    assert not files.exists(spark, passing.frame.inputFiles()[0])
+    assert kept.frame.count() == 5
+
+
+def test_only_inputs_with_too_few_splits_are_spread(spark):
+    assert "Exchange" in plan_of(runtime.spread(spark.range(10**6, numPartitions=1)))
+    assert "Exchange" not in plan_of(runtime.spread(spark.range(10, numPartitions=1)))
     assert "Exchange" not in plan_of(runtime.spread(spark.range(10**12)))
 
 
