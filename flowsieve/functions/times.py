@@ -21,6 +21,12 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} SECONDS")
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The seconds from one time to another, with their fraction."""
+    elapsed = (as_column(later) - as_column(earlier)).cast("interval second")
+    return elapsed.cast("decimal(18, 6)").cast("double")
+
+
 def date_of(time: Column | str) -> Column:
     """The calendar day of a time."""
     return as_column(time).cast("date")

@@ -1,4 +1,4 @@
-"""How well verdicts and scores agree with the labels. Unlabelled flows never count for or against."""
+"""How well verdicts and scores agree with the labels. Unlabelled flows count neither way."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from flowsieve.functions.flows import is_alert, is_labelled, is_true_anomaly, is_true_normal
 from flowsieve.functions.metrics import detection_counts, detection_scores, label_counts
 from flowsieve.functions.numbers import percentage, ratio
-from flowsieve.functions.times import day_and_overall
+from flowsieve.functions.times import day_and_overall, seconds_between
 from flowsieve.operators.ordering import running_totals
 from flowsieve.operators.quantiles import exact_quantiles
+from flowsieve.operators.runs import bursts
 from flowsieve.runtime import attach, checkpoint
 
 SWEPT_CONTAMINATION_PCT = (1, 2, 3, 5, 10, 20)
@@ -100,6 +101,48 @@ def sweep_contamination(
     )
 
 
+def best_cutoff(scored: DataFrame) -> DataFrame:
+    """One row with the score up to which flagging gives the best F1, out of all distinct scores.
+
+    `contamination` is the share of flows that it flags. Among equals the fewest alerts win.
+    """
+    steps = checkpoint(scored.groupBy("anomaly_score").agg(*label_counts()))
+    overall = steps.frame.selectExpr("struct(sum(flows) AS flows, sum(positives) AS positives)")
+    totals = {"flagged_flows": "flows", "tp": "positives", "fp": "negatives"}
+    return (
+        running_totals(steps, ["anomaly_score"], totals)
+        .withColumn("overall", overall.scalar())
+        .selectExpr(
+            "anomaly_score AS highest_flagged_score",
+            "flagged_flows / overall.flows AS contamination",
+            *totals,
+            "overall.positives - tp AS fn",
+        )
+        .withColumns(detection_scores())
+        .orderBy(F.desc("f1_score"), "highest_flagged_score")
+        .limit(1)
+    )
+
+
+def detection_delays(scored: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """For each attack, a host's burst of labelled anomalies, how soon one of them was an alert.
+
+    One alert is enough to notice an attack, so this says more than recall by flow does. An attack
+    that was missed has no `first_alert_at` and no `delay_seconds`.
+    """
+    anomalies = scored.where(is_true_anomaly()).withColumns(
+        {
+            "anomalous_flows": F.lit(1),
+            "alerted_flows": is_alert().cast("int"),
+            "first_alert_at": F.when(is_alert(), F.col("flow_time")),
+        }
+    )
+    totals = {"anomalous_flows": F.sum, "alerted_flows": F.sum, "first_alert_at": F.min}
+    return bursts(anomalies, gap_seconds, totals).withColumn(
+        "delay_seconds", seconds_between("started_at", "first_alert_at")
+    )
+
+
 def rank_quality(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The exact ROC AUC and average precision of `anomaly_score` in each group.
 

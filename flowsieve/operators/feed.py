@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.times import seconds
+from flowsieve.functions.flows import is_valid
+from flowsieve.functions.times import floor_time, seconds, seconds_between
+from flowsieve.settings import DEFAULT_RULES, TrafficRules
 
 # A delivery that arrives later than this after its flow began is late.
 GRACE_SECONDS = 600
@@ -28,3 +30,31 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     """The latest delivery of each flow. Every task passes on only its own latest one."""
     latest_first = Window.partitionBy("row_id").orderBy(F.desc("arrived_at"), F.desc("delivery_id"))
     return feed.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
+
+
+def hourly_health(
+    feed: DataFrame, rules: TrafficRules = DEFAULT_RULES, grace_seconds: int = GRACE_SECONDS
+) -> DataFrame:
+    """For each hour of arrival, how many deliveries were resent, invalid, early or late.
+
+    It shows when a collector stalls or its clock drifts, and what a grace period would set aside.
+    """
+    return (
+        feed.groupBy(
+            "delivery_id",
+            floor_time("arrived_at", 3600).alias("hour_start"),
+            seconds_between("flow_time", "arrived_at").alias("delay"),
+            is_valid(rules).alias("valid"),
+        )
+        .agg(F.count("*").alias("copies"))
+        .groupBy("hour_start")
+        .agg(
+            F.expr("count(1) AS deliveries"),
+            F.expr("sum(copies - 1) AS resends"),
+            F.expr("count(1) - count_if(valid) AS invalid_deliveries"),
+            F.expr("count_if(delay < 0) AS early_deliveries"),
+            F.expr(f"count_if(delay > {grace_seconds:d}) AS late_deliveries"),
+            F.expr("avg(delay) AS mean_delay_seconds"),
+            F.expr("max(delay) AS max_delay_seconds"),
+        )
+    )

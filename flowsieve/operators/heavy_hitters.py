@@ -17,6 +17,7 @@ from flowsieve.functions.numbers import percentage
 from flowsieve.functions.times import epoch_hour, seconds
 from flowsieve.operators.cells import with_cell
 from flowsieve.operators.ordering import top_ranked
+from flowsieve.operators.quantiles import exact_quantiles
 from flowsieve.operators.runs import merge_runs
 from flowsieve.runtime import attach, checkpoint, task_count
 from flowsieve.schemas import CELL_KEY
@@ -27,6 +28,9 @@ SWEPT_SIGMAS = (1.0, 1.5, 2.0, 2.5, 3.0, 4.0)
 # A bin's history is cut into stretches of this many lookbacks, each handled by one task.
 LOOKBACKS_PER_STRETCH = 8
 
+# The median absolute deviation of normally distributed values, in standard deviations.
+NORMAL_MAD = 0.6745
+
 
 def total_statistics(cells: DataFrame) -> DataFrame:
     """One row with the mean, population standard deviation and range of the cells' totals."""
@@ -243,3 +247,20 @@ def clip_heavy_cells(cells: DataFrame, sigma: float = DEFAULT_RULES.sigma) -> Da
         .select(*CELL_KEY, "total_bytes_sent", (passes_survived + 1).alias("round_no"))
         .withColumn("threshold", F.try_element_at(falling, "round_no"))
     )
+
+
+def robust_heavy_cells(cells: DataFrame, sigma: float = 3.5) -> DataFrame:
+    """The cells above a `threshold` that giant cells cannot raise.
+
+    The median stands in for the mean, and the median absolute deviation for the standard
+    deviation: the modified z-score of Iglewicz and Hoaglin (1993).
+    """
+
+    def median(values: Column) -> Column:
+        found = exact_quantiles(cells.select(values.alias("value")), "value", [0.5]).first()
+        return F.lit(found.quantiles[0] if found else None).cast("double")
+
+    total = F.col("total_bytes_sent")
+    centre = median(total)
+    threshold = centre + sigma * median(F.abs(total - centre)) / NORMAL_MAD
+    return cells.withColumn("threshold", threshold).where(total > threshold)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.times import date_of, seconds
+from flowsieve.functions.times import date_of, floor_time, seconds
 
 # For each column that a run carries, the aggregate function that merges it.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -47,3 +47,17 @@ def merge_runs(spans: DataFrame, key: str, gap_seconds: int, totals: Totals) ->
     is_inner = (start > F.min(start).over(same_day)) & (start < F.max(start).over(same_day))
     edges_together = daily.withColumn("day", F.when(is_inner, F.col("day")))
     return merge_spans(edges_together, [key, "day"], gap_seconds, totals).drop("day")
+
+
+def bursts(flows: DataFrame, gap_seconds: int, totals: Totals) -> DataFrame:
+    """Each source's runs of flows; a pause longer than the gap starts a new one.
+
+    Flows in one slot as long as the gap always share a run. So they are reduced to slots first,
+    and a flood from one host never reaches a sort.
+    """
+    slots = flows.groupBy("source_ip", floor_time("flow_time", gap_seconds).alias("slot")).agg(
+        F.min("flow_time").alias("started_at"),
+        F.max("flow_time").alias("ended_at"),
+        *(merge(name).alias(name) for name, merge in totals.items()),
+    )
+    return merge_runs(slots, "source_ip", gap_seconds, totals)

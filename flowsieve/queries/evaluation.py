@@ -27,6 +27,16 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.sweep_contamination(read_scored(spark, data_dir))
 
 
+def best_score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off with the best F1 out of all scores, and the contamination that it amounts to."""
+    return evaluation.best_cutoff(read_scored(spark, data_dir))
+
+
+def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each burst of labelled anomalies, whether it raised an alert and how soon."""
+    return evaluation.detection_delays(read_scored(spark, data_dir))
+
+
 def approx_score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated 5% cut-off by day and overall, and the alerts that it would raise."""
     return sketches.score_cutoffs(read_scored(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsieve.operators import csv_lines, profiling
 from flowsieve.operators.cleaning import audit_cleaning
 from flowsieve.operators.features import processed_flows
+from flowsieve.operators.feed import hourly_health
 from flowsieve.queries.common import read_points, read_valid_deliveries, read_valid_flows
 from flowsieve.settings import DEFAULT_FOREST
 from flowsieve.sources.inputs import input_path, read_input, require_source
@@ -58,6 +59,11 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_measures(read_input(spark, data_dir, "flows"))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour, the feed's resent, invalid, early and late deliveries and their delay."""
+    return hourly_health(read_input(spark, data_dir, "flow_feed"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day of the feed has drifted from the loaded flows on the model's features."""
     current = read_valid_deliveries(spark, data_dir, "flow_time", *DEFAULT_FOREST.features)

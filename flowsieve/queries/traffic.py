@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators import cells, scans, sketches
+from flowsieve.operators import behaviour, cells, sketches
 from flowsieve.operators import heavy_hitters as heavy
+from flowsieve.operators.cleaning import valid_flows
 from flowsieve.operators.features import CELL_FEATURES, flagged_cells_of, with_cell_features
 from flowsieve.queries.common import read_points, read_valid_deliveries, read_valid_flows
 from flowsieve.runtime import checkpoint
 from flowsieve.schemas import CELL_KEY
+from flowsieve.sources.inputs import read_input
 from flowsieve.sources.tables import HEAVY_HITTERS, WINDOW_AGGREGATES
 from flowsieve.sources.warehouse import Warehouse
 
@@ -73,6 +75,11 @@ def clipped_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy.clip_heavy_cells(_cell_totals(spark, data_dir))
 
 
+def robust_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells far above the median, by a threshold that a few giant cells cannot raise."""
+    return heavy.robust_heavy_cells(_cell_totals(spark, data_dir))
+
+
 def sigma_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the heavy-hitter rule flags, and how well, at several standard deviations."""
     return heavy.sweep_sigma(read_valid_flows(spark, data_dir))
@@ -87,7 +94,23 @@ def join_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty hosts and windows with the most distinct destination ports."""
-    return scans.port_scanners(read_valid_flows(spark, data_dir))
+    return behaviour.port_scanners(read_valid_flows(spark, data_dir))
+
+
+def flood_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's twenty destinations and windows that the most distinct sources contacted."""
+    return behaviour.flooded_hosts(read_valid_flows(spark, data_dir))
+
+
+def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each pair of hosts with five or more contacts spaces them, to find beacons."""
+    return behaviour.contact_rhythms(read_valid_flows(spark, data_dir))
+
+
+def new_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources in the feed that contact hosts which they never did in the loaded flows."""
+    feed = valid_flows(read_input(spark, data_dir, "flow_feed"))
+    return behaviour.first_contacts(read_valid_flows(spark, data_dir), feed)
 
 
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,7 +34,7 @@ MIN_SPREAD_BYTES = 1024 * 1024
 # No task is planned to sort or to hold more rows than this.
 MAX_TASK_ROWS = 2_000_000
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str | None], str] = {}
 _spool_folder: ContextVar[str | None] = ContextVar("spool_folder", default=None)
 
 
@@ -75,16 +76,18 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.applicationId not in _application_folders:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not shared and not is_single_process(spark):
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    key = (context.applicationId, named)
+    if key not in _application_folders:
+        in_use = context.getCheckpointDir()
+        if not (named or in_use or is_single_process(spark)):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
-        folder = files.folder_until_exit(spark, shared or f"file:{tempfile.gettempdir()}")
-        if context.getCheckpointDir() is None:
+        shared = named or in_use or f"file:{tempfile.gettempdir()}"
+        folder = files.folder_until_exit(spark, shared)
+        if not in_use or urlparse(shared).path not in in_use:
             context.setCheckpointDir(f"{folder}/checkpoints")
-        _application_folders[context.applicationId] = folder
-    return _application_folders[context.applicationId]
+        _application_folders[key] = folder
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

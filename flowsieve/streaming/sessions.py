@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowsieve.functions.flows import is_true_anomaly
-from flowsieve.functions.times import floor_time, seconds, time_literal
+from flowsieve.functions.times import seconds, time_literal
 from flowsieve.operators.cleaning import valid_flows
 from flowsieve.operators.feed import GRACE_SECONDS, is_on_time
-from flowsieve.operators.runs import merge_runs, merge_spans
+from flowsieve.operators.runs import bursts, merge_spans
 from flowsieve.runtime import Saved, attach, checkpoint
 from flowsieve.schemas import DOUBLE, LONG, TIME, schema
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
@@ -57,16 +57,13 @@ def track_sessions(
 
 
 def _sessions_of(flows: DataFrame, gap_seconds: int) -> DataFrame:
-    """Flows in one slot as long as the gap always share a session, so slots are summed first."""
-    slots = flows.groupBy("source_ip", floor_time("flow_time", gap_seconds).alias("slot")).agg(
-        F.expr("min(flow_time) AS started_at"),
-        F.expr("max(flow_time) AS ended_at"),
-        F.expr("count(1) AS flow_count"),
-        F.expr("sum(bytes_sent) AS total_bytes_sent"),
-        F.expr("sum(bytes_received) AS total_bytes_received"),
-        F.count_if(is_true_anomaly()).alias("anomaly_count"),
-    )
-    return merge_runs(slots, "source_ip", gap_seconds, _ADD_TOTALS)
+    alone = {
+        "flow_count": F.lit(1),
+        "total_bytes_sent": F.col("bytes_sent"),
+        "total_bytes_received": F.col("bytes_received"),
+        "anomaly_count": is_true_anomaly().cast("int"),
+    }
+    return bursts(flows.withColumns(alone), gap_seconds, _ADD_TOTALS)
 
 
 def _merge_into_stored(

@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen write, as a lost machine would."""
+"""Stopping a job at a chosen write, or its tasks midway, as a lost machine would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
-from pyspark.sql import DataFrameWriter
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 class Stopped(Exception):
@@ -24,3 +26,14 @@ def stop_at_write(path_ending: str, after: bool = False) -> Iterator[None]:
 
     with mock.patch.object(DataFrameWriter, "parquet", write_or_stop):
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """`rows`, but each task that reads them fails at the end of its first attempt."""
+
+    def pass_on_and_fail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made up for the test")
+
+    return rows.mapInArrow(pass_on_and_fail, rows.schema)

@@ -109,10 +109,26 @@ def test_one_class_gives_a_full_matrix_and_no_auc(spark):
     assert column(evaluation.daily_rank_quality(rows), "roc_auc") == [None, None]
 
 
+def test_the_best_cut_off_flags_tied_scores_together(spark):
+    labels = [(-3.0, 1), (-2.0, None), (-1.0, 1), (-1.0, 0), (0.0, 0)]
+    rows = (scored(n, anomaly_score=score, is_anomaly=kind) for n, (score, kind) in enumerate(labels))
+    (best,) = evaluation.best_cutoff(table(spark, *rows)).collect()
+    assert tuple(best) == pytest.approx((-1.0, 0.8, 4, 2, 1, 0, 2 / 3, 1.0, 0.8))
+
+
+def test_an_attack_is_noticed_with_its_first_alert_or_never(spark):
+    noticed = [scored(1, 0, is_anomaly=1), alert(2, 10), alert(3, 300, is_anomaly=1)]
+    missed = [scored(4, 601, is_anomaly=1)]
+    attacks = evaluation.detection_delays(table(spark, *noticed, *missed))
+    found = tuples(attacks, "started_at", "anomalous_flows", "alerted_flows", "delay_seconds")
+    assert found == [(at(0), 2, 1, 300.0), (at(601), 1, 0, None)]
+
+
 @pytest.mark.parametrize(
     ("name", "operator"),
     [
         ("ranking_quality", evaluation.daily_rank_quality),
+        ("best_score_cutoff", evaluation.best_cutoff),
         ("score_calibration", calibration.calibrate_scores),
     ],
 )

@@ -93,6 +93,14 @@ def test_repeating_the_rule_uncovers_cells_that_a_giant_hid(spark):
     assert tuples(clipped, "round_no", "total_bytes_sent") == [(1, 10_000), (2, 50)]
 
 
+def test_a_giant_does_not_move_the_robust_threshold(spark):
+    for giant in (100, 1e12):
+        cells = cells_with_totals(spark, [1, 2, 3, 4, 5, 20, giant])
+        heavy = heavy_hitters.robust_heavy_cells(cells)
+        assert column(heavy, "total_bytes_sent") == [20, giant]
+        assert heavy.first().threshold == pytest.approx(4 + 3.5 * 2 / 0.6745)
+
+
 def test_an_episode_runs_through_whole_days_and_ends_at_a_gap(spark):
     windows = [*range(280, 900), 901]
     cells = aggregate_cells(frame(spark, (flow(n, 300 * n) for n in windows)))

@@ -16,6 +16,7 @@ from flowsieve.errors import MissingInputError
 from flowsieve.models import forest as forest_module
 from flowsieve.models.detector import Detector
 from flowsieve.models.forest import Forest
+from flowsieve.models.plane import PathPlane
 from flowsieve.models.tree import LEAF, TreeWalk, grow_tree
 from flowsieve.settings import ForestSettings
 from tests.builders import column, frame
@@ -26,11 +27,9 @@ from tests.plain_forest import further_steps, plain_scores, rank_correlation
 SMALL = ForestSettings(("x", "y"), trees=20, max_samples=128)
 
 FEW_VALUES = st.sampled_from([0.0, -0.0, 1.0, math.nextafter(1, 2), -1.7e308, 1.7e308, 5e-324])
-POINTS = arrays(
-    float,
-    st.tuples(st.integers(1, 4), st.integers(1, 70)),
-    elements=FEW_VALUES | st.floats(-10, 10),
-)
+VALUES = FEW_VALUES | st.floats(-10, 10)
+POINTS = arrays(float, st.tuples(st.integers(1, 4), st.integers(1, 70)), elements=VALUES)
+PLANE_POINTS = arrays(float, st.tuples(st.just(2), st.integers(1, 70)), elements=VALUES)
 
 
 def cloud(count, seed=0):
@@ -72,6 +71,21 @@ def test_a_tree_obeys_the_rules_at_every_node(points, seed):
     assert not place
 
 
+@settings(deadline=None, max_examples=200, database=None)
+@given(PLANE_POINTS, st.integers(1, 6))
+def test_the_plane_gives_what_walking_gives_also_on_the_thresholds(points, trees):
+    walks = [TreeWalk(grow_tree(points, np.random.default_rng(seed))) for seed in range(trees)]
+    values = np.unique([*points.ravel(), *(cut for walk in walks for cut in walk.tree.threshold)])
+    probes = np.random.default_rng(0).choice(values, (2000, 2))
+
+    looked_up = pd.Series(PathPlane(walks).mean_paths(probes))
+
+    leaves = [walk.last_nodes(probes) for walk in walks]
+    walked = np.mean([walk.path_length[leaf] for walk, leaf in zip(walks, leaves)], axis=0)
+    np.testing.assert_allclose(looked_up, walked, rtol=1e-13)
+    assert (looked_up.groupby(leaves).nunique() == 1).all()
+
+
 def test_splits_are_uniform_over_the_varying_features_and_their_range():
     points = np.array([[0.0, 1.0], [5.0, 5.0], [5.0, 5.0], [0.0, 1.0]])
     roots = [grow_tree(points, np.random.default_rng(seed)) for seed in range(3000)]
@@ -143,6 +157,12 @@ def test_a_forest_too_large_to_broadcast_scores_the_same(rows, forest, monkeypat
     assert_same_table(shuffled, expected)
 
 
+def test_a_forest_too_large_for_a_plane_scores_the_same(rows, forest, monkeypatch):
+    expected = forest.score(rows).toArrow()
+    monkeypatch.setattr(forest_module, "MAX_PLANE_NODES", 10)
+    assert_same_table(replace(forest).score(rows), expected)
+
+
 def test_missing_features_count_as_zero(spark, forest):
     values = [0.0, None, math.nan, math.inf]
     odd = spark.createDataFrame([(value, 1.0) for value in values], "x double, y double")

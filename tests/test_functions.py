@@ -66,6 +66,12 @@ def test_hours_are_counted_from_1970_in_both_directions(spark):
     assert evaluate(spark, times.epoch_hour("x", 24), moments, "timestamp_ntz") == [24, -24]
 
 
+def test_elapsed_seconds_ignore_the_hour_that_the_zone_skips(spark):
+    moments = [datetime(2024, 3, 10, 3, 0, 0, 250_000), datetime(2024, 3, 9)]
+    elapsed = times.seconds_between(times.time_literal("2024-03-10 01:00:00"), "x")
+    assert evaluate(spark, elapsed, moments, "timestamp_ntz") == [7200.25, -90_000]
+
+
 def test_clock_runs_past_32_bit_ids(spark):
     clock = times.clock_time("x", LoadClock("2000-01-01 00:00:00", 2))
     found = evaluate(spark, clock, [1, 3, 2**32 + 1], "long")
@@ -92,3 +98,11 @@ def test_only_plain_decimal_numbers_are_read(spark):
     bad = ["", ".", "1e", "1d", "0x1p3", "NaN", "Infinity", "1 2", "٣", "\t1", ' "1"', '"1', "1_0"]
     found = evaluate(spark, csv_fields.field_number(F.col("x")), [*good, *bad], "string")
     assert found == [*good.values(), *[None] * len(bad)]
+
+
+def test_a_line_is_tidy_only_if_every_field_is_a_bare_finite_number(spark):
+    tidy = ["1", "-1.5,+2e-7,3.", "9" * 99 + "e99", "1," * 50_000 + "1"]
+    # Corrupted lines, made up for the test.
+    others = ["", "1,", "1, 2", '"1"', "1d", "1e999", "9" * 400, "NaN", "٣", "1\n"]
+    found = evaluate(spark, csv_fields.is_tidy("x"), tidy + others, "string")
+    assert found == [True] * len(tidy) + [False] * len(others)

@@ -4,14 +4,22 @@ import gzip
 
 import pytest
 
-from flowsieve import schemas
-from flowsieve.errors import MissingInputError
-from flowsieve.operators.csv_lines import audit_files, faulty_lines
+from flowsieve import runtime, schemas
+from flowsieve.errors import ConfigurationError, MissingInputError, VerificationError
+from flowsieve.operators.csv_lines import (
+    allot_row_ids,
+    audit_files,
+    describe_chunks,
+    faulty_lines,
+    numbered_flows,
+)
 from flowsieve.plans.ingest import audit, ingest, ingest_new
-from flowsieve.sources.csv_files import read_lines
+from flowsieve.settings import LoadClock
+from flowsieve.sources.csv_files import lines_to_load, read_lines
 from flowsieve.sources.tables import INGESTED_TRAFFIC, LOADED_FILES, QUARANTINED_LINES
 from flowsieve.sources.warehouse import Warehouse
 from tests.builders import HEADER, at, column, csv_line, frame, lines_of, tuples
+from tests.comparison import plan_of
 from tests.faults import Stopped, stop_at_write
 
 
@@ -78,12 +86,41 @@ def test_each_file_is_read_by_its_own_header_and_encoding(warehouse, source):
     assert found == [(1, 6, 5, None), (2, 7, 8, None), (3, 10, None, None)]
 
 
-def test_two_files_of_one_name_are_refused(spark, source):
+def test_two_files_of_one_name_are_refused(spark, warehouse, source):
     for site in ("north", "south"):
         (source / site).mkdir()
         write_csv(source / site / "day.csv", [1])
     with pytest.raises(Exception, match="two source files are named day.csv"):
         read_lines(spark, f"{source}/*/*.csv")
+    with pytest.raises(ConfigurationError, match="two source files are named day.csv"):
+        ingest(warehouse, f"{source}/*/*.csv")
+
+
+def test_too_many_splits_to_broadcast_give_the_same_ids(warehouse, source, monkeypatch):
+    write_csv(source / "a.csv", range(1, 20_000))
+    write_csv(source / "b.csv", range(20_000, 50_000))
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    ingest(warehouse, str(source))
+    assert sizes_by_id(warehouse) == [(number, number) for number in range(1, 50_000)]
+
+
+def test_files_are_numbered_and_parsed_without_a_shuffle(spark, source):
+    write_csv(source / "a.csv", [1])
+    with lines_to_load(spark, str(source)) as lines:
+        plan = plan_of(numbered_flows(lines, allot_row_ids(describe_chunks(lines))))
+    assert ") Exchange" not in plan
+
+
+def test_a_file_that_changes_during_the_load_fails_it(warehouse, source, monkeypatch):
+    def change_the_file_too(*arguments):
+        (source / "a.csv").write_text("BytesSent\n1\n2\n")
+        return allot_row_ids(*arguments)
+
+    (source / "a.csv").write_text("BytesSent\n123\n")
+    monkeypatch.setattr("flowsieve.operators.csv_lines.allot_row_ids", change_the_file_too)
+    with pytest.raises(VerificationError, match="changed during the load"):
+        ingest(warehouse, str(source))
+    assert not warehouse.is_ready(INGESTED_TRAFFIC)
 
 
 def test_a_full_load_replaces_the_earlier_one(warehouse, source):
@@ -112,6 +149,14 @@ def test_new_files_continue_the_ids_and_loaded_ones_are_not_opened(warehouse, so
     ]
 
 
+def test_new_files_follow_the_clock_of_the_first_load(warehouse, source):
+    write_csv(source / "a.csv", [1])
+    ingest(warehouse, str(source), LoadClock(step_seconds=60))
+    write_csv(source / "b.csv", [2])
+    ingest_new(warehouse, str(source))
+    assert column(warehouse.read(INGESTED_TRAFFIC), "flow_time") == [at(0), at(60)]
+
+
 @pytest.mark.parametrize("stop_at", ["_pending/loaded_files", "warehouse/loaded_files"])
 def test_a_run_repeated_after_a_stop_loads_no_file_twice(warehouse, source, stop_at):
     write_csv(source / "a.csv", [1])

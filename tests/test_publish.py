@@ -1,18 +1,18 @@
 """Publishing to an embedded database, and exporting CSV files."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from flowsieve import schemas
 from flowsieve.errors import ConfigurationError, MissingInputError, PublishError
-from flowsieve.plans.publish import publish
+from flowsieve.plans.publish import append_flows, publish
 from flowsieve.sources.csv_files import read_export, write_export
 from flowsieve.sources.database import SETTINGS_PREFIX, Database, export_types
 from flowsieve.sources.tables import ALERTS, RAW_TRAFFIC
-from tests.builders import column, flow, frame, tuples
+from tests.builders import DAY, column, flow, frame, tuples
 from tests.comparison import assert_same_table
 
 RAW = [RAW_TRAFFIC.name]
@@ -108,6 +108,16 @@ def test_appending_twice_adds_the_rows_twice(loaded, database):
     assert [outcome[3:] for outcome in outcomes] == [(2, 4, "ok"), (2, 6, "ok")]
 
 
+def test_an_append_is_accounted_for_day_by_day(spark, database):
+    database.replace("raw_traffic", frame(spark, [flow(1), flow(1), flow(2, DAY)]))
+    days = append_flows(database, frame(spark, [flow(2, DAY), flow(3, DAY), flow(4, 2 * DAY)]))
+    assert tuples(days, *days.columns) == [
+        (date(2024, 1, 1), 2, 0, 2, 1),
+        (date(2024, 1, 2), 1, 2, 3, 2),
+        (date(2024, 1, 3), 0, 1, 1, 1),
+    ]
+
+
 def test_appending_to_other_columns_is_refused(spark, loaded, database):
     database.replace("raw_traffic", frame(spark, FLOWS).drop("duration"))
     with pytest.raises(PublishError, match="cannot append"):

@@ -2,11 +2,13 @@
 
 import pytest
 
-from flowsieve.errors import MissingInputError
+from flowsieve.errors import ConfigurationError, MissingInputError
+from flowsieve.plans.ingest import ingest_new, ingest_typed
 from flowsieve.plans.refresh import refresh
 from flowsieve.plans.repair import reconcile, repair
 from flowsieve.plans.transform import transform
 from flowsieve.schemas import DELIVERIES
+from flowsieve.settings import DEFAULT_RULES, TrafficRules
 from flowsieve.sources import tables
 from flowsieve.sources.warehouse import Warehouse
 from tests.builders import DAY, column, delivery, flow, frame, tuples
@@ -27,9 +29,9 @@ FEED = [
 AFTER = [FEED[0], BEFORE[1], FEED[2], FEED[3], *QUIET]
 
 
-def build(spark, warehouse, flows):
-    warehouse.replace(tables.INGESTED_TRAFFIC, frame(spark, flows))
-    transform(warehouse)
+def build(spark, warehouse, flows, rules=DEFAULT_RULES):
+    ingest_typed(warehouse, frame(spark, flows))
+    transform(warehouse, rules=rules)
     return warehouse
 
 
@@ -82,6 +84,37 @@ def test_a_stopped_refresh_is_completed_by_running_it_again(spark, warehouse, re
     assert_same_tables(warehouse, rebuilt)
 
 
+def test_a_refresh_keeps_to_the_rules_that_built_the_tables(spark, warehouse):
+    build(spark, warehouse, [flow(1)], TrafficRules(window_minutes=60))
+    refresh(warehouse, frame(spark, [delivery(1, flow(2, 3000))], DELIVERIES))
+    assert column(warehouse.read(tables.PROCESSED_TRAFFIC), "window_conn_count") == [2, 2]
+
+
+def test_windows_that_straddle_partitions_are_not_refreshed(spark, warehouse):
+    build(spark, warehouse, [flow(1)], TrafficRules(window_minutes=7))
+    with pytest.raises(ConfigurationError, match="do not fit evenly"):
+        refresh(warehouse, frame(spark, FEED, DELIVERIES))
+
+
+def test_a_feed_needs_a_load_and_applies_again_after_a_new_one(spark, warehouse):
+    feed = frame(spark, [delivery(1, flow(1, bytes_sent=9.0))], DELIVERIES)
+    with pytest.raises(MissingInputError, match="run 'ingest' first"):
+        refresh(warehouse, feed)
+    for _ in range(2):
+        ingest_typed(warehouse, frame(spark, [flow(1)]))
+        refresh(warehouse, feed)
+        assert column(warehouse.read(tables.INGESTED_TRAFFIC), "bytes_sent") == [9.0]
+
+
+def test_new_files_never_take_ids_that_the_feed_has_used(spark, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("BytesSent\n1\n")
+    ingest_new(warehouse, f"{tmp_path}/*.csv")
+    refresh(warehouse, frame(spark, [delivery(1, flow(2, 1))], DELIVERIES))
+    with pytest.raises(ConfigurationError, match="the feed has added flows"):
+        ingest_new(warehouse, f"{tmp_path}/*.csv")
+    assert column(warehouse.read(tables.INGESTED_TRAFFIC), "row_id") == [1, 2]
+
+
 def test_a_repair_takes_each_kind_of_action_and_then_finds_nothing(spark, warehouse):
     source = [flow(1, duration=float("nan")), flow(2), flow(3), flow(4), flow(5)]
     copy = [flow(1, duration=None), flow(3, DAY), flow(4), flow(4), flow(5), flow(5, 1), flow(6)]

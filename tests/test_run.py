@@ -7,12 +7,14 @@ import pytest
 from flowsieve.cli import STREAM_JOBS, main
 from flowsieve.errors import MissingInputError, StageError
 from flowsieve.plans.run import run_stages
+from flowsieve.plans.transform import transform
+from flowsieve.queries.statements import statement
 from flowsieve.sources import tables
-from flowsieve.sources.inputs import input_path
+from flowsieve.sources.inputs import input_path, read_input
 from flowsieve.sources.warehouse import Warehouse
 from tests.builders import HEADER, column, csv_line, delivery, flow, write_tables
-from tests.comparison import assert_same_table
-from tests.faults import Stopped, stop_at_write
+from tests.comparison import assert_same_table, run_sql
+from tests.faults import Stopped, failing_once, stop_at_write
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +107,20 @@ def test_a_stopped_run_hides_old_results_and_resumes_without_the_source(
     assert_same_results(warehouse, finished)
 
 
+def test_retried_tasks_change_neither_tables_nor_counts(spark, warehouse, awkward_dir):
+    report = transform(warehouse, failing_once(read_input(spark, awkward_dir, "flows")))
+    expected = run_sql(statement("build_processed_traffic"), awkward_dir)
+    assert_same_table(warehouse.read(tables.PROCESSED_TRAFFIC), expected)
+    assert report["rows"]["raw_traffic"] == expected.num_rows
+    assert [report["cleaning"]] == run_sql(statement("cleaning_audit"), awkward_dir).to_pylist()
+
+
+def test_flows_with_their_own_times_are_loaded_as_they_are(command, tmp_path):
+    folder = write_tables(tmp_path, flows=[flow(7, 90)])
+    report = command("load", "--flows", input_path(folder, "flows"))
+    assert (report["row_count"], report["first_flow_time"]) == (1, "2024-01-01 00:01:30")
+
+
 def test_maintenance_commands_work_on_a_loaded_warehouse(command, warehouse, source, tmp_path):
     feed = [delivery(1, flow(100, 50))]
     folder = write_tables(tmp_path, flow_feed=feed, warehouse_flows=[flow(100, 50)] * 2)
