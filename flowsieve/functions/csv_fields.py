@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from flowsieve.functions.numbers import as_column
 
 # Possessive quantifiers keep matching linear in the length of the text, however long it is.
-_FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?+)*+)'
+_ANY_FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMBER_FIELD = rf'("?+) *+({_DECIMAL}) *+\1'
+_EMPTY_FIELD = r"(?<![^,])(?![^,])"
 _SURELY_FINITE = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 # What a field may say, in any letter case, to mean that the value is missing.
@@ -31,7 +33,7 @@ def is_tidy(line: Column | str) -> Column:
 def split_fields(line: Column | str) -> Column:
     """The raw fields of a line, cut at the commas that stand outside double quotes."""
     text = as_column(line)
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_AFTER_COMMA), 1)
+    around_quotes = _from_each_field(text, f"({_ANY_FIELD})", 1)
     return F.when(text.contains('"'), around_quotes).otherwise(F.split(text, ","))
 
 
@@ -40,12 +42,27 @@ def field_text(field: Column) -> Column:
     return F.trim(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
 
 
-def field_number(field: Column, in_tidy_line: Column | bool = False) -> Column:
+def field_number(field: Column) -> Column:
     """The ASCII decimal number in a raw field, else null. One that overflows is infinite."""
-    digits = F.regexp_extract(field, rf'\A("?+) *+({_DECIMAL}) *+\1\z', 2)
-    return F.when(F.lit(in_tidy_line), field).when(digits != "", digits).cast("double")
+    return F.nullif(F.regexp_extract(field, rf"\A{_NUMBER_FIELD}\z", 2), F.lit("")).cast("double")
+
+
+def field_numbers(line: Column | str) -> Column:
+    """The `field_number` of each field of a line, with NaN in place of null.
+
+    A line that is not tidy is made so first. All fields are then cast in one loop, which keeps the
+    generated code small enough for the JVM to compile.
+    """
+    digits = _from_each_field(line, rf"(?:{_NUMBER_FIELD}(?![^,])|{_ANY_FIELD})", 2)
+    tidied = F.regexp_replace(F.array_join(digits, ","), _EMPTY_FIELD, "NaN")
+    bare = F.when(is_tidy(line), as_column(line)).otherwise(tidied)
+    return F.split(bare, ",").cast("array<double>")
 
 
 def is_missing_mark(field: Column) -> Column:
     """True for a raw field that says that its value is missing."""
     return F.lower(field_text(field)).isin(*MISSING_MARKS)
+
+
+def _from_each_field(line: Column | str, pattern: str, group: int) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{pattern}"), group)

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve import schemas
 from flowsieve.functions.csv_fields import (
     field_number,
+    field_numbers,
     field_text,
     is_blank,
     is_missing_mark,
@@ -193,14 +193,13 @@ def _in_id_ranges(body: DataFrame, allotment: Allotment) -> DataFrame:
 
 def _typed(body: DataFrame, *kept: str) -> DataFrame:
     """Bind the fields of data lines to columns. Whatever is absent or not a number is null."""
-    numbers = [
-        field_number(F.expr(f"get(fields, places[{index}])"), F.col("tidy")).alias(column)
-        for index, column in enumerate(CSV_COLUMNS.values())
-    ]
+    columns = (
+        f"get(numbers, get(places, {index})) AS {name}"
+        for index, name in enumerate(CSV_COLUMNS.values())
+    )
+    label = F.expr("CASE is_anomaly WHEN 0 THEN 0 WHEN 1 THEN 1 END AS is_anomaly")
     return (
-        body.withColumns({"fields": split_fields("line_text"), "tidy": is_tidy("line_text")})
-        .select(*kept, *numbers)
-        .withColumns({name: finite_or_null(name) for name in MEASURES})
-        .withColumn("is_anomaly", F.expr("CASE is_anomaly WHEN 0 THEN 0 WHEN 1 THEN 1 END"))
-        .select(*kept, *schemas.CSV_VALUES.fieldNames())
+        body.withColumn("numbers", field_numbers("line_text"))
+        .selectExpr(*kept, *columns)
+        .select(*kept, *(finite_or_null(name).alias(name) for name in MEASURES), label)
     )

@@ -154,12 +154,13 @@ class Warehouse:
         self._write(table, watched, self.path(table), "append")
         return written()
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that `rows` fall into. For rows that a rerun can derive again."""
         if self.has(table):
-            self._write(table, self._arrange(table, rows), self.path(table), "overwrite", "dynamic")
+            arranged = self._arrange(table, rows, clustered)
+            self._write(table, arranged, self.path(table), "overwrite", "dynamic")
         else:
-            self.replace(table, rows)
+            self.replace(table, rows, clustered)
 
     def rewrite(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> None:
         """Make `partitions` hold exactly `rows`, which may be computed from the table itself.

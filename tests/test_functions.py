@@ -99,6 +99,10 @@ def test_only_plain_decimal_numbers_are_read(spark):
     found = evaluate(spark, csv_fields.field_number(F.col("x")), [*good, *bad], "string")
     assert found == [*good.values(), *[None] * len(bad)]
 
+    lines = [f'"a,b",,{field}' for field in [*good, *bad]]
+    third = numbers.finite_or_null(csv_fields.field_numbers("x")[2])
+    assert evaluate(spark, third, lines, "string") == found
+
 
 def test_a_line_is_tidy_only_if_every_field_is_a_bare_finite_number(spark):
     tidy = ["1", "-1.5,+2e-7,3.", "9" * 99 + "e99", "1," * 50_000 + "1"]
