@@ -14,7 +14,7 @@ from flowsieve import schemas
 from flowsieve.errors import FlowsieveError, StageError
 from flowsieve.models.detector import Detector
 from flowsieve.plans import ingest, publish, refresh, repair
-from flowsieve.plans.detect import detect, detector_folder
+from flowsieve.plans.detect import detect, detector_folder, rescore
 from flowsieve.plans.reporting import as_records
 from flowsieve.plans.run import STAGES, run_stages, summarise_run
 from flowsieve.plans.transform import transform
@@ -54,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         report = args.job(SparkSession.getActiveSession() or build_session(), args)
     except FlowsieveError as error:
-        unexpected = isinstance(error, StageError) and not isinstance(error.__cause__, FlowsieveError)
+        cause = error.__cause__ if isinstance(error, StageError) else error
+        unexpected = not isinstance(cause, FlowsieveError)
         logger.error("%s", error, exc_info=unexpected)
         return 1
     if report is not None:
@@ -104,10 +105,16 @@ def _detect(spark: SparkSession, args: Arguments) -> Any:
     return detect(_warehouse(spark, args), _settings(ForestSettings, args)).report
 
 
+def _rescore(spark: SparkSession, args: Arguments) -> Any:
+    """Store the alerts of the saved detector, without fitting it again."""
+    return rescore(_warehouse(spark, args)).report
+
+
 def _publish(spark: SparkSession, args: Arguments) -> Any:
     """Copy result tables into a SQL database."""
     database = Database.from_session(spark, args.url)
-    outcomes = as_records(publish.publish(_warehouse(spark, args), database, args.mode, args.tables))
+    published = publish.publish(_warehouse(spark, args), database, args.mode, args.tables)
+    outcomes = as_records(published)
     return {"tables": outcomes, "rows_written": sum(row["rows_written"] for row in outcomes)}
 
 
@@ -249,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--flows", help="Parquet flows to use instead of the ingested ones")
 
     on_warehouse(_detect, ForestSettings)
+    on_warehouse(_rescore)
 
     chosen_tables = {"type": _names, "default": publish.TABLE_NAMES, "help": "names, with commas"}
     added = on_warehouse(_publish)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import is_alert
-from flowsieve.runtime import Saved, attach, checkpoint
+from flowsieve.runtime import Saved, checkpoint
 
 # The links of a source are dealt out to shards of about this many flows, so no join has a hot key.
 FLOWS_PER_SHARD = 1_000_000

@@ -72,7 +72,7 @@ class Detector:
         )
 
     def save(self, folder: str) -> None:
-        """Store the nodes, cut-offs and feature names. A save that stops midway cannot be loaded."""
+        """Store the nodes, cut-offs and feature names. An unfinished save cannot be loaded."""
         spark = self.forest.trees.sparkSession
         files.write_text(spark, f"{folder}/detector.json", "")
         run_together(

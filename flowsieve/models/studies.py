@@ -87,7 +87,7 @@ def search_settings(
     setting = ["tree_count", "max_samples"]
     quality = rank_quality(scored.where("anomaly_score IS NOT NULL"), setting)
 
-    tried = ", ".join(f"({trees:d}, {rows:d})" for trees, rows in product(tree_counts, sample_sizes))
+    tried = ", ".join(map(str, product(tree_counts, sample_sizes)))
     place = F.row_number().over(Window.orderBy(F.desc("roc_auc"), *setting))
     return (
         spark.sql(f"VALUES {tried} AS tried(tree_count, max_samples)")

@@ -172,9 +172,10 @@ def rank_quality(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 def daily_rank_quality(scored: DataFrame) -> DataFrame:
     """`rank_quality` for each day and for 'all', which has a row even without labelled flows."""
     periods = scored.withColumn("period_name", day_and_overall("flow_time"))
-    overall = scored.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS period_name")
+    found = rank_quality(periods, ["period_name"])
+    nothing = scored.sparkSession.sql("SELECT 'all' AS period_name, 0 AS positives, 0 AS negatives")
     return (
-        rank_quality(periods, ["period_name"])
-        .join(overall, "period_name", "full")
-        .fillna(0, ["positives", "negatives"])
+        found.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("period_name")
+        .agg(*(F.max(name).alias(name) for name in found.columns[1:]))
     )

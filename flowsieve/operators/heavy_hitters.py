@@ -133,20 +133,18 @@ def top_sources(flows: DataFrame, rules: TrafficRules = DEFAULT_RULES, count: in
         F.expr("sum(source_bytes) AS total_bytes_sent"), F.expr("count(1) AS cell_sources")
     )
     heavy = checkpoint(flag_cells(cells, rules.sigma).where("is_heavy_hitter = 1"))
+    # A join by shuffle would bring all hosts of a cell together before the limit applies.
+    candidates = hosts.join(heavy.lookup, list(CELL_KEY), "left_semi") if heavy.is_small else hosts
     by_bytes = Window.partitionBy(*CELL_KEY).orderBy(F.desc("source_bytes"), "source_ip")
-    return (
-        attach(hosts, heavy, CELL_KEY)
-        .withColumn("source_rank", F.row_number().over(by_bytes))
-        .where(F.col("source_rank") <= count)
-        .selectExpr(
-            *CELL_KEY,
-            "source_rank",
-            "source_ip",
-            "source_bytes",
-            "source_flows",
-            "total_bytes_sent AS cell_bytes",
-            "cell_sources",
-        )
+    ranked = candidates.withColumn("source_rank", F.row_number().over(by_bytes))
+    return attach(ranked.where(F.col("source_rank") <= count), heavy, CELL_KEY).selectExpr(
+        *CELL_KEY,
+        "source_rank",
+        "source_ip",
+        "source_bytes",
+        "source_flows",
+        "total_bytes_sent AS cell_bytes",
+        "cell_sources",
     )
 
 

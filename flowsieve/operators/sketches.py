@@ -67,7 +67,7 @@ def feature_quantiles(
 def score_cutoffs(
     scored: DataFrame, contamination: float = DEFAULT_FOREST.contamination
 ) -> DataFrame:
-    """Estimate the score cut-off by day and overall, and count exactly the flows below and at it."""
+    """Estimate the cut-off by day and overall, and count exactly the flows below and at it."""
     scores = scored.select(day_and_overall("flow_time").alias("period_name"), "anomaly_score")
     cutoffs = scores.groupBy("period_name").agg(
         F.percentile_approx("anomaly_score", contamination, QUANTILE_ACCURACY).alias("cutoff")

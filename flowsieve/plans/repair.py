@@ -31,7 +31,7 @@ def repair(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     repairs = checkpoint(plan_repairs(source, target))
     if repairs.rows:
         faulty = repairs.lookup.select("row_id")
-        wrong = target.join(faulty, "row_id", "left_semi").select("row_id", "flow_time").distinct()
+        wrong = target.select("row_id", "flow_time").distinct().join(faulty, "row_id", "left_semi")
         right = as_exported(source).join(faulty, "row_id", "left_semi")
         warehouse.apply_changes(EXPORTED_FLOWS, removed=checkpoint(wrong), added=right)
         if not plan_repairs(source, warehouse.read(EXPORTED_FLOWS)).isEmpty():

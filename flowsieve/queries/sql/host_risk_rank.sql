@@ -1,11 +1,14 @@
 WITH RECURSIVE links AS (
-    SELECT source_ip, destination_ip, count(*) / sum(count(*)) OVER (PARTITION BY source_ip) AS share
+    SELECT source_ip, destination_ip,
+           count(*) / sum(count(*)) OVER (PARTITION BY source_ip) AS share
     FROM scored_flows
     GROUP BY source_ip, destination_ip
 ), hosts AS (
     SELECT host_ip, count(*) FILTER (prediction = -1) AS alert_count,
            count(prediction) = 0 AS is_silent,
-           coalesce(alert_count / nullif(sum(alert_count) OVER (), 0), 1 / count(*) OVER ()) AS prior
+           coalesce(
+               alert_count / nullif(sum(alert_count) OVER (), 0), 1 / count(*) OVER ()
+           ) AS prior
     FROM (
         SELECT source_ip AS host_ip, prediction FROM scored_flows
         UNION ALL

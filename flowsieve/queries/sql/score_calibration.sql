@@ -12,5 +12,7 @@ WITH scores AS (
     WINDOW growing AS (PARTITION BY low.score ORDER BY high.score)
 )
 SELECT score AS anomaly_score, flow_count, anomaly_count, min(best_rate) AS anomaly_probability
-FROM (SELECT *, max(rate) OVER (PARTITION BY low_score ORDER BY score DESC) AS best_rate FROM ranges)
+FROM (
+    SELECT *, max(rate) OVER (PARTITION BY low_score ORDER BY score DESC) AS best_rate FROM ranges
+)
 GROUP BY ALL

@@ -66,6 +66,8 @@ def build_session(name: str = "flowsieve", **settings: str) -> SparkSession:
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.checkpoint.compress": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One batch of a stream needs more generated classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()
 

@@ -117,14 +117,15 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, although many tasks read one file.
+    """Number the lines of each file from 1, and leave out blank ones ahead of the header.
 
     A task reads a split in order, so a line's place in its split is known at the scan. The lines
     ahead of each split follow from a running sum over one row for each split. The scan is spooled
     because a second one might be cut into other splits.
     """
     split = ["encoded_name", "split_start"]
-    tagged = spool(text.withColumn("position", F.monotonically_increasing_id())).frame
+    tags = {"position": F.monotonically_increasing_id(), "filled": ~is_blank("line_text")}
+    tagged = spool(text.withColumns(tags)).frame
 
     same_name = Window.partitionBy("file_name")
     lines_ahead = F.sum("lines").over(same_name.orderBy("split_start")) - F.col("lines")
@@ -133,14 +134,22 @@ def number_lines(text: DataFrame) -> DataFrame:
         F.col("file_path") == F.min("file_path").over(same_name),
         lines_ahead - F.col("first_position") + 1,
     ).otherwise(name_clash)
+    header_no = F.min(F.expr("first_filled + shift")).over(same_name)
     shifts = (
         tagged.groupBy(*split, "file_path")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+        .agg(
+            F.expr("count(1) AS lines"),
+            F.expr("min(position) AS first_position"),
+            F.expr("min(position) FILTER (WHERE filled) AS first_filled"),
+        )
         .withColumn("file_name", _plain_name("encoded_name"))
-        .select(*split, "file_name", shift.alias("shift"))
+        .withColumn("shift", shift)
+        .select(*split, "file_name", "shift", header_no.alias("header_no"))
     )
-    return tagged.join(checkpoint(shifts).lookup, split).selectExpr(
-        "file_name", "position + shift AS line_no", "line_text"
+    return (
+        tagged.join(checkpoint(shifts).lookup, split)
+        .where("position + shift >= header_no")
+        .selectExpr("file_name", "position + shift AS line_no", "line_text")
     )
 
 

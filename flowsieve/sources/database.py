@@ -11,7 +11,6 @@ from functools import cache
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsieve.errors import ConfigurationError, PublishError
@@ -25,6 +24,8 @@ SETTINGS_PREFIX = "spark.flowsieve.jdbc."
 # `numPartitions` bounds the connections that are open at once, however large the cluster is.
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
 
+LOAD_ATTEMPTS = 3
+
 
 def export_types(rows: DataFrame, finite_only: bool = False) -> DataFrame:
     """`rows` with 64-bit integers, doubles, times and binary values, and anything else as text."""
@@ -123,10 +124,18 @@ class Database:
         )
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        """Drop and recreate a table, load `rows` into it in parallel, and count them."""
+        """Drop and recreate a table, load `rows` into it in parallel, and count them.
+
+        A task whose executor is lost just after its commit is run again, which doubles its rows.
+        So a load that leaves another number of rows is started afresh, a few times.
+        """
+        expected = rows.count()
         writer = export_types(rows, self.finite_only).write.format("jdbc").options(**self.options)
-        writer.save(mode="overwrite", dbtable=table)
-        return rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            writer.save(mode="overwrite", dbtable=table)
+            if self.count(table) == expected:
+                break
+        return expected
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add `rows` to an existing table, all of them or none, and count them.

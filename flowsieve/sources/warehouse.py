@@ -7,6 +7,7 @@ partitions that they touch, and can be repeated after a stop at any point.
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class Warehouse:
         self.period_hours = json.loads(layout)["period_hours"] if layout else period_hours
 
     @classmethod
-    def temporary(cls, spark: SparkSession, period_hours: int = DEFAULT_PERIOD_HOURS) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, period_hours: int = DEFAULT_PERIOD_HOURS) -> Self:
         """An empty warehouse on shared storage that lives as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"), period_hours)
 

@@ -54,7 +54,8 @@ def route_deliveries(
     """Append each delivery once, to the clean table or with its fault to the quarantine."""
 
     def route(batch: DataFrame, _: int) -> None:
-        judged = checkpoint(distinct_deliveries(batch).withColumn("outcome", cleaning_outcome(rules)))
+        deliveries = distinct_deliveries(batch)
+        judged = checkpoint(deliveries.withColumn("outcome", cleaning_outcome(rules)))
         clean, faulty = judged.where("outcome = 'clean'"), judged.where("outcome != 'clean'")
         run_together(
             warehouse.spark,

@@ -142,7 +142,8 @@ class _Lineage:
         )
         forest = Forest.from_trees(kept.unionByName(young.trees), young.features)
         self._renewals.append(period)
-        self._adopt(generation + 1, Detector.calibrate(forest, recent, self.settings.contamination)[0])
+        detector, _ = Detector.calibrate(forest, recent, self.settings.contamination)
+        self._adopt(generation + 1, detector)
 
     def _adopt(self, generation: int, detector: Detector) -> None:
         detector.save(self._folder_of(generation))

@@ -41,7 +41,8 @@ def test_stored_alerts_ascend_by_score_from_file_to_file(spark, sample_dir, tmp_
 
 
 def test_tied_alerts_are_ranked_by_id(spark):
-    rows = table(spark, alert(3, is_anomaly=1), alert(2, is_anomaly=None), alert(9, anomaly_score=-1.0))
+    tied = alert(3, is_anomaly=1), alert(2, is_anomaly=None)
+    rows = table(spark, *tied, alert(9, anomaly_score=-1.0))
     worst = alerts.worst_alerts(alerts.alert_rows(rows))
     assert tuples(worst, "alert_rank", "row_id", "confirmed") == [
         (1, 9, False),
@@ -111,7 +112,7 @@ def test_one_class_gives_a_full_matrix_and_no_auc(spark):
 
 def test_the_best_cut_off_flags_tied_scores_together(spark):
     labels = [(-3.0, 1), (-2.0, None), (-1.0, 1), (-1.0, 0), (0.0, 0)]
-    rows = (scored(n, anomaly_score=score, is_anomaly=kind) for n, (score, kind) in enumerate(labels))
+    rows = (scored(1, anomaly_score=score, is_anomaly=label) for score, label in labels)
     (best,) = evaluation.best_cutoff(table(spark, *rows)).collect()
     assert tuple(best) == pytest.approx((-1.0, 0.8, 4, 2, 1, 0, 2 / 3, 1.0, 0.8))
 
@@ -137,4 +138,5 @@ def test_scores_cut_into_many_blocks_give_the_same_result(
 ):
     monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 10)
     monkeypatch.setattr(calibration, "RANGES_PER_MERGE", 3)
-    assert_same_table(operator(read_scored(spark, sample_dir)), run_sql(statement(name), sample_dir))
+    expected = run_sql(statement(name), sample_dir)
+    assert_same_table(operator(read_scored(spark, sample_dir)), expected)

@@ -51,7 +51,8 @@ def assert_verdicts_fit(verdicts, features):
     assert ((verdicts["anomaly_score"] < 0) == (verdicts["prediction"] == -1)).all()
     assert (verdicts["prediction"] == -1).sum() == math.ceil((len(verdicts) - 1) / 20)
     points = verdicts[list(features)].astype(float).replace([np.inf, -np.inf], 0).fillna(0)
-    assert rank_correlation(verdicts["anomaly_score"], plain_scores(points, points, Random(1))) > 0.8
+    plain = plain_scores(points, points, Random(1))
+    assert rank_correlation(verdicts["anomaly_score"], plain) > 0.8
 
 
 def with_truth(result, truth, key):
@@ -73,7 +74,8 @@ def test_detection_copies_the_flows_and_flags_the_far_ones(spark, sample_dir):
 
 
 def test_the_summary_of_a_run_counts_its_tables(spark, small_dir):
-    ingested, processed = expected("ingest_flows", small_dir), expected("resume_stopped_run", small_dir)
+    ingested = expected("ingest_flows", small_dir)
+    processed = expected("resume_stopped_run", small_dir)
     cells = processed.groupby(["source_ip_bin", processed["flow_time"].dt.floor("5min")])
     assert stages.full_run(spark, small_dir).first().asDict() == {
         "rows_ingested": len(ingested),
@@ -90,7 +92,8 @@ def test_the_wide_forest_uses_all_features_but_no_label(spark, small_dir, relabe
     verdicts = with_truth(result, expected("build_processed_traffic", small_dir), "row_id")
     assert_verdicts_fit(verdicts, USABLE_FEATURES)
     relabelled = detection.detect_anomalies_wide(spark, relabelled_dir)
-    assert column(relabelled, "anomaly_score", "row_id") == column(result, "anomaly_score", "row_id")
+    scores = column(result, "anomaly_score", "row_id")
+    assert column(relabelled, "anomaly_score", "row_id") == scores
 
 
 def test_cells_are_judged_on_all_their_aggregates(spark, sample_dir):
@@ -191,7 +194,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, small_dir, relabelled_
 @pytest.mark.parametrize("rare_points", [2, 30])
 def test_points_that_the_starting_sample_misses_get_clusters(spark, monkeypatch, rare_points):
     monkeypatch.setattr(clusters, "START_SAMPLE_ROWS", 5)
-    points = spark.range(5000).selectExpr("id AS row_id", f"if(id <= {rare_points}, id / 10, 0D) AS x")
+    mostly_zero = f"if(id <= {rare_points}, id / 10, 0D) AS x"
+    points = spark.range(5000).selectExpr("id AS row_id", mostly_zero)
     assigned = clusters.nearest_centre(points, clusters.learn_centres(points, 8, ["x"]), ["x"])
     assert set(column(assigned, "cluster_no")) == set(range(min(8, rare_points + 1)))
 
@@ -234,7 +238,8 @@ def test_estimated_cut_offs_come_with_exact_counts(spark, large_dir):
     assert {row.period_name for row in cutoffs} == set(periods)
     for name, count, cutoff, below, at in cutoffs:
         scores = periods[name]
-        assert (count, below, at) == (len(scores), (scores < cutoff).sum(), (scores == cutoff).sum())
+        assert count == len(scores)
+        assert (below, at) == ((scores < cutoff).sum(), (scores == cutoff).sum())
         assert at > 0
         assert below - 1 <= 0.0505 * count
         assert below + at + 1 >= 0.0495 * count
@@ -260,7 +265,8 @@ def test_the_plotting_sample_is_exact_in_size_and_fair(spark, large_dir):
     assert len(sample.merge(scored)) == sample["row_id"].nunique() == len(sample) == 20_000
     for name in ("row_id", "anomaly_score"):
         for edge in scored[name].quantile(np.linspace(0, 1, 21)):
-            assert (sample[name] < edge).mean() == pytest.approx((scored[name] < edge).mean(), abs=0.02)
+            share = (scored[name] < edge).mean()
+            assert (sample[name] < edge).mean() == pytest.approx(share, abs=0.02)
 
     alerts, sampled_alerts = (scored["prediction"] == -1).sum(), (sample["prediction"] == -1).sum()
     assert sorted(evaluation.sample_class_counts(spark, large_dir).collect()) == [

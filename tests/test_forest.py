@@ -171,7 +171,8 @@ def test_missing_features_count_as_zero(spark, forest):
 
 def test_a_walk_stops_at_a_missing_child_and_at_an_unusable_split(spark):
     def node(tree_id, node_no, feature, threshold, n_samples):
-        return dict(zip(schemas.FOREST_NODES.names, (tree_id, node_no, feature, threshold, n_samples)))
+        values = tree_id, node_no, feature, threshold, n_samples
+        return dict(zip(schemas.FOREST_NODES.names, values))
 
     nodes = [
         node(0, 1, "x", 0.0, 2),
@@ -191,7 +192,9 @@ def test_an_extreme_flow_is_the_one_alert_among_twenty(spark):
     assert column(verdicts.where("prediction = -1"), "row_id") == [7]
 
 
-@pytest.mark.parametrize(("count", "share", "alerts"), [(61, 0.05, 3), (62, 0.05, 4), (101, 0.07, 7)])
+@pytest.mark.parametrize(
+    ("count", "share", "alerts"), [(61, 0.05, 3), (62, 0.05, 4), (101, 0.07, 7)]
+)
 def test_the_contamination_fixes_the_number_of_alerts(spark, count, share, alerts):
     points = spark.createDataFrame(cloud(count))
     _, verdicts = Detector.fit(points, replace(SMALL, contamination=share))

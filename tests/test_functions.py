@@ -28,7 +28,8 @@ def test_fast_rounding_equals_the_built_in(spark, decimals):
     ties = (np.arange(-3000, 3000) + 0.5) / 10**decimals
     wide = np.random.default_rng(1).normal(size=5000) * 10.0 ** np.linspace(-3, 20, 5000)
     special = [1e308, -1e308, 5e-324, math.inf, math.nan]
-    values = np.concatenate([ties, np.nextafter(ties, 0), np.nextafter(ties, 2 * ties), wide, special])
+    beside_ties = np.nextafter(ties, 0), np.nextafter(ties, 2 * ties)
+    values = np.concatenate([ties, *beside_ties, wide, special])
     agree = numbers.round_half_away("x", decimals).eqNullSafe(F.round("x", decimals))
     assert all(evaluate(spark, agree, values))
 

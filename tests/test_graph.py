@@ -26,7 +26,8 @@ def hop(source, destination):
 def test_a_long_chain_is_one_group(spark, length, piece_rows):
     hosts = shuffled_hosts(length)
     chain = [alert(n, **hop(*pair)) for n, pair in enumerate(zip(hosts, hosts[1:]))]
-    others = [alert(-1, **hop(-1.0, -1.0)), alert(-2, **hop(-2.0, -3.0)), alert(-3, **hop(-3.0, -2.0))]
+    apart = [(-1.0, -1.0), (-2.0, -3.0), (-3.0, -2.0)]
+    others = [alert(-n, **hop(*pair)) for n, pair in enumerate(apart, start=1)]
 
     groups = host_groups(frame(spark, chain + others, SCORED_FLOWS), piece_rows)
 
@@ -58,7 +59,8 @@ def test_exposure_only_moves_forward_in_time(spark):
 
 def test_a_long_chain_within_one_instant_is_followed_to_its_end(spark):
     hosts = shuffled_hosts(5000)
-    chain = [flow(n, **hop(*pair), is_anomaly=int(n == 0)) for n, pair in enumerate(zip(hosts, hosts[1:]))]
+    hops = enumerate(zip(hosts, hosts[1:]))
+    chain = [flow(n, **hop(*pair), is_anomaly=int(n == 0)) for n, pair in hops]
     assert column(trace_exposure(frame(spark, chain)), "host_ip") == sorted(hosts)
 
 

@@ -86,6 +86,13 @@ def test_each_file_is_read_by_its_own_header_and_encoding(warehouse, source):
     assert found == [(1, 6, 5, None), (2, 7, 8, None), (3, 10, None, None)]
 
 
+def test_blank_lines_ahead_of_the_header_are_passed_over(spark, warehouse, source):
+    (source / "a.csv").write_text("\n  \nBytesSent\n\n5\n")
+    ingest(warehouse, str(source))
+    assert sizes_by_id(warehouse) == [(1, 5)]
+    assert column(read_lines(spark, str(source)), "line_no") == [3, 4, 5]
+
+
 def test_two_files_of_one_name_are_refused(spark, warehouse, source):
     for site in ("north", "south"):
         (source / site).mkdir()
@@ -183,7 +190,8 @@ def test_a_first_run_that_stopped_is_repeated_whole(warehouse, source, stop_at):
 
 # Misshapen lines, made up for the tests.
 MESSY = lines_of(
-    "messy.csv", "Duration,SourceIP", "1,2", "", "Duration,SourceIP", "1", "1,2,3", "NA,1e999", ",n/a"
+    "messy.csv",
+    *["Duration,SourceIP", "1,2", "", "Duration,SourceIP", "1", "1,2,3", "NA,1e999", ",n/a"],
 )
 
 

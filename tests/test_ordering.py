@@ -12,7 +12,8 @@ SHARES = [0, 0.0001, 0.05, 0.0502, 0.5, 0.99, 1]
 
 
 def test_running_totals_carry_across_blocks_within_each_group(spark):
-    rows = spark.range(200_000).selectExpr("if(id % 3 = 0, -1, id % 5) AS kind", "id", "id % 7 AS n")
+    kind = "if(id % 3 = 0, -1, id % 5) AS kind"
+    rows = spark.range(200_000).selectExpr(kind, "id", "id % 7 AS n")
     summed = running_totals(checkpoint(rows), ["id"], {"so_far": "n"}, ["kind"])
     found = summed.toPandas().sort_values("id")
     assert (found["so_far"] == found.groupby("kind")["n"].cumsum()).all()

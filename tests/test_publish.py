@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flowsieve import schemas
 from flowsieve.errors import ConfigurationError, MissingInputError, PublishError
@@ -124,6 +125,18 @@ def test_appending_to_other_columns_is_refused(spark, loaded, database):
         publish(loaded, database, "append", RAW)
 
 
+def test_a_load_with_a_repeated_task_is_started_afresh(loaded, database, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice_once(writer, **options):
+        monkeypatch.undo()
+        save(writer, **options)
+        save(writer, **{**options, "mode": "append"})
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    assert tuples(publish(loaded, database, names=RAW), "target_rows", "status") == [(2, "ok")]
+
+
 def test_a_count_that_does_not_fit_is_a_warning(loaded, database, monkeypatch, caplog):
     double_every_load(monkeypatch)
     assert column(publish(loaded, database, names=RAW), "status") == ["mismatch"]
@@ -154,6 +167,7 @@ def test_an_export_has_headers_bare_nulls_and_every_digit(spark, tmp_path):
 
 
 def test_text_survives_an_export(spark, tmp_path):
-    rows = spark.createDataFrame([(1, 'a "b", c'), (2, " padded "), (3, None)], "id long, note string")
+    notes = [(1, 'a "b", c'), (2, " padded "), (3, None)]
+    rows = spark.createDataFrame(notes, "id long, note string")
     write_export(rows, str(tmp_path), "notes")
     assert_same_table(read_export(spark, str(tmp_path), "notes", rows.schema), rows)

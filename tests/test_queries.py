@@ -36,7 +36,8 @@ def run(spark: SparkSession, name: str, data_dir: str) -> Outcome:
 @pytest.fixture(scope="module")
 def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The results that the selected tests of this module will ask for."""
-    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    tests = request.session.items
+    selected = (test.callspec.params for test in tests if test.parent is request.node)
     wanted = dict.fromkeys((params["name"], params["folder"]) for params in selected)
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         yield {

@@ -48,7 +48,7 @@ def assert_same_results(warehouse, other):
         assert_same_table(warehouse.read(table), other.read(table))
 
 
-def test_a_run_reports_each_stage_and_a_second_one_replaces_it(command, warehouse, source, finished):
+def test_a_run_reports_each_stage_and_a_second_replaces_it(command, warehouse, source, finished):
     command("run", "--source", source, "--contamination", "0.3", "--sigma", "0", "--trees", "3")
     report = command("run", "--source", source)
 
@@ -75,6 +75,15 @@ def test_stages_run_alone_give_the_same_tables(command, warehouse, source, finis
     assert warehouse.read(tables.INGESTED_TRAFFIC).count() == 43
     assert_same_results(warehouse, finished)
 
+    command("transform")
+    assert command("rescore")["rows"]["alerts"] == 2
+    assert_same_results(warehouse, finished)
+
+
+def test_a_feature_that_contains_the_label_is_refused(finished, caplog):
+    assert main(["detect", "--features", "window_anomaly_count", "--warehouse", finished.root]) == 1
+    assert "cannot learn from" in caplog.text
+
 
 @pytest.mark.parametrize(
     ("words", "message"),
@@ -82,6 +91,7 @@ def test_stages_run_alone_give_the_same_tables(command, warehouse, source, finis
         (["transform"], "run 'ingest' first"),
         (["detect"], "run 'transform' first"),
         (["run", "--source", "/no/such.csv"], "stage 'ingest' failed: source not found"),
+        (["rescore"], "run 'detect' first"),
         (["run"], "needs a source"),
         (["publish"], "no database is named"),
     ],
@@ -131,7 +141,8 @@ def test_maintenance_commands_work_on_a_loaded_warehouse(command, warehouse, sou
     assert command("refresh", "--feed", input_path(folder, "flow_feed")) == {"changed_flows": 1}
     assert command("export", "--folder", folder, "--tables", "raw_traffic") == {"raw_traffic": 42}
     repairs = command("repair", "--copy", input_path(folder, "warehouse_flows"))
-    assert {row["repair_action"]: row["count"] for row in repairs} == {"insert": 43, "deduplicate": 1}
+    actions = {row["repair_action"]: row["count"] for row in repairs}
+    assert actions == {"insert": 43, "deduplicate": 1}
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)

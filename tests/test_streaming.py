@@ -52,7 +52,10 @@ def run_with_crash(inbox, data_dir, job, stop_at):
     inbox.land(*feed[0::3])
     drain(job(inbox.stream))
     inbox.land(*feed[1::3])
-    with stop_at_write(stop_at, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+    with (
+        stop_at_write(stop_at, after=True),
+        pytest.raises(StreamingQueryException, match="Stopped"),
+    ):
         drain(job(inbox.stream))
     inbox.land(*feed[2::3])
     drain(job(inbox.stream))
@@ -129,7 +132,8 @@ def test_heavy_cells_follow_the_feed(spark, inbox, warehouse, awkward_dir):
 
 
 def test_each_alert_is_raised_once(spark, inbox, warehouse, awkward_dir):
-    detector, _ = Detector.calibrate(read_forest(spark, awkward_dir), read_points(spark, awkward_dir))
+    forest = read_forest(spark, awkward_dir)
+    detector, _ = Detector.calibrate(forest, read_points(spark, awkward_dir))
 
     def job(feed):
         return scoring.raise_alerts(feed, warehouse, detector)
@@ -150,7 +154,8 @@ def test_a_flow_read_out_of_order_joins_two_sessions(inbox, warehouse):
     for moments in ([DAY - 400, DAY + 200, DAY + 501], [DAY - 100]):
         inbox.land(*(delivery(moment, flow(moment, moment)) for moment in moments))
         drain(sessions.track_sessions(inbox.stream, warehouse))
-    assert tuples(warehouse.read(sessions.SOURCE_SESSIONS), "started_at", "ended_at", "flow_count") == [
+    stored = warehouse.read(sessions.SOURCE_SESSIONS)
+    assert tuples(stored, "started_at", "ended_at", "flow_count") == [
         (at(DAY - 400), at(DAY + 200), 3),
         (at(DAY + 501), at(DAY + 501), 1),
     ]
@@ -184,7 +189,8 @@ def test_the_adaptive_detector_follows_a_shift_whatever_the_batches(spark, tmp_p
 
     def traffic(first_id, day, centre):
         return [
-            flow(first_id + n, day * DAY + n, bytes_sent=random.gauss(centre), duration=random.gauss())
+            flow(first_id + n, day * DAY + n)
+            | {"bytes_sent": random.gauss(centre), "duration": random.gauss()}
             for n in range(200)
         ]
 
