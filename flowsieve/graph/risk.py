@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import is_alert
-from flowsieve.runtime import Saved, checkpoint
+from flowsieve.runtime import Saved, broadcast_if_small, checkpoint
 
 # The links of a source are dealt out to shards of about this many flows, so no join has a hot key.
 FLOWS_PER_SHARD = 1_000_000
@@ -37,7 +37,7 @@ def rank_hosts(scored: DataFrame, steps: int = 20, damping: float = 0.85) -> Dat
         .agg(F.sum("flows").alias("flows_sent"), F.sum("alerts").alias("alert_count"))
         .withColumn("shards", F.expr(f"int(flows_sent DIV {FLOWS_PER_SHARD}) + 1"))
     )
-    waves = _waves(_priors(hosts), _links(pairs, hosts), steps)
+    waves = _waves(hosts, _links(pairs, hosts), steps)
 
     totals = dict(waves.groupBy("step").agg(F.sum("mass")).collect())
     weights = _wave_weights(np.array([totals.get(step, 0.0) for step in range(steps + 1)]), damping)
@@ -74,28 +74,32 @@ def _links(pairs: DataFrame, hosts: Saved) -> Saved:
     )
 
 
-def _waves(priors: DataFrame, links: Saved, steps: int) -> DataFrame:
+def _waves(hosts: Saved, links: Saved, steps: int) -> DataFrame:
     """Where the priors' mass is after 0, 1, ... `steps` moves along the links."""
-    stored, wave = [priors], priors
+    wave = _priors(hosts)
+    stored = [wave]
     for first in range(1, steps + 1, STEPS_PER_JOB):
         last, planned = min(first + STEPS_PER_JOB - 1, steps), []
         for step in range(first, last + 1):
-            wave = (
-                wave.selectExpr("host_ip", "mass", "explode(sequence(0, shards - 1)) AS shard")
-                .join(links.lookup, ["host_ip", "shard"])
-                .groupBy(F.expr("destination_ip AS host_ip"))
-                .agg(
-                    F.expr("max(destination_shards) AS shards"),
-                    F.expr("sum(mass * share) AS mass"),
-                    F.lit(step).alias("step"),
-                )
-            )
+            wave = _move(wave, links, hosts.rows).withColumn("step", F.lit(step))
             planned.append(wave)
         stored.append(checkpoint(reduce(DataFrame.union, planned)).frame)
         wave = stored[-1].where(F.col("step") == last)
     return reduce(DataFrame.union, stored)
 
 
+def _move(wave: DataFrame, links: Saved, host_count: int) -> DataFrame:
+    """One step. The links are shuffled only if neither they nor the hosts can be broadcast."""
+    senders = wave.selectExpr("host_ip", "mass", "explode(sequence(0, shards - 1)) AS shard")
+    if links.is_small:
+        sent = senders.join(links.lookup, ["host_ip", "shard"])
+    else:
+        sent = links.frame.join(broadcast_if_small(senders, host_count), ["host_ip", "shard"])
+    return sent.groupBy(F.expr("destination_ip AS host_ip")).agg(
+        F.expr("max(destination_shards) AS shards"), F.expr("sum(mass * share) AS mass")
+    )
+
+
 def _wave_weights(totals: np.ndarray, damping: float) -> np.ndarray:
     """How much of each wave the risk holds after the last step.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.operators.plotting import exact_sample
+from flowsieve.operators.sampling import exact_sample
 from flowsieve.schemas import VOLUME_MEASURES
 
 STARTS = 8

@@ -100,7 +100,7 @@ class Forest:
             "tree_id bigint",
             *(f"{name} array<{kind}>" for name, (_, kind) in TREE_COLUMNS.items()),
         ]
-        pools = _one_task_each(_draw_pools(rows, settings, key, groups), groups, "pool")
+        pools = _draw_pools(rows, settings, key, groups)
         trees = pools.applyInArrow(grow_pool, ", ".join(columns))
         return cls.from_trees(trees, settings.features, groups)
 
@@ -203,7 +203,8 @@ class Forest:
         shard_count = f"""int(greatest(
             ceil(count(1) / {MAX_SHARD_ROWS}), least(ceil(count(1) / {MIN_SHARD_ROWS}), {tasks}), 1
         )) AS shards"""
-        sizes = checkpoint(rows.groupBy(*groups).agg(F.expr(shard_count)))
+        planned, all_shards = counted(rows.groupBy(*groups).agg(F.expr(shard_count)), "sum(shards)")
+        sizes = checkpoint(planned)
         shards = attach(rows, sizes, groups).withColumns(
             {"shard": F.pmod(F.hash(*rows.columns), "shards"), "point": _point(self.features)}
         )
@@ -219,8 +220,8 @@ class Forest:
             return shard.select(kept).append_column("measured", measured)
 
         return (
-            _one_task_each(shards.drop("shards"), groups, "shard")
-            .cogroup(_one_task_each(copies, groups, "shard"))
+            _one_task_each(shards.drop("shards"), groups, "shard", all_shards())
+            .cogroup(_one_task_each(copies, groups, "shard", all_shards()))
             .applyInArrow(measure_shard, schema(rows.schema, measured=measure.result_type))
         )
 
@@ -229,12 +230,13 @@ def _point(features: Sequence[str]) -> Column:
     return F.struct(*(finite_or_zero(name).alias(name) for name in features))
 
 
-def _one_task_each(rows: DataFrame, groups: Sequence[str], part: str) -> GroupedData:
+def _one_task_each(rows: DataFrame, groups: Sequence[str], part: str, parts: int) -> GroupedData:
     """Group by `groups` and a part number, giving consecutive parts to consecutive tasks.
 
     Hashing would put several of the few, costly parts into one task and leave other tasks idle.
+    `parts` is their number over all groups.
     """
-    tasks = task_count(rows.sparkSession)
+    tasks = max(1, min(2 * parts if groups else parts, task_count(rows.sparkSession)))
     first_task = F.pmod(F.hash(*groups), tasks) if groups else F.lit(0)
     placed = rows.withColumn("task", F.pmod(first_task + F.col(part), tasks))
     return placed.repartitionById(tasks, "task").groupBy("task", *groups, part)
@@ -242,7 +244,7 @@ def _one_task_each(rows: DataFrame, groups: Sequence[str], part: str) -> Grouped
 
 def _draw_pools(
     rows: DataFrame, settings: ForestSettings, key: Sequence[str], groups: Sequence[str]
-) -> DataFrame:
+) -> GroupedData:
     """The rows of each pool. A row's hash is a place on a circle, and a pool is an arc of it.
 
     A pool is expected to hold SAMPLES_PER_POOL samples and 200 rows more, or else the whole group.
@@ -250,20 +252,22 @@ def _draw_pools(
     """
     pools = math.ceil(settings.trees / TREES_PER_POOL)
     pool_rows = SAMPLES_PER_POOL * settings.max_samples + 200
-    arcs = rows.groupBy(*groups).agg(F.expr(f"least(try_divide({pool_rows}, count(1)), 1) AS arc"))
+    arc = F.expr(f"least(try_divide({pool_rows}, count(1)), 1) AS arc")
+    arcs = checkpoint(rows.groupBy(*groups).agg(arc))
     drawn = rows.select(
         *groups,
         seeded_hash(settings.seed, *key).alias("draw"),
         _point(settings.features).alias("point"),
     )
-    return (
-        attach(drawn, checkpoint(arcs), groups)
+    pooled = (
+        attach(drawn, arcs, groups)
         .withColumn("place", F.shiftrightunsigned("draw", 11) / 2.0**53)
         .where(f"place < arc * {pools}")
         .withColumn("pool", F.explode(F.lit(list(range(pools)))))
         .where("pmod(place - pool * arc, 1D) < arc")
         .select(*groups, "pool", "draw", "point")
     )
+    return _one_task_each(pooled, groups, "pool", pools * arcs.rows)
 
 
 def _grow_pool(

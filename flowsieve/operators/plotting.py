@@ -1,40 +1,17 @@
 """Data small enough to chart: a repeatable sample of scored flows, or a grid over all of them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve import schemas
 from flowsieve.functions.flows import is_alert, is_true_anomaly, packet_size
-from flowsieve.functions.numbers import floor_to_multiple, seeded_hash
+from flowsieve.functions.numbers import floor_to_multiple
 from flowsieve.operators.features import with_packet_size
+from flowsieve.operators.sampling import exact_sample
 
 SAMPLE_SIZE, SAMPLE_SEED = 20_000, 42
 
 
-def exact_sample(
-    rows: DataFrame, size: int, seed: int, key: Sequence[str], total: int | None = None
-) -> DataFrame:
-    """A uniform sample of exactly `size` rows, or all rows if there are no more than that.
-
-    It consists of the rows whose keys hash lowest, so row order and partitioning do not matter.
-    A plain top-k would merge `size` rows from every task. So rows are first thinned by their hash
-    to twice the size plus 100, which leaves too few with a chance below 1e-20.
-    """
-    total = rows.count() if total is None else total
-    if total <= size:
-        return rows
-    share = min(1.0, (2 * size + 100) / total)
-    return (
-        rows.withColumn("draw", seeded_hash(seed, *key))
-        .where(F.col("draw") <= int(share * 2**64) - 2**63 - 1)
-        .orderBy("draw", *key)
-        .limit(size)
-        .drop("draw")
-    )
-
-
 def plot_sample(
     scored: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, total: int | None = None
 ) -> DataFrame:

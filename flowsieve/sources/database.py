@@ -51,6 +51,8 @@ class Database:
     ) -> None:
         self.spark = spark
         self.options = {**DEFAULT_OPTIONS, **(options or {}), "url": url}
+        if url.startswith("jdbc:postgresql:"):
+            self.options.setdefault("reWriteBatchedInserts", "true")
         # Derby has no NaN and no infinity, so there such values are stored as null.
         self.finite_only = url.startswith("jdbc:derby:")
 

@@ -10,7 +10,7 @@ import pytest
 
 from flowsieve.models import clusters
 from flowsieve.models.classifier import FlowClassifier
-from flowsieve.operators.plotting import exact_sample
+from flowsieve.operators.sampling import exact_sample
 from flowsieve.queries import detection, evaluation, stages, traffic
 from flowsieve.queries.statements import statement
 from flowsieve.schemas import CELL_KEY, USABLE_FEATURES, VOLUME_MEASURES

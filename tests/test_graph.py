@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from flowsieve import runtime
 from flowsieve.graph import risk
 from flowsieve.graph.exposure import trace_exposure
 from flowsieve.graph.groups import host_groups
@@ -69,7 +70,9 @@ def test_exposure_is_the_same_in_thin_slices(spark, sample_dir):
     assert_same_table(sliced, run_sql(statement("anomaly_spread"), sample_dir))
 
 
-def test_risk_is_the_same_when_busy_sources_are_sharded(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("bound", [0, 100, 100_000], ids=["shuffled", "hosts sent", "links sent"])
+def test_risk_is_the_same_when_busy_sources_are_sharded(spark, awkward_dir, monkeypatch, bound):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", bound)
     monkeypatch.setattr(risk, "FLOWS_PER_SHARD", 25)
     ranked = risk.rank_hosts(read_scored(spark, awkward_dir))
     assert_same_table(ranked, run_sql(statement("host_risk_rank"), awkward_dir))

@@ -1,5 +1,7 @@
 """Updating and repairing stored tables gives what a rebuild gives, also after a stop."""
 
+import shutil
+
 import pytest
 
 from flowsieve.errors import ConfigurationError, MissingInputError
@@ -40,29 +42,38 @@ def rebuilt(spark, tmp_path_factory):
     return build(spark, Warehouse(spark, str(tmp_path_factory.mktemp("rebuilt"))), AFTER)
 
 
+@pytest.fixture(scope="module")
+def original(spark, tmp_path_factory):
+    return build(spark, Warehouse(spark, str(tmp_path_factory.mktemp("original"))), BEFORE)
+
+
+@pytest.fixture
+def loaded(spark, original, tmp_path):
+    return Warehouse(spark, shutil.copytree(original.root, tmp_path / "warehouse"))
+
+
 def assert_same_tables(warehouse, other):
     for table in UPDATED_TABLES:
         assert_same_table(warehouse.read(table), other.read(table))
 
 
-def test_a_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark, warehouse, rebuilt):
-    build(spark, warehouse, BEFORE)
-    warehouse.replace(tables.ALERTS, frame(spark, [], tables.ALERTS.schema))
-    quiet_day = warehouse.partitions(tables.PROCESSED_TRAFFIC)[-1:]
-    quiet_files = warehouse.read(tables.PROCESSED_TRAFFIC, quiet_day).inputFiles()
+def test_a_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark, loaded, rebuilt):
+    loaded.replace(tables.ALERTS, frame(spark, [], tables.ALERTS.schema))
+    quiet_day = loaded.partitions(tables.PROCESSED_TRAFFIC)[-1:]
+    quiet_files = loaded.read(tables.PROCESSED_TRAFFIC, quiet_day).inputFiles()
 
-    assert refresh(warehouse, frame(spark, FEED, DELIVERIES)) == {"changed_flows": 3}
+    assert refresh(loaded, frame(spark, FEED, DELIVERIES)) == {"changed_flows": 3}
 
-    assert_same_tables(warehouse, rebuilt)
-    processed = warehouse.read(tables.PROCESSED_TRAFFIC)
+    assert_same_tables(loaded, rebuilt)
+    processed = loaded.read(tables.PROCESSED_TRAFFIC)
     assert column(processed.where("is_heavy_hitter = 1"), "row_id") == [2]
-    assert warehouse.read(tables.PROCESSED_TRAFFIC, quiet_day).inputFiles() == quiet_files
+    assert loaded.read(tables.PROCESSED_TRAFFIC, quiet_day).inputFiles() == quiet_files
     with pytest.raises(MissingInputError, match="run 'detect' first"):
-        warehouse.read(tables.ALERTS)
+        loaded.read(tables.ALERTS)
 
     for resent_or_older in (FEED, FEED[1:2]):
-        assert refresh(warehouse, frame(spark, resent_or_older, DELIVERIES)) == {"changed_flows": 0}
-    assert_same_tables(warehouse, rebuilt)
+        assert refresh(loaded, frame(spark, resent_or_older, DELIVERIES)) == {"changed_flows": 0}
+    assert_same_tables(loaded, rebuilt)
 
 
 @pytest.mark.parametrize(
@@ -75,13 +86,12 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark, warehouse
         "warehouse/delivered_flows",
     ],
 )
-def test_a_stopped_refresh_is_completed_by_running_it_again(spark, warehouse, rebuilt, stop_at):
-    build(spark, warehouse, BEFORE)
+def test_a_stopped_refresh_is_completed_by_running_it_again(spark, loaded, rebuilt, stop_at):
     feed = frame(spark, FEED, DELIVERIES)
     with stop_at_write(stop_at), pytest.raises(Stopped):
-        refresh(warehouse, feed)
-    refresh(warehouse, feed)
-    assert_same_tables(warehouse, rebuilt)
+        refresh(loaded, feed)
+    refresh(loaded, feed)
+    assert_same_tables(loaded, rebuilt)
 
 
 def test_a_refresh_keeps_to_the_rules_that_built_the_tables(spark, warehouse):

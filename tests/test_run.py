@@ -1,6 +1,7 @@
 """The stages together and alone, through the command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from flowsieve.cli import STREAM_JOBS, main
 from flowsieve.errors import MissingInputError, StageError
 from flowsieve.plans.run import run_stages
 from flowsieve.plans.transform import transform
+from flowsieve.queries.catalog import QUERIES
 from flowsieve.queries.statements import statement
 from flowsieve.sources import tables
 from flowsieve.sources.inputs import input_path, read_input
@@ -152,6 +154,11 @@ def test_every_stream_starts_from_the_command_line(finished, source, tmp_path, j
     assert main(["stream", job, "--source", landing, "--warehouse", finished.root]) == 0
 
 
+def test_the_documents_list_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []
+
+
 def test_a_query_is_answered_into_a_folder(spark, tmp_path):
     folder = write_tables(tmp_path, flows=[flow(1), flow(2)])
     assert main(["query", "table_profile", "--data", folder, "--output", f"{folder}/answer"]) == 0
