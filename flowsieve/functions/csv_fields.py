@@ -14,6 +14,8 @@ _ANY_FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER_FIELD = rf'("?+) *+({_DECIMAL}) *+\1'
 _EMPTY_FIELD = r"(?<![^,])(?![^,])"
+
+# With at most 99 digits and a two-digit exponent, a number cannot overflow.
 _SURELY_FINITE = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 # What a field may say, in any letter case, to mean that the value is missing.

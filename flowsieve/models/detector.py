@@ -80,11 +80,7 @@ class Detector:
             lambda: self.forest.nodes().write.parquet(f"{folder}/nodes", mode="overwrite"),
             lambda: self.offsets.frame.write.parquet(f"{folder}/offsets", mode="overwrite"),
         )
-        description = {
-            "features": self.forest.features,
-            "groups": self.forest.groups,
-            "offsets": self.offsets.rows,
-        }
+        description = {"features": self.forest.features, "groups": self.forest.groups}
         files.write_text(spark, f"{folder}/detector.json", json.dumps(description))
 
     @staticmethod
@@ -94,10 +90,10 @@ class Detector:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Detector":
-        """The detector that `save` stored in `folder`; it scores exactly as the saved one did."""
+        """The detector that `save` stored in `folder`. A later save there does not affect it."""
         if not cls.is_saved(spark, folder):
             raise MissingInputError(f"no complete detector in {folder}; run 'detect' first")
         description = json.loads(files.read_text(spark, f"{folder}/detector.json"))
         nodes = spark.read.parquet(f"{folder}/nodes")
         forest = Forest.from_nodes(nodes, description["features"], description["groups"])
-        return cls(forest, Saved(spark.read.parquet(f"{folder}/offsets"), description["offsets"]))
+        return cls(forest, checkpoint(spark.read.parquet(f"{folder}/offsets")))

@@ -29,6 +29,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 # A Parquet row group of about this size is the smallest piece of input that a task can read.
 SPLIT_BYTES = 128 * 1024 * 1024
+
+# Less input than this is not worth a task of its own.
 MIN_SPREAD_BYTES = 1024 * 1024
 
 # No task is planned to sort or to hold more rows than this.
@@ -158,7 +160,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, rows: int, min_task_rows: int) -> int:
-    """How many tasks should share `rows` rows: all cores, unless that gives too few or too many."""
+    """How many tasks should share `rows` rows: enough for all cores, within bounds of size."""
     busy_cores = min(math.ceil(rows / min_task_rows), task_count(spark))
     return max(busy_cores, math.ceil(rows / MAX_TASK_ROWS), 1)
 

@@ -218,12 +218,13 @@ def test_each_group_is_judged_as_if_it_were_alone(rows):
 
 
 @pytest.mark.parametrize("groups", [(), ("kind",)])
-def test_a_reloaded_detector_gives_the_same_verdicts(spark, rows, tmp_path, groups):
+def test_a_reloaded_detector_judges_alike_and_outlives_its_files(spark, rows, tmp_path, groups):
     grouped = rows.selectExpr("*", "row_id % 2 AS kind")
     fitted, verdicts = Detector.fit(grouped, SMALL, groups=groups)
     fitted.save(str(tmp_path))
-    reloaded = Detector.load(spark, str(tmp_path)).predict(grouped)
-    assert sorted(reloaded.collect()) == sorted(verdicts.collect())
+    reloaded = Detector.load(spark, str(tmp_path))
+    fitted.save(str(tmp_path))
+    assert sorted(reloaded.predict(grouped).collect()) == sorted(verdicts.collect())
 
 
 def test_a_half_saved_detector_cannot_be_loaded(spark, rows, forest, tmp_path):
