@@ -1,39 +1,29 @@
-"""Groups of hosts that are linked by chains of alerts: the connected components.
+"""Groups of hosts that are linked by chains of alerts."""
 
-This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014), whose number of passes grows with the logarithm of a chain's length. Every task also
-contracts the links that it happens to hold, which removes most of them before the first join.
-
-Throughout, a link is a row (host, smaller) with `smaller < host`.
-"""
-
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.graph.batches import PIECE_ROWS, in_pieces
-from flowsieve.runtime import Saved, attach, checkpoint, spool
+from flowsieve.graph.batches import PIECE_ROWS
+from flowsieve.graph.components import link_to_smallest
+from flowsieve.runtime import attach, checkpoint
 
 
 def host_groups(alerts: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """For each host in an alert: its group's smallest host, number of hosts and of alerts."""
     pairs = checkpoint(
         alerts.groupBy(
-            F.expr("greatest(source_ip, destination_ip) AS host"),
+            F.expr("greatest(source_ip, destination_ip) AS node"),
             F.expr("least(source_ip, destination_ip) AS smaller"),
         ).agg(F.count("*").alias("alerts"))
-    ).frame
-    stars = link_to_smallest(pairs.where("smaller < host").drop("alerts"), piece_rows)
+    )
+    stars = link_to_smallest(pairs.where("smaller < node"), piece_rows)
 
     members = (
-        pairs.selectExpr("stack(2, host, alerts, smaller, 0L) AS (host, alerts)")
-        .groupBy("host")
+        pairs.frame.selectExpr("stack(2, node, alerts, smaller, 0L) AS (node, alerts)")
+        .groupBy("node")
         .agg(F.sum("alerts").alias("alerts"))
-        .join(stars.lookup, "host", "left")
-        .selectExpr("host AS host_ip", "coalesce(smaller, host) AS group_ip", "alerts")
+        .join(stars.lookup, "node", "left")
+        .selectExpr("node AS host_ip", "coalesce(smaller, node) AS group_ip", "alerts")
     )
     sizes = members.groupBy("group_ip").agg(
         F.count("*").alias("group_hosts"), F.sum("alerts").alias("group_alerts")
@@ -41,61 +31,3 @@ def host_groups(alerts: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     return attach(members, checkpoint(sizes), ["group_ip"]).select(
         "host_ip", "group_ip", "group_hosts", "group_alerts"
     )
-
-
-def link_to_smallest(links: DataFrame, piece_rows: int = PIECE_ROWS) -> Saved:
-    """Rewire links until every host has just one, to the smallest host of its component."""
-    stars = _contract(links, piece_rows)
-    while not _is_settled(stars.frame):
-        stars = _contract(_small_star(_large_star(stars.frame)), piece_rows)
-    return stars
-
-
-def _lowest_neighbours(links: DataFrame) -> Saved:
-    """Stored rather than chained, so that adaptive execution may split a hub in the next join."""
-    return checkpoint(links.groupBy("host").agg(F.min("smaller").alias("lowest")))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Each host hands its larger neighbours over to its lowest neighbour."""
-    lowest = _lowest_neighbours(links).lookup.withColumnRenamed("host", "smaller")
-    return links.join(lowest, "smaller", "left").selectExpr(
-        "host", "coalesce(lowest, smaller) AS smaller"
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Each host keeps its lowest neighbour and hands its other smaller ones over to it."""
-    return attach(links, _lowest_neighbours(links), ["host"]).selectExpr(
-        "if(smaller = lowest, host, smaller) AS host", "lowest AS smaller"
-    )
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether no host has two links to smaller hosts, or links to a smaller and a larger one."""
-    roles = links.selectExpr("stack(2, host, 1, smaller, 0) AS (member, points_down)")
-    tangled = roles.groupBy("member").agg(F.expr("max(points_down) = 1 AND count(1) > 1 AS open"))
-    return tangled.where("open").isEmpty()
-
-
-def _contract(links: DataFrame, piece_rows: int) -> Saved:
-    def contract_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_stars_of, in_pieces(batches, piece_rows))
-
-    return spool(links.distinct().mapInArrow(contract_pieces, "host double, smaller double"))
-
-
-def _stars_of(links: pa.Table) -> pa.RecordBatch:
-    """Replace a piece's links by one from each host to the smallest that the piece joins it to."""
-    ends = np.stack([links["host"].to_numpy(), links["smaller"].to_numpy()])
-    hosts, ends = np.unique(ends.ravel(), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(hosts))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    linked = root != np.arange(len(hosts))
-    return pa.record_batch({"host": hosts[linked], "smaller": hosts[root[linked]]})
