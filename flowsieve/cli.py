@@ -24,9 +24,9 @@ from flowsieve.settings import ForestSettings, LoadClock, Settings, TrafficRules
 from flowsieve.sources import tables
 from flowsieve.sources.database import Database
 from flowsieve.sources.inputs import read_parquet
-from flowsieve.sources.warehouse import DEFAULT_PERIOD_HOURS, Warehouse
+from flowsieve.sources.warehouse import DEFAULT_BLOCK_IDS, DEFAULT_PERIOD_HOURS, Warehouse
 from flowsieve.streaming import cells, landing, scoring, sessions
-from flowsieve.streaming.runner import csv_stream, drain, feed_stream
+from flowsieve.streaming.runner import ANY_AGE_DAYS, csv_stream, drain, feed_stream
 
 logger = logging.getLogger("flowsieve")
 
@@ -159,7 +159,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _stream_writer(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     warehouse, rules = _warehouse(spark, args), _settings(TrafficRules, args)
     read = csv_stream if args.name == "csv" else feed_stream
-    source = read(spark, args.source, args.files_per_batch)
+    source = read(spark, args.source, args.files_per_batch, args.max_file_age_days)
     match args.name:
         case "csv":
             return landing.load_csv_files(source, warehouse)
@@ -182,12 +182,14 @@ def _stream_writer(spark: SparkSession, args: Arguments) -> DataStreamWriter:
             detector = Detector.load(spark, detector_folder(warehouse))
             return scoring.raise_alerts(source, warehouse, detector, rules)
         case _:
-            history = warehouse.read(tables.RAW_TRAFFIC)
-            return scoring.score_adaptively(source, warehouse, history, rules)
+            history, forest = warehouse.read(tables.RAW_TRAFFIC), _settings(ForestSettings, args)
+            return scoring.score_adaptively(
+                source, warehouse, history, rules, forest, args.renewed_trees
+            )
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.period_hours)
+    return Warehouse(spark, args.warehouse, args.period_hours, args.block_ids)
 
 
 def _settings(kind: type[Settings], args: Arguments) -> Settings:
@@ -222,7 +224,13 @@ def _parser() -> argparse.ArgumentParser:
             "--period-hours",
             type=int,
             default=period_hours,
-            help="time span of a partition, if the warehouse is new",
+            help="time span of a period, if the warehouse is new",
+        )
+        added.add_argument(
+            "--block-ids",
+            type=int,
+            default=DEFAULT_BLOCK_IDS,
+            help="ids in a block, the least that an update rewrites, if the warehouse is new",
         )
         for kind in settings:
             group = added.add_argument_group(kind.__name__, kind.__doc__)
@@ -274,11 +282,23 @@ def _parser() -> argparse.ArgumentParser:
     added = on_warehouse(_repair)
     added.add_argument("--copy", help="Parquet flows to store as the copy first")
 
-    added = on_warehouse(_stream, TrafficRules)
+    added = on_warehouse(_stream, TrafficRules, ForestSettings)
     added.add_argument("name", choices=STREAM_JOBS)
     added.add_argument("--source", required=True, help="folder in which the files land")
     added.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     added.add_argument("--files-per-batch", type=int, help="most files to read in one batch")
+    added.add_argument(
+        "--max-file-age-days",
+        type=int,
+        default=ANY_AGE_DAYS,
+        help="forget, and ignore, files that are this much older than the newest",
+    )
+    added.add_argument(
+        "--renewed-trees",
+        type=int,
+        default=scoring.RENEWED_TREES,
+        help="trees that the adaptive job replaces every period",
+    )
 
     added = command(_query)
     added.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")

@@ -31,6 +31,27 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in its absolute form, with the name of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder lies at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path at which nothing lies yet."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file, or '' if there is no such file."""
     system, location = _locate(spark, path)

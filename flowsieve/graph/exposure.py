@@ -1,27 +1,29 @@
 """How far labelled anomalies could have spread along flows that follow each other in time."""
 
-import heapq
-import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import is_true_anomaly
 from flowsieve.graph.batches import PIECE_ROWS, in_pieces
-from flowsieve.runtime import Saved, spool
+from flowsieve.graph.components import link_to_smallest
+from flowsieve.runtime import Saved, checkpoint, spool
+
+_IS_INFECTIOUS = "(source_exposed_at <= flow_time) IS TRUE"
 
 
 def trace_exposure(flows: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """The earliest time at which each host could have been reached from an anomalous source.
 
     A source is exposed from its first flow labelled anomalous, and a flow from an exposed host
-    exposes its destination. A pass cuts the flows into slices of time, follows the chains inside
-    each slice to their end, and keeps every host's earliest time. A chain thus needs one pass for
-    each slice that it crosses, not for each hop. Flows into hosts that were exposed before them
-    can never matter again and are shed, so the passes get smaller quickly.
+    exposes its destination. Flows into hosts that were exposed before them can never matter again
+    and are shed, first by the direct exposures alone. The rest are cut into slices of time. A pass
+    follows the chains inside each slice to their end; if that is not enough, later passes also take
+    the shortcuts along which a chain crosses any number of slices at once.
     """
     exposed = spool(
         flows.where(is_true_anomaly())
@@ -29,17 +31,27 @@ def trace_exposure(flows: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
         .agg(F.min("flow_time").alias("exposed_at"), F.lit(True).alias("is_origin"))
     )
     contacts = flows.where("source_ip != destination_ip")
-    while True:
-        contacts = spool(_still_useful(contacts, exposed)).frame
-        if contacts.where("source_exposed_at <= flow_time").isEmpty():
+    direct = _still_useful(contacts, exposed).where(_IS_INFECTIOUS)
+    exposed = _with_arrivals(exposed, direct.select("destination_ip", "flow_time"))
+    for pass_no in count():
+        useful = _still_useful(contacts, exposed)
+        is_still_sliced = pass_no > 0 and exposed.is_small
+        contacts = spool(useful if is_still_sliced else _in_slices(useful)).frame
+        if contacts.where(_IS_INFECTIOUS).isEmpty():
             return exposed.frame
-        exposed = spool(
-            _follow_chains(contacts, piece_rows)
-            .withColumn("is_origin", F.lit(False))
-            .union(exposed.frame)
-            .groupBy("host_ip")
-            .agg(F.min("exposed_at").alias("exposed_at"), F.max("is_origin").alias("is_origin"))
-        )
+        arrivals = _follow_chains(contacts, piece_rows)
+        if pass_no > 0:
+            arrivals = arrivals.union(_take_shortcuts(contacts))
+        exposed = _with_arrivals(exposed, arrivals)
+
+
+def _with_arrivals(exposed: Saved, arrivals: DataFrame) -> Saved:
+    """Add rows of a host and a time, and keep every host's earliest."""
+    return spool(
+        exposed.frame.union(arrivals.withColumn("is_origin", F.lit(False)))
+        .groupBy("host_ip")
+        .agg(F.min("exposed_at").alias("exposed_at"), F.max("is_origin").alias("is_origin"))
+    )
 
 
 def _still_useful(contacts: DataFrame, exposed: Saved) -> DataFrame:
@@ -57,41 +69,63 @@ def _still_useful(contacts: DataFrame, exposed: Saved) -> DataFrame:
     )
 
 
+def _in_slices(contacts: DataFrame) -> DataFrame:
+    order = ["flow_time", "source_ip", "destination_ip"]
+    return contacts.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _take_shortcuts(contacts: DataFrame) -> DataFrame:
+    """The hosts that are reached along nothing but first contacts, however many in a row.
+
+    A host hangs on the source of its first contact if that source's own first contact came no
+    later. This makes trees, and a tree is reached whole if the contact at its root is infectious.
+    """
+    first = F.min(F.expr(f"struct(flow_time, NOT ({_IS_INFECTIOUS}) AS is_dormant, source_ip)"))
+    entries = checkpoint(
+        contacts.groupBy(F.col("destination_ip").alias("node"))
+        .agg(first.alias("first"))
+        .select("node", "first.*")
+    )
+    parents = entries.lookup.selectExpr("node AS source_ip", "flow_time AS parent_time")
+    links = (
+        entries.frame.join(parents, "source_ip")
+        .where("is_dormant AND parent_time <= flow_time")
+        .selectExpr("greatest(node, source_ip) AS node", "least(node, source_ip) AS smaller")
+    )
+    trees = entries.frame.join(link_to_smallest(checkpoint(links)).lookup, "node", "left")
+    trees = trees.withColumn("tree", F.coalesce("smaller", "node"))
+    reached = checkpoint(trees.where("NOT is_dormant").select("tree"))
+    return trees.join(reached.lookup, "tree", "left_semi").select("node", "flow_time")
+
+
 def _follow_chains(contacts: DataFrame, piece_rows: int) -> DataFrame:
     def follow_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_earliest_arrivals, in_pieces(batches, piece_rows))
 
-    order = ["flow_time", "source_ip", "destination_ip"]
-    slices = contacts.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
-    return slices.mapInArrow(follow_pieces, "host_ip double, exposed_at timestamp_ntz")
+    marked = contacts.selectExpr("source_ip", "destination_ip", "flow_time", _IS_INFECTIOUS)
+    return marked.mapInArrow(follow_pieces, "host_ip double, exposed_at timestamp_ntz")
 
 
 def _earliest_arrivals(contacts: pa.Table) -> pa.RecordBatch:
-    """Dijkstra's algorithm over one slice, starting from the contacts known to be infectious."""
-    sources, destinations, times, exposures = contacts.columns
-    rows = zip(
-        sources.to_pylist(),
-        destinations.to_pylist(),
-        times.cast(pa.int64()).to_pylist(),
-        exposures.cast(pa.int64()).to_pylist(),
-    )
-    arrivals, dormant = [], defaultdict(list)
-    for source, destination, time, exposure in rows:
-        infectious = (math.inf if exposure is None else exposure) <= time
-        (arrivals if infectious else dormant[source]).append((time, destination))
-
-    heapq.heapify(arrivals)
-    reached = {}
-    while arrivals:
-        time, host = heapq.heappop(arrivals)
-        if host not in reached:
-            reached[host] = time
-            for onward in dormant.pop(host, ()):
-                if onward[0] >= time:
-                    heapq.heappush(arrivals, onward)
-    return pa.record_batch(
-        {
-            "host_ip": pa.array(reached.keys(), pa.float64()),
-            "exposed_at": pa.array(reached.values(), times.type),
-        }
-    )
+    """Spread through one slice in waves, from the contacts that are known to be infectious.
+
+    Contacts are sorted by source and time, so those that a host's arrival sets off are a range, and
+    an earlier arrival only extends that range. Each contact is therefore in one wave at most.
+    """
+    sources, destinations, times, is_infectious = (part.to_numpy() for part in contacts.columns)
+    hosts, ends = np.unique(np.concatenate([sources, destinations]), return_inverse=True)
+    instants, moments = np.unique(times, return_inverse=True)
+    sources, destinations = ends.reshape(2, -1)
+    places = sources * len(instants) + moments
+    order = np.argsort(places)
+    places = places[order]
+
+    arrivals, wave = np.full(len(hosts), len(instants)), np.flatnonzero(is_infectious)
+    while len(wave):
+        touched = np.unique(destinations[wave])
+        stops = np.searchsorted(places, touched * len(instants) + arrivals[touched])
+        np.minimum.at(arrivals, destinations[wave], moments[wave])
+        counts = stops - np.searchsorted(places, touched * len(instants) + arrivals[touched])
+        wave = order[np.arange(counts.sum()) + np.repeat(stops - counts.cumsum(), counts)]
+    reached = arrivals < len(instants)
+    return pa.record_batch({"host_ip": hosts[reached], "exposed_at": instants[arrivals[reached]]})

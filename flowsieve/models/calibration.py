@@ -1,12 +1,14 @@
 """How likely a flow with a given score is to be a true anomaly: an exact isotonic regression.
 
 The fit pools neighbouring scores whose anomaly rates are out of order. The order of pooling does
-not change the result, so ranges of scores are pooled in parallel and their pools are then pooled
-again, a few ranges at a time. The pools of a range have strictly falling rates, so there are few.
+not change the result. So a window first pools every run of rates that do not fall, which leaves at
+most one pool for each anomaly. Ranges of those are then pooled in parallel, and their pools again,
+a few ranges at a time. The pools of a range have strictly falling rates, so there are few.
 """
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,10 +56,25 @@ def calibrate_scores(scored: DataFrame) -> DataFrame:
     )
 
 
+def _pool_runs(scores: DataFrame) -> DataFrame:
+    in_block = Window.partitionBy(BLOCK).orderBy("anomaly_score")
+    rate = F.col("anomaly_count") / F.col("flow_count")
+    return (
+        scores.withColumn("falls", rate < F.lag(rate).over(in_block))
+        .withColumn("run_no", F.count_if("falls").over(in_block))
+        .groupBy(BLOCK, "run_no")
+        .agg(
+            F.min("anomaly_score").alias("anomaly_score"),
+            F.sum("flow_count").alias("flow_count"),
+            F.sum("anomaly_count").alias("anomaly_count"),
+        )
+        .withColumns({"first_block": F.col(BLOCK), "last_block": F.col(BLOCK)})
+        .select(POOL_SCHEMA.names)
+    )
+
+
 def _pool_blocks(scores: DataFrame, blocks: int) -> DataFrame:
-    pools = scores.withColumns({"first_block": F.col(BLOCK), "last_block": F.col(BLOCK)})
-    pools = pools.select(POOL_SCHEMA.names)
-    width = 1
+    pools, width = _pool_runs(scores), 1
     while True:
         ranges = pools.withColumn("range_no", F.expr(f"first_block DIV {width}"))
         pools = ranges.groupBy("range_no").applyInArrow(_pool_violators, pools.schema)
@@ -67,14 +84,13 @@ def _pool_blocks(scores: DataFrame, blocks: int) -> DataFrame:
 
 
 def _pool_violators(pools: pa.Table) -> pa.Table:
-    """Merge neighbours until the rates fall strictly. Rates are compared in exact integers."""
+    """Merge all neighbours that are out of order at once, until the rates fall strictly."""
     ordered = pools.sort_by("anomaly_score")
-    merged = []
-    for score, first, last, flows, anomalies in zip(
-        *(ordered[name].to_pylist() for name in POOL_SCHEMA.names)
-    ):
-        while merged and merged[-1][4] * flows <= anomalies * merged[-1][3]:
-            score, first, _, earlier_flows, earlier_anomalies = merged.pop()
-            flows, anomalies = flows + earlier_flows, anomalies + earlier_anomalies
-        merged.append((score, first, last, flows, anomalies))
-    return pa.table([list(column) for column in zip(*merged)], schema=POOL_SCHEMA)
+    columns = [ordered[name].to_numpy() for name in POOL_SCHEMA.names]
+    mergers = (np.minimum, np.minimum, np.maximum, np.add, np.add)
+    while True:
+        *_, flows, anomalies = columns
+        starts = np.flatnonzero(np.diff(anomalies / flows, prepend=np.inf) < 0)
+        if len(starts) == len(flows):
+            return pa.table(columns, schema=POOL_SCHEMA)
+        columns = [merger.reduceat(values, starts) for merger, values in zip(mergers, columns)]

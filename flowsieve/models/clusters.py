@@ -1,22 +1,25 @@
 """Typical kinds of flow by k-means; the distance from the nearest kind is an anomaly signal.
 
 MLlib's k-means starts from centres that depend on the partitioning, and may end with empty
-clusters. Here several seeded starts are tried side by side on a bounded sample, and the best one is
-refined on all rows by aggregation, so reruns agree and every cluster has rows.
+clusters. Here candidates are drawn from all rows by their hashes, far rows being likelier, as in
+Bahmani et al., "Scalable K-Means++" (2012). Several starts are made from those, compared by their
+cost on all rows, and the best is refined by aggregation. So reruns agree, every cluster has rows,
+and a rare kind of flow that lies far off gets a centre.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.operators.sampling import exact_sample
+from flowsieve.functions.numbers import seeded_hash
 from flowsieve.schemas import VOLUME_MEASURES
 
+SEEDING_PASSES = 4
+CANDIDATES_PER_CLUSTER = 4
 STARTS = 8
-START_SAMPLE_ROWS = 20_000
 START_STEPS = 25
 
 # Refining stops when moving the centres to their clusters' means would gain less than this share.
@@ -90,39 +93,70 @@ def _summarise(flows: DataFrame, centres: np.ndarray, features: Sequence[str]) -
 
 
 def _best_start(flows: DataFrame, clusters: int, features: Sequence[str], seed: int) -> np.ndarray:
-    def try_start(sample: pa.Table) -> pa.Table:
-        start = sample["start"][0].as_py()
-        ordered = sample.sort_by("row_id")
-        points = np.column_stack([ordered[name].to_numpy() for name in features])
-        centres, cost = _cluster_sample(points, clusters, np.random.default_rng([seed, start]))
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
-
-    outcomes = (
-        exact_sample(flows.select("row_id", *features), START_SAMPLE_ROWS, seed, ["row_id"])
-        .withColumn("start", F.explode(F.lit(list(range(STARTS)))))
-        .repartitionById(STARTS, "start")
-        .groupBy("start")
-        .applyInArrow(try_start, "cost double, centres array<array<double>>")
-        .collect()
+    points = flows.select("row_id", F.array(*features).alias("point"))
+    candidates = np.empty((0, len(features)))
+    for pass_no in range(SEEDING_PASSES):
+        count = CANDIDATES_PER_CLUSTER * clusters
+        drawn = _draw_far_points(points, candidates, count, seed + pass_no)
+        candidates = np.unique(np.vstack([candidates, *drawn]), axis=0)
+    if len(candidates) <= clusters:
+        return candidates
+
+    members = dict(_measured(points, [candidates]).groupBy("nearest").count().collect())
+    weights = np.array([members.get(number, 0) for number in range(len(candidates))])
+    starts = [
+        _cluster_candidates(candidates, weights, clusters, np.random.default_rng([seed, start]))
+        for start in range(STARTS)
+    ]
+    costs = dict(_measured(points, starts).groupBy("option").agg(F.sum("gap")).collect())
+    return starts[np.argmin(_steady(np.array([costs[start] for start in range(STARTS)])))]
+
+
+def _draw_far_points(points: DataFrame, chosen: np.ndarray, count: int, seed: int) -> list:
+    """Draw points with chances in proportion to their squared distance from the chosen ones.
+
+    Each point waits an exponential time at that rate, and those that finish first are drawn.
+    """
+    rates = _measured(points, [chosen]) if len(chosen) else points.withColumn("gap", F.lit(1.0))
+    uniform = F.shiftrightunsigned(seeded_hash(seed, "row_id"), 11) / 2.0**53
+    drawn = rates.where("gap > 0").orderBy(-F.log1p(-uniform) / F.col("gap"), "row_id")
+    return [row.point for row in drawn.select("point").take(count)]
+
+
+def _measured(points: DataFrame, options: Sequence[np.ndarray]) -> DataFrame:
+    """Each point's `nearest` centre and squared distance `gap`, under each `option` of centres."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            for option, centres in enumerate(options):
+                gaps = _squared_distances(rows, centres)
+                found = [np.full(len(rows), option), gaps.argmin(axis=0), gaps.min(axis=0)]
+                yield pa.record_batch([*batch.columns, *found], names)
+
+    names = ["row_id", "point", "option", "nearest", "gap"]
+    return points.mapInArrow(
+        measure, "row_id long, point array<double>, option long, nearest long, gap double"
     )
-    return np.array(min(outcomes).centres if outcomes else [])
 
 
-def _cluster_sample(
-    points: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007), followed by Lloyd's steps."""
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row for each centre and one column for each point."""
+    return sum((values - along[:, None]) ** 2 for values, along in zip(points.T, centres.T))
 
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return sum((values - along[:, None]) ** 2 for values, along in zip(points.T, centres.T))
 
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < clusters and (gaps := distances_to(centres).min(axis=0)).any():
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-
-    for _ in range(START_STEPS if distances_to(centres).min(axis=0).any() else 0):
-        nearest = distances_to(centres).argmin(axis=0)
-        members = np.bincount(nearest)
-        sums = np.column_stack([np.bincount(nearest, values) for values in points.T])
+def _cluster_candidates(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """Weighted k-means++ seeding (Arthur and Vassilvitskii, 2007), followed by Lloyd's steps."""
+    centres, chances = np.empty((0, points.shape[1])), weights
+    while len(centres) < clusters and chances.any():
+        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
+        chances = weights * _squared_distances(points, centres).min(axis=0)
+
+    for _ in range(START_STEPS):
+        nearest = _squared_distances(points, centres).argmin(axis=0)
+        members = np.bincount(nearest, weights)
+        sums = np.column_stack([np.bincount(nearest, weights * values) for values in points.T])
         centres = sums[members > 0] / members[members > 0, None]
-    return centres, float(distances_to(centres).min(axis=0).sum())
+    return centres

@@ -1,8 +1,8 @@
 """A distributed isolation forest, or one forest for each group of rows.
 
-Growing shuffles a bounded sample whatever the size of the input. Scoring is a map over the rows
-with the trees broadcast; only the feature columns cross into Python. Forests that are grouped or
-too large to broadcast are instead shuffled to shards of their rows.
+Every tree draws its sample from all rows, and only rows that some tree drew are shuffled. Scoring
+is a map over the rows with the trees broadcast; only the feature columns cross into Python. Forests
+that are too large to broadcast are instead shuffled to shards of their rows.
 """
 
 import math
@@ -25,10 +25,9 @@ from flowsieve.runtime import attach, checkpoint, counted, spread, task_count
 from flowsieve.schemas import DOUBLE, schema
 from flowsieve.settings import DEFAULT_FOREST, ForestSettings
 
-# A task grows this many trees. It gets a random pool of rows, several times the size of a tree's
-# sample, and draws the samples of its trees from that.
-TREES_PER_POOL = 25
-SAMPLES_PER_POOL = 3
+# Where trees outnumber cores, a task grows a bundle of up to this many. A row that several trees of
+# a bundle drew then travels once. The bundles have no effect on the trees.
+MAX_BUNDLE_TREES = 25
 
 # About 100 MB. A forest with the default settings has some 500,000 nodes on two features.
 MAX_BROADCAST_NODES = 4_000_000
@@ -53,10 +52,13 @@ BatchFunction = Callable[[np.ndarray], Sequence[np.ndarray]]
 
 
 class _Measure(NamedTuple):
-    """Columns to compute from a forest, and how a task sets that up from trees and their width."""
+    """Columns to compute from a forest, and how a task sets that up.
+
+    `prepare` takes the trees, the number of features and the number of nodes that the task holds.
+    """
 
     columns: tuple[str, ...]
-    prepare: Callable[[list[TreeWalk], int], BatchFunction]
+    prepare: Callable[[list[TreeWalk], int, int], BatchFunction]
 
     @property
     def result_type(self) -> StructType:
@@ -90,18 +92,28 @@ class Forest:
         row order nor partitioning nor a retried task changes the result.
         """
         tree_ids = range(first_tree_id, first_tree_id + settings.trees)
+        chances = checkpoint(rows.groupBy(*groups).agg(_chance_of_a_draw(settings.max_samples)))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        per_bundle = max(1, min(MAX_BUNDLE_TREES, math.ceil(settings.trees * chances.rows / cores)))
 
-        def grow_pool(pool: pa.Table) -> pa.Table:
-            first = pool["pool"][0].as_py() * TREES_PER_POOL
-            return _grow_pool(pool, tree_ids[first : first + TREES_PER_POOL], settings, groups)
+        def grow_bundle(drawn: pa.Table) -> pa.Table:
+            first = drawn["bundle"][0].as_py() * per_bundle
+            return _grow_bundle(drawn, tree_ids[first : first + per_bundle], settings, groups)
 
         columns = [
             *(f"{name} {kind}" for name, kind in rows.select(*groups).dtypes),
             "tree_id bigint",
             *(f"{name} array<{kind}>" for name, (_, kind) in TREE_COLUMNS.items()),
         ]
-        pools = _draw_pools(rows, settings, key, groups)
-        trees = pools.applyInArrow(grow_pool, ", ".join(columns))
+        points = rows.select(
+            *groups,
+            seeded_hash(settings.seed, F.lit(first_tree_id), *key).alias("draw"),
+            _point(settings.features).alias("point"),
+        )
+        drawn = _draw_samples(attach(points, chances, groups), settings.trees, per_bundle)
+        bundles = math.ceil(settings.trees / per_bundle) * chances.rows
+        tasks = _one_task_each(drawn, groups, "bundle", bundles)
+        trees = tasks.applyInArrow(grow_bundle, ", ".join(columns))
         return cls.from_trees(trees, settings.features, groups)
 
     @classmethod
@@ -171,31 +183,38 @@ class Forest:
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
-        """The trees on every executor, unless they are grouped or too many.
+        """The trees on every executor, unless they are too many.
 
         Beside them is a dictionary in which a worker keeps what it has prepared for later tasks.
         """
-        if self.groups or self.node_count > MAX_BROADCAST_NODES:
+        if self.node_count > MAX_BROADCAST_NODES:
             return None
-        return self.trees.sparkSession.sparkContext.broadcast((self.trees.toArrow(), {}))
+        trees = self.trees.withColumn("group_key", _group_key(self.groups)).toArrow()
+        return self.trees.sparkSession.sparkContext.broadcast((trees, {}))
 
     def _measure(self, rows: DataFrame, measure: _Measure) -> DataFrame:
         """Add the struct `measured`, which holds nulls for a row that no tree applies to."""
-        shared, width = self._broadcast, len(self.features)
+        shared, width, node_count = self._broadcast, len(self.features), self.node_count
         if shared is None:
             return self._measure_by_shard(rows, measure)
 
+        def measure_group(key: int, points: pa.Array) -> pa.Array:
+            trees, prepared = shared.value
+            if (key, measure.columns) not in prepared:
+                own = trees.filter(trees["group_key"].to_numpy() == key)
+                prepared[key, measure.columns] = _prepare(measure, own, width, node_count)
+            return prepared[key, measure.columns](points)
+
         @F.arrow_udf(measure.result_type)
-        def measure_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for points in batches:
-                trees, prepared = shared.value
-                if measure.columns not in prepared:
-                    prepared[measure.columns] = _prepare(measure, trees, width)
-                yield prepared[measure.columns](points)
+        def measure_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for keys, points in batches:
+                yield _group_by_group(measure_group, keys.to_numpy(), points)
 
         # Marked so that a filter on the result is not answered by measuring a second time.
         measure_once = measure_batches.asNondeterministic()
-        return rows.withColumn("measured", measure_once(_point(self.features)))
+        return rows.withColumn(
+            "measured", measure_once(_group_key(self.groups), _point(self.features))
+        )
 
     def _measure_by_shard(self, rows: DataFrame, measure: _Measure) -> DataFrame:
         """Split each group's rows into shards, and send each shard a copy of the group's trees."""
@@ -215,7 +234,8 @@ class Forest:
         arrow_type = pa.struct(dict.fromkeys(measure.columns, pa.float64()))
 
         def measure_shard(shard: pa.Table, trees: pa.Table) -> pa.Table:
-            results = map(_prepare(measure, trees, width), shard["point"].chunks)
+            node_count = sum(len(tree) for tree in trees["node_no"])
+            results = map(_prepare(measure, trees, width, node_count), shard["point"].chunks)
             measured = pa.chunked_array(list(results), arrow_type)
             return shard.select(kept).append_column("measured", measured)
 
@@ -230,6 +250,20 @@ def _point(features: Sequence[str]) -> Column:
     return F.struct(*(finite_or_zero(name).alias(name) for name in features))
 
 
+def _group_key(groups: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *groups)
+
+
+def _group_by_group(
+    measure_group: Callable[[int, pa.Array], pa.Array], keys: np.ndarray, points: pa.Array
+) -> pa.Array:
+    """Measure the points of each group in a batch, and restore their order."""
+    if keys.min() == keys.max():
+        return measure_group(keys[0], points)
+    parts = [measure_group(key, points.filter(keys == key)) for key in np.unique(keys)]
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(keys, kind="stable")))
+
+
 def _one_task_each(rows: DataFrame, groups: Sequence[str], part: str, parts: int) -> GroupedData:
     """Group by `groups` and a part number, giving consecutive parts to consecutive tasks.
 
@@ -242,58 +276,65 @@ def _one_task_each(rows: DataFrame, groups: Sequence[str], part: str, parts: int
     return placed.repartitionById(tasks, "task").groupBy("task", *groups, part)
 
 
-def _draw_pools(
-    rows: DataFrame, settings: ForestSettings, key: Sequence[str], groups: Sequence[str]
-) -> GroupedData:
-    """The rows of each pool. A row's hash is a place on a circle, and a pool is an arc of it.
+def _chance_of_a_draw(max_samples: int) -> Column:
+    """A tree draws slightly more rows than it needs; it falls short with a chance below 1e-20."""
+    wanted = max_samples + 10 * math.isqrt(max_samples) + 120
+    return F.expr(f"least(try_divide({wanted}, count(1)), 1) AS chance")
+
 
-    A pool is expected to hold SAMPLES_PER_POOL samples and 200 rows more, or else the whole group.
-    The chance that it is short of a single sample is below 1e-40.
+def _draw_samples(points: DataFrame, trees: int, per_bundle: int) -> DataFrame:
+    """Each row in each `bundle` of trees that drew it, with a bit in `drawn_by` for each of those.
+
+    Every tree draws every row independently, with the row's `chance`. So the first tree to draw a
+    row follows a geometric distribution, and one hash rules out the rows that no tree draws. Only
+    the others are hashed again for each later tree.
     """
-    pools = math.ceil(settings.trees / TREES_PER_POOL)
-    pool_rows = SAMPLES_PER_POOL * settings.max_samples + 200
-    arc = F.expr(f"least(try_divide({pool_rows}, count(1)), 1) AS arc")
-    arcs = checkpoint(rows.groupBy(*groups).agg(arc))
-    drawn = rows.select(
-        *groups,
-        seeded_hash(settings.seed, *key).alias("draw"),
-        _point(settings.features).alias("point"),
-    )
-    pooled = (
-        attach(drawn, arcs, groups)
-        .withColumn("place", F.shiftrightunsigned("draw", 11) / 2.0**53)
-        .where(f"place < arc * {pools}")
-        .withColumn("pool", F.explode(F.lit(list(range(pools)))))
-        .where("pmod(place - pool * arc, 1D) < arc")
-        .select(*groups, "pool", "draw", "point")
+
+    def uniform(key: str) -> str:
+        return f"shiftrightunsigned(xxhash64({key}), 11) / {2**53}D"
+
+    def bit_if_drawn(bit: int) -> str:
+        tree = f"bundle * {per_bundle} + {bit}"
+        is_later_draw = f"{tree} > first_tree AND {uniform(f'draw, {tree}')} < chance"
+        return f"if({tree} < {trees} AND ({tree} = first_tree OR {is_later_draw}), {1 << bit}, 0)"
+
+    first_tree = f"coalesce(floor(log1p(-{uniform('draw')}) / log1p(-chance)), 0)"
+    bundles = f"sequence(int(first_tree DIV {per_bundle}), {(trees - 1) // per_bundle})"
+    return (
+        points.withColumn("first_tree", F.expr(first_tree))
+        .where(F.col("first_tree") < trees)
+        .withColumn("bundle", F.expr(f"explode({bundles})"))
+        .withColumn("drawn_by", F.expr(" | ".join(map(bit_if_drawn, range(per_bundle)))))
+        .where("drawn_by > 0")
+        .drop("chance", "first_tree")
     )
-    return _one_task_each(pooled, groups, "pool", pools * arcs.rows)
 
 
-def _grow_pool(
-    pool: pa.Table, tree_ids: range, settings: ForestSettings, groups: Sequence[str]
+def _grow_bundle(
+    drawn: pa.Table, tree_ids: range, settings: ForestSettings, groups: Sequence[str]
 ) -> pa.Table:
-    order = np.argsort(pool["draw"].to_numpy())
-    points = np.stack([column.to_numpy()[order] for column in pool["point"].flatten()])
+    order = np.argsort(drawn["draw"].to_numpy())
+    points = np.stack([column.to_numpy()[order] for column in drawn["point"].flatten()])
+    drawn_by = drawn["drawn_by"].to_numpy()[order]
     trees = []
-    for tree_id in tree_ids:
+    for bit, tree_id in enumerate(tree_ids):
         random = np.random.default_rng([settings.seed, tree_id])
-        sample = points
-        if len(order) > settings.max_samples:
-            chosen = random.choice(len(order), settings.max_samples, replace=False, shuffle=False)
-            sample = points.take(chosen, axis=1)
-        trees.append(grow_tree(sample, random))
+        sample = np.flatnonzero(drawn_by & 1 << bit)
+        surplus = random.choice(len(sample), max(0, len(sample) - settings.max_samples), False)
+        trees.append(grow_tree(points.take(np.delete(sample, surplus), axis=1), random))
 
     offsets = np.cumsum([0, *(len(tree.node_no) for tree in trees)], dtype=np.int32)
     packed = {
         name: pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(arrays), kind))
         for (name, (kind, _)), arrays in zip(TREE_COLUMNS.items(), zip(*trees))
     }
-    group = {name: pa.repeat(pool[name][0], len(trees)) for name in groups}
+    group = {name: pa.repeat(drawn[name][0], len(trees)) for name in groups}
     return pa.table({**group, "tree_id": pa.array(tree_ids, pa.int64()), **packed})
 
 
-def _prepare(measure: _Measure, trees: pa.Table, width: int) -> Callable[[pa.Array], pa.Array]:
+def _prepare(
+    measure: _Measure, trees: pa.Table, width: int, node_count: int
+) -> Callable[[pa.Array], pa.Array]:
     """The trees are taken in the order of their ids, so that every task adds them up alike."""
     walks = [
         TreeWalk(Tree(*(trees[name][row].values.to_numpy() for name in TREE_COLUMNS)))
@@ -303,7 +344,7 @@ def _prepare(measure: _Measure, trees: pa.Table, width: int) -> Callable[[pa.Arr
     def unknown(batch: np.ndarray) -> list[pa.Array]:
         return [pa.nulls(len(batch), pa.float64())] * len(measure.columns)
 
-    compute = measure.prepare(walks, width) if walks else unknown
+    compute = measure.prepare(walks, width, node_count) if walks else unknown
 
     def measure_points(points: pa.StructArray) -> pa.StructArray:
         batch = np.column_stack([column.to_numpy() for column in points.flatten()])
@@ -316,19 +357,18 @@ def _fits_plane(width: int, node_count: int) -> bool:
     return width == 2 and node_count <= MAX_PLANE_NODES
 
 
-def _paths(walks: list[TreeWalk], width: int) -> BatchFunction:
+def _paths(walks: list[TreeWalk], width: int, node_count: int) -> BatchFunction:
     """Each point's mean path length, beside the length that an ordinary point would have."""
 
     def walk_all(batch: np.ndarray) -> np.ndarray:
         return sum(gather(walk.path_length, walk.last_nodes(batch)) for walk in walks) / len(walks)
 
-    on_plane = _fits_plane(width, sum(len(walk.path_length) for walk in walks))
-    mean_paths = PathPlane(walks).mean_paths if on_plane else walk_all
+    mean_paths = PathPlane(walks).mean_paths if _fits_plane(width, node_count) else walk_all
     ordinary = expected_depth(max(walk.tree.n_samples[0] for walk in walks))
     return lambda batch: (mean_paths(batch), np.full(len(batch), ordinary))
 
 
-def _isolation_bits(walks: list[TreeWalk], width: int) -> BatchFunction:
+def _isolation_bits(walks: list[TreeWalk], width: int, _: int) -> BatchFunction:
     tables = [walk.isolation_bits(width) for walk in walks]
 
     def mean_bits(batch: np.ndarray) -> np.ndarray:

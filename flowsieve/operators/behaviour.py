@@ -3,16 +3,26 @@
 They show instead in who talks to whom: port scans, floods, steady beacons and first contacts.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import window_start
 from flowsieve.functions.numbers import finite_or_null
 from flowsieve.functions.times import date_of, floor_time, seconds_between
+from flowsieve.runtime import checkpoint
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
 
 PAIR = ("source_ip", "destination_ip")
 
+# Pauses are counted in bins that are each 5% longer than the last, and a period spans eight bins.
+PAUSE_BIN_RATIO = 1.05
+PERIOD_BINS = 8
+
+# Such a span holds up to 15% of the pauses of random traffic; a daily rhythm adds a little.
+RANDOM_SHARE = 0.2
+
 
 def port_scanners(
     flows: DataFrame, rules: TrafficRules = DEFAULT_RULES, per_day: int = 20
@@ -36,54 +46,71 @@ def flooded_hosts(
     return _daily_top(visits, "destination_ip", ("distinct_sources", "flow_count"), per_day)
 
 
-def contact_rhythms(flows: DataFrame, min_contacts: int = 5, max_jitter: float = 0.2) -> DataFrame:
-    """How evenly the contacts of each pair of hosts are spaced; malware calls home on a timer.
+def contact_rhythms(
+    flows: DataFrame,
+    min_contacts: int = 5,
+    min_period_seconds: float = 5.0,
+    min_regular_share: float = 0.4,
+    min_evidence: float = 12.0,
+) -> DataFrame:
+    """How regularly each pair of hosts is in contact; malware calls home on a timer.
 
-    Flows at one instant are one contact. `jitter` is the standard deviation of the pauses over
-    their mean, which is about 1 for random traffic; `is_beacon` marks pairs up to `max_jitter`.
-    Pauses are summed within minutes, then days, then overall, so no pair is sorted as a whole.
+    Flows at one instant are one contact. Of all ranges of about 20% either way, one holds the most
+    pauses between contacts: `regular_share` of them, `period_seconds` long on average. Missed
+    calls, retries, outages and a change of period only lower that share. `evidence` is the log
+    likelihood ratio of the share against that of random traffic, so few contacts prove little.
+    `is_beacon` marks the pairs that reach all three minimums; faster calls are a mere burst.
     """
-    spans = flows.select(
-        *PAIR,
-        F.col("flow_time").alias("first_at"),
-        F.col("flow_time").alias("last_at"),
-        date_of("flow_time").alias("day"),
-        floor_time("flow_time", 60).alias("minute"),
-        F.lit(1).alias("contacts"),
-        F.lit(0.0).alias("squared_pauses"),
-    ).distinct()
-    for within in ([*PAIR, "day", "minute"], [*PAIR, "day"], list(PAIR)):
-        previous = F.lag("last_at").over(Window.partitionBy(within).orderBy("first_at"))
-        spans = (
-            spans.withColumn("pause", seconds_between(previous, "first_at"))
-            .groupBy(within)
-            .agg(
-                F.expr("min(first_at) AS first_at"),
-                F.expr("max(last_at) AS last_at"),
-                F.expr("sum(contacts) AS contacts"),
-                F.expr("sum(squared_pauses + coalesce(pause * pause, 0)) AS squared_pauses"),
-            )
-        )
-    pauses, mean = F.col("contacts") - 1, F.col("mean_pause_seconds")
-    relative_variance = F.col("squared_pauses") / pauses / (mean * mean) - 1
+    bins = (
+        _pauses(flows)
+        .groupBy(*PAIR, F.floor(F.log(PAUSE_BIN_RATIO, "pause")).alias("bin"))
+        .agg(F.count("*").alias("pauses"), F.sum("pause").alias("seconds"))
+    )
+    same_pair = Window.partitionBy(*PAIR)
+    in_range = same_pair.orderBy("bin").rangeBetween(0, PERIOD_BINS - 1)
+    fullest_first = same_pair.orderBy(F.desc("regular"), F.desc("bin"))
+    share, rest = F.col("regular_share"), 1 - F.col("regular_share")
+    divergence = share * F.log(share / RANDOM_SHARE)
+    divergence += F.zeroifnull(rest * F.log(rest / (1 - RANDOM_SHARE)))
+    evidence = F.when(share > RANDOM_SHARE, F.col("pauses") * divergence).otherwise(0.0)
+    is_beacon = (
+        (F.col("evidence") >= min_evidence)
+        & (share >= min_regular_share)
+        & (F.col("period_seconds") >= min_period_seconds)
+    )
     return (
-        spans.where(F.col("contacts") >= max(min_contacts, 2))
-        .withColumn("mean_pause_seconds", seconds_between("first_at", "last_at") / pauses)
-        .withColumn("jitter", F.sqrt(F.greatest(relative_variance, F.lit(0.0))))
-        .withColumn("is_beacon", F.col("jitter") <= max_jitter)
-        .drop("squared_pauses")
+        bins.select(
+            *PAIR,
+            "bin",
+            F.sum("pauses").over(same_pair).alias("pauses"),
+            F.sum("pauses").over(in_range).alias("regular"),
+            F.sum("seconds").over(in_range).alias("seconds"),
+        )
+        .withColumn("place", F.row_number().over(fullest_first))
+        .where(f"place = 1 AND pauses + 1 >= {min_contacts:d}")
+        .withColumn("regular_share", F.expr("regular / pauses"))
+        .select(
+            *PAIR,
+            F.expr("pauses + 1 AS contacts"),
+            F.expr("seconds / regular AS period_seconds"),
+            share,
+            evidence.alias("evidence"),
+        )
+        .withColumn("is_beacon", is_beacon)
     )
 
 
-def first_contacts(history: DataFrame, current: DataFrame) -> DataFrame:
+def first_contacts(history: DataFrame, current: DataFrame, min_surprise: float = 5.0) -> DataFrame:
     """The sources in `current` that contact hosts which they never contacted in `history`.
 
-    Each comes with its numbers of such `new_destinations` and of `known_destinations`, so a host
-    that suddenly reaches out, or was never seen before, stands out.
+    Nearly every source has a few such `new_destinations`, and one with many `known_destinations`
+    has more. So all new contacts are shared out in proportion to the known ones plus one, which
+    gives `expected_new`. `surprise` is the excess over that in standard deviations of a Poisson
+    count, on the scale of square roots, and `is_unusual` marks sources from `min_surprise` on.
     """
     known = history.select(*PAIR, F.lit(True).alias("is_known"))
     seen = current.select(*PAIR, F.lit(False).alias("is_known"), "flow_time")
-    return (
+    sources = checkpoint(
         known.unionByName(seen, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(F.expr("max(is_known) AS is_known"), F.expr("min(flow_time) AS first_at"))
@@ -93,10 +120,38 @@ def first_contacts(history: DataFrame, current: DataFrame) -> DataFrame:
             F.expr("count_if(is_known) AS known_destinations"),
             F.expr("min(first_at) FILTER (WHERE NOT is_known) AS first_new_at"),
         )
-        .where("new_destinations > 0")
+    ).frame
+    new_per_known = sources.selectExpr("sum(new_destinations) / sum(known_destinations + 1)")
+    return (
+        sources.where("new_destinations > 0")
+        .withColumn("expected_new", (F.col("known_destinations") + 1) * new_per_known.scalar())
+        .withColumn("surprise", F.expr("2 * (sqrt(new_destinations) - sqrt(expected_new))"))
+        .withColumn("is_unusual", F.col("surprise") >= min_surprise)
     )
 
 
+def _pauses(flows: DataFrame) -> DataFrame:
+    """The seconds between the consecutive contacts of each pair.
+
+    A pause lies within a minute, between the minutes of a day or between days. Each level is a lag
+    over a short list, so no pair is sorted as a whole.
+    """
+    spans = flows.select(
+        *PAIR,
+        F.col("flow_time").alias("first_at"),
+        date_of("flow_time").alias("day"),
+        floor_time("flow_time", 60).alias("minute"),
+    )
+    spans, levels = checkpoint(spans.distinct()).frame.withColumn("last_at", F.col("first_at")), []
+    for within in ([*PAIR, "day", "minute"], [*PAIR, "day"], list(PAIR)):
+        previous = F.lag("last_at").over(Window.partitionBy(within).orderBy("first_at"))
+        levels.append(spans.select(*PAIR, seconds_between(previous, "first_at").alias("pause")))
+        spans = spans.groupBy(within).agg(
+            F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at")
+        )
+    return reduce(DataFrame.union, levels).where("pause IS NOT NULL")
+
+
 def _daily_top(windows: DataFrame, host: str, by: tuple[str, ...], count: int) -> DataFrame:
     """Each task passes on only its own first `count` rows of a day."""
     order = Window.partitionBy("flow_date").orderBy(*map(F.desc, by), host, "window_start")

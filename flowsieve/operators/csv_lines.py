@@ -52,7 +52,7 @@ def describe_chunks(lines: DataFrame) -> Saved:
     header = F.min_by("first_line", "chunk_no").over(Window.partitionBy("file_name"))
     holds_header = F.expr("first_line.line_no = header.line_no") & ~is_blank("header.line_text")
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in CSV_COLUMNS)
-    return checkpoint(
+    return _saved_chunks(
         _with_chunk(lines)
         .groupBy(CHUNK_KEY)
         .agg(
@@ -67,7 +67,7 @@ def describe_chunks(lines: DataFrame) -> Saved:
             "last_line_no",
             (F.col("filled_lines") - holds_header.cast("long")).alias("data_lines"),
             F.expr("header.line_no AS header_no"),
-            F.expr("header.line_text AS header_text"),
+            F.expr("xxhash64(header.line_text) AS header_hash"),
             F.expr("size(names) AS header_width"),
             F.expr(f"array({places}) AS places"),
         )
@@ -79,7 +79,7 @@ def allot_row_ids(chunks: Saved, after_row_id: int = 0) -> Allotment:
     totals = running_totals(chunks, CHUNK_KEY, {"last_row_id": "data_lines"})
     continued = totals.withColumn("last_row_id", F.col("last_row_id") + after_row_id)
     watched, rows = counted(continued, "sum(data_lines)")
-    return Allotment(checkpoint(watched), after_row_id, rows())
+    return Allotment(_saved_chunks(watched), after_row_id, rows())
 
 
 def numbered_flows(
@@ -121,7 +121,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.expr("line_no = header_no"), "header")
         .when(is_blank("line_text"), "blank")
-        .when(F.expr("line_text = header_text"), "repeat")
+        .when(F.expr("xxhash64(line_text) = header_hash"), "repeat")
         .otherwise("plain")
     )
     expected = F.lit(list(CSV_COLUMNS))
@@ -159,7 +159,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         return ~is_finite(field_number(field)).eqNullSafe(True) & ~is_missing_mark(field)
 
     reason = (
-        F.when(F.expr("line_text = header_text"), "repeated_header")
+        F.when(F.expr("xxhash64(line_text) = header_hash"), "repeated_header")
         .when(F.expr("size(fields) < header_width"), "too_few_fields")
         .when(F.expr("size(fields) > header_width"), "too_many_fields")
         .when(~is_tidy("line_text") & F.exists("fields", is_bad_number), "bad_number")
@@ -173,6 +173,12 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _saved_chunks(chunks: DataFrame) -> Saved:
+    """A chunk counts as one row for every 100 bytes, so that a broadcast is bounded in bytes."""
+    watched, weight = counted(chunks, "sum(2 + octet_length(file_name) DIV 100)")
+    return Saved(checkpoint(watched).frame, weight())
+
+
 def _with_chunk(lines: DataFrame) -> DataFrame:
     if "chunk_no" in lines.columns:
         return lines

@@ -1,13 +1,17 @@
 """The feature table: every flow beside the totals of its own cell."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve import schemas
 from flowsieve.functions.flows import packet_size
+from flowsieve.functions.times import epoch_hour
 from flowsieve.operators.cells import aggregate_cells, with_cell
 from flowsieve.operators.heavy_hitters import flag_cells
-from flowsieve.runtime import Saved, broadcast_if_small, checkpoint
+from flowsieve.operators.ordering import running_totals
+from flowsieve.runtime import Saved, checkpoint, tasks_for
 from flowsieve.schemas import CELL_KEY
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
 
@@ -20,6 +24,10 @@ CELL_FEATURES = {
     "is_heavy_hitter": "is_heavy_hitter",
 }
 
+# When flows are shuffled by time, it is cut into at most about this many spans of whole hours.
+MAX_SPANS = 200_000
+MIN_TASK_FLOWS = 100_000
+
 
 def with_packet_size(flows: DataFrame) -> DataFrame:
     """Add `packet_size`, the bytes moved in both directions."""
@@ -31,17 +39,9 @@ def with_cell_features(
 ) -> DataFrame:
     """Give each flow its cell's key and features, with zeros where no cell matches.
 
-    The number of cells depends on the time span, not on the traffic, so they can usually be
-    broadcast and the flows are not shuffled. One join brings both the totals and the flag.
+    Few cells are broadcast, and the flows stay in place. One join brings the totals and the flag.
     """
-    available = cells.frame.columns
-    features = {source: name for source, name in CELL_FEATURES.items() if source in available}
-    offered = cells.frame.select(*CELL_KEY, *features).withColumnsRenamed(features)
-    return (
-        with_cell(flows, rules)
-        .join(broadcast_if_small(offered, cells.rows), list(CELL_KEY), "left")
-        .withColumns({name: F.expr(f"coalesce({name}, 0)") for name in features.values()})
-    )
+    return _joined(with_cell(flows, rules), cells.lookup, list(CELL_KEY))
 
 
 def flagged_cells_of(flows: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> Saved:
@@ -53,7 +53,49 @@ def flagged_cells_of(flows: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> S
 def processed_flows(
     flows: DataFrame, flagged: Saved | None = None, rules: TrafficRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The feature table of valid `flows`, using their own cells unless `flagged` is given."""
+    """The feature table of valid `flows`; `flagged` are their own cells, if known already.
+
+    With too many cells to broadcast, the flows are shuffled once, by time rather than by cell, so
+    that each task is left with a stretch of time and can store it without another shuffle.
+    """
     flagged = flagged or flagged_cells_of(flows, rules)
-    enriched = with_cell_features(with_packet_size(flows), flagged, rules)
+    placed = with_cell(with_packet_size(flows), rules)
+    if flagged.is_small:
+        enriched = _joined(placed, flagged.lookup, list(CELL_KEY))
+    else:
+        enriched = _joined(*_dealt_by_time(placed, flagged.frame), ["task", *CELL_KEY])
     return enriched.select(schemas.PROCESSED_FLOWS.fieldNames())
+
+
+def _joined(flows: DataFrame, cells: DataFrame, key: list[str]) -> DataFrame:
+    features = {source: name for source, name in CELL_FEATURES.items() if source in cells.columns}
+    offered = cells.select(*key, *features).withColumnsRenamed(features)
+    return flows.join(offered, key, "left").withColumns(
+        {name: F.expr(f"coalesce({name}, 0)") for name in features.values()}
+    )
+
+
+def _dealt_by_time(flows: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides partitioned by a `task` that gets an equal number of flows, in order of time.
+
+    The cells tell how many flows each span has. One with more than a task's share is divided by
+    ids, which also divides a hot cell, and each of its tasks gets a copy of the span's cells.
+    """
+    hour = epoch_hour("window_start")
+    hours, rows = cells.agg(F.max(hour) - F.min(hour), F.sum("connection_count")).fillna(1).first()
+    span = {"span": epoch_hour("window_start", hours // MAX_SPANS + 1)}
+    sizes = cells.withColumns(span).groupBy("span").agg(F.sum("connection_count").alias("flows"))
+    spans = F.broadcast(running_totals(checkpoint(sizes), ["span"], {"flows_through": "flows"}))
+    tasks = tasks_for(flows.sparkSession, rows, MIN_TASK_FLOWS)
+
+    def task_of(place: str) -> str:
+        return f"int((flows_through - flows + {place}) DIV {math.ceil(rows / tasks)})"
+
+    def dealt(side: DataFrame, task: str) -> DataFrame:
+        placed = side.withColumns(span).join(spans, "span").withColumn("task", F.expr(task))
+        return placed.repartitionById(tasks, "task")
+
+    return (
+        dealt(flows, task_of("pmod(row_id, flows)")),
+        dealt(cells, f"explode(sequence({task_of('0')}, {task_of('flows - 1')}))").hint("merge"),
+    )

@@ -31,6 +31,11 @@ LOOKBACKS_PER_STRETCH = 8
 # The median absolute deviation of normally distributed values, in standard deviations.
 NORMAL_MAD = 0.6745
 
+# The same for the mean absolute deviation.
+NORMAL_MEAN_DEVIATION = 0.7979
+
+MIN_RELATIVE_DEVIATION = 0.001
+
 
 def total_statistics(cells: DataFrame) -> DataFrame:
     """One row with the mean, population standard deviation and range of the cells' totals."""
@@ -251,14 +256,20 @@ def robust_heavy_cells(cells: DataFrame, sigma: float = 3.5) -> DataFrame:
     """The cells above a `threshold` that giant cells cannot raise.
 
     The median stands in for the mean, and the median absolute deviation for the standard
-    deviation: the modified z-score of Iglewicz and Hoaglin (1993).
+    deviation: the modified z-score of Iglewicz and Hoaglin (1993). Where over half of the totals
+    are equal that is 0, and the mean absolute deviation takes its place. The deviation counts as a
+    thousandth of the median at least, so totals that hardly vary flag nothing.
     """
 
-    def median(values: Column) -> Column:
+    def median(values: Column) -> float:
         found = exact_quantiles(cells.select(values.alias("value")), "value", [0.5]).first()
-        return F.lit(found.quantiles[0] if found else None).cast("double")
+        return found.quantiles[0] if found else 0.0
 
     total = F.col("total_bytes_sent")
     centre = median(total)
-    threshold = centre + sigma * median(F.abs(total - centre)) / NORMAL_MAD
-    return cells.withColumn("threshold", threshold).where(total > threshold)
+    distance = F.abs(total - centre)
+    deviation = median(distance) / NORMAL_MAD
+    if deviation == 0:
+        deviation = (cells.agg(F.avg(distance)).first()[0] or 0.0) / NORMAL_MEAN_DEVIATION
+    threshold = centre + sigma * max(deviation, MIN_RELATIVE_DEVIATION * abs(centre))
+    return cells.withColumn("threshold", F.lit(threshold)).where(total > threshold)

@@ -9,8 +9,8 @@ from flowsieve.operators import csv_lines
 from flowsieve.operators.profiling import label_shares, profile_table
 from flowsieve.plans.reporting import Report, as_records, file_report
 from flowsieve.runtime import broadcast_if_small, checkpoint, run_together
-from flowsieve.settings import DEFAULT_CLOCK, LoadClock
-from flowsieve.sources.csv_files import lines_to_load, read_lines
+from flowsieve.settings import DEFAULT_CLOCK, LoadClock, LoadSource
+from flowsieve.sources.csv_files import lines_to_load, read_lines, source_folder
 from flowsieve.sources.tables import (
     DELIVERED_FLOWS,
     FILE_AUDIT,
@@ -34,6 +34,7 @@ def ingest(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLOCK)
     with lines_to_load(warehouse.spark, source) as lines:
         _start_afresh(warehouse)
         warehouse.remember(clock)
+        warehouse.remember(LoadSource(source_folder(warehouse.spark, source)))
         allotment = csv_lines.allot_row_ids(csv_lines.describe_chunks(lines))
         warehouse.replace(LOADED_FILES, _file_record(allotment, 1, clock), clustered=True)
         flows = csv_lines.numbered_flows(lines, allotment, clock)
@@ -53,7 +54,8 @@ def ingest_new(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLO
 
     A file counts as loaded once it is on record, which happens last. Rows that a stopped run left
     beyond the recorded ids are taken out first, so no file is ever loaded twice. Until a full load
-    has finished, this is a full load, and only then is `clock` used.
+    has finished, this is a full load, and only then is `clock` used. Files are known by their path
+    from the folder of that first load, however a later `source` reaches them.
     """
     warehouse.recover(INGESTED_TRAFFIC)
     if not warehouse.is_ready(INGESTED_TRAFFIC):
@@ -68,7 +70,8 @@ def ingest_new(warehouse: Warehouse, source: str, clock: LoadClock = DEFAULT_CLO
     _discard_unrecorded(warehouse, last_row_id, clock)
 
     loaded = broadcast_if_small(record.select("file_name"), loaded_files)
-    with lines_to_load(warehouse.spark, source, skip_files=loaded) as lines:
+    folder = warehouse.remembered(LoadSource).folder
+    with lines_to_load(warehouse.spark, source, loaded, folder) as lines:
         chunks = csv_lines.describe_chunks(lines)
         if chunks.rows:
             warehouse.mark_outdated(_DERIVED_TABLES)

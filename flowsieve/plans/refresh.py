@@ -4,7 +4,7 @@ Every step derives its changes from a table that is updated only after it, and e
 or nothing. A refresh that stopped anywhere is therefore completed by running it again.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from flowsieve.operators.features import processed_flows
 from flowsieve.operators.feed import latest_versions, version
 from flowsieve.operators.heavy_hitters import flag_above, heavy_cells, threshold_report
 from flowsieve.plans.reporting import Report, file_report
-from flowsieve.runtime import Saved, checkpoint, run_together
+from flowsieve.runtime import Saved, checkpoint, run_together, spool
 from flowsieve.schemas import CELL_KEY
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
 from flowsieve.sources.tables import (
@@ -34,56 +34,72 @@ from flowsieve.sources.tables import (
 from flowsieve.sources.warehouse import Warehouse
 
 
+class Changes(NamedTuple):
+    """New versions of flows, and the rows of a table that they supersede."""
+
+    new: Saved
+    old: Saved
+
+
 def refresh(warehouse: Warehouse, feed: DataFrame) -> Report:
     """Apply a feed to the ingested flows and, if they have been built, to the feature tables."""
     warehouse.recover(INGESTED_TRAFFIC)
     warehouse.require(INGESTED_TRAFFIC)
     changes = newer_versions(warehouse, feed)
-    if changes.rows:
+    if changes.new.rows:
         warehouse.mark_outdated([ALERTS, PLOT_SAMPLE])
         warehouse.recover(PROCESSED_TRAFFIC)
         if warehouse.is_ready(PROCESSED_TRAFFIC):
-            refresh_features(warehouse, changes)
+            refresh_features(warehouse, changes.new)
         else:
             warehouse.mark_outdated(RESULT_TABLES)
         merge_flows(warehouse, changes)
-    return file_report(warehouse, "refresh", {"changed_flows": changes.rows})
+    return file_report(warehouse, "refresh", {"changed_flows": changes.new.rows})
 
 
-def newer_versions(warehouse: Warehouse, feed: DataFrame, record: Table = DELIVERED_FLOWS) -> Saved:
+def newer_versions(
+    warehouse: Warehouse, feed: DataFrame, record: Table = DELIVERED_FLOWS
+) -> Changes:
     """Each flow's latest delivery in `feed`, unless `record` holds that one or a later one."""
-    latest = checkpoint(latest_versions(feed))
-    if not warehouse.has(record):
-        return latest
-    known = _replaced(warehouse, record, latest).select("row_id", version().alias("known"))
+    latest, stored = changes_to(warehouse, record, checkpoint(latest_versions(feed)))
+    if not stored.rows:
+        return Changes(latest, stored)
+    known = stored.lookup.select("row_id", version().alias("known"))
     is_newer = F.isnull("known") | (version() > F.col("known"))
-    return checkpoint(latest.frame.join(known, "row_id", "left").where(is_newer).drop("known"))
+    new = checkpoint(latest.frame.join(known, "row_id", "left").where(is_newer).drop("known"))
+    return Changes(new, Saved(stored.frame.join(new.lookup, "row_id", "left_semi"), stored.rows))
 
 
-def upsert_flows(warehouse: Warehouse, table: Table, changes: Saved) -> Saved:
-    """Store each of `changes` in place of the flow with its id; return the ids that were there."""
-    replaced = checkpoint(_replaced(warehouse, table, changes).select("row_id", "flow_time"))
-    warehouse.apply_changes(table, removed=replaced, added=changes.frame)
-    return replaced
+def changes_to(warehouse: Warehouse, table: Table, new: Saved) -> Changes:
+    """Look up, once, the rows that a table holds for the flows in `new`."""
+    if not warehouse.has(table):
+        return Changes(new, Saved(warehouse.current(table), 0))
+    return Changes(new, checkpoint(warehouse.with_ids(table, new)))
 
 
-def merge_flows(warehouse: Warehouse, changes: Saved) -> DataFrame:
-    """Upsert `changes` into the ingested flows and put their versions on record.
+def upsert_flows(warehouse: Warehouse, table: Table, changes: Changes) -> None:
+    """Store the new versions in place of the old ones."""
+    warehouse.apply_changes(table, removed=changes.old, added=changes.new.frame)
+
+
+def merge_flows(warehouse: Warehouse, delivered: Changes) -> DataFrame:
+    """Upsert the result of `newer_versions` into the ingested flows, and put it on record.
 
     Returns each changed `row_id` with its `merge_action`, 'inserted' or 'updated'.
     """
-    replaced = upsert_flows(warehouse, INGESTED_TRAFFIC, changes)
-    upsert_flows(warehouse, DELIVERED_FLOWS, changes)
+    changes = changes_to(warehouse, INGESTED_TRAFFIC, delivered.new)
+    upsert_flows(warehouse, INGESTED_TRAFFIC, changes)
+    upsert_flows(warehouse, DELIVERED_FLOWS, delivered)
     return (
-        changes.frame.select("row_id")
-        .join(replaced.lookup, "row_id", "left")
+        changes.new.frame.select("row_id")
+        .join(changes.old.lookup, "row_id", "left")
         .selectExpr("row_id", "if(flow_time IS NULL, 'inserted', 'updated') AS merge_action")
     )
 
 
 def refresh_cells(
     warehouse: Warehouse,
-    changes: Saved,
+    changes: Changes,
     cells: Table = WINDOW_AGGREGATES,
     flows: Table = RAW_TRAFFIC,
     rules: TrafficRules = DEFAULT_RULES,
@@ -93,62 +109,51 @@ def refresh_cells(
     `flows` is the table that the cells were built from, before the changes. A maximum cannot be
     corrected by subtraction, so touched cells are rebuilt from their flows; the rest are copied.
     """
-    warehouse.require_whole_windows(rules)
     columns, key = schemas.FLOWS.fieldNames(), list(CELL_KEY)
-    before = _replaced(warehouse, flows, changes)
-    moved = before.select(columns).union(changes.frame.select(columns))
+    moved = changes.old.frame.select(columns).union(changes.new.frame.select(columns))
     touched = checkpoint(with_cell(valid_flows(moved, rules), rules).select(key).distinct())
 
     partitions = warehouse.partitions_of(cells, touched.frame)
-    members = with_cell(_corrected(warehouse, flows, partitions, changes, rules), rules)
-    rebuilt = finish_cells(sum_cells(members.join(touched.lookup, key, "left_semi")))
+    rebuilt = finish_cells(sum_cells(_members(warehouse, flows, touched, changes.new, rules)))
     untouched = warehouse.current(cells, partitions).join(touched.lookup, key, "left_anti")
     warehouse.rewrite(cells, partitions, untouched.unionByName(rebuilt))
     return touched
 
 
-def refresh_features(warehouse: Warehouse, changes: Saved) -> None:
+def refresh_features(warehouse: Warehouse, new: Saved) -> None:
     """Update the four tables of the transform stage to what a rebuild by the same rules gives.
 
-    The changes move the threshold, which can flip the flag of any cell. Flows are rewritten only
-    in the periods that hold a touched or a flipped cell.
+    The `new` versions move the threshold, which can flip the flag of any cell. Features are derived
+    again only for the flows of a touched or a flipped cell.
     """
-    rules = warehouse.remembered(TrafficRules)
+    rules, key = warehouse.remembered(TrafficRules), list(CELL_KEY)
+    changes = changes_to(warehouse, RAW_TRAFFIC, new)
     touched = refresh_cells(warehouse, changes, rules=rules)
     cells = warehouse.read(WINDOW_AGGREGATES)
-    overall = threshold_report(cells, rules.sigma).first()
-    flagged = Saved(flag_above(cells, overall.threshold), overall.cell_count)
-    heavy = heavy_cells(flagged.frame)
-    flipped = (
-        heavy.union(warehouse.current(HEAVY_HITTERS)).groupBy(*CELL_KEY).count().where("count = 1")
-    )
-
-    stale = warehouse.partitions_of(WINDOW_AGGREGATES, touched.frame, flipped)
-    flows = _corrected(warehouse, RAW_TRAFFIC, stale, changes, rules)
-    warehouse.rewrite(PROCESSED_TRAFFIC, stale, processed_flows(flows, flagged, rules))
-
-    changed = warehouse.partitions_of(WINDOW_AGGREGATES, touched.frame)
-    flows = _corrected(warehouse, RAW_TRAFFIC, changed, changes, rules)
+    flagged = flag_above(cells, threshold_report(cells, rules.sigma).first().threshold)
+    heavy = heavy_cells(flagged)
+    flipped = heavy.union(warehouse.current(HEAVY_HITTERS)).groupBy(key).count().where("count = 1")
+
+    stale = checkpoint(touched.frame.union(flipped.select(key)).distinct())
+    their_totals = Saved(flagged.join(stale.lookup, key, "left_semi"), stale.rows)
+    members = _members(warehouse, RAW_TRAFFIC, stale, new, rules)
+    derived = spool(processed_flows(members, their_totals, rules))
+    outdated = derived.frame.select(RAW_TRAFFIC.columns).unionByName(changes.old.frame)
+    removed = Saved(outdated, derived.rows + changes.old.rows)
+    warehouse.apply_changes(PROCESSED_TRAFFIC, removed, derived.frame)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(HEAVY_HITTERS, heavy),
-        lambda: warehouse.rewrite(RAW_TRAFFIC, changed, flows),
+        lambda: warehouse.apply_changes(RAW_TRAFFIC, changes.old, valid_flows(new.frame, rules)),
     )
 
 
-def _replaced(warehouse: Warehouse, table: Table, changes: Saved) -> DataFrame:
-    return warehouse.current(table).join(changes.lookup.select("row_id"), "row_id", "left_semi")
-
-
-def _corrected(
-    warehouse: Warehouse,
-    table: Table,
-    partitions: Sequence[int],
-    changes: Saved,
-    rules: TrafficRules,
+def _members(
+    warehouse: Warehouse, table: Table, cells: Saved, new: Saved, rules: TrafficRules
 ) -> DataFrame:
-    """The valid flows after the changes, in partitions that cover every valid change."""
+    """The valid flows that `cells` hold once the `new` versions have replaced the stored ones."""
     columns = schemas.FLOWS.fieldNames()
-    stored = warehouse.current(table, partitions).select(columns)
-    kept = stored.join(changes.lookup.select("row_id"), "row_id", "left_anti")
-    return valid_flows(kept.union(changes.frame.select(columns)), rules)
+    stored = warehouse.in_windows(table, cells.frame, rules).select(columns)
+    kept = stored.join(new.lookup.select("row_id"), "row_id", "left_anti")
+    corrected = with_cell(valid_flows(kept.union(new.frame.select(columns)), rules), rules)
+    return corrected.join(cells.lookup, list(CELL_KEY), "left_semi")

@@ -43,7 +43,7 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: refresh.newer_versions(warehouse, read_input(spark, data_dir, "flow_feed")),
         lambda: warehouse.replace(tables.INGESTED_TRAFFIC, read_input(spark, data_dir, "flows")),
     )
-    actions = broadcast_if_small(refresh.merge_flows(warehouse, changes), changes.rows)
+    actions = broadcast_if_small(refresh.merge_flows(warehouse, changes), changes.new.rows)
     merged = warehouse.read(tables.INGESTED_TRAFFIC)
     return merged.join(actions, "row_id", "left").fillna({"merge_action": "kept"})
 
@@ -52,12 +52,13 @@ def refresh_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored aggregates from the feed, and mark the cells that it touched."""
     warehouse = Warehouse.temporary(spark)
     flows = read_valid_flows(spark, data_dir)
-    changes, _, _ = run_together(
+    delivered, _, _ = run_together(
         spark,
         lambda: refresh.newer_versions(warehouse, read_input(spark, data_dir, "flow_feed")),
-        lambda: warehouse.replace(tables.RAW_TRAFFIC, flows, clustered=True),
+        lambda: warehouse.replace(tables.RAW_TRAFFIC, flows, clustered=None),
         lambda: warehouse.replace(tables.WINDOW_AGGREGATES, aggregate_cells(flows)),
     )
+    changes = refresh.changes_to(warehouse, tables.RAW_TRAFFIC, delivered.new)
     touched = refresh.refresh_cells(warehouse, changes).lookup.withColumn("touched", F.lit(True))
     cells = warehouse.read(tables.WINDOW_AGGREGATES)
     return cells.join(touched, list(CELL_KEY), "left").fillna({"touched": False})
@@ -71,7 +72,7 @@ def refresh_processed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: refresh.newer_versions(warehouse, read_input(spark, data_dir, "flow_feed")),
         lambda: transform(warehouse, read_input(spark, data_dir, "flows")),
     )
-    refresh.refresh_features(warehouse, changes)
+    refresh.refresh_features(warehouse, changes.new)
     return warehouse.read(tables.PROCESSED_TRAFFIC)
 
 

@@ -40,7 +40,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flows that have all required measures and no outlying protocol."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace(RAW_TRAFFIC, read_valid_flows(spark, data_dir), clustered=True)
+    warehouse.replace(RAW_TRAFFIC, read_valid_flows(spark, data_dir), clustered=None)
     return warehouse.read(RAW_TRAFFIC)
 
 

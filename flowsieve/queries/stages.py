@@ -32,7 +32,8 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     flows = read_valid_flows(spark, data_dir)
     cells = flagged_cells_of(flows)
-    warehouse.replace(PROCESSED_TRAFFIC, processed_flows(flows, cells), clustered=cells.is_small)
+    clustered = not cells.is_small or warehouse.is_clustered(PROCESSED_TRAFFIC, flows)
+    warehouse.replace(PROCESSED_TRAFFIC, processed_flows(flows, cells), clustered)
     return detect(warehouse).scored
 
 

@@ -6,6 +6,7 @@ from flowsieve.operators import behaviour, cells, sketches
 from flowsieve.operators import heavy_hitters as heavy
 from flowsieve.operators.cleaning import valid_flows
 from flowsieve.operators.features import CELL_FEATURES, flagged_cells_of, with_cell_features
+from flowsieve.operators.feed import latest_versions
 from flowsieve.queries.common import read_points, read_valid_deliveries, read_valid_flows
 from flowsieve.runtime import checkpoint
 from flowsieve.schemas import CELL_KEY
@@ -103,13 +104,13 @@ def flood_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly each pair of hosts with five or more contacts spaces them, to find beacons."""
-    return behaviour.contact_rhythms(read_valid_flows(spark, data_dir))
+    """How regularly each pair of hosts at the gateway is in contact, to find calls on a timer."""
+    return behaviour.contact_rhythms(valid_flows(read_input(spark, data_dir, "gateway_flows")))
 
 
 def new_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sources in the feed that contact hosts which they never did in the loaded flows."""
-    feed = valid_flows(read_input(spark, data_dir, "flow_feed"))
+    """The sources in the feed that contact hosts new to them, and those that do so unusually."""
+    feed = valid_flows(latest_versions(read_input(spark, data_dir, "flow_feed")))
     return behaviour.first_contacts(read_valid_flows(spark, data_dir), feed)
 
 

@@ -59,7 +59,14 @@ class ForestSettings:
             raise ConfigurationError("seed must not be negative")
 
 
-Settings = TypeVar("Settings", LoadClock, TrafficRules, ForestSettings)
+@dataclass(frozen=True)
+class LoadSource:
+    """The folder against which the files of a load are named."""
+
+    folder: str = ""
+
+
+Settings = TypeVar("Settings", LoadClock, LoadSource, TrafficRules, ForestSettings)
 
 DEFAULT_CLOCK = LoadClock()
 DEFAULT_RULES = TrafficRules()

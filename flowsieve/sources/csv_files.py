@@ -1,17 +1,15 @@
 """CSV files as a source of numbered lines, and as an export format."""
 
 import logging
-from collections import Counter
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowsieve import schemas
-from flowsieve.errors import ConfigurationError
+from flowsieve import files, schemas
 from flowsieve.functions.csv_fields import is_blank
 from flowsieve.runtime import checkpoint, counted, spool, spread
 from flowsieve.sources.inputs import read_parquet, require_source
@@ -38,6 +36,16 @@ def is_line_table(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
+def source_folder(spark: SparkSession, source: str) -> str:
+    """The deepest folder that holds all of a source, ending in a slash.
+
+    A file's name is its path from there, so that files of one name in dated folders stay apart.
+    """
+    path = files.qualified(spark, require_source(spark, source))
+    fixed_part, *_ = re.split(_GLOB_CHARACTER, f"{path}/" if files.is_folder(spark, path) else path)
+    return fixed_part[: fixed_part.rindex("/") + 1]
+
+
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of a source as (file_name, line_no, line_text).
 
@@ -46,33 +54,35 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """
     if is_line_table(source):
         return read_parquet(spark, source, schemas.CSV_LINES)
-    return number_lines(with_origin(spark.read.text(require_source(spark, source))))
+    folder = source_folder(spark, source)
+    return number_lines(with_origin(spark.read.text(source, recursiveFileLookup=True), folder))
 
 
 @contextmanager
 def lines_to_load(
-    spark: SparkSession, source: str, skip_files: DataFrame | None = None
+    spark: SparkSession, source: str, skip_files: DataFrame | None = None, folder: str = ""
 ) -> Iterator[DataFrame]:
     """Like `read_lines`, for a load, which needs the order of the lines but not their numbers.
 
     CSV files are then neither copied nor shuffled: each split is a chunk, whose lines are counted
     as they are read. Every scan must see the same splits, so they are held fixed meanwhile. Files
-    whose `file_name` is in `skip_files` are not opened.
+    whose `file_name` is in `skip_files` are not opened. They are named against `folder`, if that is
+    given, and by their whole path if they lie outside it.
     """
     if is_line_table(source):
         lines = read_lines(spark, source)
         yield lines if skip_files is None else lines.join(skip_files, "file_name", "left_anti")
         return
 
-    require_source(spark, source)
-    paths = [source] if skip_files is None else _other_files(spark, source, skip_files)
-    text = spark.read.text(paths)
-    _require_distinct_names(text.inputFiles())
+    own_folder = source_folder(spark, source)
+    folder = folder or own_folder
+    paths = [source] if skip_files is None else _other_files(spark, source, folder, skip_files)
+    text = spark.read.text(paths, recursiveFileLookup=True)
     is_fixed = spark.conf.get(_LEAST_SPLITS_SETTING, None)
     spark.conf.set(_LEAST_SPLITS_SETTING, is_fixed or spark.sparkContext.defaultParallelism)
     try:
-        yield with_origin(text.where(~is_blank("value"))).select(
-            _plain_name("encoded_name").alias("file_name"),
+        yield with_origin(text.where(~is_blank("value")), folder).select(
+            "file_name",
             F.col("split_start").alias("chunk_no"),
             F.monotonically_increasing_id().alias("line_no"),
             "line_text",
@@ -82,37 +92,31 @@ def lines_to_load(
             spark.conf.unset(_LEAST_SPLITS_SETTING)
 
 
-def _require_distinct_names(paths: list[str]) -> None:
-    """Files are put in order, and on record, by their names alone."""
-    for name, count in Counter(path.rpartition("/")[2] for path in paths).most_common(1):
-        if count > 1:
-            raise ConfigurationError(f"two source files are named {unquote(name)}")
-
-
-def _other_files(spark: SparkSession, source: str, skip_files: DataFrame) -> list[str]:
+def _other_files(spark: SparkSession, source: str, folder: str, skip_files: DataFrame) -> list[str]:
     """List the source without opening a file. Spark plans every scan from such a list."""
     others = (
-        spark.read.load(source, format="binaryFile")
-        .select("path", _plain_name("_metadata.file_name").alias("file_name"))
+        spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
+        .select("path", _file_name(folder))
         .join(skip_files, "file_name", "left_anti")
         .select(F.regexp_replace("path", _GLOB_CHARACTER, r"\\$0"))
     )
     return [path for (path,) in others.collect()]
 
 
-def _plain_name(encoded: str) -> Column:
-    """Spark gives file names as they stand in a URI, where a plus sign is no space."""
+def _file_name(folder: str) -> Column:
+    """Spark gives paths as they stand in a URI, where a plus sign is no space."""
+    encoded = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(F.col(encoded).contains("%"), decoded).otherwise(F.col(encoded))
+    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return F.substring_index(path, folder, -1).alias("file_name")
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def with_origin(text: DataFrame, folder: str) -> DataFrame:
     """Rows of a batch or streaming text source with the file and the split they come from."""
-    return text.selectExpr(
-        "_metadata.file_name AS encoded_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
+    return text.select(
+        _file_name(folder),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
     )
 
 
@@ -123,28 +127,22 @@ def number_lines(text: DataFrame) -> DataFrame:
     ahead of each split follow from a running sum over one row for each split. The scan is spooled
     because a second one might be cut into other splits.
     """
-    split = ["encoded_name", "split_start"]
+    split = ["file_name", "split_start"]
     tags = {"position": F.monotonically_increasing_id(), "filled": ~is_blank("line_text")}
     tagged = spool(text.withColumns(tags)).frame
 
-    same_name = Window.partitionBy("file_name")
-    lines_ahead = F.sum("lines").over(same_name.orderBy("split_start")) - F.col("lines")
-    name_clash = F.raise_error(F.concat(F.lit("two source files are named "), "file_name"))
-    shift = F.when(
-        F.col("file_path") == F.min("file_path").over(same_name),
-        lines_ahead - F.col("first_position") + 1,
-    ).otherwise(name_clash)
-    header_no = F.min(F.expr("first_filled + shift")).over(same_name)
+    same_file = Window.partitionBy("file_name")
+    lines_ahead = F.sum("lines").over(same_file.orderBy("split_start")) - F.col("lines")
+    header_no = F.min(F.expr("first_filled + shift")).over(same_file)
     shifts = (
-        tagged.groupBy(*split, "file_path")
+        tagged.groupBy(split)
         .agg(
             F.expr("count(1) AS lines"),
             F.expr("min(position) AS first_position"),
             F.expr("min(position) FILTER (WHERE filled) AS first_filled"),
         )
-        .withColumn("file_name", _plain_name("encoded_name"))
-        .withColumn("shift", shift)
-        .select(*split, "file_name", "shift", header_no.alias("header_no"))
+        .withColumn("shift", lines_ahead - F.col("first_position") + 1)
+        .select(*split, "shift", header_no.alias("header_no"))
     )
     return (
         tagged.join(checkpoint(shifts).lookup, split)

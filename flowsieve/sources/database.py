@@ -26,6 +26,9 @@ DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions":
 
 LOAD_ATTEMPTS = 3
 
+# The SQL states for a missing table or schema: ODBC and MySQL, PostgreSQL, Derby, Db2, SQL Server.
+NO_SUCH_TABLE = {"42S02", "42P01", "3F000", "42X05", "42Y07", "42704", "S0002"}
+
 
 def export_types(rows: DataFrame, finite_only: bool = False) -> DataFrame:
     """`rows` with 64-bit integers, doubles, times and binary values, and anything else as text."""
@@ -91,17 +94,17 @@ class Database:
         with self._connection():
             pass
 
-    def columns_of(self, table: str) -> list[str] | None:
-        """The column names of a table, or None if there is no such table."""
+    def has(self, table: str) -> bool:
+        """Whether a table exists. Any other failure, such as a denied permission, is an error."""
         with self._connection() as connection:
             try:
-                found = connection.createStatement().executeQuery(
-                    f"SELECT * FROM {table} WHERE 1 = 0"
-                )
-            except Py4JJavaError:
-                return None
-            layout = found.getMetaData()
-            return [layout.getColumnName(i + 1) for i in range(layout.getColumnCount())]
+                connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in NO_SUCH_TABLE:
+                    return False
+                reason = error.java_exception.getMessage()
+                raise PublishError(f"cannot read table '{table}': {reason}") from error
+            return True
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -155,17 +158,26 @@ class Database:
                 raise PublishError(f"the load for '{table}' was not whole; nothing was appended")
             self.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
         finally:
-            if self.columns_of(staging):
+            if self.has(staging):
                 self.execute(f"DROP TABLE {staging}")
         return written
 
     def check_appendable(self, table: str, rows: DataFrame) -> None:
-        """Raise a PublishError unless the table exists and has exactly the columns of `rows`."""
-        present = self.columns_of(table)
-        if present is None:
+        """Raise a PublishError unless the table exists and has exactly the columns of `rows`.
+
+        Each must have its own type or the one that it is exported as, since a database may cut a
+        value to any other type without a word.
+        """
+        if not self.has(table):
             raise PublishError(f"cannot append: table '{table}' does not exist in the database")
+        present = dict(self._reader().load(dbtable=table).dtypes)
         if sorted(present) != sorted(rows.columns):
-            raise PublishError(f"cannot append: '{table}' has {present}, not {rows.columns}")
+            raise PublishError(f"cannot append: '{table}' has {list(present)}, not {rows.columns}")
+        for (name, own), (_, exported) in zip(rows.dtypes, export_types(rows).dtypes):
+            if present[name].removesuffix("_ntz") not in (own.removesuffix("_ntz"), exported):
+                raise PublishError(
+                    f"cannot append: '{name}' is {present[name]} in '{table}', not {exported}"
+                )
 
     def execute(self, statement: str) -> None:
         """Run one SQL statement as a transaction of its own."""

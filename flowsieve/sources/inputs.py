@@ -11,6 +11,7 @@ INPUT_SCHEMAS = {
     "flow_csv_lines": schemas.CSV_LINES,
     "flow_feed": schemas.DELIVERIES,
     "warehouse_flows": schemas.FLOWS,
+    "gateway_flows": schemas.FLOWS,
     "scored_flows": schemas.SCORED_FLOWS,
     "stored_forest": schemas.FOREST_NODES,
 }

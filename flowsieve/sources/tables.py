@@ -18,7 +18,9 @@ class Table:
         key: The columns that identify a row.
         built_by: The job to run when the table is missing.
         time_column: If set, the table has one folder for each period of this time.
-        folder_by: Columns with few values that get folders of their own, below the periods.
+        block_by: If set, each period is divided into blocks: by ranges of this id column, or by
+            hours if this is the time column. A block is the least that an update rewrites.
+        folder_by: Columns with few values that get folders of their own, below those.
         lookup_by: A column to sort files by and to keep Bloom filters for.
     """
 
@@ -27,6 +29,7 @@ class Table:
     key: tuple[str, ...]
     built_by: str
     time_column: str | None = None
+    block_by: str | None = None
     folder_by: tuple[str, ...] = ()
     lookup_by: str | None = None
 
@@ -45,6 +48,7 @@ INGESTED_TRAFFIC = Table(
     ROW_KEY,
     "ingest",
     time_column="flow_time",
+    block_by="row_id",
     folder_by=("is_anomaly",),
     lookup_by="source_ip",
 )
@@ -84,13 +88,13 @@ QUARANTINED_LINES = Table(
     "audit",
 )
 
-RAW_TRAFFIC = Table("raw_traffic", schemas.FLOWS, ROW_KEY, "transform", "flow_time")
+RAW_TRAFFIC = Table("raw_traffic", schemas.FLOWS, ROW_KEY, "transform", "flow_time", "row_id")
 WINDOW_AGGREGATES = Table(
     "ip_window_aggregates", schemas.CELLS, CELL_KEY, "transform", "window_start"
 )
 HEAVY_HITTERS = Table("heavy_hitters", schemas.HEAVY_CELLS, CELL_KEY, "transform")
 PROCESSED_TRAFFIC = Table(
-    "processed_traffic", schemas.PROCESSED_FLOWS, ROW_KEY, "transform", "flow_time"
+    "processed_traffic", schemas.PROCESSED_FLOWS, ROW_KEY, "transform", "flow_time", "row_id"
 )
 
 ALERTS = Table("alerts", schemas.ALERTS, ROW_KEY, "detect")
@@ -103,8 +107,9 @@ DELIVERED_FLOWS = Table(
     ROW_KEY,
     "refresh",
     "flow_time",
+    "row_id",
 )
-EXPORTED_FLOWS = Table("exported_flows", schemas.FLOWS, ROW_KEY, "repair", "flow_time")
+EXPORTED_FLOWS = Table("exported_flows", schemas.FLOWS, ROW_KEY, "repair", "flow_time", "row_id")
 
 # The results of a full run, in the order in which they are published.
 RESULT_TABLES = (RAW_TRAFFIC, WINDOW_AGGREGATES, HEAVY_HITTERS, PROCESSED_TRAFFIC, ALERTS)

@@ -1,12 +1,15 @@
 """A folder of plain Parquet tables, through which the jobs hand over their results.
 
-Any Parquet reader can open the tables. A table has one writer at a time. Updates rewrite only the
-partitions that they touch, and can be repeated after a stop at any point.
+Any Parquet reader can open the tables. A table has one writer at a time. A partition is a period of
+time or, in the tables that grow with the traffic, a block of ids within one. Updates read and write
+only the partitions that they touch, and can be repeated after a stop at any point.
 """
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,42 +18,60 @@ from pyspark.sql.types import StructType
 
 from flowsieve import files
 from flowsieve.errors import ConfigurationError, MissingInputError
-from flowsieve.functions.times import epoch_hour
+from flowsieve.functions.times import epoch_hour, seconds
 from flowsieve.runtime import Saved, counted, scratch_path
 from flowsieve.schemas import LONG, PARQUET_OPTIONS, schema
-from flowsieve.settings import LoadClock, Settings, TrafficRules
+from flowsieve.settings import Settings, TrafficRules
 from flowsieve.sources.tables import Table
 
 # Stored beside a table's own columns, both as hours since 1970. PERIOD names the folders. HOUR
 # lets a scan skip row groups, which Spark does not do for filters on times without a zone.
 PERIOD, HOUR = "period", "epoch_hour"
+BLOCK = "block"
 
 DEFAULT_PERIOD_HOURS = 24
 
+# About 50 MB of flows.
+DEFAULT_BLOCK_IDS = 1_000_000
+
+# Block numbers wrap around, so that ids with wide gaps cannot make a folder for every row.
+MAX_BLOCKS = 16_384
+
+# Rows count as clustered if writing them in place makes at most this many files per task or folder.
+MAX_FILES_EACH = 3
+
+# The values of a partition's folders. A period alone stands for all of its blocks.
+Partition = int | tuple[int, ...]
+
 
 class Warehouse:
     """The stored tables under one root folder.
 
-    `period_hours` is the span of time in one partition of a table. It is fixed when the warehouse
-    is first written; opening an existing warehouse uses the stored value.
+    `period_hours` is the span of time in one period, and `block_ids` the number of ids in a block.
+    They are fixed when the warehouse is first written; opening an existing one uses those stored.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, period_hours: int = DEFAULT_PERIOD_HOURS
+        self,
+        spark: SparkSession,
+        root: str,
+        period_hours: int = DEFAULT_PERIOD_HOURS,
+        block_ids: int = DEFAULT_BLOCK_IDS,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._layout_path = f"{self.root}/_layout.json"
-        layout = files.read_text(spark, self._layout_path)
+        layout = json.loads(files.read_text(spark, self._layout_path) or "{}")
         self._layout_stored = bool(layout)
-        self.period_hours = json.loads(layout)["period_hours"] if layout else period_hours
+        self.period_hours = layout.get("period_hours", period_hours)
+        self.block_ids = layout.get("block_ids", block_ids)
 
     @classmethod
     def temporary(cls, spark: SparkSession, period_hours: int = DEFAULT_PERIOD_HOURS) -> Self:
         """An empty warehouse on shared storage that lives as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"), period_hours)
 
-    def remember(self, settings: LoadClock | TrafficRules) -> None:
+    def remember(self, settings: Settings) -> None:
         """Note the settings that tables are being built with, for the jobs that update them."""
         text = json.dumps(asdict(settings))
         files.write_text(self.spark, self._settings_path(type(settings)), text)
@@ -60,11 +81,11 @@ class Warehouse:
         return kind(**json.loads(files.read_text(self.spark, self._settings_path(kind)) or "{}"))
 
     def require_whole_windows(self, rules: TrafficRules) -> None:
-        """A cell can be rebuilt from a single partition only if no window straddles two."""
+        """A cell can be rebuilt from a single period only if no window straddles two."""
         if self.period_hours * 60 % rules.window_minutes:
             raise ConfigurationError(
                 f"windows of {rules.window_minutes} minutes do not fit evenly "
-                f"into partitions of {self.period_hours} hours"
+                f"into periods of {self.period_hours} hours"
             )
 
     def path(self, table: Table) -> str:
@@ -87,7 +108,7 @@ class Warehouse:
                 f"run '{table.built_by}' first"
             )
 
-    def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The rows of a finished table, or of some of its partitions."""
         return self._scan(table, partitions).select(table.columns)
 
@@ -106,7 +127,7 @@ class Warehouse:
             )
         return rows.select(table.columns)
 
-    def current(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+    def current(self, table: Table, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """Like `read`, for the job that updates the table.
 
         An update that was stopped midway is completed first, and an absent table is empty.
@@ -114,28 +135,64 @@ class Warehouse:
         self.recover(table)
         return self.read(table, partitions) if self.has(table) else self._empty(table.schema)
 
+    def with_ids(self, table: Table, wanted: Saved) -> DataFrame:
+        """The `current` rows that have the ids of `wanted`. Only their blocks are read."""
+        self.recover(table)
+        if not self.has(table):
+            return self._empty(table.schema)
+        blocks = self._distinct([self._block_of(table)], wanted.frame)
+        any_block = f"{BLOCK}={{{','.join(str(block) for (block,) in blocks)}}}"
+        folders = files.matching(self.spark, f"{self.path(table)}/{PERIOD}=*/{any_block}")
+        rows = self.read(table, [_values(folder, 2) for folder in folders])
+        return rows.join(wanted.lookup.select(table.block_by), table.block_by, "left_semi")
+
+    def in_windows(self, table: Table, cells: DataFrame, rules: TrafficRules) -> DataFrame:
+        """The `current` rows of the windows of `cells`, and others of about the same hours.
+
+        Only the periods of those windows are read, and not the row groups before or after them.
+        """
+        self.require_whole_windows(rules)
+        self.recover(table)
+        if not self.has(table):
+            return self._empty(table.schema)
+        start = F.col("window_start")
+        hours = epoch_hour(start), epoch_hour(start + seconds(rules.window_minutes * 60 - 1))
+        spans = cells.groupBy(self.period_of(start)).agg(F.min(hours[0]), F.max(hours[1])).collect()
+        periods, firsts, lasts = zip(*spans) if spans else ([], [0], [0])
+        rows = self._scan(table, periods).where(F.col(HOUR).between(min(firsts), max(lasts)))
+        return rows.select(table.columns)
+
     def period_of(self, time: Column | str) -> Column:
-        """The number of the partition in which rows with this time are stored."""
+        """The number of the period in which rows with this time are stored."""
         return epoch_hour(time, self.period_hours)
 
-    def partitions(self, table: Table) -> list[int]:
-        """The partitions that a table has, from the names of its folders."""
-        folders = files.matching(self.spark, f"{self.path(table)}/{self._folders(table)[0]}=*")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+    def periods(self, table: Table) -> list[int]:
+        """The periods that a table has, from the names of its folders."""
+        folders = files.matching(self.spark, f"{self.path(table)}/{PERIOD}=*")
+        return sorted(period for folder in folders for period in _values(folder, 1))
+
+    def periods_of(self, table: Table, rows: DataFrame) -> list[int]:
+        """The periods of `table` that `rows` belong to."""
+        return [period for (period,) in self._distinct([self.period_of(table.time_column)], rows)]
 
-    def partitions_of(self, table: Table, *frames: DataFrame) -> list[int]:
-        """The partitions of `table` that the rows of `frames` belong to: one number for each."""
-        value = self.period_of(table.time_column) if table.time_column else table.folder_by[0]
-        values = frames[0].select(value)
-        for frame in frames[1:]:
-            values = values.union(frame.select(value))
-        return sorted(number for (number,) in values.distinct().collect())
+    def partitions_of(self, table: Table, *frames: DataFrame) -> list[Partition]:
+        """The partitions of `table` that the rows of `frames` belong to."""
+        return self._distinct(self._partition_columns(table), *frames)
 
-    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
+    def is_clustered(self, table: Table, rows: DataFrame) -> bool:
+        """Whether each task holds `rows` of few partitions. Reads only their times and ids."""
+        partition = F.struct(*self._partition_columns(table)).alias("partition")
+        new_files = rows.select(F.spark_partition_id().alias("task"), partition).distinct()
+        allowed = MAX_FILES_EACH * (F.max("task") + 1 + F.approx_count_distinct("partition"))
+        return not new_files.agg(F.count("*") > allowed).first()[0]
+
+    def replace(self, table: Table, rows: DataFrame, clustered: bool | None = False) -> int:
         """Store `rows` in place of the table's earlier rows and schema, and count them.
 
         Set `clustered` when each task holds rows of few partitions anyway; it saves a shuffle.
+        For rows of unknown order, None finds that out first.
         """
+        clustered = self.is_clustered(table, rows) if clustered is None else clustered
         watched, written = counted(self._arrange(table, rows, clustered))
         self._write(table, watched, self.path(table), "overwrite")
         if self._pending(table):
@@ -163,18 +220,23 @@ class Warehouse:
         else:
             self.replace(table, rows, clustered)
 
-    def rewrite(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> None:
+    def rewrite(self, table: Table, partitions: Sequence[Partition], rows: DataFrame) -> None:
         """Make `partitions` hold exactly `rows`, which may be computed from the table itself.
 
-        The rows are staged and the intent is noted before the table is touched. After a stop the
-        table is therefore either unchanged, or `recover` can complete the update.
+        The rows are written once, to a staging folder, and the intent is noted before the table is
+        touched. After a stop it is therefore either unchanged, or `recover` completes the update.
         """
         if not self.has(table):
             self.replace(table, rows)
         elif partitions:
             self.recover(table)
             self._write(table, self._arrange(table, rows), self._staging(table), "overwrite")
-            self._set_pending(table, {"staged_partitions": list(partitions)})
+            folders = (self._folder_of(table, partition) for partition in partitions)
+            has_rows = {
+                folder: files.exists(self.spark, f"{self._staging(table)}/{folder}")
+                for folder in folders
+            }
+            self._set_pending(table, {"update": uuid.uuid4().hex, "has_rows": has_rows})
             self.recover(table)
 
     def apply_changes(self, table: Table, removed: Saved, added: DataFrame) -> None:
@@ -191,16 +253,22 @@ class Warehouse:
         self.rewrite(table, partitions, kept.unionByName(added.select(table.columns)))
 
     def recover(self, table: Table) -> None:
-        """Copy the staged partitions of a noted update into the table, if there is one."""
-        partitions = self._pending(table).get("staged_partitions")
-        if not partitions:
-            return
-        stored, folders = self._stored_schema(table), self._folders(table)
-        staged = self.spark.read.schema(stored).parquet(self._staging(table))
-        self._write(table, self._sorted(table, staged), self.path(table), "overwrite", "dynamic")
-        for partition in partitions:
-            self._blank_vacated(table, f"{folders[0]}={partition}")
-        self._set_pending(table, None)
+        """Rename the staged folders of a noted update into the table, if there is one.
+
+        What they replace is kept under `_superseded`, from where an update can be undone.
+        """
+        note = self._pending(table)
+        for folder, has_rows in note.get("has_rows", {}).items():
+            staged, live = f"{self._staging(table)}/{folder}", f"{self.path(table)}/{folder}"
+            if has_rows and not files.exists(self.spark, staged):
+                continue
+            if files.exists(self.spark, live):
+                kept = f"{self.root}/_superseded/{table.name}/{note['update']}/{folder}"
+                files.move(self.spark, live, kept)
+            if has_rows:
+                files.move(self.spark, staged, live)
+        if "has_rows" in note:
+            self._set_pending(table, None)
 
     def mark_outdated(self, tables: Iterable[Table]) -> None:
         """Refuse to read these tables until they have been replaced."""
@@ -208,37 +276,38 @@ class Warehouse:
             if self.has(table) and not self._pending(table).get("outdated"):
                 self._set_pending(table, {"outdated": True})
 
-    def _blank_vacated(self, table: Table, partition: str) -> None:
-        """Store no rows in the folders of a partition that the staged update has no rows for."""
-        folders = self._folders(table)
-        pattern = "/".join([self.path(table), partition, *(f"{name}=*" for name in folders[1:])])
-        for path in files.matching(self.spark, pattern):
-            folder = "/".join(path.split("/")[-len(folders) :])
-            if not files.exists(self.spark, f"{self._staging(table)}/{folder}"):
-                no_rows = self._empty(self._stored_schema(table)).drop(*folders)
-                no_rows.write.parquet(f"{self.path(table)}/{folder}", mode="overwrite")
-
-    def _scan(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+    def _block_of(self, table: Table) -> Column:
+        if table.block_by == table.time_column:
+            return epoch_hour(table.time_column)
+        return F.expr(f"pmod({table.block_by} DIV {self.block_ids}, {MAX_BLOCKS})")
+
+    def _layout_columns(self, table: Table) -> dict[str, Column]:
+        time = table.time_column
+        columns = {HOUR: epoch_hour(time), PERIOD: self.period_of(time)} if time else {}
+        return columns | ({BLOCK: self._block_of(table)} if table.block_by else {})
+
+    def _partition_columns(self, table: Table) -> list[Column]:
+        return [value for name, value in self._layout_columns(table).items() if name != HOUR]
+
+    def _folder_of(self, table: Table, partition: Partition) -> str:
+        values = [partition] if isinstance(partition, int) else partition
+        return "/".join(f"{name}={value}" for name, value in zip(self._folders(table), values))
+
+    def _scan(self, table: Table, partitions: Sequence[Partition] | None = None) -> DataFrame:
         self.require(table)
         root, stored = self.path(table), self._stored_schema(table)
         reader = self.spark.read.schema(stored)
         if partitions is None:
             return reader.parquet(root)
-        wanted = (f"{root}/{self._folders(table)[0]}={number}" for number in partitions)
+        wanted = (f"{root}/{self._folder_of(table, partition)}" for partition in partitions)
         present = [path for path in wanted if files.exists(self.spark, path)]
         return reader.option("basePath", root).parquet(*present) if present else self._empty(stored)
 
     def _arrange(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Add the layout columns and gather each folder's rows, splitting folders that are big."""
-        rows = rows.select(table.columns)
-        if table.time_column:
-            time = table.time_column
-            rows = rows.withColumns({HOUR: epoch_hour(time), PERIOD: self.period_of(time)})
+        rows = rows.select(table.columns).withColumns(self._layout_columns(table))
         if self._folders(table) and not clustered:
             rows = rows.hint("rebalance", *self._folders(table))
-        return self._sorted(table, rows)
-
-    def _sorted(self, table: Table, rows: DataFrame) -> DataFrame:
         if not table.lookup_by:
             return rows
         return rows.sortWithinPartitions(*self._folders(table), table.lookup_by)
@@ -248,7 +317,7 @@ class Warehouse:
     ) -> None:
         if not self._layout_stored:
             self._layout_stored = True
-            layout = json.dumps({"period_hours": self.period_hours})
+            layout = json.dumps({"period_hours": self.period_hours, "block_ids": self.block_ids})
             files.write_text(self.spark, self._layout_path, layout)
         options = {
             **PARQUET_OPTIONS,
@@ -276,11 +345,21 @@ class Warehouse:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def _stored_schema(self, table: Table) -> StructType:
+        layout = [HOUR] * bool(table.time_column) + self._folders(table)
+        return schema(table.schema, **{name: LONG for name in layout if name not in table.columns})
+
     @staticmethod
     def _folders(table: Table) -> list[str]:
-        return [PERIOD, *table.folder_by] if table.time_column else list(table.folder_by)
+        layout = {PERIOD: table.time_column, BLOCK: table.block_by}
+        return [*(name for name, is_used in layout.items() if is_used), *table.folder_by]
 
     @staticmethod
-    def _stored_schema(table: Table) -> StructType:
-        layout = {HOUR: LONG, PERIOD: LONG} if table.time_column else {}
-        return schema(table.schema, **layout)
+    def _distinct(columns: Sequence[Column], *frames: DataFrame) -> list[tuple[int, ...]]:
+        values = reduce(DataFrame.union, (frame.select(*columns) for frame in frames))
+        return sorted(map(tuple, values.distinct().collect()))
+
+
+def _values(folder: str, levels: int) -> tuple[int, ...]:
+    """The numbers in the last parts of a path such as `table/period=7/block=2`."""
+    return tuple(int(part.partition("=")[2]) for part in folder.split("/")[-levels:])

@@ -1,5 +1,7 @@
 """Live cells: aggregates, heavy hitters and window features that follow the feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,11 +19,11 @@ from flowsieve.operators.features import with_cell_features, with_packet_size
 from flowsieve.operators.feed import GRACE_SECONDS, distinct_deliveries, is_on_time
 from flowsieve.operators.heavy_hitters import heavy_threshold
 from flowsieve.plans.refresh import newer_versions, refresh_cells, upsert_flows
-from flowsieve.runtime import Saved, checkpoint, run_together
+from flowsieve.runtime import Saved, checkpoint, run_together, spool
 from flowsieve.schemas import CELL_KEY, DOUBLE, LONG, TIME, schema
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
-from flowsieve.sources.tables import DELIVERED_FLOWS, ROW_KEY, Table
-from flowsieve.sources.warehouse import Warehouse
+from flowsieve.sources.tables import DELIVERED_FLOWS, Table
+from flowsieve.sources.warehouse import Partition, Warehouse
 from flowsieve.streaming.once import (
     DELIVERY_KEY,
     append_unseen,
@@ -46,9 +48,7 @@ LIVE_HEAVY_CELLS = Table(
     "stream heavy-hitters",
     "window_start",
 )
-CORRECTED_FLOWS = Table(
-    "corrected_flows", DELIVERED_FLOWS.schema, ROW_KEY, "stream corrected", "flow_time"
-)
+CORRECTED_FLOWS = replace(DELIVERED_FLOWS, name="corrected_flows", built_by="stream corrected")
 CORRECTED_CELLS = Table(
     "corrected_cells", schemas.CELLS, CELL_KEY, "stream corrected", "window_start"
 )
@@ -63,6 +63,7 @@ LIVE_FEATURES = Table(
     DELIVERY_KEY,
     "stream features",
     "window_start",
+    "delivery_id",
 )
 
 
@@ -129,19 +130,20 @@ def attach_live_features(
 ) -> DataStreamWriter:
     """Keep a feature row for each valid, timely delivery, with the totals of its cell so far.
 
-    A delivery changes the rows of its whole cell, so the periods that are still receiving
-    deliveries are derived again in each batch. Short periods keep that cheap.
+    A delivery changes the rows of its whole cell, so a batch derives the cells that it touches.
     """
     warehouse.require_whole_windows(rules)
+    key = list(CELL_KEY)
 
     def derive(batch: DataFrame, _: int) -> None:
         deliveries = checkpoint(distinct_deliveries(batch))
         append_unseen(warehouse, ON_TIME_DELIVERIES, deliveries)
-        partitions = warehouse.partitions_of(ON_TIME_DELIVERIES, deliveries.frame)
-        members = warehouse.read(ON_TIME_DELIVERIES, partitions)
+        touched = checkpoint(with_cell(deliveries.frame, rules).select(key).distinct())
+        nearby = with_cell(warehouse.in_windows(ON_TIME_DELIVERIES, touched.frame, rules), rules)
+        members = with_packet_size(nearby.join(touched.lookup, key, "left_semi"))
         cells = checkpoint(aggregate_cells(members, rules))
-        features = with_cell_features(with_packet_size(members), cells, rules)
-        warehouse.replace_partitions(LIVE_FEATURES, features)
+        features = spool(with_cell_features(members, cells, rules).select(LIVE_FEATURES.columns))
+        warehouse.apply_changes(LIVE_FEATURES, removed=features, added=features.frame)
 
     timely = valid_flows(feed, rules).where(is_on_time(grace_seconds))
     return batch_writer(timely, warehouse, "features", derive)
@@ -149,7 +151,7 @@ def attach_live_features(
 
 def _add_to_cells(
     warehouse: Warehouse, table: Table, flows: DataFrame, batch_no: int, rules: TrafficRules
-) -> list[int]:
+) -> list[Partition]:
     """Merge a batch's sums into the stored ones, once; return the partitions concerned."""
     partitions = warehouse.partitions_of(table, with_cell(flows, rules))
     stored = warehouse.current(table, partitions)

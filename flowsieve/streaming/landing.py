@@ -1,5 +1,7 @@
 """Jobs that store what arrives: CSV rows, cleaned deliveries, and each flow's latest version."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +14,7 @@ from flowsieve.runtime import checkpoint, run_together
 from flowsieve.schemas import LONG, TEXT, schema
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
 from flowsieve.sources.csv_files import number_lines
-from flowsieve.sources.tables import DELIVERED_FLOWS, LINE_KEY, ROW_KEY, Table
+from flowsieve.sources.tables import DELIVERED_FLOWS, LINE_KEY, Table
 from flowsieve.sources.warehouse import Warehouse
 from flowsieve.streaming.once import DELIVERY_KEY, append_unseen, stamped
 from flowsieve.streaming.runner import batch_writer
@@ -34,7 +36,7 @@ QUARANTINED_DELIVERIES = Table(
     "stream clean",
     "arrived_at",
 )
-LATEST_FLOWS = Table("latest_flows", DELIVERED_FLOWS.schema, ROW_KEY, "stream upsert", "flow_time")
+LATEST_FLOWS = replace(DELIVERED_FLOWS, name="latest_flows", built_by="stream upsert")
 
 
 def load_csv_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -20,12 +20,15 @@ def unseen(
 ) -> DataFrame:
     """Those of the distinct `deliveries` that `table` does not hold yet.
 
-    A resend repeats the times of the original, so only the ids in the same periods are read.
+    A resend repeats the times of the original, so only the same periods are read, and in them only
+    the row groups within the batch's range of ids.
     """
     if not warehouse.has(table):
         return deliveries.frame
     stored = warehouse.current(table, warehouse.partitions_of(table, deliveries.frame))
     ids = deliveries.lookup.select("delivery_id")
+    lowest, highest = deliveries.frame.selectExpr("min(delivery_id)", "max(delivery_id)").first()
+    stored = stored.where(F.col("delivery_id").between(lowest, highest))
     seen = stored.where(counts_as_seen).select("delivery_id").join(ids, "delivery_id", "left_semi")
     return deliveries.frame.join(seen, "delivery_id", "left_anti")
 

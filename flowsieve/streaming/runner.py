@@ -7,29 +7,44 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from flowsieve import schemas
 from flowsieve.runtime import short_lived_spools
-from flowsieve.sources.csv_files import is_line_table, with_origin
+from flowsieve.sources.csv_files import is_line_table, source_folder, with_origin
 from flowsieve.sources.inputs import require_source
 from flowsieve.sources.warehouse import Warehouse
 
 # Takes a batch and its number. After a failure it is called again with the same two.
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Spark remembers the names of the files up to some age, counted from the newest, and ignores older
+# ones. By default none is ignored; an endless job can bound that memory with a shorter age.
+ANY_AGE_DAYS = 36_500
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+
+def feed_stream(
+    spark: SparkSession,
+    source: str,
+    files_per_batch: int | None = None,
+    max_file_age_days: int = ANY_AGE_DAYS,
+) -> DataFrame:
     """The deliveries in the Parquet files that land at `source`."""
-    reader = _reader(spark, files_per_batch).schema(schemas.DELIVERIES)
+    reader = _reader(spark, files_per_batch, max_file_age_days).schema(schemas.DELIVERIES)
     return reader.parquet(_watched(spark, source))
 
 
-def csv_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def csv_stream(
+    spark: SparkSession,
+    source: str,
+    files_per_batch: int | None = None,
+    max_file_age_days: int = ANY_AGE_DAYS,
+) -> DataFrame:
     """The lines of the CSV files that land at `source`.
 
     In a `.parquet` table of lines, all lines of one CSV file must arrive in the same batch.
     """
-    reader = _reader(spark, files_per_batch)
+    reader = _reader(spark, files_per_batch, max_file_age_days)
     if is_line_table(source):
         return reader.schema(schemas.CSV_LINES).parquet(_watched(spark, source))
-    return with_origin(reader.text(_watched(spark, source)))
+    text = reader.text(_watched(spark, source), recursiveFileLookup=True)
+    return with_origin(text, source_folder(spark, source))
 
 
 def batch_writer(
@@ -50,10 +65,9 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, files_per_batch: int | None, age_days: int) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # By default Spark ignores a file that lands with a date a week older than the newest file's.
-    return spark.readStream.options(maxFileAge="36500d", **limit)
+    return spark.readStream.options(maxFileAge=f"{age_days}d", **limit)
 
 
 def _watched(spark: SparkSession, source: str) -> str:

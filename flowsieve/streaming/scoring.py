@@ -14,7 +14,7 @@ from flowsieve.operators.features import with_packet_size
 from flowsieve.operators.feed import distinct_deliveries
 from flowsieve.runtime import checkpoint
 from flowsieve.schemas import DELIVERIES, DOUBLE, INT, LONG, TIME, schema
-from flowsieve.settings import DEFAULT_RULES, ForestSettings, TrafficRules
+from flowsieve.settings import DEFAULT_FOREST, DEFAULT_RULES, ForestSettings, TrafficRules
 from flowsieve.sources.tables import Table
 from flowsieve.sources.warehouse import Warehouse
 from flowsieve.streaming.once import DELIVERY_KEY, append_unseen, unseen
@@ -44,8 +44,7 @@ ADAPTIVE_SCORES = Table(
     "arrived_at",
 )
 
-# Small trees, so that even a quiet period has enough deliveries to grow new ones from.
-ADAPTIVE_FOREST = ForestSettings(max_samples=256)
+RENEWED_TREES = 25
 
 
 def raise_alerts(
@@ -68,21 +67,22 @@ def score_adaptively(
     warehouse: Warehouse,
     history: DataFrame,
     rules: TrafficRules = DEFAULT_RULES,
-    settings: ForestSettings = ADAPTIVE_FOREST,
-    renewed_trees: int = 25,
+    settings: ForestSettings = DEFAULT_FOREST,
+    renewed_trees: int = RENEWED_TREES,
 ) -> DataStreamWriter:
     """Score each valid delivery once, with a detector that is renewed every period of arrival.
 
     Generation 0 is fitted on the `history` flows. When the first delivery of a new period of the
     warehouse arrives, the oldest trees give way to trees grown on the deliveries since the last
-    renewal, and the cut-off is set anew on those. No delivery is judged by a model that saw it.
+    renewal, however few they are, and the cut-off is set anew on those. No delivery is judged by a
+    model that saw it.
     """
     lineage = _Lineage(warehouse, settings, min(renewed_trees, settings.trees))
     lineage.found(with_packet_size(valid_flows(history, rules)))
 
     def score(batch: DataFrame, _: int) -> None:
         deliveries = checkpoint(distinct_deliveries(batch))
-        for period in warehouse.partitions_of(ADAPTIVE_SCORES, deliveries.frame):
+        for period in warehouse.periods_of(ADAPTIVE_SCORES, deliveries.frame):
             generation, detector = lineage.in_force(period)
             arrivals = deliveries.where(warehouse.period_of("arrived_at") == period)
             scored = detector.predict(unseen(warehouse, ADAPTIVE_SCORES, arrivals))
@@ -123,14 +123,14 @@ class _Lineage:
         since = self._renewals[-1] if self._renewals else None
         periods = [
             stored
-            for stored in self.warehouse.partitions(ADAPTIVE_SCORES)
+            for stored in self.warehouse.periods(ADAPTIVE_SCORES)
             if stored < period and (since is None or stored >= since)
         ]
-        recent = self.warehouse.current(ADAPTIVE_SCORES, periods)
-        recent = recent.select("delivery_id", *self.settings.features)
-        if not periods or recent.count() < self.settings.max_samples:
+        if not periods:
             return
 
+        recent = self.warehouse.current(ADAPTIVE_SCORES, periods)
+        recent = recent.select("delivery_id", *self.settings.features)
         generation = len(self._renewals)
         retired = (generation + 1) * self.renewed_trees
         kept = self._detector(generation).forest.trees.where(F.col("tree_id") >= retired)

@@ -22,13 +22,14 @@ _TOTALS = schema(
 )
 _ADD_TOTALS = dict.fromkeys(_TOTALS.fieldNames(), F.sum)
 
-# Sessions are filed under their end, so those that a batch can extend are in the last periods.
+# Sessions are filed by the hour of their end, so a batch extends only those of the last hours.
 SOURCE_SESSIONS = Table(
     "source_sessions",
     schema(schema(source_ip=DOUBLE, started_at=TIME, ended_at=TIME), _TOTALS, batch_no=LONG),
     ("source_ip", "started_at"),
     "stream sessions",
-    "ended_at",
+    time_column="ended_at",
+    block_by="ended_at",
 )
 
 
