@@ -9,11 +9,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.operators.ordering import running_totals
-from flowsieve.runtime import attach, checkpoint
+from flowsieve.runtime import attach, checkpoint, task_count
 
 # The sketch misses a rank by at most 1 / SKETCH_ACCURACY of the rows; brackets allow three times
 # that. In groups of up to SMALL_GROUP_ROWS this is less than a few rows, so they are kept whole.
@@ -21,6 +21,43 @@ SKETCH_ACCURACY = 10_000
 BRACKET_MARGIN = 3 / SKETCH_ACCURACY
 SMALL_GROUP_ROWS = 2 * SKETCH_ACCURACY
 
+# Sketches are first merged in one task for every so many that run side by side.
+TASKS_PER_MERGER = 256
+
+
+def merger_count(rows: DataFrame) -> int:
+    """How many tasks share the merging of the sketches that the tasks reading `rows` make."""
+    return math.ceil(task_count(rows.sparkSession) / TASKS_PER_MERGER)
+
+
+def sketched_quantiles(
+    values: DataFrame, shares: Sequence[float], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's `value_count` and estimated `quantiles` of `value`, all of them actual values.
+
+    On a large cluster no task merges all sketches. Each merger condenses its part to values at
+    evenly spaced ranks, and the estimates are read from those; each level has half of the error.
+    """
+    count, mergers = F.count("value").alias("value_count"), merger_count(values)
+    if mergers == 1:
+        estimates = F.percentile_approx("value", list(shares), SKETCH_ACCURACY)
+        return values.groupBy(*groups).agg(count, estimates.alias("quantiles"))
+
+    steps = 2 * SKETCH_ACCURACY
+    spaced = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    weight, in_group = F.expr("sum(if(pos = 0, 0, value_count))"), Window.partitionBy(*groups)
+    picks = (F.expr(f"min(value) FILTER (WHERE through >= {share}D * total)") for share in shares)
+    return (
+        values.withColumn("merger", F.spark_partition_id() % mergers)
+        .groupBy(*groups, "merger")
+        .agg(count, F.percentile_approx("value", spaced, steps).alias("points"))
+        .select(*groups, "value_count", F.posexplode("points").alias("pos", "value"))
+        .withColumn("through", weight.over(in_group.orderBy("value")))
+        .withColumn("total", weight.over(in_group))
+        .groupBy(*groups)
+        .agg(F.expr(f"max(total) DIV {steps} AS value_count"), F.array(*picks).alias("quantiles"))
+    )
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -68,11 +105,8 @@ def _brackets(values: DataFrame, shares: Sequence[float], groups: Sequence[str])
         for share in shares
         for offset in (-BRACKET_MARGIN, BRACKET_MARGIN)
     ]
-    sketched = values.groupBy(*groups).agg(
-        F.count("value").alias("value_count"),
-        F.percentile_approx("value", probes, SKETCH_ACCURACY).alias("ends"),
-    )
-    ends = F.when(F.col("value_count") > SMALL_GROUP_ROWS, F.col("ends"))
+    sketched = sketched_quantiles(values, probes, groups)
+    ends = F.when(F.col("value_count") > SMALL_GROUP_ROWS, F.col("quantiles"))
     return sketched.withColumn(
         "ends", ends.otherwise(F.lit([-math.inf, math.inf] * len(shares)))
     ).selectExpr(

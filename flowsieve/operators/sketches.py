@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import source_bin
 from flowsieve.functions.times import date_of, day_and_overall
+from flowsieve.operators.quantiles import merger_count, sketched_quantiles
 from flowsieve.runtime import attach, checkpoint
 from flowsieve.settings import DEFAULT_FOREST, DEFAULT_RULES, TrafficRules
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 
-# A quantile estimate misses its rank by at most one ten-thousandth of the rows.
-QUANTILE_ACCURACY = 10_000
-
 # With this many counters a host's count is off by less than 0.04% of all flows.
 TRACKED_SOURCES = 10_000
 
@@ -54,13 +52,12 @@ def feature_quantiles(
     quantiles: Mapping[str, float] = REPORTED_QUANTILES,
 ) -> DataFrame:
     """Estimate quantiles of each feature for each protocol; every estimate is an actual value."""
-    estimates = F.percentile_approx("value", list(quantiles.values()), QUANTILE_ACCURACY)
-    return (
-        flows.unpivot("protocol", list(features), "feature", "value")
-        .groupBy("protocol", "feature")
-        .agg(F.count("*").alias("flow_count"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)})
-        .drop("estimates")
+    values = flows.unpivot("protocol", list(features), "feature", "value")
+    return sketched_quantiles(values, list(quantiles.values()), ["protocol", "feature"]).selectExpr(
+        "protocol",
+        "feature",
+        "value_count AS flow_count",
+        *(f"quantiles[{index}] AS {name}" for index, name in enumerate(quantiles)),
     )
 
 
@@ -69,8 +66,9 @@ def score_cutoffs(
 ) -> DataFrame:
     """Estimate the cut-off by day and overall, and count exactly the flows below and at it."""
     scores = scored.select(day_and_overall("flow_time").alias("period_name"), "anomaly_score")
-    cutoffs = scores.groupBy("period_name").agg(
-        F.percentile_approx("anomaly_score", contamination, QUANTILE_ACCURACY).alias("cutoff")
+    values = scores.withColumnRenamed("anomaly_score", "value")
+    cutoffs = sketched_quantiles(values, [contamination], ["period_name"]).selectExpr(
+        "period_name", "quantiles[0] AS cutoff"
     )
     return (
         attach(scores, checkpoint(cutoffs), ["period_name"])
@@ -94,10 +92,19 @@ def frequent_sources(flows: DataFrame, min_share: float = 0.005) -> DataFrame:
     counters = max(TRACKED_SOURCES, math.ceil(4 / error_share))
     most_hosts = math.ceil(1 / (min_share - 2 * error_share))
     return (
-        flows.selectExpr(
-            f"approx_top_k(source_ip + 0D, {most_hosts}, {counters}) AS busiest",
-            "count(1) AS total_flows",
+        flows.withColumn("merger", F.spark_partition_id() % merger_count(flows))
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(source_ip + 0D, {counters}) AS sketch"),
+            F.expr("count(1) AS flows"),
+        )
+        # Without a group, Spark would try to combine even when there is no sketch, and fail.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.expr("sum(flows) AS total_flows"),
         )
+        .selectExpr(f"approx_top_k_estimate(sketch, {most_hosts}) AS busiest", "total_flows")
         .selectExpr("inline(busiest) AS (source_ip, approx_flows)", "total_flows")
         .where(F.col("approx_flows") >= F.col("total_flows") * (min_share - error_share))
     )

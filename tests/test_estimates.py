@@ -10,6 +10,7 @@ import pytest
 
 from flowsieve.models import clusters
 from flowsieve.models.classifier import FlowClassifier
+from flowsieve.operators import quantiles, sketches
 from flowsieve.operators.sampling import exact_sample
 from flowsieve.queries import detection, evaluation, stages, traffic
 from flowsieve.queries.statements import statement
@@ -192,14 +193,41 @@ def test_clusters_are_tight_settled_and_repeatable(spark, small_dir, relabelled_
 
 
 @pytest.mark.parametrize("rare_points", [2, 30])
-def test_points_that_the_starting_sample_misses_get_clusters(spark, monkeypatch, rare_points):
-    monkeypatch.setattr(clusters, "START_SAMPLE_ROWS", 5)
+def test_rare_points_among_equal_ones_get_clusters(spark, rare_points):
     mostly_zero = f"if(id <= {rare_points}, id / 10, 0D) AS x"
     points = spark.range(5000).selectExpr("id AS row_id", mostly_zero)
     assigned = clusters.nearest_centre(points, clusters.learn_centres(points, 8, ["x"]), ["x"])
     assert set(column(assigned, "cluster_no")) == set(range(min(8, rare_points + 1)))
 
 
+def test_rare_far_kinds_among_half_a_million_flows_get_centres(spark):
+    far_off = "CASE WHEN id < 3 THEN 900 WHEN id < 6 THEN 1800 ELSE 0 END"
+    points = spark.range(500_000).selectExpr(
+        "id AS row_id", f"randn(1) + {far_off} AS x", "randn(2) AS y"
+    )
+    centres = clusters.learn_centres(points, 8, ["x", "y"])
+    assert sorted(centres[:, 0])[-2:] == pytest.approx([900, 1800], abs=3)
+
+
+@pytest.fixture(params=[256, 3], ids=["one merger", "several mergers"])
+def mergers(request, monkeypatch):
+    """The sketches of a small cluster, and those that a large one merges in two levels."""
+    monkeypatch.setattr(quantiles, "TASKS_PER_MERGER", request.param)
+
+
+def test_sketches_of_unlike_tasks_merge_within_their_error(spark, mergers):
+    host = "double(if(id % 100 = 0, -1, if(id < 3000, -2, id))) AS source_ip"
+    rows = spark.range(300_000, numPartitions=7).selectExpr("double(id) AS value", host)
+    shares = [0.0, 0.05, 0.5, 0.999, 1.0]
+    ((count, estimates),) = quantiles.sketched_quantiles(rows, shares).collect()
+    assert count == 300_000
+    assert estimates == pytest.approx([share * count for share in shares], abs=31)
+    exact = quantiles.exact_quantiles(rows, "value", shares).first().quantiles
+    assert exact == pytest.approx([share * (count - 1) for share in shares], abs=1e-6)
+    frequent = sorted(sketches.frequent_sources(rows).collect())
+    assert frequent == [(host, pytest.approx(3000, abs=150), count) for host in (-2, -1)]
+
+
 def test_distinct_counts_are_within_five_percent(spark, large_dir):
     exact = f"""
         SELECT source_ip_bin, period_name, count(*) AS flow_count,
