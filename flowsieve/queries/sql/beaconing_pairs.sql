@@ -1,4 +1,4 @@
-WITH flows AS (FROM gateway_flows), pauses AS (
+WITH flows AS (FROM gateway_flows), gaps AS (
     SELECT *, (epoch_us(flow_time) - lag(epoch_us(flow_time)) OVER same_pair) / 1e6 AS pause,
            floor(ln(pause) / ln(1.05)) AS bin
     FROM (SELECT DISTINCT source_ip, destination_ip, flow_time FROM {{clean_flows}})
@@ -7,7 +7,7 @@ WITH flows AS (FROM gateway_flows), pauses AS (
     SELECT source_ip, destination_ip, bin, avg(pause) OVER in_range AS period_seconds,
            count(*) OVER (PARTITION BY source_ip, destination_ip) AS pauses,
            count(*) OVER in_range / pauses AS share
-    FROM pauses
+    FROM gaps
     WHERE pause IS NOT NULL
     WINDOW in_range AS (
         PARTITION BY source_ip, destination_ip ORDER BY bin RANGE BETWEEN CURRENT ROW AND 7 FOLLOWING

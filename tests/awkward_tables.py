@@ -34,6 +34,7 @@ def write_awkward_tables(folder: Path) -> str:
         scored_flows=_scored(random),
         flow_csv_lines=_csv_lines(random),
         stored_forest=_forest(random),
+        gateway_flows=flows + [flow(2**41 + call, 61 * call) for call in range(30)],
     )
 
 

@@ -1,12 +1,14 @@
 """Stopping a job at a chosen write, or its tasks midway, as a lost machine would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from flowsieve import files
 
 
 class Stopped(Exception):
@@ -15,16 +17,25 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_write(path_ending: str, after: bool = False) -> Iterator[None]:
-    """Raise Stopped just before, or just after, each Parquet write to a path that ends so."""
-    write = DataFrameWriter.parquet
+    """Raise Stopped just before, or just after, a write or a move into a folder that ends so."""
+    write, move = DataFrameWriter.parquet, files.move
+
+    def act_or_stop(act: Callable[[], None], is_chosen: bool) -> None:
+        if after or not is_chosen:
+            act()
+        if is_chosen:
+            raise Stopped(path_ending)
 
     def write_or_stop(writer: DataFrameWriter, path: str, *args: object, **kwargs: object) -> None:
-        if after or not path.endswith(path_ending):
-            write(writer, path, *args, **kwargs)
-        if path.endswith(path_ending):
-            raise Stopped(path)
+        act_or_stop(lambda: write(writer, path, *args, **kwargs), path.endswith(path_ending))
+
+    def move_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        act_or_stop(lambda: move(spark, source, target), f"{path_ending}/" in target)
 
-    with mock.patch.object(DataFrameWriter, "parquet", write_or_stop):
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", write_or_stop),
+        mock.patch.object(files, "move", move_or_stop),
+    ):
         yield
 
 

@@ -140,3 +140,9 @@ def test_scores_cut_into_many_blocks_give_the_same_result(
     monkeypatch.setattr(calibration, "RANGES_PER_MERGE", 3)
     expected = run_sql(statement(name), sample_dir)
     assert_same_table(operator(read_scored(spark, sample_dir)), expected)
+
+
+def test_the_bytes_of_a_huge_alert_do_not_swallow_those_nearby(spark):
+    rows = table(spark, alert(1, bytes_sent=1e17), scored(2, bytes_sent=1.5), alert(3, 9))
+    context = alerts.alerts_in_context(rows)
+    assert tuples(context, "row_id", "nearby_bytes_sent") == [(1, 2.5), (3, 1e17)]

@@ -1,18 +1,22 @@
 """Cleaning, cells, heavy hitters and the feature table, on rows whose results are known by hand."""
 
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve import schemas
-from flowsieve.operators import heavy_hitters
+from flowsieve.operators import features, heavy_hitters
 from flowsieve.operators.cells import aggregate_cells, sliding_cells
 from flowsieve.operators.cleaning import audit_cleaning, valid_flows
 from flowsieve.operators.features import flagged_cells_of, processed_flows, with_cell_features
 from flowsieve.operators.profiling import find_copies
+from flowsieve.plans.transform import transform
 from flowsieve.queries.common import read_valid_flows
 from flowsieve.runtime import MAX_BROADCAST_ROWS
 from flowsieve.settings import TrafficRules
+from flowsieve.sources.tables import PROCESSED_TRAFFIC, RAW_TRAFFIC
 from tests.builders import DAY, at, column, flow, frame, tuples
 from tests.comparison import assert_same_table, plan_of
 
@@ -133,8 +137,8 @@ def test_every_flow_of_a_heavy_cell_carries_the_flag_and_the_totals(spark):
 def test_a_flow_without_a_cell_gets_zeros(spark):
     cells = flagged_cells_of(frame(spark, [flow(1)]))
     enriched = with_cell_features(frame(spark, [flow(2, 300)]), cells)
-    features = [*schemas.WINDOW_FEATURES.fieldNames(), "is_heavy_hitter"]
-    assert tuples(enriched, *features) == [(0, 0, 0, 0, 0)]
+    added = [*schemas.WINDOW_FEATURES.fieldNames(), "is_heavy_hitter"]
+    assert tuples(enriched, *added) == [(0, 0, 0, 0, 0)]
 
 
 def test_cells_too_many_to_broadcast_give_the_same_features(spark, awkward_dir):
@@ -145,6 +149,36 @@ def test_cells_too_many_to_broadcast_give_the_same_features(spark, awkward_dir):
     assert_same_table(shuffled, processed_flows(flows, cells))
 
 
+def test_flows_beside_many_cells_are_shuffled_once_and_a_hot_cell_is_split(spark, monkeypatch):
+    monkeypatch.setattr(features, "MIN_TASK_FLOWS", 100)
+    flows = frame(spark, (flow(n, 3 * DAY if n % 2 else 150 * n) for n in range(4000)))
+    cells = flagged_cells_of(flows)._replace(rows=MAX_BROADCAST_ROWS + 1)
+    processed = processed_flows(flows, cells)
+
+    exchanges = re.findall(r"\) Exchange\n(.*)", plan_of(processed))
+    assert sum("destination_port" in carried for carried in exchanges) == 1
+    tasks = processed.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("flows"), F.expr("count(DISTINCT date(flow_time)) AS days")
+    )
+    assert max(column(tasks, "flows")) <= 1000
+    assert sum(column(tasks, "days")) < tasks.count() + 7
+
+
+def test_unordered_flows_do_not_make_a_file_for_each_split_and_day(spark, warehouse, tmp_path):
+    week = frame(spark, (flow(n, 300 * n) for n in range(2000)))
+    week.repartition(20).write.parquet(str(tmp_path / "unordered"))
+    transform(warehouse, spark.read.parquet(str(tmp_path / "unordered")))
+    for table in (RAW_TRAFFIC, PROCESSED_TRAFFIC):
+        assert len(warehouse.read(table).inputFiles()) == 7
+
+
+@pytest.mark.parametrize("giants", [[], [500.0]])
+def test_totals_that_hardly_vary_are_not_robustly_heavy(spark, giants):
+    totals = [5.0] * 52 + [5 + n * 2e-9 for n in range(1, 50)] + giants
+    heavy = heavy_hitters.robust_heavy_cells(cells_with_totals(spark, totals))
+    assert column(heavy, "total_bytes_sent") == giants
+
+
 def test_aggregation_prunes_the_scan_and_combines_before_its_only_shuffle(spark, sample_dir):
     plan = plan_of(aggregate_cells(read_valid_flows(spark, sample_dir)))
     assert "LessThanOrEqual(protocol,3.0)" in plan

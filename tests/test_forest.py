@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -17,7 +18,7 @@ from flowsieve.models import forest as forest_module
 from flowsieve.models.detector import Detector
 from flowsieve.models.forest import Forest
 from flowsieve.models.plane import PathPlane
-from flowsieve.models.tree import LEAF, TreeWalk, grow_tree
+from flowsieve.models.tree import LEAF, Tree, TreeWalk, grow_tree
 from flowsieve.settings import ForestSettings
 from tests.builders import column, frame
 from tests.comparison import assert_same_table, plan_of
@@ -105,6 +106,25 @@ def test_every_tree_gets_a_uniform_sample_of_the_exact_size(spark, count):
     assert len(set(early_rows)) > 5
 
 
+def test_trees_overlap_no_more_than_independent_samples_of_all_rows(spark, monkeypatch):
+    def list_the_sample(points, _):
+        places = np.arange(points.shape[1])
+        return Tree(places + 1, places * 0, points[0], places)
+
+    monkeypatch.setattr(forest_module, "grow_tree", list_the_sample)
+    count, size, trees = 200_000, 4000, 60
+    numbered = spark.range(count).selectExpr("id AS row_id", "double(id) AS x")
+    grown = Forest.grow(numbered, ForestSettings(("x",), trees=trees, max_samples=size))
+    samples = [set(tree.threshold) for tree in grown.trees.select("threshold").collect()]
+
+    overlaps = [len(one & other) / size for one, other in combinations(samples, 2)]
+    assert [len(sample) for sample in samples] == [size] * trees
+    assert np.mean(overlaps) == pytest.approx(size / count, rel=0.05)
+    assert max(overlaps) < 2 * size / count
+    reached = 1 - (1 - size / count) ** trees
+    assert len(set.union(*samples)) / count == pytest.approx(reached, rel=0.01)
+
+
 def test_row_order_and_partitioning_do_not_change_the_trees(rows, forest):
     shuffled = rows.repartition(5, "y").sortWithinPartitions("x")
     assert_same_table(Forest.grow(shuffled, SMALL).nodes(), forest.nodes())
@@ -217,6 +237,17 @@ def test_each_group_is_judged_as_if_it_were_alone(rows):
         assert_same_table(together.where(f"kind = {kind}").select(alone.columns), alone)
 
 
+def test_forests_of_groups_score_without_a_shuffle_if_they_fit_and_alike_if_not(rows, monkeypatch):
+    grouped = rows.selectExpr("*", "row_id % 3 AS kind")
+    forests = Forest.grow(grouped.where("kind > 0"), SMALL, groups=["kind"])
+    in_place = forests.score(grouped)
+    monkeypatch.setattr(forest_module, "MAX_BROADCAST_NODES", 10)
+    shuffled = replace(forests).score(grouped)
+    assert ") Exchange" not in plan_of(in_place)
+    assert "FlatMapCoGroupsInArrow" in plan_of(shuffled)
+    assert_same_table(shuffled, in_place)
+
+
 @pytest.mark.parametrize("groups", [(), ("kind",)])
 def test_a_reloaded_detector_judges_alike_and_outlives_its_files(spark, rows, tmp_path, groups):
     grouped = rows.selectExpr("*", "row_id % 2 AS kind")

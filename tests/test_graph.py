@@ -1,11 +1,12 @@
 """Following flows from host to host, on long chains and with tasks that see only a few links."""
 
 from random import Random
+from unittest import mock
 
 import pytest
 
 from flowsieve import runtime
-from flowsieve.graph import risk
+from flowsieve.graph import exposure, risk
 from flowsieve.graph.exposure import trace_exposure
 from flowsieve.graph.groups import host_groups
 from flowsieve.queries.common import read_scored, read_valid_flows
@@ -65,6 +66,17 @@ def test_a_long_chain_within_one_instant_is_followed_to_its_end(spark):
     assert column(trace_exposure(frame(spark, chain)), "host_ip") == sorted(hosts)
 
 
+def test_a_chain_across_a_hundred_slices_takes_two_passes(spark, monkeypatch):
+    passes = mock.Mock(wraps=exposure._follow_chains)
+    monkeypatch.setattr(exposure, "_follow_chains", passes)
+    hosts = shuffled_hosts(1001)
+    hops = enumerate(zip(hosts, hosts[1:]))
+    chain = [flow(n, n, **hop(*pair), is_anomaly=int(n == 0)) for n, pair in hops]
+    exposed = trace_exposure(frame(spark, chain), piece_rows=10)
+    assert column(exposed, "exposed_at") == [at(0), *map(at, range(1000))]
+    assert passes.call_count == 2
+
+
 def test_exposure_is_the_same_in_thin_slices(spark, sample_dir):
     sliced = trace_exposure(read_valid_flows(spark, sample_dir), piece_rows=20)
     assert_same_table(sliced, run_sql(statement("anomaly_spread"), sample_dir))

@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from flowsieve import runtime, schemas
-from flowsieve.errors import ConfigurationError, MissingInputError, VerificationError
+from flowsieve.errors import MissingInputError, VerificationError
 from flowsieve.operators.csv_lines import (
     allot_row_ids,
     audit_files,
@@ -93,14 +93,24 @@ def test_blank_lines_ahead_of_the_header_are_passed_over(spark, warehouse, sourc
     assert column(read_lines(spark, str(source)), "line_no") == [3, 4, 5]
 
 
-def test_two_files_of_one_name_are_refused(spark, warehouse, source):
-    for site in ("north", "south"):
-        (source / site).mkdir()
-        write_csv(source / site / "day.csv", [1])
-    with pytest.raises(Exception, match="two source files are named day.csv"):
-        read_lines(spark, f"{source}/*/*.csv")
-    with pytest.raises(ConfigurationError, match="two source files are named day.csv"):
-        ingest(warehouse, f"{source}/*/*.csv")
+@pytest.mark.parametrize("load", [ingest, ingest_new])
+def test_files_of_one_name_in_dated_folders_all_load(spark, warehouse, source, load):
+    for day, sizes in {"d1": [1, 2], "d2": [3, 4, 5]}.items():
+        (source / day).mkdir()
+        write_csv(source / day / "flows.csv", sizes)
+        load(warehouse, f"{source}/*/flows.csv")
+    names = ["d1/flows.csv", "d2/flows.csv"]
+    assert sizes_by_id(warehouse) == [(number, number) for number in range(1, 6)]
+    assert column(warehouse.read(LOADED_FILES), "file_name") == names
+    assert column(read_lines(spark, str(source)).where("line_no = 1"), "file_name") == names
+
+    ingest_new(warehouse, f"{source}/d2")
+    assert len(sizes_by_id(warehouse)) == 5
+
+
+def test_what_is_broadcast_about_a_chunk_does_not_grow_with_its_header(spark):
+    lines = frame(spark, lines_of("a.csv", "BytesSent," + "x" * 50_000, "1,2"), schemas.CSV_LINES)
+    assert describe_chunks(lines).frame.toArrow().nbytes < 1000
 
 
 def test_too_many_splits_to_broadcast_give_the_same_ids(warehouse, source, monkeypatch):

@@ -87,7 +87,7 @@ def test_an_empty_table_leaves_its_target_alone(spark, loaded, database):
 def test_a_bad_request_fails_before_anything_is_written(loaded, database, arguments, error):
     with pytest.raises(error):
         publish(loaded, database, **arguments)
-    assert database.columns_of("raw_traffic") is None
+    assert not database.has("raw_traffic")
 
 
 @pytest.mark.parametrize("url", ["jdbc:derby:memory:absent", "jdbc:nothing:at-all"])
@@ -125,6 +125,31 @@ def test_appending_to_other_columns_is_refused(spark, loaded, database):
         publish(loaded, database, "append", RAW)
 
 
+def test_appending_to_a_narrower_type_is_refused_and_changes_nothing(spark, loaded, database):
+    earlier = frame(spark, [flow(1)])
+    database.replace("raw_traffic", earlier.withColumn("bytes_sent", earlier.row_id))
+    with pytest.raises(PublishError, match="'bytes_sent' is bigint"):
+        publish(loaded, database, "append", RAW)
+    assert database.count("raw_traffic") == 1
+
+
+def test_only_a_missing_table_is_reported_as_missing(database):
+    assert not database.has("absent")
+    with pytest.raises(PublishError, match="cannot read table"):
+        database.has("no valid name")
+
+
+def test_postgresql_gets_wide_types(spark):
+    jvm = spark._jvm
+    dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get("jdbc:postgresql:flows")
+    utilities = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+    rows = frame(spark, FLOWS).selectExpr("is_anomaly", "flow_time", "duration", "'a' AS note")
+    assert [
+        utilities.getJdbcType(field.dataType(), dialect).databaseTypeDefinition()
+        for field in export_types(rows)._jdf.schema().fields()
+    ] == ["BIGINT", "TIMESTAMP", "FLOAT8", "TEXT"]
+
+
 def test_a_load_with_a_repeated_task_is_started_afresh(loaded, database, monkeypatch):
     save = DataFrameWriter.save
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import NamedTuple
+from unittest import mock
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from flowsieve.queries.catalog import QUERIES
 from flowsieve.queries.statements import has_statement, statement
@@ -23,25 +25,55 @@ MAY_BE_NULL = {"iforest_fit": {"feature", "threshold"}, "iforest_parameter_searc
 QUERIES_AT_ONCE = 4
 
 
+# The plans of all steps of the query that is running, or None if they are not wanted. The batches
+# of streams run in threads of Spark's own, so all streams share the default.
+STREAM_PLANS: list[str] = []
+plans_seen: ContextVar[list[str] | None] = ContextVar("plans_seen", default=STREAM_PLANS)
+
+
 class Outcome(NamedTuple):
     rows: pa.Table
-    plan: str
+    plans: list[str]
 
 
-def run(spark: SparkSession, name: str, data_dir: str) -> Outcome:
+def run(spark: SparkSession, name: str, data_dir: str, with_plans: bool) -> Outcome:
+    plans_seen.set([] if with_plans else None)
     result = QUERIES[name](spark, data_dir)
-    return Outcome(result.toArrow(), plan_of(result))
+    return Outcome(result.toArrow(), [*(plans_seen.get() or []), plan_of(result)])
+
+
+@pytest.fixture(scope="module")
+def watched_steps(spark) -> Iterator[None]:
+    """Note the plan of everything that is written or checkpointed."""
+
+    def watching(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def note_and_call(self, *args, **kwargs):
+            if (plans := plans_seen.get()) is not None:
+                plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return original(self, *args, **kwargs)
+
+        return mock.patch.object(owner, method, note_and_call)
+
+    with (
+        watching(DataFrameWriter, "parquet", lambda writer: writer._df),
+        watching(type(spark.range(0)), "checkpoint", lambda rows: rows),
+    ):
+        yield
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def outcomes(request, spark, watched_steps) -> Iterator[dict[tuple[str, str], Future]]:
     """The results that the selected tests of this module will ask for."""
     tests = request.session.items
     selected = (test.callspec.params for test in tests if test.parent is request.node)
     wanted = dict.fromkeys((params["name"], params["folder"]) for params in selected)
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         yield {
-            (name, folder): pool.submit(run, spark, name, request.getfixturevalue(folder))
+            (name, folder): pool.submit(
+                run, spark, name, request.getfixturevalue(folder), folder == "awkward_dir"
+            )
             for name, folder in wanted
         }
         pool.shutdown(cancel_futures=True)
@@ -66,7 +98,7 @@ def test_estimate_is_complete_on_odd_input(outcomes, name, folder):
 
 @pytest.mark.parametrize("folder", ["awkward_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_plan_has_no_cross_join_and_no_row_by_row_python(outcomes, name, folder):
-    plan = outcomes[name, folder].result().plan
+def test_no_step_has_a_cross_join_or_row_by_row_python(outcomes, name, folder):
+    plans = outcomes[name, folder].result().plans + STREAM_PLANS * name.startswith("stream_")
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+        assert not [plan for plan in plans if operator in plan]

@@ -59,7 +59,7 @@ def assert_same_tables(warehouse, other):
 
 def test_a_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark, loaded, rebuilt):
     loaded.replace(tables.ALERTS, frame(spark, [], tables.ALERTS.schema))
-    quiet_day = loaded.partitions(tables.PROCESSED_TRAFFIC)[-1:]
+    quiet_day = loaded.periods(tables.PROCESSED_TRAFFIC)[-1:]
     quiet_files = loaded.read(tables.PROCESSED_TRAFFIC, quiet_day).inputFiles()
 
     assert refresh(loaded, frame(spark, FEED, DELIVERIES)) == {"changed_flows": 3}
@@ -82,6 +82,7 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark, loaded, r
         "warehouse/ip_window_aggregates",
         "warehouse/processed_traffic",
         "warehouse/heavy_hitters",
+        "warehouse/raw_traffic",
         "warehouse/ingested_traffic",
         "warehouse/delivered_flows",
     ],

@@ -184,6 +184,41 @@ def test_csv_files_are_loaded_once_as_they_land(spark, warehouse, tmp_path):
     ]
 
 
+def test_landing_files_of_one_name_are_kept_apart(spark, warehouse, tmp_path):
+    for size, day in enumerate(("d1", "d2")):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "flows.csv").write_text(f"BytesSent\n{size}\n")
+        drain(landing.load_csv_files(csv_stream(spark, f"{tmp_path}/d*/flows.csv"), warehouse))
+    assert tuples(warehouse.read(landing.LANDED_ROWS), "file_name", "line_no", "bytes_sent") == [
+        ("d1/flows.csv", 2, 0),
+        ("d2/flows.csv", 2, 1),
+    ]
+
+
+def test_the_adaptive_detector_is_renewed_after_a_quiet_day_and_a_crash(spark, inbox, warehouse):
+    history = frame(spark, [flow(n, duration=float(n)) for n in range(400)])
+    days = [1] * 3 + [2] * 300 + [3]
+    inbox.land(*(delivery(n, flow(n, day * DAY, duration=float(n))) for n, day in enumerate(days)))
+
+    def catch_up():
+        settings = ForestSettings(trees=4)
+        drain(
+            scoring.score_adaptively(
+                inbox.stream, warehouse, history, settings=settings, renewed_trees=1
+            )
+        )
+
+    with stop_at_write("from=473424/offsets"), pytest.raises(StreamingQueryException):
+        catch_up()
+    catch_up()
+
+    scores = warehouse.read(scoring.ADAPTIVE_SCORES)
+    assert column(scores, "generation", order_by="delivery_id") == [day - 1 for day in days]
+    last = Detector.load(spark, f"{warehouse.root}/adaptive_detectors/from=473424")
+    roots = last.forest.nodes().where("node_no = 1")
+    assert tuples(roots, "tree_id", "n_samples") == [(2, 400), (3, 400), (4, 3), (5, 300)]
+
+
 def test_the_adaptive_detector_follows_a_shift_whatever_the_batches(spark, tmp_path):
     random = Random(9)
 

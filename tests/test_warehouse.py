@@ -51,7 +51,7 @@ def test_the_period_of_an_existing_warehouse_is_kept(spark, tmp_path):
 
 def test_an_update_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     warehouse.replace(RAW_TRAFFIC, frame(spark, THREE_DAYS))
-    first, second, _ = warehouse.partitions(RAW_TRAFFIC)
+    first, second, _ = warehouse.periods(RAW_TRAFFIC)
     before = {day: warehouse.read(RAW_TRAFFIC, [day]).inputFiles() for day in (first, second)}
 
     change(spark, warehouse, RAW_TRAFFIC, [flow(2, DAY)], [flow(5, DAY), flow(6, 9 * DAY)])
@@ -78,11 +78,10 @@ def test_an_update_that_stops_while_staging_changes_nothing(spark, warehouse):
 
 def test_an_update_that_stops_with_a_partition_lost_is_completed(spark, warehouse):
     warehouse.replace(RAW_TRAFFIC, frame(spark, THREE_DAYS))
-    second_day = warehouse.partitions(RAW_TRAFFIC)[1]
+    second_day = warehouse.periods(RAW_TRAFFIC)[1]
     with stop_at_write("warehouse/raw_traffic"), pytest.raises(Stopped):
         change(spark, warehouse, RAW_TRAFFIC, [flow(2, DAY)], [flow(7, DAY)])
-    for file in Path(warehouse.path(RAW_TRAFFIC), f"period={second_day}").iterdir():
-        file.unlink()
+    assert not list(Path(warehouse.path(RAW_TRAFFIC), f"period={second_day}").rglob("*.parquet"))
 
     with pytest.raises(MissingInputError):
         warehouse.read(RAW_TRAFFIC)
@@ -110,7 +109,7 @@ def test_lookups_skip_folders_and_row_groups(spark, warehouse, tmp_path):
     assert "EqualTo(source_ip,2.0)" in filters(by_source, "PushedFilters")
     filtered_columns = f"""
         SELECT DISTINCT path_in_schema AS name
-        FROM parquet_metadata('{warehouse.path(INGESTED_TRAFFIC)}/*/*/*.parquet')
+        FROM parquet_metadata('{warehouse.path(INGESTED_TRAFFIC)}/**/*.parquet')
         WHERE bloom_filter_offset IS NOT NULL
     """
     assert run_sql(filtered_columns, str(tmp_path))["name"].to_pylist() == ["source_ip"]
