@@ -5,6 +5,7 @@ import dataclasses
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from flowsieve import schemas
 from flowsieve.errors import FlowsieveError, StageError
 from flowsieve.models.detector import Detector
-from flowsieve.plans import ingest, publish, refresh, repair
+from flowsieve.plans import daily, ingest, publish, refresh, repair
+from flowsieve.plans.archive import archive_flows
 from flowsieve.plans.detect import detect, detector_folder, rescore
 from flowsieve.plans.reporting import as_records
 from flowsieve.plans.run import STAGES, run_stages, summarise_run
@@ -129,6 +131,21 @@ def _refresh(spark: SparkSession, args: Arguments) -> Any:
     return refresh.refresh(_warehouse(spark, args), feed)
 
 
+def _daily(spark: SparkSession, args: Arguments) -> Any:
+    """Carry each day's deliveries through to the alerts, and log the alerts that change."""
+    warehouse, feed = _warehouse(spark, args), read_parquet(spark, args.feed, schemas.DELIVERIES)
+    detector = Detector.load(spark, detector_folder(warehouse))
+    days = [args.day] if args.day else daily.arrival_days(feed)
+    return [daily.apply_day(warehouse, detector, feed, day) for day in days]
+
+
+def _archive(spark: SparkSession, args: Arguments) -> Any:
+    """Move the ingested flows of expired days to an archive."""
+    live = _warehouse(spark, args)
+    archive = Warehouse(spark, args.archive or live.root, live.period_hours)
+    return archive_flows(live, archive, args.before)
+
+
 def _repair(spark: SparkSession, args: Arguments) -> Any:
     """Make the stored copy of the exported flows equal the ingested flows."""
     warehouse = _warehouse(spark, args)
@@ -279,6 +296,14 @@ def _parser() -> argparse.ArgumentParser:
     added = on_warehouse(_refresh)
     added.add_argument("--feed", required=True, help="Parquet deliveries")
 
+    added = on_warehouse(_daily)
+    added.add_argument("--feed", required=True, help="Parquet deliveries")
+    added.add_argument("--day", type=date.fromisoformat, help="day of arrival; else all, in order")
+
+    added = on_warehouse(_archive)
+    added.add_argument("--before", required=True, type=date.fromisoformat, help="first day to keep")
+    added.add_argument("--archive", help="folder of the archive, if not in the warehouse")
+
     added = on_warehouse(_repair)
     added.add_argument("--copy", help="Parquet flows to store as the copy first")
 

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.functions.flows import is_alert
 from flowsieve.graph.exposure import trace_exposure
 from flowsieve.graph.groups import host_groups
 from flowsieve.graph.risk import rank_hosts
+from flowsieve.models.detector import Detector
+from flowsieve.models.neighbours import nearest_precedents
 from flowsieve.operators import alerts
 from flowsieve.plans.detect import store_alerts
-from flowsieve.queries.common import read_scored, read_valid_flows
+from flowsieve.queries.common import read_forest, read_points, read_scored, read_valid_flows
 from flowsieve.sources.tables import ALERTS
 from flowsieve.sources.warehouse import Warehouse
 
@@ -34,6 +37,13 @@ def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alerts_in_context(read_scored(spark, data_dir))
 
 
+def alert_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert of the saved forest, the five most similar labelled flows of the past."""
+    points = read_points(spark, data_dir, "bytes_sent", "bytes_received")
+    _, verdicts = Detector.calibrate(read_forest(spark, data_dir), points)
+    return nearest_precedents(verdicts.where(is_alert()), read_scored(spark, data_dir))
+
+
 def alert_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of hosts that chains of alerts link, to see how far an attack reaches."""
     return host_groups(alerts.alert_rows(read_scored(spark, data_dir)))

@@ -1,14 +1,19 @@
 """Looking up, updating and repairing stored tables."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.models.detector import Detector
 from flowsieve.operators.cells import aggregate_cells
-from flowsieve.plans import lookups, refresh, repair
+from flowsieve.plans import daily, lookups, refresh, repair
+from flowsieve.plans.archive import archive_flows
+from flowsieve.plans.detect import store_alerts
 from flowsieve.plans.transform import transform
-from flowsieve.queries.common import read_valid_flows
+from flowsieve.queries.common import read_forest, read_valid_flows
 from flowsieve.runtime import broadcast_if_small, run_together
 from flowsieve.schemas import CELL_KEY
 from flowsieve.sources import tables
@@ -76,6 +81,38 @@ def refresh_processed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.PROCESSED_TRAFFIC)
 
 
+def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the feed through all stages day by day, and log the alerts that each day changes."""
+    warehouse = Warehouse.temporary(spark)
+    flows, feed = read_input(spark, data_dir, "flows"), read_input(spark, data_dir, "flow_feed")
+    forest, _, _ = run_together(
+        spark,
+        lambda: read_forest(spark, data_dir),
+        lambda: warehouse.replace(tables.INGESTED_TRAFFIC, flows),
+        lambda: transform(warehouse, flows),
+    )
+    detector, verdicts = Detector.calibrate(forest, warehouse.read(tables.PROCESSED_TRAFFIC))
+    store_alerts(warehouse, verdicts)
+    for day in daily.arrival_days(feed):
+        daily.apply_day(warehouse, detector, feed, day)
+    return warehouse.current(tables.ALERT_LOG)
+
+
+def archive_old_flows(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = (date(2024, 1, 3), date(2024, 1, 5), date(2024, 1, 5)),
+) -> DataFrame:
+    """Move the expired days of the stored flows to the archive, and tell where each flow lies."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.replace(tables.INGESTED_TRAFFIC, read_input(spark, data_dir, "flows"))
+    for before in run_dates:
+        archive_flows(warehouse, warehouse, before)
+    live = warehouse.read(tables.INGESTED_TRAFFIC).withColumn("stored_in", F.lit("live"))
+    archived = warehouse.current(tables.ARCHIVED_FLOWS).withColumn("stored_in", F.lit("archive"))
+    return live.unionByName(archived, allowMissingColumns=True)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly row counts of the flows and of their exported copy, to find short or double loads."""
     exported = read_input(spark, data_dir, "warehouse_flows")

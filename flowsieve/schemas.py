@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
 )
 
 DOUBLE, INT, LONG = DoubleType(), IntegerType(), LongType()
-TEXT, TIME = StringType(), TimestampNTZType()
+DATE, TEXT, TIME = DateType(), StringType(), TimestampNTZType()
 
 # Header names of the source CSV files, in their standard order, and the columns they fill.
 CSV_COLUMNS = {

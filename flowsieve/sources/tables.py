@@ -1,11 +1,11 @@
 """The tables that the batch jobs store: their columns, keys and layout on disk."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import BooleanType, StructType
 
 from flowsieve import schemas
-from flowsieve.schemas import CELL_KEY, INT, LONG, TEXT, TIME, schema
+from flowsieve.schemas import CELL_KEY, DATE, DOUBLE, INT, LONG, TEXT, TIME, schema
 
 
 @dataclass(frozen=True)
@@ -110,6 +110,19 @@ DELIVERED_FLOWS = Table(
     "row_id",
 )
 EXPORTED_FLOWS = Table("exported_flows", schemas.FLOWS, ROW_KEY, "repair", "flow_time", "row_id")
+ARCHIVED_FLOWS = Table(
+    "archived_flows", schema(schemas.FLOWS, archived_for=DATE), ROW_KEY, "archive", "flow_time"
+)
+
+# The alerts as the daily run files them, so that it rewrites only the blocks that change.
+ALERTS_BY_PERIOD = replace(ALERTS, time_column="flow_time", block_by="row_id")
+ALERT_LOG = Table(
+    "alert_log",
+    schema(run_date=DATE, row_id=LONG, alert_change=TEXT, raw_score=DOUBLE, is_heavy_hitter=INT),
+    ("run_date", "row_id"),
+    "daily",
+    folder_by=("run_date",),
+)
 
 # The results of a full run, in the order in which they are published.
 RESULT_TABLES = (RAW_TRAFFIC, WINDOW_AGGREGATES, HEAVY_HITTERS, PROCESSED_TRAFFIC, ALERTS)

@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
+from datetime import date
 from functools import reduce
 from typing import Self
 
@@ -40,8 +41,8 @@ MAX_BLOCKS = 16_384
 # Rows count as clustered if writing them in place makes at most this many files per task or folder.
 MAX_FILES_EACH = 3
 
-# The values of a partition's folders. A period alone stands for all of its blocks.
-Partition = int | tuple[int, ...]
+# The values of a partition's folders. The leading ones alone stand for all that lies below them.
+Partition = int | tuple[int | date, ...]
 
 
 class Warehouse:
@@ -239,6 +240,10 @@ class Warehouse:
             self._set_pending(table, {"update": uuid.uuid4().hex, "has_rows": has_rows})
             self.recover(table)
 
+    def refile(self, table: Table, rows: DataFrame) -> None:
+        """Like `rewrite`, for the whole table, whose layout may have been another."""
+        self.rewrite(table, [()], rows)
+
     def apply_changes(self, table: Table, removed: Saved, added: DataFrame) -> None:
         """Take out the rows with the keys in `removed` and put in `added`, as one update.
 
