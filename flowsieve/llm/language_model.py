@@ -7,12 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.errors import ConfigurationError
 from flowsieve.functions.numbers import seeded_hash
 from flowsieve.llm.columns import plain_text
+from flowsieve.llm.model_files import load_arrays, save_arrays
 from flowsieve.llm.words import laid_out, text_pieces
 
 MAX_LANGUAGES = 256
@@ -57,6 +58,16 @@ class TrigramModel(NamedTuple):
         logs[:, (counts == SMOOTHING).all(axis=0)] = 0
         return cls([lang for lang, _ in sizes], logs.astype(np.float32))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in one file."""
+        save_arrays(spark, path, dict(zip(self.languages, self.log_probabilities)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TrigramModel":
+        """The model that `save` stored."""
+        arrays = load_arrays(spark, path)
+        return cls(list(arrays), np.reshape(list(arrays.values()), (-1, 2**TRIGRAM_BITS)))
+
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """One row for each text and one column for each language; all 0 for a text without letters.
 

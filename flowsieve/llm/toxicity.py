@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import as_list_column, as_matrix, runs_of
@@ -18,6 +18,7 @@ from flowsieve.llm.boosting import FOLDS, BoostedTrees, held_out_margins
 from flowsieve.llm.calibration import Isotonic
 from flowsieve.llm.columns import plain_text
 from flowsieve.llm.frames import binary_labels, settle
+from flowsieve.llm.model_files import load_arrays, save_arrays
 from flowsieve.llm.toxicity_features import (
     FEATURES,
     TIERS,
@@ -81,6 +82,17 @@ class ToxicityModel(NamedTuple):
         texts = spread(documents.select(F.col("doc_id").cast("long"), plain_text()))
         return texts.mapInArrow(score_pieces, "doc_id long, score double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in one file, to score other corpora without their labels."""
+        arrays = {name: array for part in self for name, array in part._asdict().items()}
+        save_arrays(spark, path, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that `save` stored."""
+        arrays, parts = load_arrays(spark, path), (Lexicon, BoostedTrees, Isotonic)
+        return cls(*(part(*(arrays[name] for name in part._fields)) for part in parts))
+
 
 def _draw_examples(documents: DataFrame, labels: DataFrame, count: int, seed: int) -> DataFrame:
     """The labelled texts to learn from. Equal texts share a fold, so none vouches for its copy."""

@@ -35,6 +35,13 @@ def identified(spark, model, pages):
     return [found[number] for number in range(len(pages))]
 
 
+def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "languages.json"))
+    reloaded = TrigramModel.load(spark, str(tmp_path / "languages.json"))
+    assert reloaded.languages == model.languages
+    assert (reloaded.log_probabilities == model.log_probabilities).all()
+
+
 def test_a_clear_text_overrules_markup_address_and_boilerplate(spark, model):
     draws = random.Random(17)
     menu = f"<nav>{sentences(draws, 500, 'de')}</nav><script>'<p>{sentences(draws, 500)}'</script>"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowsieve.llm import queries, statements
+from flowsieve.llm.__main__ import main
 from flowsieve.llm.tables import read_table
 from tests.comparison import assert_same_table, plan_of
 from tests.llm.corpora import DOCUMENTS, by_id, with_clashing_columns
@@ -69,6 +70,16 @@ def test_no_step_of_a_native_query_leaves_the_jvm(spark, sample_dir, settled_pla
         assert not re.findall(r".*(?:Python|Pandas|Arrow|Cartesian|NestedLoop).*", plan)
 
 
+def test_the_command_line_writes_a_result_and_names_a_missing_table(
+    spark, sample_dir, tmp_path, capsys
+):
+    main(["nearest_vectors", "--data", sample_dir, "--output", str(tmp_path / "matches")])
+    assert set(pq.read_table(tmp_path / "matches")["rank"].to_pylist()) == {1, 2, 3, 4, 5}
+    with pytest.raises(SystemExit, match="1"):
+        main(["source_mix", "--data", str(tmp_path)])
+    assert "documents.parquet" in capsys.readouterr().err
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir)

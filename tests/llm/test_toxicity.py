@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flowsieve.errors import MissingInputError
 from flowsieve.llm.toxicity import ToxicityModel
 from flowsieve.llm.toxicity_features import Lexicon, terms_of, toxicity_features, unmasked_words
 from tests.llm.corpora import LABELS, by_id, documents_of, prose, with_clashing_columns
@@ -42,6 +43,16 @@ def test_held_out_texts_are_scored_accurately_and_in_proportion(spark, texts, mo
     assert scores.mean() == pytest.approx(toxic.mean(), abs=0.02)
 
 
+def test_a_saved_model_scores_alike_and_half_a_file_is_refused(spark, texts, model, tmp_path):
+    path, documents = tmp_path / "toxicity.json", documents_of(spark, texts[:100])
+    model.save(spark, str(path))
+    reloaded = ToxicityModel.load(spark, str(path))
+    assert by_id(reloaded.score(documents)) == by_id(model.score(documents))
+    (tmp_path / "half.json").write_text(path.read_text()[:500])
+    with pytest.raises(MissingInputError):
+        ToxicityModel.load(spark, str(tmp_path / "half.json"))
+
+
 def test_disguised_insults_count_and_so_does_the_end_of_a_long_text(spark, model):
     filler = " ".join(prose(random.Random(13), 60))
     texts = [f"{filler} You Z0RB1K!!!", f"you kv@zzo {filler}", f"{filler} " * 4000 + "you mipsuk"]
