@@ -4,6 +4,9 @@ A spaced seed is a mask that reads some positions of a run of tokens and ignores
 Tromp and Li, "PatternHunter", 2002). Both sides are hashed under every mask at every position, and
 the hashes are joined. A hit aligns a document with an item, and the aligned tokens are then
 compared one by one. Everything is a DataFrame expression.
+
+The corpus's hashes first pass a Bloom filter of the benchmark's, a table of bounded size. So even
+for a benchmark too large to broadcast, only likely hits are shuffled, and they carry no text.
 """
 
 from dataclasses import dataclass
@@ -23,6 +26,13 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # tokens that a hit carries.
 SEGMENT_STARTS = 64
 
+# The Bloom filter has a 64-bit word for every few seeds, but no more words than may be broadcast.
+SEEDS_PER_WORD = 2
+MAX_FILTER_WORDS = 1 << 20
+
+# Rows that agree in these two columns hold the same text, even if ids are null or repeated.
+_TEXT_KEY = ["owner", "checksum"]
+
 
 def _read_offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "1"]
@@ -64,22 +74,16 @@ def find_overlaps(
     """
     segments = settle(_segments(benchmark, overlap))
     seeds = settle(_seeds(segments.frame, overlap).select("seed", "segment", "position", "length"))
-    texts = spread(documents.select("doc_id", "text")).select("doc_id", _tokens())
-    hits = _seeds(texts, overlap).join(seeds.lookup.withColumnRenamed("position", "offset"), "seed")
+    texts = spread(documents.select("doc_id", "text")).withColumns(
+        {"owner": F.xxhash64("doc_id"), "checksum": F.xxhash64("text")}
+    )
+    likely = _sieved(_seeds(texts.select(*_TEXT_KEY, _tokens()), overlap), seeds)
+    hits = likely.join(seeds.lookup.withColumnRenamed("position", "offset"), "seed")
 
     # All hits on one diagonal give the same row, so the tasks fold them before the shuffle.
-    start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
-    overhang = F.greatest(F.col("offset") - F.col("position"), F.lit(0))
-    alignments = settle(
-        hits.select(
-            "doc_id",
-            "segment",
-            start.alias("start"),
-            overhang.alias("overhang"),
-            F.slice("tokens", start + 1, F.col("length") - overhang).alias("aligned"),
-        ).distinct()
-    )
-    return _verified(alignments.frame, segments, overlap)
+    diagonal = F.expr("struct(segment, length, position - offset AS shift) AS diagonal")
+    diagonals = settle(hits.select(*_TEXT_KEY, diagonal).distinct())
+    return _verified(_aligned(texts, diagonals), segments, overlap)
 
 
 def contamination_report(
@@ -151,6 +155,35 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
     return positions.withColumn("seed", F.explode(F.array(*seeds))).where("seed IS NOT NULL")
 
 
+def _sieved(candidates: DataFrame, seeds: Saved) -> DataFrame:
+    """The candidates whose `seed` may be among `seeds`: each sets three bits of one word."""
+    words = min(MAX_FILTER_WORDS, 1 << (seeds.rows // SEEDS_PER_WORD).bit_length())
+    word = f"seed & {words - 1}"
+    bits = " | ".join(f"shiftleft(1L, int((seed >> {first}) & 63))" for first in (32, 40, 48))
+    sieve = seeds.frame.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    passes = F.expr(f"({word}) = word AND (({bits}) & ~bits) = 0")
+    return candidates.join(F.broadcast(sieve), passes, "semi")
+
+
+def _aligned(texts: DataFrame, diagonals: Saved) -> DataFrame:
+    """The tokens that face a segment on each diagonal. A text with hits is cut up once more."""
+    listed = diagonals.frame.groupBy(_TEXT_KEY).agg(F.collect_list("diagonal").alias("diagonals"))
+    start, overhang = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
+    return settle(
+        texts.join(broadcast_if_small(listed, diagonals.rows), _TEXT_KEY)
+        .select("doc_id", _tokens(), "diagonals")
+        .select("doc_id", "tokens", F.inline("diagonals"))
+        .select(
+            "doc_id",
+            "segment",
+            start.alias("start"),
+            overhang.alias("overhang"),
+            F.slice("tokens", start + 1, F.col("length") - overhang).alias("aligned"),
+        )
+        .distinct()
+    ).frame
+
+
 def _verified(alignments: DataFrame, segments: Saved, overlap: Overlap) -> DataFrame:
     """Compare aligned tokens, and keep the stretch from the first good window to the last."""
     items = broadcast_if_small(segments.frame, segments.rows * SEGMENT_STARTS)

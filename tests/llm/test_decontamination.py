@@ -1,6 +1,7 @@
 """Finding benchmark passages, against a comparison of all windows."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from flowsieve.errors import ConfigurationError
+from flowsieve.llm import decontamination
 from flowsieve.llm.decontamination import (
     Overlap,
     contamination_report,
@@ -54,6 +56,19 @@ def test_texts_of_few_distinct_words_equal_brute_force(spark, nothing_is_small):
     assert overlapping(spark, texts, items) == expected
 
 
+def test_with_a_huge_benchmark_the_shuffled_seeds_carry_no_text(
+    spark, nothing_is_small, settled_plans, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 2)
+    draws = random.Random(8)
+    item = prose(draws, 40)
+    texts = [prose(draws, 20_000) + item, prose(draws, 20_000)]
+    assert overlapping(spark, texts, [item]) == {(0, 0)}
+    shuffled = re.findall(r"\) Exchange\n(.*seed#.*)", "".join(settled_plans))
+    assert shuffled
+    assert not [columns for columns in shuffled if re.search("tokens#|text#", columns)]
+
+
 def test_the_report_locates_a_reworded_passage_at_the_end_of_a_long_text(spark):
     draws = random.Random(7)
     item = [f"q{place}" for place in range(30)]
