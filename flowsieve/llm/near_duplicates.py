@@ -8,6 +8,9 @@
 
 A tile returns one row for each of its texts at most, with its number of links and the smallest text
 that it is connected to. The pairs themselves never leave the task.
+
+Counting links takes every tile. Where only the classes are wanted, texts that are known to be
+connected need not meet, and the work on a huge group of near copies grows only with its size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,18 +34,22 @@ from flowsieve.llm.minhash import (
     signatures,
 )
 from flowsieve.llm.words import text_pieces
-from flowsieve.runtime import Saved, broadcast_if_small, spread
+from flowsieve.operators.ordering import running_totals
+from flowsieve.runtime import Saved, broadcast_if_small, checkpoint, spread, tasks_for
 
-# A block is planned to hold at most this many texts and this many shingles.
+# A block is planned to hold at most about this many texts and this many shingles.
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 500_000
 
+# The tiles of buckets with at least so many texts are dealt to the tasks in turn, not by hash.
+DEALT_BUCKET_TEXTS = 64
+MIN_TASK_SEATS = 500
+
 _PAIRS_AT_ONCE = 1 << 16
 
 # A distinct text is known by the smallest id that holds it, and by its fingerprint.
 _TEXT = ["text_id", "fingerprint"]
-_SEAT = ["tile", "band", "side"]
-_SEAT_SCHEMA = "text_id long, fingerprint binary, tile long, band int, side int"
+_FINDING = "text_id long, fingerprint binary, links long, smaller long"
 
 # The two blocks of a tile are its sides; a block that meets itself is on both.
 _BOTH, _LEFT, _RIGHT = 0, 1, -1
@@ -64,23 +71,30 @@ def similarity_classes(
     that share an id share a class. A row with a null id takes no part and has a null class. Other
     columns are ignored.
     """
-    texts = spread(documents.select(F.col("doc_id").cast("long"), plain_text()))
-    texts = texts.withColumn("fingerprint", F.unhex(F.md5("text")))
-    sketch_schema = "doc_id long, fingerprint binary, size long, signature binary"
-    sketches = settle(texts.mapInArrow(partial(_sketch, settings), sketch_schema)).frame
-    distinct = settle(
-        sketches.where("size > 0 AND doc_id IS NOT NULL")
-        .groupBy("fingerprint", "size", "signature")
-        .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
-    )
-    seats = _with_signatures(_seat_in_tiles(distinct.frame, settings, block_texts), distinct)
-    promising = settle(_by_tile(seats).mapInArrow(partial(_prune, settings), _SEAT_SCHEMA))
-    findings = settle(
-        _by_tile(_with_texts(promising, distinct, texts)).mapInArrow(
-            partial(_verify, settings), "text_id long, fingerprint binary, links long, smaller long"
-        )
-    )
-    return _classify(sketches, distinct, findings)
+    join = _SelfJoin(documents, settings, block_texts)
+    return join.classify(join.compare(join.members, join.shared_buckets(join.members)))
+
+
+def duplicate_classes(
+    documents: DataFrame,
+    settings: JaccardSettings = JaccardSettings(),
+    block_texts: int = BLOCK_TEXTS,
+) -> DataFrame:
+    """Exactly the result of `similarity_classes` but for `n_links`, with fewer comparisons.
+
+    At first only one block of each bucket meets the others. After that, the texts that are still
+    outside a large bucket's main class meet all of its texts.
+    """
+    join = _SelfJoin(documents, settings, block_texts)
+    buckets = join.shared_buckets(join.members)
+    first_blocks = Saved(buckets.frame.withColumn("leading", F.lit(1)), buckets.rows)
+    findings = join.compare(join.members, first_blocks)
+    large = checkpoint(buckets.frame.where("blocks > 1").select("bucket"))
+    if large.rows:
+        members = _with_main_class(join.members.join(large.lookup, "bucket"), findings)
+        more = join.compare(members, join.shared_buckets(members))
+        findings = Saved(findings.frame.union(more.frame), findings.rows + more.rows)
+    return join.classify(findings).drop("n_links")
 
 
 def drop_near_duplicates(
@@ -90,7 +104,7 @@ def drop_near_duplicates(
 
     If several rows have that id, one of them stays. Rows with a null id all stay.
     """
-    classes = settle(similarity_classes(documents, settings)).frame
+    classes = settle(duplicate_classes(documents, settings)).frame
     kept = without_ids(documents, classes.where("doc_id != class_id"))
     rows_by_id = classes.where("doc_id = class_id").groupBy("doc_id").count()
     repeated = settle(rows_by_id.where("count > 1").select("doc_id"))
@@ -100,71 +114,139 @@ def drop_near_duplicates(
     return without_ids(kept, repeated.frame).unionByName(once)
 
 
-def _seat_in_tiles(distinct: DataFrame, settings: JaccardSettings, block_texts: int) -> Saved:
-    """Each text's seats: one in every tile that its block of a shared bucket is a side of."""
-    width = settings.band_values * VALUE.itemsize
-    members = distinct.withColumn("band", F.expr(f"explode(sequence(0, {settings.bands - 1}))"))
-    members = members.withColumn(
-        "bucket", F.xxhash64("band", F.expr(f"substring(signature, band * {width} + 1, {width})"))
-    )
-    fullness = F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_SHINGLES)
-    shared = settle(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.ceil(fullness).alias("blocks"))
-        .where("texts > 1")
-        .selectExpr("bucket", "int(least(blocks, texts)) AS blocks")
-    )
-    block, other = F.pmod(F.hash("bucket", "fingerprint"), "blocks"), F.col("other")
-    return settle(
-        members.join(shared.lookup, "bucket")
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .select(
+class _SelfJoin:
+    """The sketches of a corpus, its `distinct` texts, and those as `members` of their buckets.
+
+    A member takes up `places` in a block, a long text several. It `is_settled` if it is known to
+    be connected to all other settled members of its bucket.
+    """
+
+    def __init__(self, documents: DataFrame, settings: JaccardSettings, block_texts: int) -> None:
+        self.settings, self.block_texts = settings, block_texts
+        texts = spread(documents.select(F.col("doc_id").cast("long"), plain_text()))
+        self.texts = texts.withColumn("fingerprint", F.unhex(F.md5("text")))
+        sketch = "doc_id long, fingerprint binary, size long, signature binary"
+        self.sketches = settle(self.texts.mapInArrow(partial(_sketch, settings), sketch)).frame
+        self.distinct = settle(
+            self.sketches.where("size > 0 AND doc_id IS NOT NULL")
+            .groupBy("fingerprint", "size", "signature")
+            .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
+        ).frame
+        width = settings.band_values * VALUE.itemsize
+        banded = self.distinct.withColumn("band", F.explode(F.lit(list(range(settings.bands)))))
+        self.members = banded.selectExpr(
             *_TEXT,
-            F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
             "band",
-            F.signum(other - block).cast("int").alias("side"),
+            f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
+            f"least(size * {block_texts} DIV {BLOCK_SHINGLES} + 1, {block_texts}) AS places",
+            "false AS is_settled",
         )
-    )
 
+    def shared_buckets(self, members: DataFrame) -> Saved:
+        """The buckets with anything to compare, and their numbers of `blocks`.
+
+        The first of those are the `open` ones, of unsettled members. They are also the `leading`
+        ones, which meet all blocks.
+        """
+        return settle(
+            members.groupBy("bucket")
+            .agg(
+                F.expr("count(1) AS texts"),
+                F.expr(f"ceil(sum(if(is_settled, 0, places)) / {self.block_texts}) AS open"),
+                F.expr(f"ceil(sum(if(is_settled, places, 0)) / {self.block_texts}) AS settled"),
+            )
+            .where("texts > 1 AND open > 0")
+            .selectExpr("bucket", "texts", "open + settled AS blocks", "open", "open AS leading")
+        )
+
+    def compare(self, members: DataFrame, buckets: Saved) -> Saved:
+        """What the tiles find for each text: its `links`, and a `smaller` text that it reaches."""
+        seats = _seat_in_tiles(members, buckets)
+        signed = seats.frame.join(self.distinct.drop("size").hint("merge"), _TEXT)
+        promising = settle(
+            _by_tile(signed, seats.rows).mapInArrow(partial(_prune, self.settings), signed.schema)
+        )
+        wanted = broadcast_if_small(promising.frame.select("text_id").distinct(), promising.rows)
+        fetched = self.texts.withColumnRenamed("doc_id", "text_id").join(wanted, "text_id", "semi")
+        with_texts = promising.frame.hint("merge").join(fetched.dropDuplicates(_TEXT), _TEXT)
+        verify = partial(_verify, self.settings)
+        return settle(_by_tile(with_texts, promising.rows).mapInArrow(verify, _FINDING))
+
+    def classify(self, findings: Saved) -> DataFrame:
+        """Carry what the tiles found for distinct texts back to the documents."""
+        degrees = findings.frame.groupBy("fingerprint").agg(F.sum("links").alias("links"))
+        linked = settle(
+            self.distinct.join(degrees.hint("merge"), "fingerprint", "left")
+            .selectExpr("fingerprint", "text_id", "copies - 1 + coalesce(links, 0) AS links")
+            .where("links > 0")
+        ).frame
+        rows = settle(
+            self.sketches.select("doc_id", _fingerprint_if_identified())
+            .join(linked.hint("merge"), "fingerprint", "left")
+            .selectExpr(
+                "doc_id AS node",
+                "coalesce(text_id, doc_id) AS copy_of",
+                "coalesce(links, 0) AS n_links",
+            )
+        ).frame
+        copies = rows.where("copy_of < node").select("node", "copy_of")
+        stars = link_to_smallest(settle(_links(findings).union(copies))).frame
+        return rows.join(stars.hint("merge"), "node", "left").selectExpr(
+            "node AS doc_id", "coalesce(smaller, node) AS class_id", "n_links", "copy_of"
+        )
 
-def _with_signatures(seats: Saved, distinct: Saved) -> DataFrame:
-    return distinct.frame.join(seats.lookup, _TEXT).select(*_TEXT, *_SEAT, "signature")
 
+def _links(findings: Saved) -> DataFrame:
+    return findings.frame.where("smaller < text_id").selectExpr("text_id AS node", "smaller")
 
-def _with_texts(seats: Saved, distinct: Saved, texts: DataFrame) -> DataFrame:
-    """The seats with their signatures and texts. Each wanted text is fetched once."""
-    wanted = broadcast_if_small(seats.frame.select(_TEXT).distinct(), seats.rows)
-    fetched = texts.withColumnRenamed("doc_id", "text_id").join(wanted, _TEXT).dropDuplicates(_TEXT)
-    return fetched.join(distinct.frame.join(seats.lookup, _TEXT).hint("merge"), _TEXT)
 
+def _with_main_class(members: DataFrame, findings: Saved) -> DataFrame:
+    """Mark as settled the members that the findings put into the largest class of their bucket."""
+    stars = link_to_smallest(Saved(_links(findings), findings.rows)).frame.hint("merge")
+    classed = settle(
+        members.join(stars, F.expr("text_id = node"), "left").selectExpr(
+            *members.columns, "coalesce(smaller, text_id) AS class_id"
+        )
+    ).frame
+    sizes = classed.groupBy("bucket", "class_id").count()
+    main = settle(sizes.groupBy("bucket").agg(F.max_by("class_id", "count").alias("main")))
+    return classed.join(main.lookup, "bucket").withColumn("is_settled", F.expr("class_id = main"))
 
-def _by_tile(seats: DataFrame) -> DataFrame:
-    return seats.repartition("tile").sortWithinPartitions("tile", "text_id")
 
+def _seat_in_tiles(members: DataFrame, buckets: Saved) -> Saved:
+    """Each member's seats: one in every tile that its block is a side of.
 
-def _classify(sketches: DataFrame, distinct: Saved, findings: Saved) -> DataFrame:
-    """Carry what the tiles found for distinct texts back to the documents."""
-    links = findings.frame.withColumnRenamed("text_id", "node").where("smaller < node")
-    degrees = findings.frame.groupBy("fingerprint").agg(F.sum("links").alias("links"))
-    known = distinct.frame.select("fingerprint", "text_id", "copies").join(
-        broadcast_if_small(degrees, findings.rows), "fingerprint", "left"
+    A bucket's tiles are numbered row by row through the triangle of its blocks.
+    """
+    tiles = F.expr("leading * blocks - leading * (leading - 1) DIV 2")
+    is_dealt = F.col("texts") >= DEALT_BUCKET_TEXTS
+    dealt = checkpoint(buckets.frame.where(is_dealt).withColumn("tiles", tiles))
+    numbered = (
+        running_totals(dealt, ["texts", "bucket"], {"tiles_through": "tiles"})
+        .unionByName(buckets.frame.where(~is_dealt), allowMissingColumns=True)
+        .withColumn("first_tile", F.expr("coalesce(tiles_through - tiles, bucket DIV 2)"))
     )
-    members = settle(
-        sketches.select("doc_id", _fingerprint_if_identified())
-        .join(broadcast_if_small(known, distinct.rows), "fingerprint", "left")
+    draw = "hash(bucket, fingerprint)"
+    block = f"if(is_settled, open + pmod({draw}, blocks - open), pmod({draw}, open))"
+    others = "sequence(0L, if(block < leading, blocks, leading) - 1)"
+    return settle(
+        members.join(broadcast_if_small(numbered, buckets.rows), "bucket")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr(f"explode({others})"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .selectExpr(
-            "doc_id AS node",
-            "coalesce(text_id, doc_id) AS smaller",
-            "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+            *_TEXT,
+            "first_tile + low * blocks - low * (low + 1) DIV 2 + high AS tile",
+            "band",
+            "int(sign(other - block)) AS side",
         )
     )
-    copies = members.frame.where("smaller < node")
-    stars = link_to_smallest(settle(copies.drop("n_links").union(links.select("node", "smaller"))))
-    return (
-        members.frame.withColumnRenamed("smaller", "copy_of")
-        .join(stars.lookup, "node", "left")
-        .selectExpr("node AS doc_id", "coalesce(smaller, node) AS class_id", "n_links", "copy_of")
-    )
+
+
+def _by_tile(seats: DataFrame, rows: int) -> DataFrame:
+    tasks = tasks_for(seats.sparkSession, rows, MIN_TASK_SEATS)
+    dealt = seats.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions("tile", "text_id")
 
 
 def _fingerprint_if_identified() -> Column:
@@ -211,7 +293,7 @@ def _prune(
         in_a_pair = np.zeros(seats.num_rows, bool)
         for rows, pairs in _tiles(settings, seats):
             in_a_pair[rows][pairs] = True
-        yield from seats.drop_columns("signature").filter(in_a_pair).to_batches()
+        yield from seats.filter(in_a_pair).to_batches()
 
 
 def _verify(

@@ -8,8 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flowsieve.llm import near_duplicates
 from flowsieve.llm.minhash import JaccardSettings, plausible_pairs, shingles, signatures
-from flowsieve.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from flowsieve.llm.near_duplicates import (
+    drop_near_duplicates,
+    duplicate_classes,
+    similarity_classes,
+)
 from tests.llm.corpora import by_id, documents_of, prose, with_clashing_columns
 
 
@@ -61,6 +66,27 @@ def test_a_group_spread_over_many_tiles_loses_and_doubles_no_link(spark, nothing
     assert found_classes(documents_of(spark, texts), block_texts=7) == classes_by_brute_force(texts)
 
 
+def test_skipping_connected_texts_gives_the_same_classes(spark, texts):
+    found = by_id(duplicate_classes(documents_of(spark, texts), block_texts=2))
+    assert {doc_id: row.class_id for doc_id, row in found.items()} == {
+        doc_id: class_id for doc_id, (class_id, _) in classes_by_brute_force(texts).items()
+    }
+
+
+def test_the_work_on_a_huge_group_of_near_copies_grows_only_with_its_size(spark, monkeypatch):
+    def count_seats(seats, rows):
+        seat_counts.append(rows)
+        return by_tile(seats, rows)
+
+    seat_counts, by_tile, draws = [], near_duplicates._by_tile, random.Random(6)
+    monkeypatch.setattr(near_duplicates, "_by_tile", count_seats)
+    words = prose(draws, 150)
+    group = documents_of(spark, (" ".join(edited(draws, words, 1)) for _ in range(1000)))
+    classes = duplicate_classes(group, block_texts=20)
+    assert {row.class_id for row in classes.collect()} == {0}
+    assert max(seat_counts) < 2 * 1000 * JaccardSettings().bands
+
+
 def test_one_document_of_each_class_stays(spark, texts):
     kept = by_id(drop_near_duplicates(documents_of(spark, texts)))
     assert set(kept) == {class_id for class_id, _ in classes_by_brute_force(texts).values()}
