@@ -63,6 +63,37 @@ class _CalibratedView(NamedTuple):
         return self.calibration.log_odds(self.trees.margins(rows))
 
 
+class QualityModel(NamedTuple):
+    """The two calibrated classifiers, and the weights by which their verdicts are combined."""
+
+    views: dict[str, _CalibratedView]
+    weights: Logistic
+
+    @classmethod
+    def fit(
+        cls, documents: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()
+    ) -> tuple["QualityModel", DataFrame]:
+        """Co-train on a corpus. Returns the model and the corpus's scores, as `score_quality`."""
+        known = settle(binary_labels(labels, "quality"))
+        features = settle(_describe(documents).join(known.lookup, "doc_id", "left")).frame
+        labelled = settle(features.where("has_words AND label IS NOT NULL").distinct())
+        drawn = exact_sample(
+            labelled.frame, training.max_examples, training.seed, ["row_key"], labelled.rows
+        )
+        truth = drawn.select(_EXAMPLE_COLUMNS).toArrow().sort_by("row_key")
+
+        examples = dict.fromkeys(VIEWS, truth)
+        unlabelled = features.where("has_words AND label IS NULL").drop("label")
+        for round_no in range(training.rounds if truth.num_rows else 0):
+            examples = _exchange(unlabelled, examples, truth, training, round_no)
+        model = cls(*_calibrate(examples, truth["label"].to_numpy()))
+        return model, _judge(features, *model)
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Judge further documents where they are read, without labels and without a shuffle."""
+        return _judge(_describe(documents), *self)
+
+
 def score_quality(
     documents: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()
 ) -> DataFrame:
@@ -76,19 +107,7 @@ def score_quality(
     other columns are ignored. Labels that are null, contradict each other or have no document are
     ignored; without any label all texts with words score 0.5 and are kept.
     """
-    known = settle(binary_labels(labels, "quality"))
-    features = settle(_describe(documents).join(known.lookup, "doc_id", "left")).frame
-    labelled = settle(features.where("has_words AND label IS NOT NULL").distinct())
-    drawn = exact_sample(
-        labelled.frame, training.max_examples, training.seed, ["row_key"], labelled.rows
-    )
-    truth = drawn.select(_EXAMPLE_COLUMNS).toArrow().sort_by("row_key")
-
-    examples = dict.fromkeys(VIEWS, truth)
-    unlabelled = features.where("has_words AND label IS NULL").drop("label")
-    for round_no in range(training.rounds if truth.num_rows else 0):
-        examples = _exchange(unlabelled, examples, truth, training, round_no)
-    return _judge(features, *_calibrate(examples, truth["label"].to_numpy()))
+    return QualityModel.fit(documents, labels, training)[1]
 
 
 def drop_low_quality(
