@@ -9,7 +9,8 @@ anchor is the run of words at such a position, short enough to end inside the wi
 2. Each anchor that occurs twice is extended, left and right, to all the windows that hold it.
 3. Those windows are compared in full, by 96 bits of hash, and the ones that occur twice are cut.
 
-Neither comparison forms pairs, so a passage that a million documents share costs a million rows.
+Neither comparison forms pairs. Windows are counted before they are shuffled, and only the few that
+prove to be lone travel back to their texts, so a passage that many documents share costs little.
 """
 
 from collections.abc import Iterable, Iterator
@@ -67,24 +68,35 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
         lambda batches: _salted(_anchors(batches, period, window - period + 1)),
         f"{_PLACE}, hash long, salt int",
     )
-    reach = _spans(_repeated(anchors, "hash"), 1 - period, period)
+    reach = _spans(_repeated(anchors), 1 - period, period)
     windows = _with_spans(texts, reach, "inner").mapInArrow(
-        lambda batches: _salted(_windows(batches, window)),
-        f"{_PLACE}, hash long, second_hash int, salt int",
+        lambda batches: _windows(batches, window), f"{_PLACE}, hash long, second_hash int"
     )
-    cuts = _spans(_repeated(windows, "hash", "second_hash"), 0, window)
-    return _with_spans(texts, cuts, "left").mapInArrow(
-        lambda batches: map(_cut, text_pieces(batches)), _RESULT
+    lone = _spans(_lone(windows), 0, 1)
+    both = Saved(reach.frame.union(lone.frame), reach.rows + lone.rows)
+    return _with_spans(texts, both, "left").mapInArrow(
+        lambda batches: (_cut(piece, window) for piece in text_pieces(batches)), _RESULT
     )
 
 
-def _repeated(runs: DataFrame, *key: str) -> DataFrame:
-    """The places of the runs whose key occurs more than once."""
-    occurrences = F.count("*").over(Window.partitionBy(*key, "salt"))
-    counted = runs.withColumn("occurrences", occurrences)
+def _repeated(anchors: DataFrame) -> DataFrame:
+    """The places of the anchors that occur more than once."""
+    occurrences = F.count("*").over(Window.partitionBy("hash", "salt"))
+    counted = anchors.withColumn("occurrences", occurrences)
     return counted.where("salt > 0 OR occurrences > 1").select(*_TEXT_KEY, "position")
 
 
+def _lone(windows: DataFrame) -> DataFrame:
+    """The places of the windows that occur just once."""
+    place = [*_TEXT_KEY, "position"]
+    return (
+        windows.groupBy("hash", "second_hash")
+        .agg(F.count("*").alias("occurrences"), *(F.max(name).alias(name) for name in place))
+        .where("occurrences = 1")
+        .select(place)
+    )
+
+
 def _spans(places: DataFrame, offset: int, length: int) -> Saved:
     """The union of the spans of `length` positions that begin `offset` after each place."""
     in_text = Window.partitionBy(*_TEXT_KEY).orderBy("position")
@@ -147,17 +159,16 @@ def _windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         )
 
 
-def _salted(runs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _salted(anchors: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give all but the first two occurrences of a hash in a piece a `salt` above 0.
 
     Those are known to be repeated and need not meet the others. So even a passage that fills a
     third of the corpus sends only two rows of each piece to the same task.
     """
-    for table in in_pieces(runs, PIECE_ROWS):
-        order = np.argsort(table["hash"].to_numpy(), kind="stable")
-        is_new = np.zeros(len(order), bool)
-        for name in {"hash", "second_hash"} & set(table.column_names):
-            is_new[1:] |= np.diff(table[name].to_numpy()[order]) != 0
+    for table in in_pieces(anchors, PIECE_ROWS):
+        hashes = table["hash"].to_numpy()
+        order = np.argsort(hashes, kind="stable")
+        is_new = np.diff(hashes[order], prepend=0) != 0
         ranks = np.arange(len(order), dtype=np.int32)
         salt = np.empty_like(ranks)
         salt[order] = (ranks - np.maximum.accumulate(ranks * is_new) - 1).clip(0)
@@ -172,10 +183,29 @@ def _listed_spans(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return owners, spans.field("start").to_numpy(), spans.field("end").to_numpy()
 
 
-def _cut(piece: pa.RecordBatch) -> pa.RecordBatch:
-    """Remove each span with the blanks that follow it."""
+def _covered_spans(
+    piece: pa.RecordBatch, words: Words, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the start and the end of every run of words that repeated windows cover.
+
+    The listed spans are those of the extended windows and, inside them, those of the lone ones. So
+    the repeated windows start between every other two of all their borders.
+    """
+    owners, *borders = _listed_spans(piece)
+    limits = (words.counts[owners] - window + 1).clip(0)
+    in_order = np.sort(np.clip(borders, 0, limits) + words.firsts[owners], axis=None)
+    firsts, stops = in_order[0::2], in_order[1::2]
+    starts, ends = firsts[firsts < stops], stops[firsts < stops] + window - 1
+    owners = words.owners[starts]
+    opens = (starts > np.roll(ends, 1)) | (np.diff(owners, prepend=-1) > 0)
+    before = words.firsts[owners[opens]]
+    return owners[opens], starts[opens] - before, ends[np.roll(opens, -1)] - before
+
+
+def _cut(piece: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Remove each covered span with the blanks that follow it."""
     words = Words.of(piece["text"])
-    owners, starts, ends = _listed_spans(piece)
+    owners, starts, ends = _covered_spans(piece, words, window)
     text_ends = words.borders[1:] - 1
     word_starts = np.append(words.starts, len(words.raw))
     cut_from = word_starts[words.firsts[owners] + starts]
@@ -196,6 +226,9 @@ def _cut(piece: pa.RecordBatch) -> pa.RecordBatch:
             ),
             "n_words": words.counts,
             "n_removed": per_text(ends - starts).astype(np.int64),
-            "removed_spans": piece["spans"].fill_null([]),
+            "removed_spans": pa.ListArray.from_arrays(
+                np.append(0, per_text().cumsum()).astype(np.int32),
+                pa.StructArray.from_arrays(list(np.int32([starts, ends])), ["start", "end"]),
+            ),
         }
     )
