@@ -35,6 +35,7 @@ class TrigramModel(NamedTuple):
         """Learn from about `examples` whole texts of each language of `documents` (text, lang).
 
         Rows with a null language are ignored. A language with fewer texts is learnt from all.
+        A text counts once, so that a huge group of copies cannot stand for its whole language.
         """
         labelled = documents.select(F.lower("lang").alias("lang"), plain_text()).dropna()
         sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
@@ -48,6 +49,7 @@ class TrigramModel(NamedTuple):
             cells = (
                 labelled.select(number.cast("int").alias("language"), "text")
                 .where(draw < F.get(limits, "language"))
+                .distinct()
                 .mapInArrow(_count_trigrams, "cell long, count long")
                 .groupBy("cell")
                 .agg(F.sum("count").alias("count"))

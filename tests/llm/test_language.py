@@ -35,6 +35,12 @@ def identified(spark, model, pages):
     return [found[number] for number in range(len(pages))]
 
 
+def test_copies_of_a_text_teach_no_more_than_one(spark):
+    rows = [("the thing", "en"), ("other words", "en"), ("ein ding", "de")]
+    once, copied = (spark.createDataFrame(rows + rows[:1] * more, EXAMPLES) for more in (0, 500))
+    assert (TrigramModel.fit(once)[1] == TrigramModel.fit(copied)[1]).all()
+
+
 def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "languages.json"))
     reloaded = TrigramModel.load(spark, str(tmp_path / "languages.json"))
