@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from flowsieve.llm.quality import CoTraining, drop_low_quality, score_quality
+from flowsieve.llm.quality import CoTraining, QualityModel, drop_low_quality, score_quality
 from tests.llm.corpora import DOCUMENTS, LABELS, by_id, sentences, with_clashing_columns
 
 LABELLED = 400
@@ -46,6 +46,11 @@ def test_the_metadata_teach_the_content_view_junk_that_no_label_shows(documents,
     assert accuracy(taught, "score") > 0.98
 
 
+def test_a_fitted_model_judges_documents_as_it_did_in_training(documents, labels):
+    model, scores = QualityModel.fit(documents, labels, CoTraining(rounds=0))
+    assert by_id(model.score(documents.repartition(3))) == by_id(scores)
+
+
 def test_a_bounded_sample_of_labels_filters_the_corpus(documents, labels, nothing_is_small):
     kept = drop_low_quality(documents, labels, CoTraining(max_examples=300))
     assert set(by_id(kept)) == {number for number in range(2000) if number % 4}
