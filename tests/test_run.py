@@ -1,6 +1,7 @@
 """The stages together and alone, through the command line."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from flowsieve.queries.statements import statement
 from flowsieve.sources import tables
 from flowsieve.sources.inputs import input_path, read_input
 from flowsieve.sources.warehouse import Warehouse
-from tests.builders import HEADER, column, csv_line, delivery, flow, write_tables
+from tests.builders import DAY, HEADER, column, csv_line, delivery, flow, write_tables
 from tests.comparison import assert_same_table, run_sql
 from tests.faults import Stopped, failing_once, stop_at_write
 
@@ -147,6 +148,18 @@ def test_maintenance_commands_work_on_a_loaded_warehouse(command, warehouse, sou
     assert actions == {"insert": 43, "deduplicate": 1}
 
 
+def test_a_day_is_applied_and_the_one_before_archived(command, warehouse, finished, tmp_path):
+    shutil.copytree(finished.root, warehouse.root)
+    feed = [delivery(1, flow(100, DAY, bytes_sent=2e6))]
+    folder = write_tables(tmp_path, flow_feed=feed)
+
+    (report,) = command("daily", "--feed", input_path(folder, "flow_feed"))
+    assert report["rows"]["alerts"] == finished.read(tables.ALERTS).count() + 1
+    raised = warehouse.read(tables.ALERT_LOG).where("alert_change = 'raised'")
+    assert column(raised, "row_id") == [100]
+    assert command("archive", "--before", "2024-01-02") == {"rows_moved": 43, "rows_kept": 1}
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_every_stream_starts_from_the_command_line(finished, source, tmp_path, job):
     folder = write_tables(tmp_path, flow_feed=[delivery(1, flow(100))])

@@ -25,6 +25,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.scratch_path(session, "anything")
 
 
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    summary = session.range(90_000).selectExpr("id AS key", "1 AS weight")
+    joined = runtime.attach(rows, runtime.Saved(summary, runtime.MAX_BROADCAST_ROWS + 1), ["key"])
+    tasks = joined.selectExpr("spark_partition_id() AS task", "id").toPandas()["task"]
+    assert len(tasks) == 90_000
+    assert tasks.value_counts().max() < 10_000
+
+
 @pytest.mark.parametrize(("extra_rows", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_up_to_the_bound(spark, extra_rows, join):
     side = runtime.broadcast_if_small(spark.range(3), runtime.MAX_BROADCAST_ROWS + extra_rows)
