@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from flowsieve.functions.numbers import finite_or_zero, seeded_hash
 from flowsieve.models.plane import PathPlane
+from flowsieve.models.samples import chance_of_a_draw, draw_parcels, group_key, unpack_samples
 from flowsieve.models.tree import LEAF, Tree, TreeWalk, expected_depth, gather, grow_tree
 from flowsieve.runtime import attach, checkpoint, counted, spread, task_count
 from flowsieve.schemas import DOUBLE, schema
@@ -92,7 +93,7 @@ class Forest:
         row order nor partitioning nor a retried task changes the result.
         """
         tree_ids = range(first_tree_id, first_tree_id + settings.trees)
-        chances = checkpoint(rows.groupBy(*groups).agg(_chance_of_a_draw(settings.max_samples)))
+        chances = checkpoint(rows.groupBy(*groups).agg(chance_of_a_draw(settings.max_samples)))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         per_bundle = max(1, min(MAX_BUNDLE_TREES, math.ceil(settings.trees * chances.rows / cores)))
 
@@ -110,7 +111,7 @@ class Forest:
             seeded_hash(settings.seed, F.lit(first_tree_id), *key).alias("draw"),
             _point(settings.features).alias("point"),
         )
-        drawn = _draw_samples(attach(points, chances, groups), settings.trees, per_bundle)
+        drawn = draw_parcels(attach(points, chances, groups), groups, settings.trees, per_bundle)
         bundles = math.ceil(settings.trees / per_bundle) * chances.rows
         tasks = _one_task_each(drawn, groups, "bundle", bundles)
         trees = tasks.applyInArrow(grow_bundle, ", ".join(columns))
@@ -189,7 +190,7 @@ class Forest:
         """
         if self.node_count > MAX_BROADCAST_NODES:
             return None
-        trees = self.trees.withColumn("group_key", _group_key(self.groups)).toArrow()
+        trees = self.trees.withColumn("group_key", group_key(self.groups)).toArrow()
         return self.trees.sparkSession.sparkContext.broadcast((trees, {}))
 
     def _measure(self, rows: DataFrame, measure: _Measure) -> DataFrame:
@@ -213,7 +214,7 @@ class Forest:
         # Marked so that a filter on the result is not answered by measuring a second time.
         measure_once = measure_batches.asNondeterministic()
         return rows.withColumn(
-            "measured", measure_once(_group_key(self.groups), _point(self.features))
+            "measured", measure_once(group_key(self.groups), _point(self.features))
         )
 
     def _measure_by_shard(self, rows: DataFrame, measure: _Measure) -> DataFrame:
@@ -250,10 +251,6 @@ def _point(features: Sequence[str]) -> Column:
     return F.struct(*(finite_or_zero(name).alias(name) for name in features))
 
 
-def _group_key(groups: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *groups)
-
-
 def _group_by_group(
     measure_group: Callable[[int, pa.Array], pa.Array], keys: np.ndarray, points: pa.Array
 ) -> pa.Array:
@@ -272,56 +269,16 @@ def _one_task_each(rows: DataFrame, groups: Sequence[str], part: str, parts: int
     """
     tasks = max(1, min(2 * parts if groups else parts, task_count(rows.sparkSession)))
     first_task = F.pmod(F.hash(*groups), tasks) if groups else F.lit(0)
-    placed = rows.withColumn("task", F.pmod(first_task + F.col(part), tasks))
+    placed = rows.withColumn("task", F.pmod(first_task + F.col(part), tasks).cast("int"))
     return placed.repartitionById(tasks, "task").groupBy("task", *groups, part)
 
 
-def _chance_of_a_draw(max_samples: int) -> Column:
-    """A tree draws slightly more rows than it needs; it falls short with a chance below 1e-20."""
-    wanted = max_samples + 10 * math.isqrt(max_samples) + 120
-    return F.expr(f"least(try_divide({wanted}, count(1)), 1) AS chance")
-
-
-def _draw_samples(points: DataFrame, trees: int, per_bundle: int) -> DataFrame:
-    """Each row in each `bundle` of trees that drew it, with a bit in `drawn_by` for each of those.
-
-    Every tree draws every row independently, with the row's `chance`. So the first tree to draw a
-    row follows a geometric distribution, and one hash rules out the rows that no tree draws. Only
-    the others are hashed again for each later tree.
-    """
-
-    def uniform(key: str) -> str:
-        return f"shiftrightunsigned(xxhash64({key}), 11) / {2**53}D"
-
-    def bit_if_drawn(bit: int) -> str:
-        tree = f"bundle * {per_bundle} + {bit}"
-        is_later_draw = f"{tree} > first_tree AND {uniform(f'draw, {tree}')} < chance"
-        return f"if({tree} < {trees} AND ({tree} = first_tree OR {is_later_draw}), {1 << bit}, 0)"
-
-    first_tree = f"coalesce(floor(log1p(-{uniform('draw')}) / log1p(-chance)), 0)"
-    bundles = f"sequence(int(first_tree DIV {per_bundle}), {(trees - 1) // per_bundle})"
-    return (
-        points.withColumn("first_tree", F.expr(first_tree))
-        .where(F.col("first_tree") < trees)
-        .withColumn("bundle", F.expr(f"explode({bundles})"))
-        .withColumn("drawn_by", F.expr(" | ".join(map(bit_if_drawn, range(per_bundle)))))
-        .where("drawn_by > 0")
-        .drop("chance", "first_tree")
-    )
-
-
 def _grow_bundle(
     drawn: pa.Table, tree_ids: range, settings: ForestSettings, groups: Sequence[str]
 ) -> pa.Table:
-    order = np.argsort(drawn["draw"].to_numpy())
-    points = np.stack([column.to_numpy()[order] for column in drawn["point"].flatten()])
-    drawn_by = drawn["drawn_by"].to_numpy()[order]
-    trees = []
-    for bit, tree_id in enumerate(tree_ids):
-        random = np.random.default_rng([settings.seed, tree_id])
-        sample = np.flatnonzero(drawn_by & 1 << bit)
-        surplus = random.choice(len(sample), max(0, len(sample) - settings.max_samples), False)
-        trees.append(grow_tree(points.take(np.delete(sample, surplus), axis=1), random))
+    randoms = [np.random.default_rng([settings.seed, tree_id]) for tree_id in tree_ids]
+    samples = unpack_samples(drawn["parcel"], len(settings.features), settings.max_samples, randoms)
+    trees = list(map(grow_tree, samples, randoms))
 
     offsets = np.cumsum([0, *(len(tree.node_no) for tree in trees)], dtype=np.int32)
     packed = {

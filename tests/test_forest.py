@@ -18,6 +18,7 @@ from flowsieve.models import forest as forest_module
 from flowsieve.models.detector import Detector
 from flowsieve.models.forest import Forest
 from flowsieve.models.plane import PathPlane
+from flowsieve.models.samples import hashed_with
 from flowsieve.models.tree import LEAF, Tree, TreeWalk, grow_tree
 from flowsieve.settings import ForestSettings
 from tests.builders import column, frame
@@ -125,6 +126,12 @@ def test_trees_overlap_no_more_than_independent_samples_of_all_rows(spark, monke
     assert len(set.union(*samples)) / count == pytest.approx(reached, rel=0.01)
 
 
+def test_a_task_continues_a_hash_as_spark_would(spark):
+    hashes = spark.range(100).selectExpr("xxhash64(id)", "xxhash64(id, 77)").toArrow()
+    alone, continued = (part.to_numpy().view(np.uint64) for part in hashes.columns)
+    assert (hashed_with(alone, 77) == continued).all()
+
+
 def test_row_order_and_partitioning_do_not_change_the_trees(rows, forest):
     shuffled = rows.repartition(5, "y").sortWithinPartitions("x")
     assert_same_table(Forest.grow(shuffled, SMALL).nodes(), forest.nodes())
