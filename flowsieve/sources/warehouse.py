@@ -159,8 +159,8 @@ class Warehouse:
         start = F.col("window_start")
         hours = epoch_hour(start), epoch_hour(start + seconds(rules.window_minutes * 60 - 1))
         spans = cells.groupBy(self.period_of(start)).agg(F.min(hours[0]), F.max(hours[1])).collect()
-        periods, firsts, lasts = zip(*spans) if spans else ([], [0], [0])
-        rows = self._scan(table, periods).where(F.col(HOUR).between(min(firsts), max(lasts)))
+        is_near = " OR ".join(f"{HOUR} >= {low} AND {HOUR} <= {high}" for _, low, high in spans)
+        rows = self._scan(table, [period for period, _, _ in spans]).where(is_near or "false")
         return rows.select(table.columns)
 
     def period_of(self, time: Column | str) -> Column:
