@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What a job replaces is kept in a folder of this name. No job deletes another run's files.
+SUPERSEDED = "_superseded"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -52,6 +55,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, folder: str, *names: str) -> None:
+    """Move those of `names` that `folder` holds, in this order, to a new folder in `SUPERSEDED`."""
+    kept = f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex}"
+    for name in names:
+        if exists(spark, f"{folder}/{name}"):
+            move(spark, f"{folder}/{name}", f"{kept}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file, or '' if there is no such file."""
     system, location = _locate(spark, path)
@@ -93,6 +104,18 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A free path of a fixed name for the block to write to, and to rename its results out of.
+
+    What the block leaves there is removed, unless it fails: a later run can then still use it.
+    """
+    set_aside(spark, parent, name)
+    yield f"{parent}/{name}"
+    system, location = _locate(spark, f"{parent}/{name}")
+    system.delete(location, True)
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/flowsieve-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)

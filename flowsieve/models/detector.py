@@ -72,13 +72,16 @@ class Detector:
         )
 
     def save(self, folder: str) -> None:
-        """Store the nodes, cut-offs and feature names. An unfinished save cannot be loaded."""
+        """Store the nodes, cut-offs and feature names. An unfinished save cannot be loaded.
+
+        An earlier detector moves to a folder under `_superseded`, and can be loaded from there.
+        """
         spark = self.forest.trees.sparkSession
-        files.write_text(spark, f"{folder}/detector.json", "")
+        files.set_aside(spark, folder, "detector.json", "nodes", "offsets")
         run_together(
             spark,
-            lambda: self.forest.nodes().write.parquet(f"{folder}/nodes", mode="overwrite"),
-            lambda: self.offsets.frame.write.parquet(f"{folder}/offsets", mode="overwrite"),
+            lambda: self.forest.nodes().write.parquet(f"{folder}/nodes"),
+            lambda: self.offsets.frame.write.parquet(f"{folder}/offsets"),
         )
         description = {"features": self.forest.features, "groups": self.forest.groups}
         files.write_text(spark, f"{folder}/detector.json", json.dumps(description))

@@ -72,7 +72,7 @@ def _affected_alerts(
 ) -> list[Saved]:
     """The alerts that were delivered or whose flag flips: as stored, and as they must become."""
     if not warehouse.periods(ALERTS_BY_PERIOD):
-        warehouse.refile(ALERTS_BY_PERIOD, warehouse.read(ALERTS))
+        warehouse.replace(ALERTS_BY_PERIOD, warehouse.read(ALERTS))
     heavy = warehouse.read(HEAVY_HITTERS).select(*CELL_KEY, F.lit(1).alias("flag"))
     heavy = broadcast_if_small(heavy, heavy.count())
 

@@ -43,6 +43,9 @@ MAX_FILES_EACH = 3
 
 # The values of a partition's folders. The leading ones alone stand for all that lies below them.
 Partition = int | tuple[int | date, ...]
+_WHOLE_TABLE: Partition = ()
+
+_PENDING = "_pending"
 
 
 class Warehouse:
@@ -191,11 +194,16 @@ class Warehouse:
         """Store `rows` in place of the table's earlier rows and schema, and count them.
 
         Set `clustered` when each task holds rows of few partitions anyway; it saves a shuffle.
-        For rows of unknown order, None finds that out first.
+        For rows of unknown order, None finds that out first. The earlier rows stay until the new
+        ones are complete, so `rows` may be computed from them, and a failed write loses nothing.
         """
         clustered = self.is_clustered(table, rows) if clustered is None else clustered
         watched, written = counted(self._arrange(table, rows, clustered))
-        self._write(table, watched, self.path(table), "overwrite")
+        self.recover(table)
+        if files.exists(self.spark, self.path(table)):
+            self._swap_in(table, [_WHOLE_TABLE], watched)
+        else:
+            self._write(table, watched, self.path(table))
         if self._pending(table):
             self._set_pending(table, None)
         return written()
@@ -207,48 +215,37 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
         """Add `rows` to the table, creating it if needed, and count them."""
+        self.recover(table)
         if not self.has(table):
             return self.replace(table, rows, clustered)
         watched, written = counted(self._arrange(table, rows, clustered))
         self._write(table, watched, self.path(table), "append")
         return written()
 
-    def replace_partitions(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace the partitions that `rows` fall into. For rows that a rerun can derive again."""
-        if self.has(table):
-            arranged = self._arrange(table, rows, clustered)
-            self._write(table, arranged, self.path(table), "overwrite", "dynamic")
-        else:
-            self.replace(table, rows, clustered)
-
-    def rewrite(self, table: Table, partitions: Sequence[Partition], rows: DataFrame) -> None:
+    def rewrite(
+        self,
+        table: Table,
+        partitions: Sequence[Partition],
+        rows: DataFrame,
+        clustered: bool = False,
+    ) -> None:
         """Make `partitions` hold exactly `rows`, which may be computed from the table itself.
 
         The rows are written once, to a staging folder, and the intent is noted before the table is
         touched. After a stop it is therefore either unchanged, or `recover` completes the update.
         """
+        self.recover(table)
         if not self.has(table):
-            self.replace(table, rows)
+            self.replace(table, rows, clustered)
         elif partitions:
-            self.recover(table)
-            self._write(table, self._arrange(table, rows), self._staging(table), "overwrite")
-            folders = (self._folder_of(table, partition) for partition in partitions)
-            has_rows = {
-                folder: files.exists(self.spark, f"{self._staging(table)}/{folder}")
-                for folder in folders
-            }
-            self._set_pending(table, {"update": uuid.uuid4().hex, "has_rows": has_rows})
-            self.recover(table)
-
-    def refile(self, table: Table, rows: DataFrame) -> None:
-        """Like `rewrite`, for the whole table, whose layout may have been another."""
-        self.rewrite(table, [()], rows)
+            self._swap_in(table, partitions, self._arrange(table, rows, clustered))
 
     def apply_changes(self, table: Table, removed: Saved, added: DataFrame) -> None:
         """Take out the rows with the keys in `removed` and put in `added`, as one update.
 
         `removed` also carries the time under which each row is stored.
         """
+        self.recover(table)
         if not self.has(table):
             self.replace(table, added)
             return
@@ -268,7 +265,7 @@ class Warehouse:
             if has_rows and not files.exists(self.spark, staged):
                 continue
             if files.exists(self.spark, live):
-                kept = f"{self.root}/_superseded/{table.name}/{note['update']}/{folder}"
+                kept = f"{self.root}/{files.SUPERSEDED}/{table.name}/{note['update']}/{folder}"
                 files.move(self.spark, live, kept)
             if has_rows:
                 files.move(self.spark, staged, live)
@@ -278,9 +275,18 @@ class Warehouse:
     def mark_outdated(self, tables: Iterable[Table]) -> None:
         """Refuse to read these tables until they have been replaced."""
         for table in tables:
-            if self.has(table) and not self._pending(table).get("outdated"):
+            self.recover(table)
+            if self.is_ready(table):
                 self._set_pending(table, {"outdated": True})
 
+    def _swap_in(self, table: Table, partitions: Sequence[Partition], arranged: DataFrame) -> None:
+        with files.staging_folder(self.spark, self.root, f"{_PENDING}/{table.name}") as staging:
+            self._write(table, arranged, staging)
+            folders = (self._folder_of(table, partition) for partition in partitions)
+            has_rows = {name: files.exists(self.spark, f"{staging}/{name}") for name in folders}
+            self._set_pending(table, {"update": uuid.uuid4().hex, "has_rows": has_rows})
+            self.recover(table)
+
     def _block_of(self, table: Table) -> Column:
         if table.block_by == table.time_column:
             return epoch_hour(table.time_column)
@@ -317,16 +323,13 @@ class Warehouse:
             return rows
         return rows.sortWithinPartitions(*self._folders(table), table.lookup_by)
 
-    def _write(
-        self, table: Table, rows: DataFrame, path: str, mode: str, overwrite: str = "static"
-    ) -> None:
+    def _write(self, table: Table, rows: DataFrame, path: str, mode: str = "error") -> None:
         if not self._layout_stored:
             self._layout_stored = True
             layout = json.dumps({"period_hours": self.period_hours, "block_ids": self.block_ids})
             files.write_text(self.spark, self._layout_path, layout)
         options = {
             **PARQUET_OPTIONS,
-            "partitionOverwriteMode": overwrite,
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
         if table.lookup_by:
@@ -338,7 +341,7 @@ class Warehouse:
         return f"{self.root}/_settings/{kind.__name__}.json"
 
     def _staging(self, table: Table) -> str:
-        return f"{self.root}/_pending/{table.name}"
+        return f"{self.root}/{_PENDING}/{table.name}"
 
     def _pending(self, table: Table) -> dict:
         return json.loads(files.read_text(self.spark, f"{self._staging(table)}.json") or "{}")

@@ -45,7 +45,7 @@ def load_csv_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def store(batch: DataFrame, batch_no: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
         rows = stamped(parse_lines(numbered), batch_no)
-        warehouse.replace_partitions(LANDED_ROWS, rows, clustered=True)
+        warehouse.rewrite(LANDED_ROWS, [batch_no], rows, clustered=True)
 
     return batch_writer(lines, warehouse, "csv", store)
 

@@ -48,3 +48,12 @@ def failing_once(rows: DataFrame) -> DataFrame:
             raise ConnectionError("made up for the test")
 
     return rows.mapInArrow(pass_on_and_fail, rows.schema)
+
+
+def unreadable(rows: DataFrame) -> DataFrame:
+    """`rows`, but every attempt of a task to read them fails."""
+
+    def fail(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raise ConnectionError("made up for the test")
+
+    return rows.mapInArrow(fail, rows.schema)

@@ -272,3 +272,5 @@ def test_a_half_saved_detector_cannot_be_loaded(spark, rows, forest, tmp_path):
         detector.save(str(tmp_path))
     with pytest.raises(MissingInputError):
         Detector.load(spark, str(tmp_path))
+    (earlier,) = (tmp_path / "_superseded").iterdir()
+    assert_same_table(Detector.load(spark, str(earlier)).predict(rows), detector.predict(rows))

@@ -161,7 +161,8 @@ def test_a_flow_read_out_of_order_joins_two_sessions(inbox, warehouse):
     ]
 
 
-def test_csv_files_are_loaded_once_as_they_land(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("stop_at", ["_pending/landed_rows", "warehouse/landed_rows"])
+def test_csv_files_are_loaded_once_as_they_land(spark, warehouse, tmp_path, stop_at):
     folder = tmp_path / "landing"
     folder.mkdir()
 
@@ -171,7 +172,7 @@ def test_csv_files_are_loaded_once_as_they_land(spark, warehouse, tmp_path):
     (folder / "b.csv").write_text("BytesSent,Duration\n1,2\n\n3,4\n")
     catch_up()
     (folder / "a.csv").write_text("Duration,BytesSent\n5,6\n")
-    with stop_at_write("landed_rows", after=True), pytest.raises(StreamingQueryException):
+    with stop_at_write(stop_at, after=True), pytest.raises(StreamingQueryException):
         catch_up()
     catch_up()
     catch_up()

@@ -12,7 +12,7 @@ from flowsieve.sources.tables import ALERTS, INGESTED_TRAFFIC, RAW_TRAFFIC
 from flowsieve.sources.warehouse import Warehouse
 from tests.builders import DAY, column, flow, frame
 from tests.comparison import plan_of, run_sql
-from tests.faults import Stopped, stop_at_write
+from tests.faults import Stopped, stop_at_write, unreadable
 
 THREE_DAYS = [flow(1), flow(2, DAY), flow(3, DAY, is_anomaly=1), flow(4, 2 * DAY, is_anomaly=None)]
 
@@ -35,6 +35,30 @@ def test_replacing_leaves_neither_old_rows_nor_old_columns(spark, warehouse):
     assert on_disk.isEmpty()
 
 
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, warehouse):
+    warehouse.replace(RAW_TRAFFIC, frame(spark, THREE_DAYS))
+    with pytest.raises(Exception, match="made up"):
+        warehouse.replace(RAW_TRAFFIC, unreadable(frame(spark, [flow(9)])), clustered=True)
+    assert column(warehouse.read(RAW_TRAFFIC), "row_id") == [1, 2, 3, 4]
+
+
+def test_a_replacement_may_read_the_table_and_keeps_what_it_supersedes(spark, warehouse):
+    warehouse.replace(RAW_TRAFFIC, frame(spark, THREE_DAYS))
+    assert warehouse.replace(RAW_TRAFFIC, warehouse.read(RAW_TRAFFIC).where("row_id > 2")) == 2
+    assert column(warehouse.read(RAW_TRAFFIC), "row_id") == [3, 4]
+    (earlier,) = Path(warehouse.root, "_superseded", RAW_TRAFFIC.name).iterdir()
+    assert column(spark.read.parquet(str(earlier)), "row_id") == [1, 2, 3, 4]
+
+
+def test_a_table_that_is_outdated_while_half_replaced_stays_outdated(spark, warehouse):
+    warehouse.replace(RAW_TRAFFIC, frame(spark, THREE_DAYS))
+    with stop_at_write("warehouse/raw_traffic"), pytest.raises(Stopped):
+        warehouse.replace(RAW_TRAFFIC, frame(spark, [flow(9)]))
+    warehouse.mark_outdated([RAW_TRAFFIC])
+    with pytest.raises(MissingInputError):
+        warehouse.current(RAW_TRAFFIC)
+
+
 def test_an_outdated_table_is_refused_until_it_is_replaced(spark, warehouse):
     warehouse.replace(RAW_TRAFFIC, frame(spark, THREE_DAYS))
     warehouse.mark_outdated([RAW_TRAFFIC])
