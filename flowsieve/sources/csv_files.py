@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve import files, schemas
+from flowsieve.errors import ConfigurationError
 from flowsieve.functions.csv_fields import is_blank
 from flowsieve.runtime import checkpoint, counted, spool, spread
 from flowsieve.sources.inputs import read_parquet, require_source
@@ -154,21 +155,31 @@ def number_lines(text: DataFrame) -> DataFrame:
 def write_export(rows: DataFrame, folder: str, name: str) -> int:
     """Write `rows` as CSV files to `<folder>/<name>`, in place of an earlier export.
 
-    NaN is written like null, as an empty field. Returns the number of rows written.
+    That export stays until the new one is complete, and is then kept under `_superseded`. A folder
+    that holds anything else is refused. NaN is written like null, as an empty field. Returns the
+    number of rows written.
     """
+    spark, target = rows.sparkSession, f"{folder}/{name}"
+    if files.matches_any(spark, f"{target}/*") and not _is_export(spark, target):
+        raise ConfigurationError(f"{target} is in use, and is no earlier export")
     doubles = [field.name for field in rows.schema if field.dataType == schemas.DOUBLE]
     plain = spread(rows).withColumns({column: F.nanvl(column, F.lit(None)) for column in doubles})
     watched, written = counted(plain)
-    watched.write.options(**EXPORT_FORMAT).csv(
-        f"{folder}/{name}",
-        mode="overwrite",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    logger.info("exported %d rows to %s/%s", written(), folder, name)
+    with files.temporary_folder(spark, folder) as staging:
+        watched.write.options(**EXPORT_FORMAT).csv(
+            f"{staging}/{name}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+        files.set_aside(spark, folder, name)
+        files.move(spark, f"{staging}/{name}", target)
+    logger.info("exported %d rows to %s", written(), target)
     return written()
 
 
+def _is_export(spark: SparkSession, folder: str) -> bool:
+    visible = files.matching(spark, f"{folder}/[^._]*")
+    return bool(visible) and all(path.endswith(".csv") for path in visible)
+
+
 def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read an export back; a line that does not fit `schema` is an error."""
     reader = spark.read.options(**EXPORT_FORMAT)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrameWriter
 
 from flowsieve import schemas
 from flowsieve.errors import ConfigurationError, MissingInputError, PublishError
-from flowsieve.plans.publish import append_flows, publish
+from flowsieve.plans.publish import append_flows, export, publish
 from flowsieve.sources.csv_files import read_export, write_export
 from flowsieve.sources.database import SETTINGS_PREFIX, Database, export_types
 from flowsieve.sources.tables import ALERTS, RAW_TRAFFIC
 from tests.builders import DAY, column, flow, frame, tuples
 from tests.comparison import assert_same_table
+from tests.faults import unreadable
 
 RAW = [RAW_TRAFFIC.name]
 FLOWS = [
@@ -196,3 +197,18 @@ def test_text_survives_an_export(spark, tmp_path):
     rows = spark.createDataFrame(notes, "id long, note string")
     write_export(rows, str(tmp_path), "notes")
     assert_same_table(read_export(spark, str(tmp_path), "notes", rows.schema), rows)
+
+
+def test_an_export_that_fails_leaves_the_earlier_one(spark, tmp_path):
+    write_export(frame(spark, [flow(7)]), str(tmp_path), "flows")
+    with pytest.raises(Exception, match="made up"):
+        write_export(unreadable(frame(spark, FLOWS)), str(tmp_path), "flows")
+    assert column(read_export(spark, str(tmp_path), "flows", schemas.FLOWS), "row_id") == [7]
+    assert [path.name for path in tmp_path.iterdir()] == ["flows"]
+
+
+def test_an_export_never_takes_the_place_of_a_table(spark, warehouse):
+    warehouse.replace(RAW_TRAFFIC, frame(spark, FLOWS))
+    with pytest.raises(ConfigurationError, match="no earlier export"):
+        export(warehouse, warehouse.root, RAW)
+    assert warehouse.read(RAW_TRAFFIC).count() == len(FLOWS)
