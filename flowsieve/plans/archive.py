@@ -20,8 +20,9 @@ from flowsieve.sources.warehouse import Warehouse
 def archive_flows(live: Warehouse, archive: Warehouse, before: date) -> Report:
     """Move the ingested flows that began before a day to the archive, which may lie elsewhere.
 
-    Other periods of either table are neither read nor written. A period of the archive that gets
-    flows is written anew in few large files, and a flow replaces its earlier version there.
+    A period of the archive that gets flows is written anew in few large files. A flow replaces its
+    earlier version, on whichever day that lies; the search for it skips the row groups of other
+    ranges of ids. All other periods of both tables stay as they are stored.
     """
     live.recover(INGESTED_TRAFFIC)
     first_kept_hour = (before - date(1970, 1, 1)).days * 24
@@ -29,9 +30,12 @@ def archive_flows(live: Warehouse, archive: Warehouse, before: date) -> Report:
     stored = live.read(INGESTED_TRAFFIC, early)
     is_expired = F.col("flow_time") < time_literal(before.isoformat())
     expired = stored.where(is_expired)
-    if moved := expired.count():
-        periods = archive.periods_of(ARCHIVED_FLOWS, expired)
+    moved, lowest, highest = expired.selectExpr("count(1)", "min(row_id)", "max(row_id)").first()
+    if moved:
         ids = broadcast_if_small(expired.select("row_id"), moved)
+        in_range = archive.current(ARCHIVED_FLOWS).where(F.col("row_id").between(lowest, highest))
+        earlier = in_range.join(ids, "row_id", "left_semi")
+        periods = archive.partitions_of(ARCHIVED_FLOWS, expired, earlier)
         held = archive.current(ARCHIVED_FLOWS, periods).join(ids, "row_id", "left_anti")
         added = expired.withColumn("archived_for", F.lit(before))
         archive.rewrite(ARCHIVED_FLOWS, periods, held.unionByName(added))

@@ -48,6 +48,14 @@ def test_expired_days_leave_the_live_table_and_late_flows_follow_them(spark, liv
     ]
 
 
+def test_a_flow_that_was_corrected_to_another_day_is_archived_once(spark, live, cold):
+    archive_flows(live, cold, THIRD)
+    live.append(INGESTED_TRAFFIC, frame(spark, [flow(2, duration=7.0)]))
+    archive_flows(live, cold, THIRD)
+    assert ids(live, cold) == [[1], [2, 9, 2**40]]
+    assert column(cold.read(ARCHIVED_FLOWS).where("row_id = 2"), "duration") == [7.0]
+
+
 def test_a_period_that_straddles_the_date_is_divided(spark, tmp_path, cold):
     yearly = Warehouse(spark, str(tmp_path / "yearly"), period_hours=365 * 24)
     yearly.replace(INGESTED_TRAFFIC, frame(spark, FLOWS))
