@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm.arrays import as_list_column, as_matrix
@@ -22,6 +22,7 @@ from flowsieve.llm.boosting import FOLDS, NO_FOLD, BoostedTrees, held_out_margin
 from flowsieve.llm.calibration import Logistic, sigmoid
 from flowsieve.llm.columns import plain_text
 from flowsieve.llm.frames import binary_labels, settle, without_ids
+from flowsieve.llm.model_files import load_arrays, save_arrays
 from flowsieve.llm.quality_views import (
     CONTENT_FEATURES,
     METADATA_FEATURES,
@@ -93,6 +94,29 @@ class QualityModel(NamedTuple):
         """Judge further documents where they are read, without labels and without a shuffle."""
         return _judge(_describe(documents), *self)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in one file, to judge other corpora by the same standard."""
+        parts = [(view, part) for view, model in self.views.items() for part in model]
+        arrays = {
+            f"{owner}.{name}": np.asarray(values)
+            for owner, part in [*parts, ("weights", self.weights)]
+            for name, values in part._asdict().items()
+        }
+        save_arrays(spark, path, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` stored."""
+        arrays = load_arrays(spark, path)
+
+        def part(owner: str, kind: type) -> BoostedTrees | Logistic:
+            return kind(*(arrays[f"{owner}.{name}"] for name in kind._fields))
+
+        views = {
+            view: _CalibratedView(part(view, BoostedTrees), part(view, Logistic)) for view in VIEWS
+        }
+        return cls(views, part("weights", Logistic))
+
 
 def score_quality(
     documents: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()

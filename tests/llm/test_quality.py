@@ -46,9 +46,12 @@ def test_the_metadata_teach_the_content_view_junk_that_no_label_shows(documents,
     assert accuracy(taught, "score") > 0.98
 
 
-def test_a_fitted_model_judges_documents_as_it_did_in_training(documents, labels):
+def test_a_fitted_or_reloaded_model_judges_as_in_training(spark, documents, labels, tmp_path):
     model, scores = QualityModel.fit(documents, labels, CoTraining(rounds=0))
     assert by_id(model.score(documents.repartition(3))) == by_id(scores)
+    path = str(tmp_path / "quality.json")
+    model.save(spark, path)
+    assert by_id(QualityModel.load(spark, path).score(documents)) == by_id(scores)
 
 
 def test_a_bounded_sample_of_labels_filters_the_corpus(documents, labels, nothing_is_small):
