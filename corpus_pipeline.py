@@ -3,10 +3,18 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder,
 from which it may read labels or benchmark items. All but the last return the columns of the
 documents. A stage's result is stored as Parquet and read again, so that nothing is computed twice.
+
+`run` returns the shards as a DataFrame. As a script, `corpus_pipeline.py --data <folder> --output
+<folder>` keeps every stage's result, reports what each kept, and resumes a run that stopped.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.errors import FlowsieveError
 from flowsieve.llm import recipe
 from flowsieve.llm.decontamination import drop_contaminated
 from flowsieve.llm.frames import settle
@@ -14,7 +22,9 @@ from flowsieve.llm.mixing import mix_documents
 from flowsieve.llm.near_duplicates import drop_near_duplicates
 from flowsieve.llm.quality import drop_low_quality
 from flowsieve.llm.sharding import shard_documents
+from flowsieve.llm.stages import store_stages
 from flowsieve.llm.tables import read_table
+from flowsieve.runtime import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +67,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir)).frame
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store the stages that the output folder still lacks, and print all reports as JSON."""
+    parser = argparse.ArgumentParser(description="From raw documents to training shards.")
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="gets a subfolder for each stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        reports = store_stages(spark, STAGES, args.data, args.output, folder_by=["shard"])
+    except FlowsieveError as error:
+        parser.exit(1, f"{error}\n")
+    print(json.dumps(reports, indent=2))
+
+
+if __name__ == "__main__":
+    main()
