@@ -4,6 +4,7 @@ with Co-Training" (1998).
 One classifier learns from the content of a text and another from the metadata of its page. In each
 round both judge all unlabelled documents, and each hands some that it is sure of to the other as
 examples. The texts are read once; the rounds and the final scoring read only their features.
+Filtering reads them once more and judges each where it lies, so no text is ever shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from flowsieve.llm.arrays import as_list_column, as_matrix
 from flowsieve.llm.boosting import FOLDS, NO_FOLD, BoostedTrees, held_out_margins
 from flowsieve.llm.calibration import Logistic, sigmoid
 from flowsieve.llm.columns import plain_text
-from flowsieve.llm.frames import binary_labels, settle, without_ids
+from flowsieve.llm.frames import binary_labels, settle
 from flowsieve.llm.model_files import load_arrays, save_arrays
 from flowsieve.llm.quality_views import (
     CONTENT_FEATURES,
@@ -36,6 +37,8 @@ from flowsieve.runtime import spread
 
 VIEWS = {"content": CONTENT_FEATURES, "metadata": METADATA_FEATURES}
 
+MIN_KEPT_SCORE = 0.5
+
 _EXAMPLE_COLUMNS = ["row_key", "fold", "label", *VIEWS]
 
 
@@ -94,6 +97,18 @@ class QualityModel(NamedTuple):
         """Judge further documents where they are read, without labels and without a shuffle."""
         return _judge(_describe(documents), *self)
 
+    def filter(self, documents: DataFrame) -> DataFrame:
+        """The rows that `score` keeps, with all their columns, without a join or a broadcast."""
+        views, weights = self
+
+        @F.arrow_udf("boolean")
+        def is_kept(rows: pa.Array) -> pa.Array:
+            pieces = text_pieces([pa.RecordBatch.from_struct_array(rows)])
+            scores = (_scores(_both_views(piece), views, weights)[-1] for piece in pieces)
+            return pa.array(np.concatenate([[], *scores]) >= MIN_KEPT_SCORE)
+
+        return documents.where(is_kept(F.struct(plain_text(), *metadata_columns())))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in one file, to judge other corpora by the same standard."""
         parts = [(view, part) for view, model in self.views.items() for part in model]
@@ -139,9 +154,18 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that `score_quality` keeps, with all their columns.
 
-    Rows that share an id, null included, go together if one of them is rejected.
+    Each row is judged by itself, even if it shares its id with others or has none.
     """
-    return without_ids(documents, score_quality(documents, labels, training).where("NOT keep"))
+    return QualityModel.fit(documents, labels, training)[0].filter(documents)
+
+
+def _both_views(piece: pa.RecordBatch) -> dict[str, pa.Array]:
+    words = Words.of(piece["text"])
+    return {
+        "has_words": pa.array(words.counts > 0),
+        "content": as_list_column(content_view(words)),
+        "metadata": as_list_column(metadata_view(piece, words)),
+    }
 
 
 def _describe(documents: DataFrame) -> DataFrame:
@@ -149,15 +173,8 @@ def _describe(documents: DataFrame) -> DataFrame:
 
     def describe_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
-            words = Words.of(piece["text"])
-            yield pa.record_batch(
-                {name: piece[name] for name in ("doc_id", "row_key", "fold")}
-                | {
-                    "has_words": words.counts > 0,
-                    "content": as_list_column(content_view(words)),
-                    "metadata": as_list_column(metadata_view(piece, words)),
-                }
-            )
+            keys = {name: piece[name] for name in ("doc_id", "row_key", "fold")}
+            yield pa.record_batch(keys | _both_views(piece))
 
     rows = spread(documents.select("doc_id", plain_text(), "lang", "source", "n_chars")).select(
         F.col("doc_id").cast("long"),
@@ -172,7 +189,7 @@ def _describe(documents: DataFrame) -> DataFrame:
     )
 
 
-def _rows(table: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
+def _rows(table: pa.Table | pa.RecordBatch | dict[str, pa.Array], view: str) -> np.ndarray:
     return as_matrix(table[view], VIEWS[view])
 
 
@@ -254,15 +271,25 @@ def _calibrate(
     return views, Logistic.fit(true_labels, *log_odds)
 
 
+def _scores(
+    features: pa.RecordBatch | dict[str, pa.Array],
+    views: dict[str, _CalibratedView],
+    weights: Logistic,
+) -> list[np.ndarray]:
+    """Each view's probabilities of good quality, and then the combined ones."""
+    each = [model.log_odds(_rows(features, view)) for view, model in views.items()]
+    has_words = features["has_words"].to_numpy(zero_copy_only=False)
+    return [sigmoid(odds) * has_words for odds in (*each, weights.log_odds(*each))]
+
+
 def _judge(features: DataFrame, views: dict[str, _CalibratedView], weights: Logistic) -> DataFrame:
     names = [*(f"{view}_score" for view in views), "score"]
 
     def judge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [model.log_odds(_rows(batch, view)) for view, model in views.items()]
-            has_words = batch["has_words"].to_numpy(zero_copy_only=False)
-            scores = [sigmoid(odds) * has_words for odds in (*each, weights.log_odds(*each))]
+            scores = _scores(batch, views, weights)
             yield pa.record_batch([batch["doc_id"], *scores], ["doc_id", *names])
 
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in names)])
-    return features.mapInArrow(judge_batches, schema).withColumn("keep", F.col("score") >= 0.5)
+    judged = features.mapInArrow(judge_batches, schema)
+    return judged.withColumn("keep", F.col("score") >= MIN_KEPT_SCORE)

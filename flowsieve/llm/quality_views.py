@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowsieve.llm.columns import plain_text
 from flowsieve.llm.words import Words, is_one_of, run_hashes
 
 # Sources and languages are hashed into this many indicator features.
@@ -34,7 +35,7 @@ def metadata_columns() -> list[Column]:
     return [
         F.pmod(F.hash("source"), F.lit(SOURCE_SLOTS)).alias("source_slot"),
         F.pmod(F.hash("lang"), F.lit(LANGUAGE_SLOTS)).alias("language_slot"),
-        F.greatest(F.coalesce("n_chars", F.length("text")), F.lit(0)).alias("n_chars"),
+        F.greatest(F.coalesce("n_chars", F.length(plain_text())), F.lit(0)).alias("n_chars"),
     ]
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from flowsieve.llm.quality import CoTraining, QualityModel, drop_low_quality, score_quality
+from tests.comparison import plan_of
 from tests.llm.corpora import DOCUMENTS, LABELS, by_id, sentences, with_clashing_columns
 
 LABELLED = 400
@@ -59,6 +60,15 @@ def test_a_bounded_sample_of_labels_filters_the_corpus(documents, labels, nothin
     assert set(by_id(kept)) == {number for number in range(2000) if number % 4}
 
 
+def test_filtering_judges_each_row_by_itself_and_moves_none(documents, labels, nothing_is_small):
+    model, scores = QualityModel.fit(documents, labels, CoTraining(rounds=0))
+    under_one_id = documents.selectExpr("doc_id AS number", "0 AS doc_id", "* EXCEPT (doc_id)")
+    kept = model.filter(under_one_id)
+    assert set(by_id(kept, "number")) == set(by_id(scores.where("keep")))
+    assert not re.search("Exchange|Join|BatchEvalPython", plan_of(kept))
+    assert model.filter(documents.where("doc_id < 0")).isEmpty()
+
+
 def test_odd_rows(spark, documents, labels):
     good = sentences(random.Random(15), 100_000)
     odd = [(-1, None, None, None, None), (-2, " ", "en", "", -5)]
