@@ -19,8 +19,12 @@ from flowsieve.errors import ConfigurationError
 from flowsieve.llm.frames import settle, without_ids
 from flowsieve.runtime import Saved, broadcast_if_small, spread
 
-# Tokens are runs of letters, marks and digits in lower case, so punctuation hides no passage.
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# The Unicode blocks of Chinese and Japanese ideographs, which are written without spaces.
+_IDEOGRAPHS = r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
+# Tokens are runs of letters, marks and digits in lower case, so punctuation hides no passage. An
+# ideograph is a token by itself. Naming a to z first spares most characters the other tests.
+TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_IDEOGRAPHS}]]]+|[{_IDEOGRAPHS}]"
 
 # Items are cut into overlapping segments with this many starts of a window, which bounds the
 # tokens that a hit carries.

@@ -81,6 +81,19 @@ def test_the_report_locates_a_reworded_passage_at_the_end_of_a_long_text(spark):
     }
 
 
+def test_a_passage_of_ideographs_is_found_in_text_without_spaces(spark):
+    draws = random.Random(9)
+    before, item, after = (
+        "".join(chr(draws.randrange(0x4E00, 0x9FFF)) for _ in range(size)) for size in (50, 30, 50)
+    )
+    texts = [f"{before}é1x{item[:15]}\U00020000{item[16:]}{after}", before + item[:8] + after]
+    report = contamination_report(documents_of(spark, texts), benchmark_of(spark, [item]))
+    assert by_id(report) == {
+        0: (0, True, 1, 0, 51, 81, 29),
+        1: (1, False, 0, None, None, None, None),
+    }
+
+
 def test_odd_rows(spark):
     short = "one two three four five six seven eight"
     items = with_clashing_columns(benchmark_of(spark, [None, "", "too short", short]))
