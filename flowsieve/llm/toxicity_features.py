@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from flowsieve.llm.disguises import LETTERS, unmask
 from flowsieve.llm.words import Words, is_one_of, laid_out
 
 # A word can enter the lexicon whole (None) and by its stems of so many bytes.
@@ -26,14 +27,9 @@ SECOND_PERSON = (
 # A lexicon word within this many words of such a pronoun is taken to be aimed at the reader.
 NEAR_WORDS = 4
 
-# Signs that are typed in place of letters to slip past filters, and the letters that they mean.
-STAND_INS = b"013457@$!"
-MEANT_LETTERS = b"oieastasi"
-
 FEATURES = 2 * (2 * len(TIERS) + 1) + 11
 
-_LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
-_SEPARATORS = bytes(set(range(256)) - set(_LETTERS + string.digits.encode()))
+_SEPARATORS = bytes(set(range(256)) - set(LETTERS + string.digits.encode()))
 _SIEVE_SLOTS = 1 << 20
 
 
@@ -54,16 +50,9 @@ class Lexicon(NamedTuple):
 
 
 def unmasked_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words in lower case with stand-ins read as letters, and the bytes that were disguised."""
-    raw, borders = laid_out(pc.utf8_lower(texts))
-    is_letter = is_one_of(raw, _LETTERS)
-    signs = np.flatnonzero(is_one_of(raw, STAND_INS + b"*"))
-    data = np.frombuffer(raw, np.uint8).copy()
-    is_digit = (data[signs] >= ord("0")) & (data[signs] <= ord("9"))
-    disguised = signs[is_letter[signs + 1] | (is_digit & is_letter[signs - 1])]
-    meant = data[disguised].tobytes().translate(bytes.maketrans(STAND_INS, MEANT_LETTERS))
-    data[disguised] = np.frombuffer(meant, np.uint8)
-    return Words(data.tobytes(), borders, _SEPARATORS), disguised
+    """The words in lower case and without their disguises, and how many of those each text had."""
+    raw, borders, disguises = unmask(*laid_out(pc.utf8_lower(texts)))
+    return Words(raw, borders, _SEPARATORS), disguises
 
 
 def terms_of(words: Words) -> list[np.ndarray]:
@@ -73,15 +62,14 @@ def terms_of(words: Words) -> list[np.ndarray]:
 
 def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of `FEATURES` numbers for each text; all 0 for an empty one."""
-    words, disguised = unmasked_words(texts)
+    words, disguises = unmasked_words(texts)
     whole, *stems = (lexicon.find(terms) for terms in terms_of(words))
-    disguisers = np.searchsorted(words.borders, disguised, "right") - 1
     columns = [
         *_lexicon_densities(words, lexicon, *whole),
         *_lexicon_densities(words, lexicon, *map(np.concatenate, zip(*stems))),
         *_second_person(words, lexicon, *whole),
         *_shouting(Words.of(texts)),
-        np.bincount(disguisers, minlength=len(texts)) / np.maximum(words.counts, 1),
+        disguises / np.maximum(words.counts, 1),
         np.log1p(words.counts),
     ]
     return np.column_stack(columns).astype(np.float32)
@@ -129,7 +117,7 @@ def _shouting(words: Words) -> list[np.ndarray]:
     is_capital = is_one_of(words.raw, string.ascii_uppercase.encode())
     data = np.frombuffer(words.raw, np.uint8)
     tripled = np.flatnonzero((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
-    tripled = tripled[is_one_of(data[tripled].tobytes(), _LETTERS)]
+    tripled = tripled[is_one_of(data[tripled].tobytes(), LETTERS)]
     drawn_out = np.unique(np.searchsorted(words.starts, tripled, "right") - 1)
     return [
         how_many(string.ascii_uppercase) / np.maximum(how_many(string.ascii_letters), 1),
