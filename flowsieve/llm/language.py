@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.errors import ConfigurationError
 from flowsieve.llm.arrays import as_list_column, as_matrix
 from flowsieve.llm.frames import settle
 from flowsieve.llm.language_model import TrigramModel
@@ -55,6 +56,12 @@ class Evidence:
     markup_trust: float = 0.9
     suffix_languages: Mapping[str, str] = field(default_factory=lambda: SUFFIX_LANGUAGES)
 
+    def __post_init__(self) -> None:
+        if self.smoothing <= 0:
+            raise ConfigurationError("smoothing must be above 0, or a lone page has no prior")
+        if not (0 <= self.suffix_trust < 1 and 0 <= self.markup_trust < 1):
+            raise ConfigurationError("suffix_trust and markup_trust must lie in [0, 1)")
+
 
 def identify_languages(
     pages: DataFrame, model: TrigramModel, evidence: Evidence = Evidence()

@@ -4,6 +4,7 @@ The test is BayesLSH-Lite, from Satuluri and Parthasarathy, "Bayesian Locality S
 Fast Similarity Search" (2012).
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -12,12 +13,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from flowsieve.errors import ConfigurationError
 from flowsieve.llm.arrays import counting_up
 from flowsieve.llm.words import Words, run_hashes
 
 # A signature keeps 16 bits of each MinHash value, so unequal values agree once in 65,536 times.
 VALUE = np.dtype(np.uint16)
 
+# Bands may miss a pair right at the threshold with this probability at most.
+MAX_MISS = 1e-3
+
+# Bands that are chosen for a threshold miss such a pair this rarely, and are as wide as this many
+# of them allow.
+CHOSEN_MISS = 1e-5
+CHOSEN_BANDS = 64
+
 _POSTERIOR_GRID = (np.arange(4000) + 0.5) / 4000
 _MATRIX_CELLS = 1 << 22
 
@@ -32,7 +42,8 @@ class JaccardSettings:
     values, the posterior probability that it reaches the threshold is below `tolerance`.
 
     The defaults miss a pair right at the threshold about once in 100,000 times, and one at 0.9
-    less than once in a trillion. A lower threshold needs more bands or shorter ones.
+    less than once in a trillion. A lower threshold needs more bands or shorter ones, which
+    `for_threshold` chooses. Bands that would lose more than `MAX_MISS` of such pairs are refused.
     """
 
     shingle_words: int = 5
@@ -43,6 +54,27 @@ class JaccardSettings:
     tolerance: float = 1e-6
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.shingle_words, self.bands, self.band_values, self.values_per_test) < 1:
+            raise ConfigurationError("shingles, bands and tests must have a size of at least 1")
+        if not (0 < self.threshold <= 1 and 0 <= self.tolerance < 1):
+            raise ConfigurationError("threshold must lie in (0, 1] and tolerance in [0, 1)")
+        if (miss := (1 - self.threshold**self.band_values) ** self.bands) > MAX_MISS:
+            raise ConfigurationError(
+                f"these bands miss {miss:.1%} of the pairs at a similarity of {self.threshold}; "
+                "JaccardSettings.for_threshold chooses fitting ones"
+            )
+
+    @classmethod
+    def for_threshold(cls, threshold: float, shingle_words: int = 5) -> "JaccardSettings":
+        """Settings whose bands find the pairs of any threshold between 0 and 1."""
+        if not 0 < threshold < 1:
+            raise ConfigurationError("the threshold must lie between 0 and 1")
+        agreeing = 1 - CHOSEN_MISS ** (1 / CHOSEN_BANDS)
+        width = max(1, min(cls.band_values, int(math.log(agreeing, threshold))))
+        bands = math.ceil(math.log(CHOSEN_MISS, 1 - threshold**width))
+        return cls(shingle_words, threshold, bands, width)
+
     @property
     def values(self) -> int:
         """The length of a signature."""

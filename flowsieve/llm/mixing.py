@@ -10,6 +10,7 @@ Sources stay in DataFrames, so there may be any number of them, and a source's d
 in one task. Everything is a DataFrame expression.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.errors import ConfigurationError
 from flowsieve.functions.numbers import seeded_hash
 from flowsieve.llm.columns import word_count
 from flowsieve.llm.frames import packed, settle, unpacked
@@ -45,6 +47,13 @@ class Mixture:
     max_repeats: int = 2
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not (any(weights) and all(0 <= weight < math.inf for weight in weights)):
+            raise ConfigurationError("weights must be finite, not negative and not all 0")
+        if self.max_repeats < 1:
+            raise ConfigurationError("max_repeats must be at least 1")
+
 
 def plan_mix(documents: DataFrame, mixture: Mixture, *budgets: float) -> DataFrame:
     """How often mixes take each row of `documents` (doc_id, text, source).
@@ -58,6 +67,7 @@ def plan_mix(documents: DataFrame, mixture: Mixture, *budgets: float) -> DataFra
     the target 0. Rows of a source that share an id, null included, are taken together. Other
     columns are ignored. The result depends on neither the order nor the partitioning of the rows.
     """
+    _require_budgets(budgets)
     sized = _sized(documents, mixture.seed)
     return sized.join(_thresholds(sized, mixture, budgets).lookup, _SOURCE).select(
         "doc_id",
@@ -73,11 +83,18 @@ def plan_mix(documents: DataFrame, mixture: Mixture, *budgets: float) -> DataFra
 
 def mix_documents(documents: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
     """The mix itself: each row with all its columns, as many times as `plan_mix` says."""
+    _require_budgets([budget])
     thresholds = _thresholds(_sized(documents, mixture.seed), mixture, [budget])
     rows = packed(documents, **_keys(mixture.seed)).join(thresholds.lookup, _SOURCE)
     return unpacked(rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), _copies()))))
 
 
+def _require_budgets(budgets: Sequence[float]) -> None:
+    usable = {budget for budget in budgets if 0 <= budget < math.inf}
+    if not budgets or len(usable) < len(budgets):
+        raise ConfigurationError("budgets must be given, distinct, finite and not negative")
+
+
 def _keys(seed: int) -> dict[str, Column]:
     return {
         "source_hash": F.xxhash64("source"),

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.errors import ConfigurationError
 from flowsieve.llm.arrays import as_list_column, as_matrix
 from flowsieve.llm.boosting import FOLDS, NO_FOLD, BoostedTrees, held_out_margins
 from flowsieve.llm.calibration import Logistic, sigmoid
@@ -58,6 +59,12 @@ class CoTraining:
     confidence: float = 0.95
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.max_examples < 1 or min(self.rounds, self.pseudo_labels) < 0:
+            raise ConfigurationError("max_examples must be at least 1, and no count negative")
+        if not 0.5 < self.confidence <= 1:
+            raise ConfigurationError("confidence must be above 0.5 and at most 1")
+
 
 class _CalibratedView(NamedTuple):
     trees: BoostedTrees

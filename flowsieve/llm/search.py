@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from flowsieve.errors import ConfigurationError
 from flowsieve.llm.arrays import counting_up
 from flowsieve.llm.impact_index import NO_SCORE, ImpactIndex
 from flowsieve.runtime import task_count
@@ -49,6 +50,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     unequal length are padded with zeros, so an empty one scores 0. Repeated candidate rows each
     take a rank, while queries that share an id share one ranking. Other columns are ignored.
     """
+    if k < 1:
+        raise ConfigurationError("k must be at least 1")
     queries = queries.select("vec_id", "vector").distinct()
     rows, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).fillna(0).first()
     asked, asked_width = queries.agg(F.count("*"), F.max(F.size("vector"))).fillna(0).first()

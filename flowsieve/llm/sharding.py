@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.errors import ConfigurationError
 from flowsieve.functions.numbers import seeded_hash
 from flowsieve.llm.columns import constants, range_number
 from flowsieve.llm.frames import packed, settle, unpacked
@@ -48,6 +49,12 @@ class Sharding:
     part_bytes: int = 256 * 1024 * 1024
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.shards, self.part_bytes) < 1:
+            raise ConfigurationError("shards and part_bytes must be at least 1")
+        if min(self.tolerance, self.record_bytes) < 0:
+            raise ConfigurationError("tolerance and record_bytes must not be negative")
+
 
 class _Stretch(NamedTuple):
     """The documents between two neighbouring probes."""

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.errors import ConfigurationError
 from flowsieve.graph.batches import PIECE_ROWS, in_pieces
 from flowsieve.llm.arrays import counting_up
 from flowsieve.llm.frames import settle
@@ -59,6 +60,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     A null text stays null and has no words. A text shorter than the window is never cut. Repeated
     rows are copies like any other, null ids pass through, and other columns are ignored.
     """
+    if window < 1:
+        raise ConfigurationError("a window must have at least one word")
     # Anchors keep at least a third of the window, so that few of them are equal by chance.
     period = max(period for period in DIFFERENCE_COVERS if period <= max(1, 2 * window / 3))
     texts = spread(documents.select(F.col("doc_id").cast("long"), "text")).withColumns(
