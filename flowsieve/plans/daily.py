@@ -16,7 +16,7 @@ from flowsieve.models.detector import Detector
 from flowsieve.operators.cells import with_cell
 from flowsieve.operators.cleaning import valid_flows
 from flowsieve.operators.features import with_packet_size
-from flowsieve.plans.refresh import merge_flows, newer_versions, refresh_features
+from flowsieve.plans.refresh import newer_versions, refresh_features, upsert_flows, upsert_ingested
 from flowsieve.plans.reporting import Report, file_report
 from flowsieve.runtime import Saved, attach, broadcast_if_small, run_together, spool
 from flowsieve.schemas import CELL_KEY, MEASURES
@@ -25,6 +25,7 @@ from flowsieve.sources.tables import (
     ALERT_LOG,
     ALERTS,
     ALERTS_BY_PERIOD,
+    DELIVERED_FLOWS,
     HEAVY_HITTERS,
     INGESTED_TRAFFIC,
     PLOT_SAMPLE,
@@ -54,25 +55,33 @@ def apply_day(warehouse: Warehouse, detector: Detector, feed: DataFrame, day: da
     if delivered.new.rows:
         rules = warehouse.remembered(TrafficRules)
         flows = with_packet_size(valid_flows(delivered.new.frame, rules))
-        raised = detector.predict(flows).where(is_alert())
         warehouse.mark_outdated([PLOT_SAMPLE])
-        refresh_features(warehouse, delivered.new)
-        before, after = _affected_alerts(warehouse, delivered.new, raised, rules)
+        raised, *_ = run_together(
+            warehouse.spark,
+            lambda: spool(detector.predict(flows).where(is_alert())),
+            lambda: refresh_features(warehouse, delivered.new),
+            lambda: upsert_ingested(warehouse, delivered.new),
+            lambda: _file_alerts_by_period(warehouse),
+        )
+        before, after = _affected_alerts(warehouse, delivered.new, raised.frame, rules)
         _log(warehouse, _changes(before.frame, after.frame, detector), day)
         warehouse.apply_changes(ALERTS_BY_PERIOD, before, after.frame)
-        merge_flows(warehouse, delivered)
+        upsert_flows(warehouse, DELIVERED_FLOWS, delivered)
     sizes = run_together(warehouse.spark, *(warehouse.read(table).count for table in RESULT_TABLES))
     rows = {table.name: size for table, size in zip(RESULT_TABLES, sizes)}
     report = {"run_date": day.isoformat(), "changed_flows": delivered.new.rows, "rows": rows}
     return file_report(warehouse, "daily", report)
 
 
+def _file_alerts_by_period(warehouse: Warehouse) -> None:
+    if not warehouse.periods(ALERTS_BY_PERIOD):
+        warehouse.replace(ALERTS_BY_PERIOD, warehouse.read(ALERTS))
+
+
 def _affected_alerts(
     warehouse: Warehouse, delivered: Saved, raised: DataFrame, rules: TrafficRules
 ) -> list[Saved]:
     """The alerts that were delivered or whose flag flips: as stored, and as they must become."""
-    if not warehouse.periods(ALERTS_BY_PERIOD):
-        warehouse.replace(ALERTS_BY_PERIOD, warehouse.read(ALERTS))
     heavy = warehouse.read(HEAVY_HITTERS).select(*CELL_KEY, F.lit(1).alias("flag"))
     heavy = broadcast_if_small(heavy, heavy.count())
 

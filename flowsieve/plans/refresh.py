@@ -82,13 +82,19 @@ def upsert_flows(warehouse: Warehouse, table: Table, changes: Changes) -> None:
     warehouse.apply_changes(table, removed=changes.old, added=changes.new.frame)
 
 
+def upsert_ingested(warehouse: Warehouse, new: Saved) -> Changes:
+    """Store the new versions among the ingested flows. No other step of an update reads those."""
+    changes = changes_to(warehouse, INGESTED_TRAFFIC, new)
+    upsert_flows(warehouse, INGESTED_TRAFFIC, changes)
+    return changes
+
+
 def merge_flows(warehouse: Warehouse, delivered: Changes) -> DataFrame:
     """Upsert the result of `newer_versions` into the ingested flows, and put it on record.
 
     Returns each changed `row_id` with its `merge_action`, 'inserted' or 'updated'.
     """
-    changes = changes_to(warehouse, INGESTED_TRAFFIC, delivered.new)
-    upsert_flows(warehouse, INGESTED_TRAFFIC, changes)
+    changes = upsert_ingested(warehouse, delivered.new)
     upsert_flows(warehouse, DELIVERED_FLOWS, delivered)
     return (
         changes.new.frame.select("row_id")
