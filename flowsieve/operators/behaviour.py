@@ -5,13 +5,13 @@ They show instead in who talks to whom: port scans, floods, steady beacons and f
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import window_start
 from flowsieve.functions.numbers import finite_or_null
 from flowsieve.functions.times import date_of, floor_time, seconds_between
-from flowsieve.runtime import checkpoint
+from flowsieve.runtime import checkpoint, tasks_for
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
 
 PAIR = ("source_ip", "destination_ip")
@@ -23,15 +23,38 @@ PERIOD_BINS = 8
 # Such a span holds up to 15% of the pauses of random traffic; a daily rhythm adds a little.
 RANDOM_SHARE = 0.2
 
+# Fewer rows than this are not worth a task of their own to sort them.
+MIN_SORTED_ROWS = 200_000
+
 
 def port_scanners(
     flows: DataFrame, rules: TrafficRules = DEFAULT_RULES, per_day: int = 20
 ) -> DataFrame:
-    """Each day's hosts and windows with the most distinct ports, then destinations, ranked."""
-    probes = flows.groupBy("source_ip", window_start(rules).alias("window_start")).agg(
-        F.count_distinct(finite_or_null("destination_port")).alias("distinct_ports"),
-        F.count_distinct("destination_ip").alias("distinct_destinations"),
-        F.count("*").alias("flow_count"),
+    """Each day's hosts and windows with the most distinct ports, then destinations, ranked.
+
+    Distinct values are counted by sorting the flows twice, in tasks whose number grows with the
+    flows. So no task keeps a table of all the ports and destinations that it has seen.
+    """
+    tasks = tasks_for(flows.sparkSession, 2 * flows.count(), MIN_SORTED_ROWS)
+    group = ("task", "source_ip", "window_start")
+
+    def place_of(value: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
+        return F.when(F.isnotnull(value), F.dense_rank().over(in_order)).otherwise(0).cast("long")
+
+    port = finite_or_null("destination_port").alias("port")
+    probes = (
+        flows.select("source_ip", window_start(rules).alias("window_start"), port, "destination_ip")
+        .withColumn("task", F.pmod(F.hash("source_ip", "window_start"), tasks))
+        .repartitionById(tasks, "task")
+        .withColumns({"port_no": place_of("port"), "destination_no": place_of("destination_ip")})
+        .groupBy(*group)
+        .agg(
+            F.max("port_no").alias("distinct_ports"),
+            F.max("destination_no").alias("distinct_destinations"),
+            F.count("*").alias("flow_count"),
+        )
+        .drop("task")
     )
     return _daily_top(probes, "source_ip", ("distinct_ports", "distinct_destinations"), per_day)
 
