@@ -36,9 +36,9 @@ MAX_BROADCAST_NODES = 4_000_000
 # The lookup tables of a forest on two features take 150 bytes for each node, in every task.
 MAX_PLANE_NODES = 1_500_000
 
-# When trees are shuffled, a task scores at most about MAX_SHARD_ROWS rows of one group. Smaller
-# groups are still split over idle cores, down to MIN_SHARD_ROWS.
-MAX_SHARD_ROWS = 2_000_000
+# When trees are shuffled, a task scores at most about MAX_SHARD_ROWS rows of one group, which its
+# worker holds at once. Smaller groups are still split over idle cores, down to MIN_SHARD_ROWS.
+MAX_SHARD_ROWS = 500_000
 MIN_SHARD_ROWS = 300_000
 
 TREE_COLUMNS = {
@@ -202,7 +202,7 @@ class Forest:
         def measure_group(key: int, points: pa.Array) -> pa.Array:
             trees, prepared = shared.value
             if (key, measure.columns) not in prepared:
-                own = trees.filter(trees["group_key"].to_numpy() == key)
+                own = _trees_of(trees, key)
                 prepared[key, measure.columns] = _prepare(measure, own, width, node_count)
             return prepared[key, measure.columns](points)
 
@@ -251,6 +251,12 @@ def _point(features: Sequence[str]) -> Column:
     return F.struct(*(finite_or_zero(name).alias(name) for name in features))
 
 
+def _trees_of(trees: pa.Table, key: int) -> pa.Table:
+    """The trees of one group. Slices share the memory of `trees`, where a filter would copy it."""
+    rows = np.flatnonzero(trees["group_key"].to_numpy() == key)
+    return pa.concat_tables([trees.slice(0, 0), *(trees.slice(row, 1) for row in rows)])
+
+
 def _group_by_group(
     measure_group: Callable[[int, pa.Array], pa.Array], keys: np.ndarray, points: pa.Array
 ) -> pa.Array:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from flowsieve.models.tree import TreeWalk, gather
+from flowsieve.models.tree import LEAF, TreeWalk, gather
 
 # No path is as long as 2 ** PATH_BITS.
 PATH_BITS = 8
@@ -62,9 +62,12 @@ class PathPlane:
 def _rectangles(walks: Sequence[TreeWalk]) -> tuple:
     """Each axis's thresholds; the first strips, ends and path lengths of all final rectangles."""
     roots = np.cumsum([0, *(len(walk.next_slot) for walk in walks[:-1])])
-    next_slot = np.concatenate([walk.next_slot + root for walk, root in zip(walks, roots)])
-    feature = np.concatenate([walk.slot_feature[::2] for walk in walks])
-    threshold = np.concatenate([walk.slot_threshold[::2] for walk in walks])
+    next_slot = np.concatenate([walk.next_slot for walk in walks], dtype=np.intp)
+    next_slot += np.repeat(roots, [len(walk.next_slot) for walk in walks])
+    feature = np.concatenate([walk.tree.feature for walk in walks])
+    threshold = np.concatenate([walk.tree.threshold for walk in walks])
+    is_leaf = feature == LEAF
+    feature[is_leaf], threshold[is_leaf] = 0, np.inf
     length = np.concatenate([walk.path_length for walk in walks])
 
     cuts, border = [], np.empty(len(feature), np.int32)

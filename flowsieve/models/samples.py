@@ -65,13 +65,11 @@ def unpack_samples(
     parcels: pa.ChunkedArray, width: int, size: int, randoms: Sequence[np.random.Generator]
 ) -> Iterator[np.ndarray]:
     """For each tree of a bundle a sample of at most `size` points, with a row for each feature."""
-    records = np.frombuffer(b"".join(parcels.to_pylist()), _record(width))
-    order = np.argsort(records["draw"])
-    points, drawn_by = records["point"][order].T.copy(), records["drawn_by"][order]
+    records = np.frombuffer(b"".join(parcel.as_buffer() for parcel in parcels), _record(width))
     for bit, random in enumerate(randoms):
-        sample = np.flatnonzero(drawn_by & 1 << bit)
+        sample = records.compress(records["drawn_by"] & 1 << bit != 0)
         surplus = random.choice(len(sample), max(0, len(sample) - size), False)
-        yield points.take(np.delete(sample, surplus), axis=1)
+        yield sample["point"][np.delete(np.argsort(sample["draw"]), surplus)].T.copy()
 
 
 def _record(width: int) -> np.dtype:

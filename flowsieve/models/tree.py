@@ -96,39 +96,44 @@ class TreeWalk:
 
     A walk ends at a leaf, or where the child to go to is absent. Such steps lead back to the same
     node, so every point takes the same number of steps and the loop has no branches.
+
+    A worker may hold whole forests of these, so little is kept beside the tree's own arrays.
     """
 
     def __init__(self, tree: Tree) -> None:
         self.tree = tree
         numbers = tree.node_no
-        self.depth = np.searchsorted(1 << np.arange(63), numbers, side="right") - 1
-        self.parent = np.searchsorted(numbers, numbers >> 1)
+        self.depth = np.searchsorted(1 << np.arange(63), numbers, side="right").astype(np.int8) - 1
         self.path_length = self.depth + expected_depth(tree.n_samples)
 
         # Node i owns the slots 2i and 2i + 1, which hold the first slots of its two children.
-        is_leaf = tree.feature == LEAF
-        children = np.flatnonzero((numbers[self.parent] == numbers >> 1) & ~is_leaf[self.parent])
-        self.next_slot = np.repeat(2 * np.arange(len(numbers)), 2)
-        self.next_slot[2 * self.parent[children] + (numbers[children] & 1)] = 2 * children
-        self.slot_feature = np.repeat(np.where(is_leaf, 0, tree.feature).astype(np.intp), 2)
-        self.slot_threshold = np.repeat(np.where(is_leaf, np.inf, tree.threshold), 2)
+        is_leaf, parent, slots = tree.feature == LEAF, self._parents(), 2 * len(numbers)
+        children = np.flatnonzero((numbers[parent] == numbers >> 1) & ~is_leaf[parent])
+        self.next_slot = np.repeat(np.arange(0, slots, 2, dtype=np.min_scalar_type(slots)), 2)
+        self.next_slot[2 * parent[children] + (numbers[children] & 1)] = 2 * children
 
     def last_nodes(self, batch: np.ndarray) -> np.ndarray:
         """The index of the node at which each point stops; `batch` has one row for each point."""
         row_starts = np.arange(0, batch.size, batch.shape[1])
         slot = np.zeros(len(batch), dtype=np.intp)
+        next_slot = self.next_slot.astype(np.intp)
+        feature = np.maximum(self.tree.feature, 0, dtype=np.intp)
         for _ in range(self.depth[-1]):
-            value = gather(batch, gather(self.slot_feature, slot) + row_starts)
-            slot = gather(self.next_slot, slot + (value > gather(self.slot_threshold, slot)))
+            node = slot >> 1
+            value = gather(batch, gather(feature, node) + row_starts)
+            slot = gather(next_slot, slot + (value > gather(self.tree.threshold, node)))
         return slot >> 1
 
     def isolation_bits(self, width: int) -> np.ndarray:
         """For each node and feature, by how many bits its splits narrowed the rows on the way."""
-        sizes = np.maximum(self.tree.n_samples, 1)
+        sizes, parent = np.maximum(self.tree.n_samples, 1), self._parents()
         bits = np.zeros((len(sizes), width))
         for depth in range(1, self.depth[-1] + 1):
             nodes = np.flatnonzero(self.depth == depth)
-            parents = self.parent[nodes]
+            parents = parent[nodes]
             bits[nodes] = bits[parents]
             bits[nodes, self.tree.feature[parents]] += np.log2(sizes[parents] / sizes[nodes])
         return bits
+
+    def _parents(self) -> np.ndarray:
+        return np.searchsorted(self.tree.node_no, self.tree.node_no >> 1)

@@ -1,12 +1,14 @@
 """The isolation forest, against its defining rules and a plain recursive version."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +20,7 @@ from flowsieve.models import forest as forest_module
 from flowsieve.models.detector import Detector
 from flowsieve.models.forest import Forest
 from flowsieve.models.plane import PathPlane
-from flowsieve.models.samples import hashed_with
+from flowsieve.models.samples import _record, hashed_with, unpack_samples
 from flowsieve.models.tree import LEAF, Tree, TreeWalk, grow_tree
 from flowsieve.settings import ForestSettings
 from tests.builders import column, frame
@@ -88,6 +90,40 @@ def test_the_plane_gives_what_walking_gives_also_on_the_thresholds(points, trees
     assert (looked_up.groupby(leaves).nunique() == 1).all()
 
 
+def traced(job):
+    """The result of `job`, the bytes that it left allocated, and the most that it held."""
+    tracemalloc.start()
+    try:
+        return job(), *tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_prepared_tree_adds_a_few_bytes_for_each_node():
+    random = np.random.default_rng(0)
+    tree = grow_tree(random.normal(size=(2, 50_000)), random)
+    _, held, _ = traced(lambda: TreeWalk(tree))
+    assert held < 20 * len(tree.node_no)
+
+
+def test_the_trees_of_a_group_are_not_copied():
+    trees = pa.table({"group_key": [1, 2, 1], "threshold": [[float(n)] * 9999 for n in range(3)]})
+    before = pa.total_allocated_bytes()
+    own = forest_module._trees_of(trees, 1)
+    assert pa.total_allocated_bytes() <= before
+    assert own == trees.take([0, 2])
+
+
+def test_the_rows_of_a_bundle_are_held_once_while_its_samples_are_taken():
+    records = np.zeros(100_000, _record(2))
+    records["draw"], records["drawn_by"] = np.arange(100_000), 1 << np.arange(100_000) % 25
+    parcels = pa.chunked_array([[part.tobytes() for part in np.split(records, 10)]])
+    randoms = [np.random.default_rng(seed) for seed in range(25)]
+    shapes, _, peak = traced(lambda: [s.shape for s in unpack_samples(parcels, 2, 3000, randoms)])
+    assert shapes == [(2, 3000)] * 25
+    assert peak < 1.5 * records.nbytes
+
+
 def test_splits_are_uniform_over_the_varying_features_and_their_range():
     points = np.array([[0.0, 1.0], [5.0, 5.0], [5.0, 5.0], [0.0, 1.0]])
     roots = [grow_tree(points, np.random.default_rng(seed)) for seed in range(3000)]
