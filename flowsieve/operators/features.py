@@ -67,6 +67,20 @@ def processed_flows(
     return enriched.select(schemas.PROCESSED_FLOWS.fieldNames())
 
 
+def with_new_totals(
+    processed: DataFrame, flagged: Saved, rules: TrafficRules = DEFAULT_RULES
+) -> DataFrame:
+    """Rows of the feature table, of which those in a `flagged` cell take its totals and flag."""
+    totals = F.struct(*(F.col(source).alias(name) for source, name in CELL_FEATURES.items()))
+    offered = flagged.lookup.select(*CELL_KEY, totals.alias("totals"))
+    updated = {
+        name: F.expr(f"if(totals IS NULL, {name}, coalesce(totals.{name}, 0))")
+        for name in CELL_FEATURES.values()
+    }
+    placed = with_cell(processed, rules).join(offered, list(CELL_KEY), "left")
+    return placed.withColumns(updated).select(processed.columns)
+
+
 def _joined(flows: DataFrame, cells: DataFrame, key: list[str]) -> DataFrame:
     features = {source: name for source, name in CELL_FEATURES.items() if source in cells.columns}
     offered = cells.select(*key, *features).withColumnsRenamed(features)

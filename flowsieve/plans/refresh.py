@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve import schemas
+from flowsieve.keys import KeySet
 from flowsieve.operators.cells import finish_cells, sum_cells, with_cell
 from flowsieve.operators.cleaning import valid_flows
-from flowsieve.operators.features import processed_flows
+from flowsieve.operators.features import processed_flows, with_new_totals
 from flowsieve.operators.feed import latest_versions, version
 from flowsieve.operators.heavy_hitters import flag_above, heavy_cells, threshold_report
 from flowsieve.plans.reporting import Report, file_report
-from flowsieve.runtime import Saved, checkpoint, run_together, spool
+from flowsieve.runtime import Saved, checkpoint, run_together
 from flowsieve.schemas import CELL_KEY
 from flowsieve.settings import DEFAULT_RULES, TrafficRules
 from flowsieve.sources.tables import (
@@ -31,7 +32,7 @@ from flowsieve.sources.tables import (
     WINDOW_AGGREGATES,
     Table,
 )
-from flowsieve.sources.warehouse import Warehouse
+from flowsieve.sources.warehouse import Revision, Warehouse
 
 
 class Changes(NamedTuple):
@@ -130,7 +131,7 @@ def refresh_features(warehouse: Warehouse, new: Saved) -> None:
     """Update the four tables of the transform stage to what a rebuild by the same rules gives.
 
     The `new` versions move the threshold, which can flip the flag of any cell. Features are derived
-    again only for the flows of a touched or a flipped cell.
+    for the new versions, and updated for the stored flows of a touched or a flipped cell.
     """
     rules, key = warehouse.remembered(TrafficRules), list(CELL_KEY)
     changes = changes_to(warehouse, RAW_TRAFFIC, new)
@@ -142,15 +143,21 @@ def refresh_features(warehouse: Warehouse, new: Saved) -> None:
 
     stale = checkpoint(touched.frame.union(flipped.select(key)).distinct())
     their_totals = Saved(flagged.join(stale.lookup, key, "left_semi"), stale.rows)
-    members = _members(warehouse, RAW_TRAFFIC, stale, new, rules)
-    derived = spool(processed_flows(members, their_totals, rules))
-    outdated = derived.frame.select(RAW_TRAFFIC.columns).unionByName(changes.old.frame)
-    removed = Saved(outdated, derived.rows + changes.old.rows)
-    warehouse.apply_changes(PROCESSED_TRAFFIC, removed, derived.frame)
+    nearby = with_cell(warehouse.in_windows(RAW_TRAFFIC, stale.frame, rules), rules)
+    revision = Revision(
+        nearby.join(stale.lookup, key, "left_semi"),
+        lambda stored: with_new_totals(stored, their_totals, rules),
+        their_totals.is_small,
+    )
+    valid = valid_flows(new.frame, rules).select(RAW_TRAFFIC.columns)
+    # A refresh that was stopped may have stored the new versions already.
+    removed = Saved(valid.unionByName(changes.old.frame), new.rows + changes.old.rows)
+    derived = processed_flows(valid, their_totals, rules)
+    warehouse.apply_changes(PROCESSED_TRAFFIC, removed, derived, revision)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(HEAVY_HITTERS, heavy),
-        lambda: warehouse.apply_changes(RAW_TRAFFIC, changes.old, valid_flows(new.frame, rules)),
+        lambda: warehouse.apply_changes(RAW_TRAFFIC, changes.old, valid),
     )
 
 
@@ -160,6 +167,6 @@ def _members(
     """The valid flows that `cells` hold once the `new` versions have replaced the stored ones."""
     columns = schemas.FLOWS.fieldNames()
     stored = warehouse.in_windows(table, cells.frame, rules).select(columns)
-    kept = stored.join(new.lookup.select("row_id"), "row_id", "left_anti")
+    kept = KeySet.of(new, ["row_id"]).drop(stored)
     corrected = with_cell(valid_flows(kept.union(new.frame.select(columns)), rules), rules)
     return corrected.join(cells.lookup, list(CELL_KEY), "left_semi")

@@ -58,7 +58,10 @@ _UNREPEATED = (
     "threshold",
     "line_text",
 )
-PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _UNREPEATED}
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _UNREPEATED},
+}
 
 
 def schema(*parts: StructType, **columns: DataType) -> StructType:

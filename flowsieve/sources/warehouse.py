@@ -6,12 +6,13 @@ only the partitions that they touch, and can be repeated after a stop at any poi
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from flowsieve import files
 from flowsieve.errors import ConfigurationError, MissingInputError
 from flowsieve.functions.times import epoch_hour, seconds
+from flowsieve.keys import KeySet
 from flowsieve.runtime import Saved, counted, scratch_path
 from flowsieve.schemas import LONG, PARQUET_OPTIONS, schema
 from flowsieve.settings import Settings, TrafficRules
@@ -41,6 +43,12 @@ MAX_BLOCKS = 16_384
 # Rows count as clustered if writing them in place makes at most this many files per task or folder.
 MAX_FILES_EACH = 3
 
+# An update adds a file to each folder that gains rows. Beyond this many a folder, it merges them.
+MAX_FOLDER_FILES = 8
+
+# An update reads its partitions in at most this many scans.
+MAX_SCANS = 64
+
 # The values of a partition's folders. The leading ones alone stand for all that lies below them.
 Partition = int | tuple[int | date, ...]
 _WHOLE_TABLE: Partition = ()
@@ -48,6 +56,18 @@ _WHOLE_TABLE: Partition = ()
 _PENDING = "_pending"
 
 
+class Revision(NamedTuple):
+    """New values for stored rows that keep their keys and times.
+
+    `rows` has those keys and times. `apply` is given all rows of their partitions and returns them
+    all, revised or not; `in_place` says that it does so without a shuffle.
+    """
+
+    rows: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+    in_place: bool
+
+
 class Warehouse:
     """The stored tables under one root folder.
 
@@ -148,7 +168,7 @@ class Warehouse:
         any_block = f"{BLOCK}={{{','.join(str(block) for (block,) in blocks)}}}"
         folders = files.matching(self.spark, f"{self.path(table)}/{PERIOD}=*/{any_block}")
         rows = self.read(table, [_values(folder, 2) for folder in folders])
-        return rows.join(wanted.lookup.select(table.block_by), table.block_by, "left_semi")
+        return KeySet.of(wanted, [table.block_by]).keep(rows)
 
     def in_windows(self, table: Table, cells: DataFrame, rules: TrafficRules) -> DataFrame:
         """The `current` rows of the windows of `cells`, and others of about the same hours.
@@ -240,19 +260,31 @@ class Warehouse:
         elif partitions:
             self._swap_in(table, partitions, self._arrange(table, rows, clustered))
 
-    def apply_changes(self, table: Table, removed: Saved, added: DataFrame) -> None:
+    def apply_changes(
+        self, table: Table, removed: Saved, added: DataFrame, revision: Revision | None = None
+    ) -> None:
         """Take out the rows with the keys in `removed` and put in `added`, as one update.
 
-        `removed` also carries the time under which each row is stored.
+        `removed` also carries the time under which each row is stored. The rows that stay are
+        written by the task that reads them, so that only the added ones are shuffled.
         """
         self.recover(table)
         if not self.has(table):
             self.replace(table, added)
             return
-        partitions = self.partitions_of(table, removed.frame, added)
-        key = list(table.key)
-        kept = self.current(table, partitions).join(removed.lookup.select(key), key, "left_anti")
-        self.rewrite(table, partitions, kept.unionByName(added.select(table.columns)))
+        revised = [revision.rows] if revision else []
+        partitions = self.partitions_of(table, removed.frame, added, *revised)
+        if not partitions:
+            return
+        stored, keys = self._read_in_parts(table, partitions), KeySet.of(removed, table.key)
+        kept, in_place = keys.drop(stored), keys.is_small and not _is_fragmented(stored)
+        if revision:
+            kept, in_place = revision.apply(kept), in_place and revision.in_place
+        if in_place:
+            arranged = self._arrange(table, added, beside=kept)
+        else:
+            arranged = self._arrange(table, kept.unionByName(added.select(table.columns)))
+        self._swap_in(table, partitions, arranged)
 
     def recover(self, table: Table) -> None:
         """Rename the staged folders of a noted update into the table, if there is one.
@@ -314,11 +346,30 @@ class Warehouse:
         present = [path for path in wanted if files.exists(self.spark, path)]
         return reader.option("basePath", root).parquet(*present) if present else self._empty(stored)
 
-    def _arrange(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Add the layout columns and gather each folder's rows, splitting folders that are big."""
-        rows = rows.select(table.columns).withColumns(self._layout_columns(table))
+    def _read_in_parts(self, table: Table, partitions: Sequence[Partition]) -> DataFrame:
+        """Spark divides each scan among all cores, so a task gets about one partition to sort."""
+        cores = self.spark.sparkContext.defaultParallelism
+        step = max(cores, math.ceil(len(partitions) / MAX_SCANS))
+        parts = (partitions[first : first + step] for first in range(0, len(partitions), step))
+        return reduce(DataFrame.union, (self.read(table, part) for part in parts))
+
+    def _arrange(
+        self,
+        table: Table,
+        rows: DataFrame,
+        clustered: bool = False,
+        beside: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add the layout columns and gather each folder's rows, splitting folders that are big.
+
+        `beside` are further rows, which are clustered already.
+        """
+        layout = self._layout_columns(table)
+        rows = rows.select(table.columns).withColumns(layout)
         if self._folders(table) and not clustered:
             rows = rows.hint("rebalance", *self._folders(table))
+        if beside is not None:
+            rows = rows.union(beside.select(table.columns).withColumns(layout))
         if not table.lookup_by:
             return rows
         return rows.sortWithinPartitions(*self._folders(table), table.lookup_by)
@@ -368,6 +419,11 @@ class Warehouse:
         return sorted(map(tuple, values.distinct().collect()))
 
 
+def _is_fragmented(stored: DataFrame) -> bool:
+    paths = stored.inputFiles()
+    return len(paths) > MAX_FOLDER_FILES * len({path.rpartition("/")[0] for path in paths})
+
+
 def _values(folder: str, levels: int) -> tuple[int, ...]:
     """The numbers in the last parts of a path such as `table/period=7/block=2`."""
     return tuple(int(part.partition("=")[2]) for part in folder.split("/")[-levels:])

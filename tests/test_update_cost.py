@@ -5,16 +5,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from flowsieve import runtime
+from flowsieve.operators.features import processed_flows
 from flowsieve.plans.ingest import ingest_typed
 from flowsieve.plans.refresh import refresh
 from flowsieve.plans.transform import transform
 from flowsieve.runtime import checkpoint
 from flowsieve.schemas import DELIVERIES
-from flowsieve.sources.tables import RAW_TRAFFIC
+from flowsieve.sources import warehouse as warehouse_module
+from flowsieve.sources.tables import PROCESSED_TRAFFIC, RAW_TRAFFIC
 from flowsieve.sources.warehouse import Warehouse
 from flowsieve.streaming import cells, landing, sessions
 from flowsieve.streaming.runner import drain, feed_stream
 from tests.builders import arrow_table, column, delivery, flow, frame
+from tests.comparison import assert_same_table
+from tests.costs import cost_of
 
 BLOCK_IDS = 500
 WINDOWS = 240
@@ -66,3 +71,30 @@ def test_a_refresh_writes_one_block_of_each_table_once(spark, in_blocks):
     before = stored_rows(in_blocks)
     refresh(in_blocks, frame(spark, [CORRECTION], DELIVERIES))
     assert 0 < stored_rows(in_blocks) - before <= 3 * BLOCK_IDS + WINDOWS + 1
+
+
+def test_more_corrections_than_a_broadcast_holds_leave_the_other_flows_in_place(
+    spark, in_blocks, monkeypatch
+):
+    stored = [flow(n, n // 4) for n in range(12 * BLOCK_IDS)]
+    corrected = {n: flow(n, n // 4, bytes_sent=float(n)) for n in range(0, len(stored), 40)}
+    feed = frame(spark, [delivery(n, row) for n, row in corrected.items()], DELIVERIES)
+    ingest_typed(in_blocks, frame(spark, stored))
+    transform(in_blocks)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 100)
+
+    cost = cost_of(spark, lambda: refresh(in_blocks, feed))
+
+    assert cost.shuffled_rows < len(stored) / 2
+    assert cost.written_rows < 3.5 * len(stored)
+    merged = frame(spark, (corrected.get(row["row_id"], row) for row in stored))
+    assert_same_table(in_blocks.read(PROCESSED_TRAFFIC), processed_flows(merged))
+
+
+def test_repeated_updates_do_not_pile_up_files(spark, in_blocks, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDER_FILES", 2)
+    nothing = checkpoint(frame(spark, []))
+    for row in FLOWS[:5]:
+        in_blocks.apply_changes(RAW_TRAFFIC, nothing, frame(spark, [row]))
+        assert len(in_blocks.read(RAW_TRAFFIC).inputFiles()) <= 3
+    assert column(in_blocks.read(RAW_TRAFFIC), "row_id") == [0, 1, 2, 3, 4]
