@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowsieve.errors import ConfigurationError
 from flowsieve.functions.flows import is_alert
 from flowsieve.functions.times import date_of
+from flowsieve.keys import KeySet
 from flowsieve.models.detector import Detector
 from flowsieve.operators.cells import with_cell
 from flowsieve.operators.cleaning import valid_flows
@@ -88,10 +89,10 @@ def _affected_alerts(
     def flagged(alerts: DataFrame) -> DataFrame:
         return with_cell(alerts, rules).join(heavy, list(CELL_KEY), "left").fillna({"flag": 0})
 
-    marks = delivered.lookup.select("row_id", F.lit(True).alias("is_delivered"))
-    stored = flagged(warehouse.read(ALERTS_BY_PERIOD)).join(marks, "row_id", "left")
-    before = spool(stored.where("is_delivered OR flag != is_heavy_hitter"))
-    flipped = before.frame.where("is_delivered IS NULL")
+    stored, ids = warehouse.read(ALERTS_BY_PERIOD), KeySet.of(delivered, ALERTS.key)
+    others = flagged(ids.drop(stored)).where("flag != is_heavy_hitter")
+    before = spool(ids.keep(stored).unionByName(others, allowMissingColumns=True))
+    flipped = before.frame.where("flag IS NOT NULL")
     after = flipped.unionByName(flagged(raised), allowMissingColumns=True)
     return [before, spool(after.withColumn("is_heavy_hitter", F.col("flag"))[ALERTS.columns])]
 

@@ -11,7 +11,7 @@ from flowsieve.models.detector import Detector
 from flowsieve.operators.cells import aggregate_cells
 from flowsieve.plans import daily, lookups, refresh, repair
 from flowsieve.plans.archive import archive_flows
-from flowsieve.plans.detect import store_alerts
+from flowsieve.plans.detect import read_features, store_alerts
 from flowsieve.plans.transform import transform
 from flowsieve.queries.common import read_forest, read_valid_flows
 from flowsieve.runtime import broadcast_if_small, run_together
@@ -88,10 +88,10 @@ def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
     forest, _, _ = run_together(
         spark,
         lambda: read_forest(spark, data_dir),
-        lambda: warehouse.replace(tables.INGESTED_TRAFFIC, flows),
+        lambda: warehouse.replace(tables.INGESTED_TRAFFIC, flows, clustered=None),
         lambda: transform(warehouse, flows),
     )
-    detector, verdicts = Detector.calibrate(forest, warehouse.read(tables.PROCESSED_TRAFFIC))
+    detector, verdicts = Detector.calibrate(forest, read_features(warehouse, forest.features))
     store_alerts(warehouse, verdicts)
     for day in daily.arrival_days(feed):
         daily.apply_day(warehouse, detector, feed, day)

@@ -4,18 +4,20 @@ from datetime import date
 
 import pytest
 
-from flowsieve import schemas
+from flowsieve import runtime, schemas
 from flowsieve.errors import ConfigurationError
 from flowsieve.models.detector import Detector
 from flowsieve.models.forest import Forest
 from flowsieve.plans.daily import apply_day
 from flowsieve.plans.detect import store_alerts
 from flowsieve.plans.transform import transform
+from flowsieve.queries.maintenance import daily_update_run
 from flowsieve.runtime import checkpoint
 from flowsieve.sources import tables
 from flowsieve.sources.warehouse import Warehouse
-from tests.builders import DAY, delivery, flow, frame, tuples
+from tests.builders import DAY, delivery, flow, frame, tuples, write_tables
 from tests.comparison import assert_same_table
+from tests.costs import cost_of
 from tests.faults import Stopped, stop_at_write
 
 LONG = {"duration": 9.0}
@@ -69,6 +71,24 @@ def test_a_run_that_stops_twice_and_is_repeated_equals_a_rebuild(spark, warehous
     ]
 
 
+def test_the_stored_flows_are_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 100)
+    flows = [flow(n, n // 10, **LONG if n % 100 == 0 else {}) for n in range(12_000)]
+    nodes = [(0, 1, "duration", 5.0, 100), (0, 2, None, None, 99), (0, 3, None, None, 1)]
+    folder = write_tables(
+        tmp_path,
+        flows=flows,
+        flow_feed=[delivery(n, flows[n], DAY) for n in range(0, len(flows), 80)],
+        stored_forest=[dict(zip(schemas.FOREST_NODES.names, node)) for node in nodes],
+    )
+    logs = []
+    cost = cost_of(spark, lambda: logs.append(daily_update_run(spark, folder)))
+
+    assert cost.shuffled_rows < len(flows) / 2
+    updated = [(n, "updated") for n in range(0, len(flows), 400)]
+    assert tuples(logs[0], "row_id", "alert_change") == updated
+
+
 def test_a_detector_that_rests_on_the_totals_of_cells_is_refused(spark, warehouse, detector):
     forest = Forest(detector.forest.trees, 3, ("window_conn_count", "duration"))
     feed = frame(spark, [], schemas.DELIVERIES)
