@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +24,15 @@ def cost_of(spark: SparkSession, job: Callable[[], object]) -> Cost:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [*map(store.lastStageAttempt, {stage for info in jobs for stage in info.stageIds})]
+    stages = {}
+    for info in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        for stage_id in info.stageIds:
+            # A long session forgets skipped stages first, however recent. They cost nothing.
+            with suppress(Py4JJavaError):
+                stages[stage_id] = store.lastStageAttempt(stage_id)
+        known = sum(stage_id in stages for stage_id in info.stageIds)
+        assert known >= store.job(info.jobId).numCompletedStages(), "a stage that ran is forgotten"
     return Cost(
-        sum(stage.shuffleWriteRecords() for stage in stages),
-        sum(stage.outputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages.values()),
+        sum(stage.outputRecords() for stage in stages.values()),
     )
